@@ -80,7 +80,11 @@ def design_probes(background: np.ndarray, method: str, effort: int, seed: int) -
     random = np.random.default_rng(seed)
     parts = []
     for row in background:
-        taken, weights = METHODS[method](len(row), effort, random)
+        drawn, credits = METHODS[method](len(row), effort, random)
+        # A set that was drawn twice is asked about once.
+        taken, places = np.unique(drawn, axis=0, return_inverse=True)
+        weights = np.zeros(taken.shape)
+        np.add.at(weights, places.ravel(), credits)
         weights = np.column_stack([weights, ~taken.any(axis=1)]) / len(background)
         parts.append((taken, np.broadcast_to(row, taken.shape), weights))
     return Design(*map(np.vstack, zip(*parts)))
