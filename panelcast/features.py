@@ -6,6 +6,7 @@ Features look at earlier *rows* of a series, not at earlier calendar months, and
 import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from panelcast.functions.arithmetic import Arithmetic, Value
 from panelcast.functions.moments import Moments
@@ -141,7 +142,7 @@ class FeatureSet:
             if getattr(feature, "measure", TARGET) not in MEASURES or getattr(feature, "rows", 1) < 1:
                 raise ValueError(f"{feature.name!r} must look at earlier rows of one of {', '.join(MEASURES)}")
 
-    @property
+    @cached_property
     def names(self) -> tuple[str, ...]:
         """All feature names."""
         return tuple(feature.name for feature in self.features)
@@ -151,12 +152,12 @@ class FeatureSet:
         """The names of the features that are not columns of the panel."""
         return tuple(name for name in self.names if name not in COVARIATES)
 
-    @property
+    @cached_property
     def case_lags(self) -> dict[str, int]:
         """The lags of the target, by name. Training drops those that some series is too short for."""
         return {lag.name: lag.rows for lag in self._of_kind(Lag) if lag.measure == TARGET}
 
-    @property
+    @cached_property
     def lookback(self) -> Lookback:
         """How much of a series' past these features read."""
         depths: dict[str, int] = {}

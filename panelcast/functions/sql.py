@@ -12,12 +12,14 @@ from pyspark.sql.types import DataType
 
 def quoted(name: str) -> str:
     """The column with exactly this name, even if a file's header put dots, spaces or backticks in it."""
+    if "${" in name:
+        raise ValueError(f"Spark would expand a variable in the column name {name!r}")
     return "`" + name.replace("`", "``") + "`"
 
 
 def text(value: str) -> str:
-    """A string constant."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string constant, in which Spark does not expand ``${...}`` either."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def double(value: float | None) -> str:

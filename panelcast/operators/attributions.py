@@ -76,7 +76,7 @@ def summary_points(explained: DataFrame, model: Model, features: FeatureSet = ST
 def strongest_features(explained: DataFrame, model: Model, key: str, count: int) -> DataFrame:
     """Per ``key``, the ``count`` features with the largest mean absolute attribution, and their signed mean."""
     means = (
-        struct({"weakness": f"-avg(abs({_shap(name)}))", "feature": text(name), "mean": f"avg({_shap(name)})"})
+        struct({"weakness": f"-avg(abs({_shap(name)}))", "feature": text(name), "mean_shap": f"avg({_shap(name)})"})
         for name in model.features
     )
     strongest = f"slice(sort_array(array({', '.join(means)})), 1, {count:d})"
@@ -84,7 +84,7 @@ def strongest_features(explained: DataFrame, model: Model, key: str, count: int)
         explained.groupBy(key)
         .agg(*aliased({"strongest": strongest}))
         .selectExpr(key, "posexplode(strongest) AS (rank, top)")
-        .selectExpr(key, "rank + 1 AS place", "top.feature", "abs(top.weakness) AS mean_abs_shap", "top.mean AS mean_shap")
+        .selectExpr(key, "rank + 1 AS place", "top.feature", "abs(top.weakness) AS mean_abs_shap", "top.mean_shap")
     )
 
 

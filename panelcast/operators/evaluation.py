@@ -84,8 +84,9 @@ def rank_objectives(metrics: DataFrame, objectives: Sequence[str] = OBJECTIVES)
     def metrics_of(name: str) -> str:
         return f"first({struct(METRICS)}) FILTER (WHERE predictor = {text(name)})"
 
+    baseline = metrics_of(LOG_MEAN)
     pairs = (
-        {"eval_metric": text(name), "preference": str(at), "metrics": metrics_of(name), "baseline": metrics_of(LOG_MEAN)}
+        {"eval_metric": text(name), "preference": str(at), "metrics": metrics_of(name), "baseline": baseline}
         for at, name in enumerate(objectives)
     )
     scores = with_expressions(metrics.selectExpr(inline(pairs)), composite_score("metrics", "baseline"))

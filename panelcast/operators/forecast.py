@@ -38,7 +38,7 @@ def forecast_from_states(
     """``forecast`` for rows that already carry the ``state`` their series starts from."""
     if isinstance(model.predictor, Transformer):
         rows, model = _settle_outputs(rows, model, features, series), replace(model, predictor=None)
-    return walk_forward(rows, [model], features, series, keep_state).drop("model_name")
+    return walk_forward(rows, [model], features, series, keep_state).drop("model_name", GIVEN_RAW)
 
 
 def _settle_outputs(rows: DataFrame, model: Model, features: FeatureSet, series: Series) -> DataFrame:
@@ -49,18 +49,17 @@ def _settle_outputs(rows: DataFrame, model: Model, features: FeatureSet, series:
     model forgets its distant past. A series leaves the loop as soon as none of its outputs moves.
     """
     inputs = input_expressions(model, features, VALUE_PREFIX)
-    has_moved = f"NOT (_raw <=> {GIVEN_RAW} OR coalesce(abs(_raw - {GIVEN_RAW}) <= {double(SETTLED)}, false))"
-    pending, settled = with_expressions(rows, {GIVEN_RAW: double(0)}), []
-    while True:
+    is_still = f"_raw <=> {GIVEN_RAW} OR coalesce(abs(_raw - {GIVEN_RAW}) <= {double(SETTLED)}, false)"
+    has_settled = f"bool_and({is_still}) OVER (PARTITION BY {', '.join(series.keys)}) AS _settled"
+    pending, finished = with_expressions(rows, {GIVEN_RAW: double(0)}), []
+    while not (finished and pending.isEmpty()):
         walked = walk_forward(pending, [replace(model, predictor=None)], features, series, keep_state=True)
         scored = with_outputs(walked, {"_raw": (model.predictor, inputs)})
-        guesses = scored.selectExpr(*map(quoted, rows.columns), f"_raw AS {GIVEN_RAW}", f"{has_moved} AS _moved")
+        guesses = scored.selectExpr(*map(quoted, rows.columns), f"_raw AS {GIVEN_RAW}", has_settled)
         guesses = materialize(guesses, "guesses")
-        moving = guesses.where("_moved").select(*series.keys)
-        if moving.isEmpty():
-            return reduce(DataFrame.unionByName, settled, guesses).drop("_moved")
-        settled.append(guesses.join(moving.distinct(), list(series.keys), "left_anti"))
-        pending = guesses.join(moving.distinct(), list(series.keys), "left_semi").drop("_moved")
+        finished.append(guesses.where("_settled").drop("_settled"))
+        pending = guesses.where("NOT _settled").drop("_settled")
+    return reduce(DataFrame.unionByName, finished)
 
 
 def forecast_each(future: DataFrame, start: ForecastStart, models: Sequence[Model]) -> DataFrame:

@@ -106,7 +106,7 @@ def impute_population(future: DataFrame, history: DataFrame) -> DataFrame:
     means = totals.selectExpr("location", f"{location_means()['population']} AS _mean", "true AS _known")
     filled = {
         "population": f"coalesce(population, if(_known, _mean, {overall}))",
-        "population_source": "CASE WHEN population IS NOT NULL THEN 'row' WHEN _known THEN 'location' ELSE 'global' END",
+        "population_source": "if(population IS NOT NULL, 'row', if(_known, 'location', 'global'))",
     }
     return with_expressions(future.join(means, "location", "left"), filled).drop("_mean", "_known")
 

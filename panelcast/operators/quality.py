@@ -136,7 +136,8 @@ def check_feature_parity(history: DataFrame, features: FeatureSet = STANDARD) ->
         "null_rows": "true",
     }
     outcome = " ".join(f"WHEN {test} THEN {code}" for code, test in enumerate(outcomes.values()))
-    judged = with_every_group(pairs.selectExpr("at", f"CASE {outcome} END AS outcome"), "at", range(len(features.names)))
+    judged = pairs.selectExpr("at", f"CASE {outcome} END AS outcome")
+    judged = with_every_group(judged, "at", range(len(features.names)))
     counts = {name: f"count_if(outcome = {code})" for code, name in enumerate(outcomes)}
     names = f"array({', '.join(map(text, features.names))})"
     return judged.groupBy("at").agg(*aliased(counts)).selectExpr(f"{names}[at] AS feature", *counts)

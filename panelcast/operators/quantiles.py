@@ -41,13 +41,10 @@ def exact_medians(rows: DataFrame, names: Sequence[str]) -> tuple[float | None,
     if not clamped:
         return (None,) * len(names)
     counts = rows.selectExpr(inline(clamped)).where("value IS NOT NULL").groupBy("name", "size", "value").count()
-    middle = {
-        "lower": "min(value) FILTER (WHERE 2 * reached >= size)",
-        "upper": "min(value) FILTER (WHERE 2 * reached > size)",
-    }
+    lower, upper = "min(value) FILTER (WHERE 2 * reached >= size)", "min(value) FILTER (WHERE 2 * reached > size)"
     with cached(counts):
         ranked = running_total(counts, Series(("name",), ("value",)), "count", "reached")
-        found = {row.name: (row.lower + row.upper) / 2 for row in ranked.groupBy("name").agg(*aliased(middle)).collect()}
+        found = dict(ranked.groupBy("name").agg(*aliased({"median": f"({lower} + {upper}) / 2"})).collect())
     return tuple(found.get(name) for name in names)
 
 

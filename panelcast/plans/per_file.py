@@ -77,10 +77,12 @@ def train_per_file(files: DataFrame, folder: str, features: FeatureSet = STANDAR
     blocks = plan_blocks(lines, FILE_SERIES)
     rows = features_by_block(lines.join(shortest, "file_id"), blocks, features)
     # A lag that the file's shortest location rules out becomes a constant, which loses no row and gets no weight.
-    rows = with_expressions(rows, {name: f"if(shortest > {lag}, {quoted(name)}, 0D)" for name, lag in features.case_lags.items()})
+    allowed = {name: f"if(shortest > {lag}, {quoted(name)}, 0D)" for name, lag in features.case_lags.items()}
+    rows = with_expressions(rows, allowed)
     labelled = with_label(mark_last(rows.where(is_usable(features.names)), blocks, HOLDOUT_ROWS, "is_holdout"))
     fits = fit_per_group(labelled, "file_id", features.names)
-    results = materialize(files.select("file_id").join(shortest, "file_id", "left").join(fits, "file_id", "left"), "fits")
+    every_file = files.select("file_id").join(shortest, "file_id", "left")
+    results = materialize(every_file.join(fits, "file_id", "left"), "fits")
 
     lags = ", ".join(map(str, sorted(set(features.case_lags.values()))))
     results = with_expressions(results, {"lags": f"filter(CAST(array({lags}) AS ARRAY<INT>), lag -> lag < shortest)"})

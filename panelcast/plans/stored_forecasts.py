@@ -36,7 +36,9 @@ class ResumableForecast(Store):
         self.table("defaults").write(defaults.coalesce(1), INITIAL_BATCH)
         self._states.write(start.states, INITIAL_BATCH)
 
-    def run(self, future: DataFrame, model: Model, last_step: int | None = None, features: FeatureSet = STANDARD) -> None:
+    def run(
+        self, future: DataFrame, model: Model, last_step: int | None = None, features: FeatureSet = STANDARD
+    ) -> None:
         """Forecast the steps not done yet, up to ``last_step``. A run that was cut short is completed first."""
         run_no = next(number for number in count(1) if not self._states.has(f"run{number}"))
         batch = f"run{run_no}"

@@ -28,7 +28,8 @@ SEASONAL = FeatureSet(
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 18 built-in features of every history row."""
     data = Dataset(spark, data_dir)
-    return write_table(build_features(data.history()).select(*ROW_KEY, TARGET, *STANDARD.names), data.output("features"))
+    features = build_features(data.history()).select(*ROW_KEY, TARGET, *STANDARD.names)
+    return write_table(features, data.output("features"))
 
 
 def custom_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

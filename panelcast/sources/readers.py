@@ -27,7 +27,8 @@ _MALFORMED = "_malformed"
 def read_rows(spark: SparkSession, source: str) -> DataFrame:
     """The rows of ``table:<name>``, or of the CSV or Parquet files at a path, with columns named as stored.
 
-    CSV cells stay text. A source without ``row_id`` gets one that follows its files' names and the rows in them.
+    CSV cells stay text, and ``OVERLONG`` marks the lines with too many fields. A source without ``row_id`` gets one
+    that follows its files' names and the order of the rows in them.
     """
     if source.startswith(TABLE_PREFIX):
         rows = spark.table(source.removeprefix(TABLE_PREFIX))

@@ -1,21 +1,31 @@
 """The Spark session and the data folders that tests share."""
 
 import os
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from panelcast.operators.series import MIN_BLOCK_ROWS
 from tests import awkward
-from tests.support import Tables, settings
+from tests.support import TABLE_NAMES, Tables, settings
 
 # Cuts long series into blocks, and splits them over Arrow batches, on tables of a few hundred rows.
-TINY_PIECES = {MIN_BLOCK_ROWS: "16", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
+TINY_PIECES = {
+    MIN_BLOCK_ROWS: "16",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+}
 
 
 def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.001", help="the folder under TEST_DATA_DIR that queries are tested on")
+    parser.addoption(
+        "--tables",
+        default="awkward",
+        help="what every query is tested on: awkward, empty, or a folder under TEST_DATA_DIR such as sf0.01",
+    )
 
 
 @pytest.fixture(scope="session")
@@ -25,12 +35,17 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # Thousands of tiny jobs spend their time on planning, compiling and bookkeeping.
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -41,8 +56,8 @@ def tiny_pieces(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_tables(spark, request):
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale"), {})
+def sample_tables(spark):
+    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", {})
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +67,19 @@ def awkward_tables(spark, sample_tables, tmp_path_factory):
     return Tables(spark, folder, TINY_PIECES | {"spark.sql.session.timeZone": "Pacific/Auckland"})
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
-def tables(request):
-    return request.getfixturevalue(f"{request.param}_tables")
+@pytest.fixture(scope="session")
+def empty_tables(spark, sample_tables, tmp_path_factory):
+    """Saved models, and nothing else."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLE_NAMES:
+        pq.write_table(pq.read_schema(sample_tables.path(name)).empty_table(), folder / f"{name}.parquet")
+    shutil.copyfile(sample_tables.path("saved_models"), folder / "saved_models.parquet")
+    return Tables(spark, folder, {})
+
+
+@pytest.fixture(scope="session")
+def tables(spark, request):
+    choice = request.config.getoption("--tables", "awkward")
+    if choice in ("awkward", "empty"):
+        return request.getfixturevalue(f"{choice}_tables")
+    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / choice, {})
