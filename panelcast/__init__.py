@@ -4,5 +4,11 @@ import sys
 
 from pyspark import cloudpickle
 
+from panelcast.plans.ingestion import convert
+from panelcast.plans.prediction import predict
+from panelcast.plans.training import TrainingOptions, train
+
+__all__ = ["TrainingOptions", "convert", "predict", "train"]
+
 # The few functions that run inside tasks travel with the task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

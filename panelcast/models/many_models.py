@@ -1,19 +1,20 @@
 """One small linear model per group of rows, for any number of groups at once.
 
-A group is never gathered. Spark sums the products of its columns on the map side, and only that one small matrix
-per group reaches Python, where a batch of groups is solved at a time.
+A group is never gathered. Each task sums the products of the columns of the rows it has, Spark adds these small
+matrices up per group, and the normal equations of a batch of groups are solved at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.sql import aliased, quoted
+from panelcast.operators.scoring import as_lists, as_matrix
 
 # The ridge penalty on standardized features, in rows. Groups can have fewer rows than features.
 PENALTY = 4.0
@@ -27,13 +28,9 @@ _FIT_TYPE = "intercept DOUBLE, coefficients ARRAY<DOUBLE>, means ARRAY<DOUBLE>,
 def fit_per_group(labelled: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     """Per ``key``: a ridge model of all rows, its error on them, and the holdout error of one fitted without it.
 
-    Rows carry ``label``, ``is_holdout`` and the features. The holdout figures are null for a group that is held
-    out entirely.
+    Rows carry ``label``, ``is_holdout`` and the features, and are read twice. The holdout figures are null for a
+    group that is held out entirely.
     """
-    row = f"array(1D, {', '.join(map(quoted, names))}, label)"
-    rows = labelled.selectExpr(key, "label", "is_holdout", f"{row} AS _row").selectExpr(
-        "*", "flatten(transform(_row, a -> transform(_row, b -> a * b))) AS _products"
-    )
     held, trained = "FILTER (WHERE is_holdout)", "FILTER (WHERE NOT is_holdout)"
     statistics = {
         "usable_rows": "count(*)",
@@ -41,31 +38,42 @@ def fit_per_group(labelled: DataFrame, key: str, names: Sequence[str]) -> DataFr
         "label_std": "stddev_pop(label)",
         "baseline_rmse_log": f"sqrt(var_pop(label) {held} + pow(avg(label) {held} - avg(label) {trained}, 2))",
     }
-    held_products = f"if(is_holdout, _products, array_repeat(0D, {(len(names) + 2) ** 2}))"
-    sums = rows.groupBy(key).agg(
-        *aliased(statistics), _sum_of("_products").alias("_all"), _sum_of(held_products).alias("_held")
+    numbers = labelled.selectExpr(key, "double(is_holdout) AS held", "1D AS one", *map(quoted, names), "label")
+    key_type = labelled.schema[key].dataType.simpleString()
+    fits = (
+        numbers.mapInArrow(_partial_products, f"{key} {key_type}, sums ARRAY<DOUBLE>")
+        .groupBy(key)
+        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"))
+        .select(key, F.arrow_udf(_fit_batch, _FIT_TYPE)("sums").alias("fit"))
+        .select(key, "fit.*")
     )
-    fitted = sums.select(key, *statistics, F.arrow_udf(_fit_batch, _FIT_TYPE)("_all", "_held").alias("_fit"))
-    return fitted.select(key, *statistics, "_fit.*").withColumn("rmse_log", F.expr("if(test_rows > 0, rmse_log, NULL)"))
+    results = labelled.groupBy(key).agg(*aliased(statistics)).join(fits, key)
+    return results.withColumn("rmse_log", F.expr("if(test_rows > 0, rmse_log, NULL)"))
 
 
-def _sum_of(array: str) -> Column:
-    return vector_to_array(Summarizer.sum(array_to_vector(F.expr(array))))
+def _partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each group in a batch, the summed products of (1, features, label): of all rows, and of the held-out."""
+    for batch in filter(len, batches):
+        key = batch.schema.names[0]
+        keys, *numbers = batch.sort_by(key).columns
+        _, starts = np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)
+        groups = np.split(as_matrix(numbers), starts[1:])
+        sums = np.array([[rows[:, 1:].T @ rows[:, 1:], rows[:, 1:].T * rows[:, 0] @ rows[:, 1:]] for rows in groups])
+        yield pa.record_batch({key: keys.take(starts), "sums": as_lists(sums.reshape(len(starts), -1))})
 
 
-def _fit_batch(all_rows: pa.Array, held_rows: pa.Array) -> pa.Array:
-    width = round(len(all_rows[0]) ** 0.5)
-    whole, held = (sums.flatten().to_numpy().reshape(-1, width, width) for sums in (all_rows, held_rows))
+def _fit_batch(sums: pa.Array) -> pa.Array:
+    width = round((len(sums[0]) / 2) ** 0.5)
+    whole, held = sums.flatten().to_numpy().reshape(-1, 2, width, width).swapaxes(0, 1)
     final = _ridge(whole)
-    means = whole[:, 0, 1:-1] / whole[:, 0, :1]
     fields = {
-        "intercept": final[:, 0],
-        "coefficients": list(final[:, 1:]),
-        "means": list(means),
-        "fit_rmse_log": _error(whole, final),
-        "rmse_log": _error(held, _ridge(whole - held)),
+        "intercept": pa.array(final[:, 0]),
+        "coefficients": as_lists(final[:, 1:]),
+        "means": as_lists(whole[:, 0, 1:-1] / whole[:, 0, :1]),
+        "fit_rmse_log": pa.array(_error(whole, final)),
+        "rmse_log": pa.array(_error(held, _ridge(whole - held))),
     }
-    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _ridge(products: np.ndarray) -> np.ndarray:

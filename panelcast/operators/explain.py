@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.features import STANDARD, FeatureSet
+from panelcast.functions.cells import finite
 from panelcast.functions.sql import aliased, double, nested_literal, quoted, with_expressions
 from panelcast.models.coalitions import Design, design_probes
 from panelcast.models.model import Model
 from panelcast.models.predictors import Linear, Predictor, Trees, weighted_parts
 from panelcast.models.tree_paths import expected_output, path_attributions
-from panelcast.operators.scoring import as_matrix, input_expressions, score, with_outputs
+from panelcast.operators.scoring import as_lists, as_matrix, input_expressions, score, with_outputs
 from panelcast.operators.splits import sample_rows
 from panelcast.runtime import shuffle_partitions
 from panelcast.schema import SEED, SHAP_PREFIX, VALUE_PREFIX
@@ -65,8 +66,8 @@ def explain_by_structure(
     summands: list[list[str]] = [[] for _ in inputs]
 
     if lines:
-        means = (rows if background is None else background).selectExpr(*(f"avg({x})" for x in inputs)).first()
-        means = np.array([mean or 0.0 for mean in means])
+        averages = (f"coalesce(avg({finite(value)}), 0D)" for value in inputs)
+        means = np.array((rows if background is None else background).selectExpr(*averages).first())
         slopes = sum(weight * np.array(line.coefficients) for weight, line in lines)
         expected += sum(weight * line.intercept for weight, line in lines) + float(slopes @ means)
         for own, value, mean, slope in zip(summands, inputs, means, slopes):
@@ -77,7 +78,7 @@ def explain_by_structure(
         @F.arrow_udf("array<double>")
         def follow_paths(*columns: pa.Array) -> pa.Array:
             matrix = as_matrix(columns)
-            return _as_lists(sum(weight * path_attributions(trees, matrix) for weight, trees in woods))
+            return as_lists(sum(weight * path_attributions(trees, matrix) for weight, trees in woods))
 
         rows = rows.withColumn(_SHARES, follow_paths(*map(F.expr, inputs)))
         for at, own in enumerate(summands):
@@ -127,7 +128,7 @@ def _probe_in_tasks(rows: DataFrame, predictor: Predictor, inputs: Sequence[str]
             probes = np.where(taken, explained[:, first : first + chunk, None], background)
             outputs = predictor.predict(probes.reshape(len(explained), -1).T)
             shares[first : first + chunk] = np.reshape(outputs, (-1, len(weights))) @ weights
-        return _as_lists(shares)
+        return as_lists(shares)
 
     return rows.withColumn(_SHARES, probe(*map(F.expr, inputs)))
 
@@ -143,15 +144,13 @@ def _probe_as_table(rows: DataFrame, predictor: Transformer, inputs: Sequence[st
     return rows.join(outputs.groupBy("row_id").agg(*aliased({_SHARES: f"array({sums})"})), "row_id")
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    height, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
-
-
 def _with_checked_attributions(rows: DataFrame, model: Model, shares: Sequence[str], expected: str) -> DataFrame:
-    """Add the attributions, and an ``expected_value`` that fails the job where they do not add up."""
+    """Add the attributions, and an ``expected_value`` that fails the job where they do not add up.
+
+    A row whose numbers have overflowed cannot be checked, and does not stop the others.
+    """
     names = [SHAP_PREFIX + name for name in model.features]
-    gap = f"abs({expected} + {' + '.join(map(quoted, names))} - raw)"
+    gap = f"nanvl(abs({expected} + {' + '.join(map(quoted, names))} - raw), 0D)"
     size = f"greatest(1D, abs(raw), abs({expected}))"
     failure = "raise_error(concat('Attributions do not add up to the raw output ', string(raw)))"
     checked = f"if({gap} > {double(ADDITIVITY_TOLERANCE)} * {size}, {failure}, {expected})"

@@ -36,19 +36,25 @@ def validate_history(raw: DataFrame) -> DataFrame:
         blank = is_blank(f"string({name})")
         breaches |= {f"blank_{name}": blank, f"junk_{name}": f"NOT {blank} AND _{name} IS NULL"}
     breaches["negative_cases"] = f"_{TARGET} < 0"
-    tallies = [
-        {"rule": text(rule), "violations": f"count_if({test})", "first_row_id": f"min(if({test}, row_id, NULL))"}
-        for rule, test in breaches.items()
-    ]
+    # Rows are first counted by the set of rules they break, of which there are few.
+    bits = {rule: 1 << at for at, rule in enumerate(breaches)}
+    broken = " + ".join(f"if({test}, {bits[rule]}, 0)" for rule, test in breaches.items())
+    sizes = aliased({"size": "count(*)", "first": "min(row_id)"})
+    patterns = parsed.selectExpr("row_id", f"{broken} AS broken").groupBy("broken").agg(*sizes)
+
+    def tally(rule: str, test: str, first: str = "first") -> dict[str, str]:
+        violations = f"coalesce(sum(size) FILTER (WHERE {test}), 0)"
+        return {"rule": text(rule), "violations": violations, "first_row_id": f"min({first}) FILTER (WHERE {test})"}
+
+    tallies = [tally(rule, f"broken & {bit} > 0") for rule, bit in bits.items()]
     # Repeats are all rows with a key, less the first row of each key. The earliest repeat is some key's second row.
-    repeated = text("repeated_key")
-    tallies.append({"rule": repeated, "violations": f"count_if({' AND '.join(checks)})", "first_row_id": "NULL"})
+    tallies.append(tally("repeated_key", f"broken & {sum(bits[rule] for rule in checks)} = 0", "bigint(NULL)"))
     first_two = screen(raw, ()).kept.selectExpr("row_id", f"row_number() {over(PANEL_KEY, ['row_id'])} AS copy")
     firsts = first_two.where("copy <= 2").selectExpr(
-        f"{repeated} AS rule", "-count_if(copy = 1) AS violations", "min(if(copy = 2, row_id, NULL)) AS first_row_id"
+        "'repeated_key' AS rule", "-count_if(copy = 1) AS violations", "min(if(copy = 2, row_id, NULL)) AS first_row_id"
     )
     totals = {"violations": "sum(violations)", "first_row_id": "min(first_row_id)"}
-    return parsed.selectExpr(inline(tallies)).unionByName(firsts).groupBy("rule").agg(*aliased(totals))
+    return patterns.selectExpr(inline(tallies)).unionByName(firsts).groupBy("rule").agg(*aliased(totals))
 
 
 def find_gaps(panel: DataFrame) -> DataFrame:

@@ -42,6 +42,9 @@ def month_columns(export: DataFrame) -> dict[str, str]:
 def unpivot_months(export: DataFrame) -> DataFrame:
     """One row per export row and month, with its metadata, ``time_period`` and ``cell_value``. Needs no shuffle."""
     months = month_columns(export)
+    if OVERLONG in export.columns:
+        complaint = "concat('Export row ', row_id, ' has more fields than the header')"
+        export = export.where(f"assert_true(NOT {OVERLONG}, {complaint}) IS NULL")
     kept = [name for name in export.columns if name in ("row_id", *METADATA_COLUMNS)]
     cells = f"CAST(array({', '.join(f'string({quoted(name)})' for name in months)}) AS ARRAY<STRING>)"
     periods = f"CAST(array({', '.join(map(text, months.values()))}) AS ARRAY<STRING>)"

@@ -35,6 +35,12 @@ def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns]).T
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column with one list per row."""
+    height, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
+
+
 def _output(predictor: Predictor, inputs: Sequence[str]) -> Column:
     """A linear model stays in generated code. Trees as nested conditions outgrow what the JVM will compile."""
     if isinstance(predictor, Linear):

@@ -26,7 +26,7 @@ MIN_BLOCK_ROWS = "spark.panelcast.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 50_000
 
 # These bound the sample that cuts are chosen from, and every side table that is broadcast.
-MAX_BLOCKS = 10_000
+MAX_BLOCKS = 25_000
 BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 32
 SAMPLE_TASKS = 4

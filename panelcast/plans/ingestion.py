@@ -10,7 +10,7 @@ from panelcast.operators.reshape import INDICATORS, wide_to_panel
 from panelcast.operators.series import PANEL, number_rows
 from panelcast.runtime import materialize, together
 from panelcast.schema import PANEL_KEY
-from panelcast.sources.readers import read_csv, read_rows
+from panelcast.sources.readers import read_csv, read_rows, spread_if_few_files
 from panelcast.sources.sinks import write_csv, write_table
 
 
@@ -28,7 +28,8 @@ def convert(
     spark: SparkSession, export_path: str, output_path: str, indicators: Mapping[str, str] = INDICATORS
 ) -> DataFrame:
     """Convert a wide export to a panel in CSV, sorted by location and month, and return what was written."""
-    panel = wide_to_panel(read_rows(spark, export_path), indicators)
+    export = spread_if_few_files(read_rows(spark, export_path), export_path, "row_id")
+    panel = wide_to_panel(export, indicators)
     write_csv(panel.orderBy(*PANEL_KEY), output_path)
     return read_csv(spark, output_path, panel.schema)
 

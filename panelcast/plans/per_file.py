@@ -80,7 +80,7 @@ def train_per_file(files: DataFrame, folder: str, features: FeatureSet = STANDAR
     allowed = {name: f"if(shortest > {lag}, {quoted(name)}, 0D)" for name, lag in features.case_lags.items()}
     rows = with_expressions(rows, allowed)
     labelled = with_label(mark_last(rows.where(is_usable(features.names)), blocks, HOLDOUT_ROWS, "is_holdout"))
-    fits = fit_per_group(labelled, "file_id", features.names)
+    fits = fit_per_group(materialize(labelled, "labelled"), "file_id", features.names)
     every_file = files.select("file_id").join(shortest, "file_id", "left")
     results = materialize(every_file.join(fits, "file_id", "left"), "fits")
 

@@ -12,9 +12,10 @@ from panelcast.operators.forecast_start import ForecastStart
 from panelcast.operators.ingest import screen_future, screen_history, screen_reports
 from panelcast.operators.latest import current_actuals
 from panelcast.operators.splits import holdout_split
-from panelcast.runtime import materialize, scratch_path, together
+from panelcast.runtime import materialize, scratch_path, split_small_files, together
 from panelcast.schema import COVARIATES, ROW_KEY
 from panelcast.sources.model_store import load_model, load_models
+from panelcast.sources.readers import spread_if_few_files
 
 # The saved model that forecasts use, and the single models that blends are made of.
 MAIN_MODEL = "final_blend"
@@ -33,6 +34,9 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        split_small_files(self.spark)
+
     def path(self, table: str) -> str:
         """Where a table is."""
         return f"{self.folder}/{table}.parquet"
@@ -41,6 +45,14 @@ class Dataset:
         """A table as it is stored."""
         return self.spark.read.parquet(self.path(table))
 
+    def export(self) -> DataFrame:
+        """The wide export, ready to be unfolded into cells."""
+        return spread_if_few_files(self.table("wide_export"), self.path("wide_export"), "row_id")
+
+    def uploads(self) -> DataFrame:
+        """The uploaded files, ready to be unfolded into lines."""
+        return spread_if_few_files(self.table("panel_files"), self.path("panel_files"), "file_id")
+
     def output(self, label: str) -> str:
         """A new folder for what a query writes."""
         return scratch_path(self.spark, label)

@@ -17,16 +17,16 @@ def convert_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_export_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole export, unknown indicators and empty cells included, with one row per cell."""
     data = Dataset(spark, data_dir)
-    cells = unpivot_months(data.table("wide_export"))
+    cells = unpivot_months(data.export())
     columns = ("row_id", "time_period", "organisationunitid", "organisationunitname", "dataname", "cell_value")
     return write_table(cells.select(*columns), data.output("cells"))
 
 
 def wide_indicator_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which indicators conversion maps or drops, and how complete each is."""
-    return audit_indicators(Dataset(spark, data_dir).table("wide_export"))
+    return audit_indicators(Dataset(spark, data_dir).export())
 
 
 def wide_namesake_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cells where conversion discards a different number from a namesake or a revised row."""
-    return discarded_values(Dataset(spark, data_dir).table("wide_export"))
+    return discarded_values(Dataset(spark, data_dir).export())

@@ -9,7 +9,7 @@ from panelcast.operators.quality import check_feature_parity
 from panelcast.operators.quantiles import profile_columns
 from panelcast.plans.training import IMPORTANCE_ROWS
 from panelcast.queries.dataset import Dataset
-from panelcast.schema import ROW_KEY, TARGET
+from panelcast.schema import ROW_KEY, SEED, TARGET
 from panelcast.sources.sinks import write_table
 
 # Features for a yearly cycle. They look further back than the built-in ones and have no cold-start defaults.
@@ -32,9 +32,9 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(features, data.output("features"))
 
 
-def custom_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the ``SEASONAL`` features in place of the built-in ones."""
-    return build_features(Dataset(spark, data_dir).history(), SEASONAL).select(*ROW_KEY, *SEASONAL.names)
+def custom_feature_table(spark: SparkSession, data_dir: str, features: FeatureSet = SEASONAL) -> DataFrame:
+    """Build the caller's features in place of the built-in ones."""
+    return build_features(Dataset(spark, data_dir).history(), features).select(*ROW_KEY, *features.names)
 
 
 def lag_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +60,9 @@ def training_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.account_for_rows(Dataset(spark, data_dir).history())
 
 
-def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_sample(spark: SparkSession, data_dir: str, size: int = IMPORTANCE_ROWS, seed: int = SEED) -> DataFrame:
     """Draw the repeatable sample of usable rows on which a new model is explained."""
-    sample = splits.sample_rows(splits.usable_rows(Dataset(spark, data_dir).history()), IMPORTANCE_ROWS)
+    sample = splits.sample_rows(splits.usable_rows(Dataset(spark, data_dir).history()), size, seed)
     return sample.select("draw_no", *ROW_KEY, "label", *STANDARD.names)
 
 

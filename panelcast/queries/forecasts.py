@@ -7,10 +7,10 @@ from urllib.parse import quote
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.features import STANDARD
+from panelcast.features import STANDARD, FeatureSet
 from panelcast.functions.arithmetic import ON_COLUMNS
 from panelcast.functions.moments import stored_moments
-from panelcast.functions.sql import aliased, double
+from panelcast.functions.sql import aliased, double, quoted
 from panelcast.models.model import Model
 from panelcast.models.predictors import Linear, Predictor
 from panelcast.operators import forecast, forecast_start
@@ -160,11 +160,13 @@ def forecast_climate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.select("scenario", *ROW_KEY, "step", "sample_0", "change_from_base")
 
 
-def custom_feature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast recursively with the ``SEASONAL`` features and a hand-written model."""
+def custom_feature_forecast(
+    spark: SparkSession, data_dir: str, features: FeatureSet = SEASONAL, model: Model = SEASONAL_MODEL
+) -> DataFrame:
+    """Forecast recursively with the caller's features and model."""
     data = Dataset(spark, data_dir)
-    forecasts = forecast.forecast(data.future(), data.start(SEASONAL), SEASONAL_MODEL)
-    values = {name: VALUE_PREFIX + name for name in SEASONAL.names}
+    forecasts = forecast.forecast(data.future(), data.start(features), model)
+    values = {name: quoted(VALUE_PREFIX + name) for name in features.names}
     return forecasts.select(*ROW_KEY, "step", "sample_0", *aliased(values))
 
 
@@ -172,7 +174,7 @@ def forecast_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve every uploaded future file as a forecast request of its own."""
     data = Dataset(spark, data_dir)
     start, model = together(spark, data.start, data.model)
-    return forecast_requests(data.table("panel_files"), start, model, data.output("requests"))
+    return forecast_requests(data.uploads(), start, model, data.output("requests"))
 
 
 def forecast_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,11 +188,11 @@ def forecast_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.forecasts.read().select(*ROW_KEY, "step", "run_no", "sample_0")
 
 
-def reforecast_with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store forecasts, then revise them with the cases that have been observed since."""
+def reforecast_with_actuals(spark: SparkSession, data_dir: str, through: str = OBSERVED_THROUGH) -> DataFrame:
+    """Store forecasts, then revise them with the cases since observed in the months up to ``through``."""
     data = Dataset(spark, data_dir)
     future, start, model = data.forecast_inputs()
     job = RollingForecast(spark, data.output("rolling"))
     job.begin(future, start, model)
-    job.feed_back(data.actuals(), OBSERVED_THROUGH, start, model, batch=f"through-{OBSERVED_THROUGH}")
+    job.feed_back(data.actuals(), through, start, model, batch=f"through-{through}")
     return job.forecasts.read().select(*ROW_KEY, "step", "observed_cases", "previous_sample_0", "sample_0")

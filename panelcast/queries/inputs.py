@@ -1,9 +1,12 @@
 """Reading, checking and exporting panels."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.functions.sql import quoted
 from panelcast.operators import quality
-from panelcast.operators.ingest import Screened, apply_adapters, number_steps, screen_future, screen_history
+from panelcast.operators.ingest import ADAPTERS, Screened, apply_adapters, number_steps, screen_future, screen_history
 from panelcast.plans.ingestion import export_panel, store_screened
 from panelcast.queries.dataset import Dataset
 from panelcast.schema import COVARIATES, ROW_KEY
@@ -23,19 +26,19 @@ def future_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     future, rejected = screen_future(data.table("future_climate"))
     stored = store_screened(Screened(number_steps(future), rejected), data.output("future"))
     leading = [name for name in (*ROW_KEY, "step", *COVARIATES) if name in stored.columns]
-    return stored.select(*leading, *(name for name in stored.columns if name not in leading))
+    return stored.select(*leading, *(quoted(name) for name in stored.columns if name not in leading))
 
 
 def csv_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines of all uploaded files as one typed table, and quarantine bad lines."""
     data = Dataset(spark, data_dir)
-    lines = store_screened(read_uploads(data.table("panel_files")), data.output("uploads"))
+    lines = store_screened(read_uploads(data.uploads()), data.output("uploads"))
     return lines.select("file_id", "line_no", "file_kind", "location", "time_period", *COVARIATES, "disease_cases")
 
 
 def csv_files_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each uploaded file for missing and extra columns, bad lines and repeated keys."""
-    return check_uploads(Dataset(spark, data_dir).table("panel_files"))
+    return check_uploads(Dataset(spark, data_dir).uploads())
 
 
 def history_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +62,10 @@ def monthly_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.monthly_coverage(Dataset(spark, data_dir).history())
 
 
-def adapter_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def adapter_columns(spark: SparkSession, data_dir: str, adapters: Mapping[str, str] = ADAPTERS) -> DataFrame:
     """Write the history as CSV with the aliases that other tools expect; the result has them in lower case."""
     data = Dataset(spark, data_dir)
-    adapted = apply_adapters(data.history())
+    adapted = apply_adapters(data.history(), adapters)
     write_csv(adapted, data.output("adapted"))
     return adapted.toDF(*(name.lower() for name in adapted.columns))
 

@@ -1,5 +1,6 @@
 """Fitting, searching and training new models."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -149,7 +150,7 @@ def fit_mllib_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one small model per uploaded history file, and report how each fared."""
     data = Dataset(spark, data_dir)
-    return train_per_file(data.table("panel_files"), data.output("file-models"))
+    return train_per_file(data.uploads(), data.output("file-models"))
 
 
 def export_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,7 @@ def export_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_export(spark, data.path("wide_export"), data.output("export-run"))
 
 
-def backtest_with_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At three past dates, train a forest anew, forecast six months, and compare it with the baseline."""
+def backtest_with_refit(spark: SparkSession, data_dir: str, origins: Sequence[str] = BACKTEST_ORIGINS) -> DataFrame:
+    """At each of some past months, train a forest anew, forecast six months, and compare it with the baseline."""
     data = Dataset(spark, data_dir)
-    return backtest_method(data.history(), "random_forest", BACKTEST_ORIGINS, data.output("backtest"))
+    return backtest_method(data.history(), "random_forest", origins, data.output("backtest"))

@@ -29,7 +29,7 @@ def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = PanelStore(spark, data.output("panel"))
     store.start(data.history())
-    for batch, files in in_batches(data.table("panel_files"), "file_id", BATCHES):
+    for batch, files in in_batches(data.uploads(), "file_id", BATCHES):
         store.merge_uploads(files, batch)
     return store.panel.read().select(*PANEL_KEY, *MEASURES, "source_file_id", "versions")
 
@@ -48,14 +48,14 @@ def wide_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     panel = BatchTable(spark, data.output("panel"), PANEL_KEY)
     panel.write(current_rows(data.history()).select(*PANEL_COLUMNS), INITIAL_BATCH)
-    return merge_cells(panel, wide_to_panel(data.table("wide_export")), "export")
+    return merge_cells(panel, wide_to_panel(data.export()), "export")
 
 
 def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's features, add the uploaded history lines, and return the rows that had to be written."""
     data = Dataset(spark, data_dir)
     store = FeatureStore(spark, data.output("features"))
-    lines = read_uploads(of_kind(data.table("panel_files"), HISTORY)).kept
+    lines = read_uploads(of_kind(data.uploads(), HISTORY)).kept
     store.add_rows(history_as_versions(data.history()), INITIAL_BATCH, series=PANEL_WITH_UPLOADS)
     store.add_rows(uploads_as_versions(lines), "uploads", series=PANEL_WITH_UPLOADS)
     written = store.features.changes("uploads")

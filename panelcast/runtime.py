@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SMALLEST_SPLIT = "spark.sql.files.openCostInBytes"
 
 
 @cache
@@ -62,6 +63,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_small_files(spark: SparkSession) -> None:
+    """Let scans split files down to 1 MB rather than 4, unless the session says otherwise.
+
+    A few megabytes of Parquet hold hundreds of thousands of text rows to parse. Large scans are not affected.
+    """
+    if spark.conf.get(SMALLEST_SPLIT, None) is None:
+        spark.conf.set(SMALLEST_SPLIT, "1m")
+
+
 def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few records, such as a report or a model, as a DataFrame that needs no Python worker to read."""
     schema = StructType.fromDDL(ddl)

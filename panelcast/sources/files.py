@@ -9,9 +9,15 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 REPLACED_FOLDER = "_replaced"
 
+_SPARK_OUTPUT = "{part-*,_*,.*.crc,.spark-staging-*,*=*}"
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,12 +37,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, the name of a file, or nothing if ``path`` does not exist."""
+def count_names(spark: SparkSession, path: str, pattern: str = "*") -> int:
+    """How many names in a folder, however large, match a glob pattern. A file counts as its own only entry."""
     system, location = _open(spark, path)
     if not system.exists(location):
+        return 0
+    return len(system.listStatus(location, _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)))
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a pattern, fetched from the JVM in one call however many there are."""
+    system, location = _open(spark, pattern)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    if not paths:
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(_java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
@@ -53,7 +68,7 @@ def set_aside(spark: SparkSession, path: str) -> None:
     system, location = _open(spark, path)
     if not system.exists(location):
         return
-    written_by_spark = all(name.startswith(("part-", "_", ".")) or "=" in name for name in list_names(spark, path))
+    written_by_spark = count_names(spark, path, _SPARK_OUTPUT) == count_names(spark, path)
     if not (system.getFileStatus(location).isDirectory() and written_by_spark):
         raise FileExistsError(f"{path} is not the output of an earlier run; choose another path")
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

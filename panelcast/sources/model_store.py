@@ -134,6 +134,12 @@ def _member_names(records: Mapping[str, Record]) -> set[str]:
     return {member["model_name"] for record in records.values() for member in record["members"]}
 
 
+def _standalone_names(records: Mapping[str, Record]) -> list[str]:
+    """All names but those of the members that were saved only as ``<ensemble>/<member>``."""
+    members = _member_names(records)
+    return sorted(name for name in records if not (name in members and name.rpartition("/")[0] in records))
+
+
 def load_models(
     spark: SparkSession, path: str, names: Sequence[str] | None = None, allow_pickle: bool = False
 ) -> dict[str, Model]:
@@ -184,7 +190,7 @@ def load_models(
             metrics=None if record["metrics"] is None else dict(record["metrics"]),
         )
 
-    return {name: model_of(records[name]) for name in names or sorted(records) if names or "/" not in name}
+    return {name: model_of(records[name]) for name in names or _standalone_names(records)}
 
 
 def load_model(spark: SparkSession, path: str, name: str | None = None, allow_pickle: bool = False) -> Model:

@@ -1,7 +1,5 @@
 """Reading panels and exports from CSV files, Parquet files or catalog tables."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -10,7 +8,7 @@ from panelcast.functions.sql import aliased, quoted, with_expressions
 from panelcast.operators.series import Series, running_total
 from panelcast.runtime import materialize
 from panelcast.schema import INDEX_HEADERS, OVERLONG
-from panelcast.sources.files import list_names
+from panelcast.sources.files import count_names
 
 # Quotes are doubled inside quoted fields, and spaces around a value belong to it.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -20,7 +18,7 @@ CSV_MULTI_LINE = "spark.panelcast.csv.multiLine"
 
 TABLE_PREFIX = "table:"
 
-_CSV_NAME = re.compile(r"\.csv(\.\w+)?$", re.IGNORECASE)
+_CSV_NAMES = "*.{csv,CSV}{,.*}"
 _MALFORMED = "_malformed"
 
 
@@ -32,7 +30,7 @@ def read_rows(spark: SparkSession, source: str) -> DataFrame:
     """
     if source.startswith(TABLE_PREFIX):
         rows = spark.table(source.removeprefix(TABLE_PREFIX))
-    elif any(_CSV_NAME.search(name) for name in list_names(spark, source) or [source]):
+    elif source.lower().endswith(".csv") or count_names(spark, source, _CSV_NAMES):
         rows = _read_text_cells(spark, source)
     else:
         rows = spark.read.parquet(source)
@@ -42,6 +40,18 @@ def read_rows(spark: SparkSession, source: str) -> DataFrame:
     return _number_in_source_order(rows)
 
 
+def spread_if_few_files(rows: DataFrame, source: str, key: str) -> DataFrame:
+    """Deal out the rows of a source that has fewer files than the cluster has cores.
+
+    This is for rows that each unfold into many. A few files of them can be a single Parquet row group, and so a
+    single task, while the shuffle costs little beside the unfolding. A source with many files is left alone.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    has_few_files = not source.startswith(TABLE_PREFIX) and 0 < count_names(spark, source, "*.{parquet,csv}*") < cores
+    return rows.repartition(cores, key) if has_few_files else rows
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
     """Read CSV files in the dialect that ``write_csv`` writes."""
     multi_line = spark.conf.get(CSV_MULTI_LINE, "true")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.functions.csv_text import split_fields, unquote
 from panelcast.functions.periods import period_of
-from panelcast.functions.sql import aliased, text, with_expressions
+from panelcast.functions.sql import aliased, inline, text, with_expressions
 from panelcast.operators.ingest import Screened, row_checks, screen
 from panelcast.schema import INDEX_HEADERS, MEASURES, OVERLONG, PANEL_COLUMNS, PANEL_KEY, TARGET
 
@@ -37,13 +37,10 @@ def _data_lines(files: DataFrame) -> DataFrame:
         .where("line_index > 0 AND line != ''")
         .selectExpr("*", f"{split_fields('line')} AS fields")
     )
+    cells = {name: unquote(f"get(fields, {name})") for name in PANEL_COLUMNS} | {OVERLONG: "size(fields) > width"}
+    # Cells come out of a generator so that later filters stay above it, and do not each split the line again.
     return lines.selectExpr(
-        *_FILE,
-        "line_index + 1 AS line_no",
-        "line",
-        "population >= 0 AS has_population",
-        f"size(fields) > width AS {OVERLONG}",
-        *(f"{unquote(f'get(fields, {name})')} AS {name}" for name in PANEL_COLUMNS),
+        *_FILE, "line_index + 1 AS line_no", "line", "population >= 0 AS has_population", inline([cells])
     )
 
 

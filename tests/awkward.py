@@ -143,7 +143,7 @@ class _Maker:
         ]
         kinds = ["history"] * len(histories) + ["future"] * len(futures)
         rows = [
-            {"file_name": "upload.csv", "file_kind": kind, "received_at": datetime(2024, 1, 1 + at % 3), "csv_text": body}
+            {"file_name": "up.csv", "file_kind": kind, "received_at": datetime(2024, 1, 1 + at % 3), "csv_text": body}
             for at, (kind, body) in enumerate(zip(kinds, histories + futures))
         ]
         return self.numbered(rows, "file_id")

@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import csv
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -36,24 +38,45 @@ def settings(spark, changes):
                 spark.conf.set(name, value)
 
 
+def queries_of(module):
+    """The public functions of a module that take a session and a data folder, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: query for name, query in functions if "data_dir" in inspect.signature(query).parameters}
+
+
 class Tables:
-    """A data folder, seen by Spark and by DuckDB. Each query runs once per folder."""
+    """A data folder, seen by a Spark session of its own and by DuckDB. Each query runs once per folder."""
 
     def __init__(self, spark, folder, session_settings):
-        self.spark, self.folder, self.settings = spark, Path(folder), session_settings
+        self.spark, self.folder = spark.newSession(), Path(folder)
+        for name, value in session_settings.items():
+            self.spark.conf.set(name, value)
         self.duck = duckdb.connect()
         for name in TABLE_NAMES:
             self.duck.read_parquet(self.path(name)).create_view(name)
         self.models = {record["model_name"]: record for record in pq.read_table(self.path("saved_models")).to_pylist()}
-        self._results = {}
+        self._results, self._started = {}, {}
 
     def path(self, table):
         return str(self.folder / f"{table}.parquet")
 
+    @contextmanager
+    def running_ahead(self, queries):
+        """Run queries side by side before their tests ask. On tiny tables one query leaves most cores idle."""
+        pool = ThreadPoolExecutor(4)
+        self._started |= {query: pool.submit(self._compute, query) for query in queries}
+        try:
+            yield
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+    def _compute(self, query):
+        return query(self.spark, str(self.folder)).toArrow()
+
     def arrow(self, query):
         if query not in self._results:
-            with settings(self.spark, self.settings):
-                self._results[query] = query(self.spark, str(self.folder)).toArrow()
+            ahead = self._started.pop(query, None)
+            self._results[query] = self._compute(query) if ahead is None or ahead.cancel() else ahead.result()
         return self._results[query]
 
     def run(self, query):

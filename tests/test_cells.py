@@ -52,12 +52,13 @@ def test_periods(spark):
     good = {"1900-01": "1900-01", " 2099-12 ": "2099-12", "2020-02-29": "2020-02", "  2021-11-30": "2021-11"}
     assert evaluate(spark, month, good) == list(good.values())
     assert set(evaluate(spark, month, [*BAD_PERIODS, "1900-02-29", "2100-01", "2020-00", "2020-01-00"])) == {None}
-    assert evaluate(spark, format_period(f"{month_index('cell')} + 1"), ["2019-12", "2020-01"]) == ["2020-01", "2020-02"]
+    next_month = format_period(f"{month_index('cell')} + 1")
+    assert evaluate(spark, next_month, ["2019-12", "2020-01"]) == ["2020-01", "2020-02"]
 
 
 def test_month_labels():
     assert [parse_month_label(label) for label in ("January 2022", "december_1999")] == ["2022-01", "1999-12"]
-    assert {parse_month_label(label) for label in ("Jan 2022", "jan_2024", "Total", "May 22", "May 2022 total")} == {None}
+    assert set(map(parse_month_label, ["Jan 2022", "jan_2024", "Total", "May 22", "May 2022 total"])) == {None}
 
 
 @FEW_LARGE_EXAMPLES

@@ -21,7 +21,7 @@ from panelcast.schema import CLIMATE
 from panelcast.sources.model_store import trees_from_nodes
 from tests.brute_force import Expanded
 from tests.support import TYPED_FUTURE, assert_same_frames, panel, series
-from tests.worked_example import FUTURE, HISTORY, MODEL
+from tests.worked_example import FUTURE, HISTORY, MODEL, linear_model
 
 
 def split(number, feature, threshold, left, right, cover):
@@ -39,11 +39,12 @@ def random_tree(random, names, depth, number=0):
         return [leaf(number, random.normal(), int(random.integers(1, 50)))]
     left, right = (random_tree(random, names, depth - 1, 2 * number + side) for side in (1, 2))
     cover = left[0]["cover"] + right[0]["cover"]
-    return [split(number, str(random.choice(names)), random.random(), 2 * number + 1, 2 * number + 2, cover), *left, *right]
+    root = split(number, str(random.choice(names)), random.random(), 2 * number + 1, 2 * number + 2, cover)
+    return [root, *left, *right]
 
 
 def test_a_tree_worked_out_by_hand():
-    nodes = [split(0, "a", 0.5, 1, 2, 8), leaf(1, 1.0, 4), split(2, "b", 0.5, 3, 4, 4), leaf(3, 3.0, 3), leaf(4, 7.0, 1)]
+    nodes = [split(0, "a", 0.5, 1, 2, 8), leaf(1, 1, 4), split(2, "b", 0.5, 3, 4, 4), leaf(3, 3, 3), leaf(4, 7, 1)]
     tree = trees_from_nodes(nodes, ["a", "b", "unused"], averaged=True, intercept=0.0)
     assert expected_output(tree) == 2.5
     attributions = path_attributions(tree, np.array([[1.0, 1, 9], [1, 0, 9]]))
@@ -107,6 +108,13 @@ def test_attributions_that_do_not_add_up_fail_the_job(forecasts):
         explain(forecasts, other_model).collect()
 
 
+def test_a_runaway_series_does_not_stop_the_others(spark):
+    model = linear_model(1.0, rainfall=1.0, location_case_std_prior=1e-9)
+    future = panel(spark, series("wild", "2023-07", rainfall=[600, 0, 0]) + FUTURE[-1:], TYPED_FUTURE)
+    explained = explain(forecast(future, ForecastStart.from_history(panel(spark, HISTORY)), model), model)
+    assert [row.sample_0 is None for row in explained.orderBy("row_id").collect()] == [False, True, True, False]
+
+
 def test_an_mllib_model_is_explained_like_the_function_it_computes(spark):
     corners = panel(spark, series("a", "2020-01", rainfall=[0, 0, 1, 1, 1], mean_temperature=[0, 1, 0, 1, 1]))
     labelled = corners.selectExpr("*", "4 * rainfall * mean_temperature + rainfall AS label")

@@ -27,8 +27,9 @@ def test_worked_example(spark):
 
 
 def test_own_and_later_cases_never_reach_a_row(spark):
-    changed = [row | {"disease_cases": 1e6} if row["time_period"] >= "2022-10" else row for row in worked_example.HISTORY]
-    before, after = (features_of(spark, rows)[list(STANDARD.names)] for rows in (worked_example.HISTORY, changed))
+    observed = worked_example.HISTORY
+    changed = [row | {"disease_cases": 1e6} if row["time_period"] >= "2022-10" else row for row in observed]
+    before, after = (features_of(spark, rows)[list(STANDARD.names)] for rows in (observed, changed))
     assert before[:"2022-10"].equals(after[:"2022-10"])
     assert not before.loc["2022-11"].equals(after.loc["2022-11"])
 

@@ -53,7 +53,8 @@ def test_a_new_location_starts_from_the_global_means(spark, start):
 
 
 def test_without_any_history_all_defaults_are_zero(spark):
-    first = run(spark, series("new", "2023-07", population=[None]), ForecastStart.from_history(panel(spark, []))).iloc[0]
+    no_history = ForecastStart.from_history(panel(spark, []))
+    first = run(spark, series("new", "2023-07", population=[None]), no_history).iloc[0]
     assert [first.value__population, first.value__disease_cases_lag_2, first.value__temp_roll_mean_3] == [0, 0, 0]
 
 

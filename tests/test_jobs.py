@@ -70,6 +70,10 @@ def test_convert(spark, tmp_path):
         ["2022-02", "A", -1, -1, -1, 7],
         ["2022-02", "B", 2.5, -1, -1, -1],
     ]
+    with open(export, "a", encoding="utf-8", newline="") as file:
+        file.write(f"u5,C,{LABELS['rainfall']},1,5,2,3.5\r\n")
+    with pytest.raises(Exception, match="row 7 has more fields"):
+        convert(spark, export, str(tmp_path / "shifted"))
     with pytest.raises(ValueError, match="only metadata"):
         convert(spark, write_csv_file(tmp_path / "bare.csv", [], columns[:3]), str(tmp_path / "nothing"))
 
@@ -208,7 +212,7 @@ def test_output_never_displaces_other_files(spark, history_csv, tmp_path):
 
 def test_aliases_are_an_argument_and_keep_their_spelling(spark):
     rows = panel(spark, HISTORY[:1])
-    assert apply_adapters(rows).columns[7:] == ["Cases", "E", "month", "ID_year", "ID_spat", "rainsum", "meantemperature"]
+    assert apply_adapters(rows).columns[7:] == "Cases E month ID_year ID_spat rainsum meantemperature".split()
     assert apply_adapters(rows, {"Jahr": "year", "Regen": "rainfall"}).first()[-2:] == (2022, 5)
 
 
@@ -222,7 +226,8 @@ def test_each_request_can_be_read_alone(spark, awkward_tables, tmp_path):
 
 def test_an_export_run_goes_on_after_its_last_finished_stage(spark, awkward_tables, tmp_path, monkeypatch):
     def run():
-        return export_forecast.forecast_export(spark, awkward_tables.path("wide_export"), str(tmp_path), 2, BY_ANALOGUES)
+        export = awkward_tables.path("wide_export")
+        return export_forecast.forecast_export(spark, export, str(tmp_path), 2, BY_ANALOGUES)
 
     with monkeypatch.context() as first_run, pytest.raises(AssertionError):
         first_run.setattr(export_forecast, "predict_on_panel", refuse)

@@ -1,12 +1,16 @@
 """Fitting, searching, saving and loading models."""
 
+import json
+import math
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from panelcast.features import STANDARD
+from panelcast.models import families, search
 from panelcast.models.analogues import AnalogueCurve
 from panelcast.models.blending import first_best
 from panelcast.models.fitting import fit_model
@@ -56,6 +60,18 @@ def test_a_fit_depends_neither_on_held_out_cases_nor_on_storage(spark):
     assert outputs[0] == outputs[1]
 
 
+@pytest.mark.parametrize(("time_limit", "depths"), [(0, [1]), (math.inf, [1, 2, 3])])
+def test_a_search_grows_models_while_there_is_time_and_gain(spark, monkeypatch, time_limit, depths):
+    """The label has four levels, so a second level of splits helps and a third does not."""
+    steps = ({"numTrees": 1, "bootstrap": False, "maxDepth": 1}, *({"maxDepth": depth} for depth in (2, 3, 4)))
+    for module in (families, search):
+        monkeypatch.setattr(module, "FAMILIES", {"tree": families.Family(RandomForestRegressor, steps)})
+    rows = panel(spark, series("a", "2000-01", rainfall=[1, 2, 3, 4] * 10)).selectExpr("*", "rainfall AS label")
+    *candidates, blend = search.search_models(rows, ["rainfall"], ["mae"], time_limit).leaderboard
+    assert [json.loads(candidate["settings"])["maxDepth"] for candidate in candidates] == depths
+    assert blend["validation_loss"] == (0.5 if depths == [1] else 0)
+
+
 def test_ties_go_to_the_first_loss():
     assert first_best([None, 2.0, 1.0 + 1e-12, 1.0]) == 2
     assert first_best([None, None]) == 0

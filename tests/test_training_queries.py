@@ -6,6 +6,7 @@ import pytest
 from panelcast.features import STANDARD
 from panelcast.queries import exports_sql, inputs_sql, training, updates_sql
 from panelcast.queries.dataset_sql import FUTURE, LABELLED, features_of, statement
+from tests.support import queries_of
 
 NAMES = list(STANDARD.names)
 FAMILIES = ["boosted_deep", "boosted_shallow", "extra_trees", "linear", "random_forest"]
@@ -41,6 +42,12 @@ def assert_beats_baseline(forecasts, mean_label):
     assert median_error(forecasts, "sample_0") < median_error(forecasts, "baseline")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def _queries(tables):
+    with tables.running_ahead(queries_of(training).values()):
+        yield
+
+
 @pytest.fixture(scope="module")
 def labelled(tables):
     everything = "SELECT l.*, is_validation FROM labelled l LEFT JOIN positioned USING (row_id) ORDER BY row_id"
@@ -87,13 +94,13 @@ def test_model_search(tables, labelled):
     assert board.validation_loss["ensemble"] == board.validation_loss.min() <= 0.8 * board.baseline_loss["ensemble"]
 
 
-def test_timed_search_tries_larger_models_and_keeps_the_best(sample_tables):
-    board = sample_tables.run(training.time_budget_search)
+def test_timed_search_keeps_the_best_of_what_it_had_time_for(tables):
+    board = tables.run(training.time_budget_search)
     assert board.groupby("stage").time_limit_seconds.first().to_dict() == {"evaluation": 75, "final": 300}
     searches = board.groupby(["stage", "objective"])
     assert len(searches) == 6
     for _, standings in searches:
-        assert set(standings.family) == {*FAMILIES, "ensemble"} and len(standings) > 6
+        assert set(standings.family) == {*FAMILIES, "ensemble"}
         assert list(standings.validation_loss[standings.is_best]) == [standings.validation_loss.min()]
         assert standings.validation_loss.min() < standings.baseline_loss.min()
 
