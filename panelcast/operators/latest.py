@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from panelcast.functions.sql import aliased, struct, with_expressions
-from panelcast.schema import PANEL_KEY
+from panelcast.schema import MEASURES, PANEL_KEY
 
 # A report is late if it arrives this many days or more after its month has ended.
 LATE_AFTER_DAYS = 30
@@ -35,6 +35,12 @@ class LatestWins:
         return self.reduce(fresh.unionByName(stored.join(fresh, list(self.keys), "left_semi")))
 
 
+def current_rows(history: DataFrame) -> DataFrame:
+    """The last row of each location and month of a typed history, and how many ``versions`` there were."""
+    latest = {"row_id": "max(row_id)", **{name: f"max_by({name}, row_id)" for name in MEASURES}, "versions": "count(*)"}
+    return history.groupBy(*PANEL_KEY).agg(*aliased(latest))
+
+
 CURRENT_REPORT = LatestWins(PANEL_KEY, ("received_at", "report_id"), ("reports", "late_reports"))
 
 

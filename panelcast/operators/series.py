@@ -25,11 +25,16 @@ BLOCK = "_block"
 MIN_BLOCK_ROWS = "spark.panelcast.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 50_000
 
+# A series without keys has no other source of parallelism, so its blocks may be this many times smaller.
+KEYLESS_FINENESS = 16
+
 # These bound the sample that cuts are chosen from, and every side table that is broadcast.
 MAX_BLOCKS = 25_000
 BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 32
-SAMPLE_TASKS = 4
+
+# Spark adds the partition number to a seed, so two independent draws need seeds that lie far apart.
+SAMPLE_SEED, SLOT_SEED = 0, 1 << 30
 
 PRECEDING = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -116,28 +121,28 @@ def plan_blocks(rows: DataFrame, series: Series) -> Blocks:
     """Choose cuts in one pass over the sort columns, from a sample whose size does not grow with the table."""
     spark = rows.sparkSession
     block_rows = int(spark.conf.get(MIN_BLOCK_ROWS, str(DEFAULT_MIN_BLOCK_ROWS)))
-    most_blocks = min(BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_BLOCKS)
     per_block = min(SAMPLES_PER_BLOCK, block_rows)
-    sample = sorted(
-        rows.select(*series.columns)
-        .sample(per_block / block_rows, seed=0)
-        .repartition(SAMPLE_TASKS)
-        .orderBy(F.xxhash64(*series.columns))
-        .limit(most_blocks * per_block)
-        .collect()
-    )
+    share = min(1.0, per_block / block_rows * (1 if series.keys else KEYLESS_FINENESS))
+    slots = per_block * min(BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_BLOCKS)
+    # Each drawn row falls into a random slot, and each slot keeps one row.
+    drawn = rows.select(*series.columns).sample(share, SAMPLE_SEED)
+    drawn = drawn.selectExpr("*", f"rand({SLOT_SEED}) * {slots} AS _draw")
+    kept = drawn.groupBy(F.floor("_draw")).agg(F.min_by(F.struct(*series.columns), "_draw").alias("place"))
+    sample = sorted(kept.select("place.*").collect())
     quantiles = sample[per_block::per_block]
     # A series that only one quantile falls into is shorter than two blocks.
     hits = Counter(cut[: len(series.keys)] for cut in quantiles)
     return Blocks(series, tuple(cut for cut in quantiles if hits[cut[: len(series.keys)]] > 1))
 
 
-def _add_other_blocks(rows: DataFrame, amounts: DataFrame, blocks: Blocks, name: str, direction: str) -> DataFrame:
-    """Add to the column ``name`` the ``_amount`` of all blocks that lie before the row's in ``direction``."""
+def _add_other_blocks(
+    rows: DataFrame, labelled: DataFrame, amount: str, blocks: Blocks, name: str, direction: str = "ASC"
+) -> DataFrame:
+    """Add to the column ``name`` the ``amount`` of all ``labelled`` rows in earlier blocks, going in ``direction``."""
     offsets = (
-        amounts.where(blocks.is_cut)
+        labelled.where(blocks.is_cut)
         .groupBy(*blocks.keys)
-        .agg(F.expr("sum(_amount) AS _amount"))
+        .agg(F.expr(f"sum({amount}) AS _amount"))
         .selectExpr(*blocks.keys, f"sum(_amount) {blocks.over_blocks(direction=direction)} AS _offset")
         .where("_offset IS NOT NULL")
     )
@@ -149,10 +154,7 @@ def running_total(rows: DataFrame, series: Series, amount: str, name: str) -> Da
     blocks = plan_blocks(rows, series)
     labelled = blocks.label(rows)
     totals = with_expressions(labelled, {name: f"sum({amount}) {blocks.over_rows(SO_FAR)}"})
-    if not blocks.cuts:
-        return totals
-    amounts = with_expressions(labelled, {"_amount": amount})
-    return _add_other_blocks(totals, amounts, blocks, name, "ASC").drop(BLOCK)
+    return _add_other_blocks(totals, labelled, amount, blocks, name).drop(BLOCK) if blocks.cuts else totals
 
 
 def number_rows(rows: DataFrame, series: Series, name: str) -> DataFrame:
@@ -160,12 +162,45 @@ def number_rows(rows: DataFrame, series: Series, name: str) -> DataFrame:
     return running_total(rows, series, "1", name)
 
 
+def sort_and_number(rows: DataFrame, series: Series, overall: str, within: str) -> DataFrame:
+    """Sort a table series by series, and number its rows both ``overall`` and ``within`` their series.
+
+    Block i goes to partition i, so one shuffle gives the global order and both numbers.
+    """
+    whole = plan_blocks(rows, series.end_to_end())
+    numbers = {
+        overall: f"bigint(row_number() {whole.over_rows()})",
+        within: f"bigint(row_number() {over([*whole.keys, *series.keys], series.order)})",
+    }
+    if not whole.cuts:
+        return with_expressions(rows, numbers).orderBy(overall)
+    labelled = whole.label(rows)
+    numbered = with_expressions(labelled.repartitionById(len(whole.cuts) + 1, BLOCK), numbers)
+    for blocks, name in ((whole, overall), (Blocks(series, whole.cuts), within)):
+        numbered = _add_other_blocks(numbered, labelled, "1", blocks, name)
+    return numbered.sortWithinPartitions(BLOCK, *series.columns).drop(BLOCK)
+
+
+def row_at(rows: DataFrame, order: tuple[str, ...], position: int) -> Row:
+    """The row at ``position``, counted from 1, of a table in ``order``. Only the block that holds it is sorted."""
+    blocks = plan_blocks(rows, Series((), order))
+    labelled = blocks.label(rows)
+    for block, size in sorted(labelled.groupBy(BLOCK).count().collect()) if blocks.cuts else ():
+        if position <= size:
+            labelled = labelled.where(f"{BLOCK} = {block}")
+            break
+        position -= size
+    numbered = with_expressions(labelled, {"_place": f"row_number() {blocks.over_rows()}"})
+    (row,) = numbered.where(f"_place = {position:d}").select(*rows.columns).collect()
+    return row
+
+
 def mark_last(labelled: DataFrame, blocks: Blocks, count: int, name: str) -> DataFrame:
     """Flag the last ``count`` rows of each series. Rows that a window has just sorted are not shuffled again."""
     after = f"count(*) {blocks.over_rows(ALL_ROWS)} - row_number() {blocks.over_rows()}"
     rows = with_expressions(labelled, {"_after": after})
     if blocks.cuts:
-        rows = _add_other_blocks(rows, with_expressions(labelled, {"_amount": "1"}), blocks, "_after", "DESC")
+        rows = _add_other_blocks(rows, labelled, "1", blocks, "_after", "DESC")
     return with_expressions(rows, {name: f"_after < {count:d}"}).drop("_after")
 
 

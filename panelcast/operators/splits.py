@@ -9,7 +9,7 @@ from panelcast.features import STANDARD, FeatureSet
 from panelcast.functions.sql import aliased, nested_literal, quoted, with_expressions
 from panelcast.functions.target import transform_target
 from panelcast.operators.feature_table import build_features, features_by_block
-from panelcast.operators.series import BLOCK, PANEL, mark_last, number_rows, plan_blocks, top_rows
+from panelcast.operators.series import BLOCK, PANEL, mark_last, number_rows, plan_blocks, row_at, top_rows
 from panelcast.schema import SEED, TARGET
 
 # The latest usable rows of each location that are held out, and the share of the others that a search fits on.
@@ -56,12 +56,11 @@ def validation_split(training: DataFrame, row_count: int) -> DataFrame:
 
 
 def validation_test(training: DataFrame, row_count: int) -> Column:
-    """``is_validation`` as a comparison with the first validation row, so that only sort columns are shuffled."""
+    """``is_validation`` as a comparison with the first validation row, which spares numbering all the others."""
     if not row_count:
         return F.lit(True)
     places = training.select(*PANEL.columns)
-    numbered = validation_split(places, row_count)
-    (first,) = numbered.where(f"position = {fit_row_count(row_count) + 1}").select(*PANEL.columns).collect()
+    first = row_at(places, PANEL.columns, fit_row_count(row_count) + 1)
     return F.struct(*PANEL.columns) >= nested_literal(first.asDict(), places.schema)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.ingest import Screened
 from panelcast.operators.reshape import INDICATORS, wide_to_panel
-from panelcast.operators.series import PANEL, number_rows
-from panelcast.runtime import materialize, together
+from panelcast.operators.series import PANEL, sort_and_number
+from panelcast.runtime import together, tune_session
 from panelcast.schema import PANEL_KEY
 from panelcast.sources.readers import read_csv, read_rows, spread_if_few_files
 from panelcast.sources.sinks import write_csv, write_table
@@ -28,6 +28,7 @@ def convert(
     spark: SparkSession, export_path: str, output_path: str, indicators: Mapping[str, str] = INDICATORS
 ) -> DataFrame:
     """Convert a wide export to a panel in CSV, sorted by location and month, and return what was written."""
+    tune_session(spark)
     export = spread_if_few_files(read_rows(spark, export_path), export_path, "row_id")
     panel = wide_to_panel(export, indicators)
     write_csv(panel.orderBy(*PANEL_KEY), output_path)
@@ -36,8 +37,7 @@ def convert(
 
 def export_panel(panel: DataFrame, path: str) -> DataFrame:
     """Write a panel as CSV in panel order, numbered overall and within each location, and return what was written."""
-    in_series = materialize(number_rows(panel, PANEL, "series_position"), "numbered")
-    numbered = number_rows(in_series, PANEL.end_to_end(), "position")
-    ordered = numbered.select("position", "series_position", *panel.columns).orderBy("position")
+    numbers = "position", "series_position"
+    ordered = sort_and_number(panel, PANEL, *numbers).select(*numbers, *panel.columns)
     write_csv(ordered, path)
     return read_csv(panel.sparkSession, path, ordered.schema)

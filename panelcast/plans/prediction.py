@@ -13,7 +13,7 @@ from panelcast.operators.forecast import forecast, forecast_direct
 from panelcast.operators.forecast_start import ForecastStart
 from panelcast.operators.ingest import screen_future, screen_history
 from panelcast.operators.series import PANEL
-from panelcast.runtime import materialize, shuffle_partitions, together
+from panelcast.runtime import materialize, shuffle_partitions, together, tune_session
 from panelcast.schema import CLIMATE, COVARIATES, ROW_KEY, require_columns
 from panelcast.sources.files import set_aside, sibling
 from panelcast.sources.model_store import load_model
@@ -40,6 +40,7 @@ def predict(
     A bundle forecasts each location month by month on its own predictions. A bare estimator predicts from each
     row's covariates, and the history is not read. A model trained on custom ``features`` needs the same ones here.
     """
+    tune_session(spark)
     output_path = output_path.rstrip("/")
     model = load_model(spark, model_path, model_name, allow_pickle)
     raw_future = read_rows(spark, future_path)

@@ -12,7 +12,7 @@ from panelcast.operators.forecast_start import ForecastStart
 from panelcast.operators.ingest import screen_future, screen_history, screen_reports
 from panelcast.operators.latest import current_actuals
 from panelcast.operators.splits import holdout_split
-from panelcast.runtime import materialize, scratch_path, split_small_files, together
+from panelcast.runtime import materialize, scratch_path, together, tune_session
 from panelcast.schema import COVARIATES, ROW_KEY
 from panelcast.sources.model_store import load_model, load_models
 from panelcast.sources.readers import spread_if_few_files
@@ -35,7 +35,7 @@ class Dataset:
     folder: str
 
     def __post_init__(self) -> None:
-        split_small_files(self.spark)
+        tune_session(self.spark)
 
     def path(self, table: str) -> str:
         """Where a table is."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.features import STANDARD
+from panelcast.operators.latest import current_rows
 from panelcast.operators.reshape import wide_to_panel
 from panelcast.plans.updates import (
     INITIAL_BATCH,
@@ -10,7 +11,6 @@ from panelcast.plans.updates import (
     ActualsStore,
     FeatureStore,
     PanelStore,
-    current_rows,
     history_as_versions,
     in_batches,
     merge_cells,

@@ -15,7 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-SMALLEST_SPLIT = "spark.sql.files.openCostInBytes"
+
+# Settings that change speed, never results.
+PREFERRED_SETTINGS = {
+    # The JVM interprets longer methods forever, and a fused stage with all features in it is three times this long.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A few megabytes of Parquet hold hundreds of thousands of text rows to parse, which is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 
 @cache
@@ -63,13 +70,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def split_small_files(spark: SparkSession) -> None:
-    """Let scans split files down to 1 MB rather than 4, unless the session says otherwise.
-
-    A few megabytes of Parquet hold hundreds of thousands of text rows to parse. Large scans are not affected.
-    """
-    if spark.conf.get(SMALLEST_SPLIT, None) is None:
-        spark.conf.set(SMALLEST_SPLIT, "1m")
+def tune_session(spark: SparkSession) -> None:
+    """Apply those of the ``PREFERRED_SETTINGS`` that the session has not set itself."""
+    for name, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:

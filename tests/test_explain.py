@@ -109,10 +109,11 @@ def test_attributions_that_do_not_add_up_fail_the_job(forecasts):
 
 
 def test_a_runaway_series_does_not_stop_the_others(spark):
+    """A huge first forecast makes the spread infinite once there are two rows, so from the third step on."""
     model = linear_model(1.0, rainfall=1.0, location_case_std_prior=1e-9)
-    future = panel(spark, series("wild", "2023-07", rainfall=[600, 0, 0]) + FUTURE[-1:], TYPED_FUTURE)
+    future = panel(spark, series("wild", "2023-07", rainfall=[600, 0, 0, 0]) + FUTURE[-1:], TYPED_FUTURE)
     explained = explain(forecast(future, ForecastStart.from_history(panel(spark, HISTORY)), model), model)
-    assert [row.sample_0 is None for row in explained.orderBy("row_id").collect()] == [False, True, True, False]
+    assert sorted(row.row_id for row in explained.collect() if row.sample_0 is not None) == [1, 2, 5]
 
 
 def test_an_mllib_model_is_explained_like_the_function_it_computes(spark):

@@ -5,7 +5,15 @@ import pandas as pd
 import pytest
 
 from panelcast.operators.quantiles import exact_medians
-from panelcast.operators.series import PANEL, mark_last, number_rows, plan_blocks, running_total
+from panelcast.operators.series import (
+    PANEL,
+    mark_last,
+    number_rows,
+    plan_blocks,
+    row_at,
+    running_total,
+    sort_and_number,
+)
 from panelcast.runtime import materialize, small_frame
 from tests.support import months, settings
 
@@ -56,6 +64,22 @@ def test_numbering_a_whole_table_with_hundreds_of_cuts(spark, skewed):
     assert in_order(numbered, "position") == list(range(1, len(skewed) + 1))
 
 
+def test_one_shuffle_sorts_and_numbers_a_table(spark, skewed, capsys):
+    numbered = sort_and_number(in_spark(spark, skewed), PANEL, "overall", "within")
+    numbered.explain()
+    main_branch = capsys.readouterr().out.split("BroadcastExchange")[0]
+    assert (main_branch.count("Exchange "), main_branch.count("- Sort ")) == (1, 1)
+    as_returned = numbered.toPandas()
+    assert list(as_returned.row_id) == list(skewed.row_id)
+    assert list(as_returned.overall) == list(skewed.index + 1)
+    assert list(as_returned.within) == list(skewed.groupby("location").cumcount() + 1)
+
+
+@pytest.mark.parametrize("position", [1, 2345, 6000])
+def test_finding_the_row_at_a_position(spark, skewed, position):
+    assert row_at(in_spark(spark, skewed), PANEL.columns, position).row_id == skewed.row_id[position - 1]
+
+
 def test_last_rows_can_span_several_blocks(spark, skewed):
     rows = in_spark(spark, skewed)
     blocks = plan_blocks(rows, PANEL)
