@@ -1,6 +1,5 @@
 """The five model families, fitted by MLlib on all rows and handed back as plain parameters."""
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,7 +14,7 @@ from panelcast.models.blending import first_best
 from panelcast.models.predictors import Linear, Trees
 from panelcast.operators.scoring import as_vector
 from panelcast.operators.series import PANEL
-from panelcast.runtime import cached, scratch_path, shuffle_partitions
+from panelcast.runtime import cached, scratch_path, tasks_for
 from panelcast.schema import SEED
 from panelcast.sources.model_store import trees_from_nodes
 
@@ -88,7 +87,7 @@ def labelled_vectors(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 @contextmanager
 def training_vectors(rows: DataFrame, names: Sequence[str], row_count: int) -> Iterator[DataFrame]:
     """Cached ``labelled_vectors`` in even partitions that depend only on the rows, so that a seed fixes the model."""
-    tasks = min(math.ceil(max(row_count, 1) / ROWS_PER_FIT_TASK), shuffle_partitions(rows.sparkSession))
+    tasks = tasks_for(rows.sparkSession, row_count, ROWS_PER_FIT_TASK)
     laid_out = rows.repartition(tasks, *PANEL.order).sortWithinPartitions(*reversed(PANEL.columns))
     with cached(labelled_vectors(laid_out, names)) as vectors:
         vectors.count()

@@ -22,7 +22,7 @@ from panelcast.models.predictors import Linear, Predictor, Trees, weighted_parts
 from panelcast.models.tree_paths import expected_output, path_attributions
 from panelcast.operators.scoring import as_lists, as_matrix, input_expressions, score, with_outputs
 from panelcast.operators.splits import sample_rows
-from panelcast.runtime import shuffle_partitions
+from panelcast.runtime import tasks_for
 from panelcast.schema import SEED, SHAP_PREFIX, VALUE_PREFIX
 
 BACKGROUND_ROWS = 50
@@ -33,6 +33,7 @@ FEW_FEATURES = 5
 
 # Probes that a task predicts at once: enough to amortize the calls, few enough to stay in the processor's cache.
 PROBES_PER_CHUNK = 32_768
+PROBES_PER_TASK = 1_000_000
 
 _SHARES = "_shares"
 
@@ -109,7 +110,8 @@ def explain_black_box(
         return _with_checked_attributions(rows, model, [double(None)] * len(inputs), double(None))
     design = design_probes(sample, method or ("exact" if len(inputs) <= FEW_FEATURES else "permutation"), effort, seed)
     # Each row costs thousands of predictions, so even a small table is worth spreading.
-    rows = rows.repartition(shuffle_partitions(rows.sparkSession), "row_id")
+    tasks = tasks_for(rows.sparkSession, rows.count() * len(design.weights), PROBES_PER_TASK)
+    rows = rows.repartition(tasks, "row_id")
     probe = _probe_as_table if isinstance(model.predictor, Transformer) else _probe_in_tasks
     *shares, expected = (f"{_SHARES}[{at}]" for at in range(len(inputs) + 1))
     return _with_checked_attributions(probe(rows, model.predictor, inputs, design), model, shares, expected)

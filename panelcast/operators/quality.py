@@ -1,26 +1,17 @@
 """Checks to run on inputs before training or forecasting with them."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.features import MONTH, STANDARD, FeatureSet, default_name
-from panelcast.functions.arithmetic import ON_ARRAYS
 from panelcast.functions.cells import is_blank
-from panelcast.functions.periods import format_period, month_index, month_of
-from panelcast.functions.sql import aliased, double, inline, quoted, struct, text, with_expressions
-from panelcast.operators.evaluation import with_every_group
-from panelcast.operators.feature_table import training_values
-from panelcast.operators.forecast_start import location_means, location_totals
+from panelcast.functions.periods import format_period, month_index
+from panelcast.functions.sql import aliased, inline, text, with_expressions
 from panelcast.operators.ingest import number_in, row_checks, screen
-from panelcast.operators.past import with_past
-from panelcast.operators.recursion import arrays_of, as_column
-from panelcast.operators.series import PANEL, over, plan_blocks
-from panelcast.schema import COVARIATES, MEASURES, PANEL_COLUMNS, PANEL_KEY, TARGET, require_columns
+from panelcast.operators.series import over
+from panelcast.schema import MEASURES, PANEL_COLUMNS, PANEL_KEY, TARGET, require_columns
 
 # With fewer history rows than this, some built-in feature of the first forecast comes from a default.
 WARM_ROWS = 3
-PARITY_TOLERANCE = 1e-6
 
 # Distinct counts are exact up to 2^14 values, and beyond that have a standard error under 1%.
 SKETCH_BITS = 14
@@ -109,41 +100,3 @@ def monthly_coverage(history: DataFrame) -> DataFrame:
         "locations_with_cases": distinct(f"if({TARGET} > 0, location, NULL)"),
     }
     return history.groupBy("time_period").agg(*aliased(coverage))
-
-
-def check_feature_parity(history: DataFrame, features: FeatureSet = STANDARD) -> DataFrame:
-    """Per feature, on how many history rows training and forecasting agree, differ, or only one has a value.
-
-    Each side runs the code that its job runs: expressions for training, and arrays with cold starts for forecasts.
-    """
-    blocks = plan_blocks(history, PANEL)
-    defaults = {default_name(measure): mean for measure, mean in location_means().items()}
-    rows = with_past(blocks.label(history), blocks, features.lookback)
-    rows = rows.join(location_totals(history).select("location", *aliased(defaults)), "location")
-
-    @F.arrow_udf(", ".join(f"{quoted(name)} DOUBLE" for name in features.names))
-    def as_forecast(given: pa.Array) -> pa.Array:
-        values = features.evaluate(arrays_of(pa.RecordBatch.from_struct_array(given)), ON_ARRAYS, forecasting=True)
-        return pa.StructArray.from_arrays([as_column(value) for value in values.values()], list(values))
-
-    given = {name: name for name in (*COVARIATES, *features.lookback.columns, *defaults)}
-    rows = rows.withColumn("_forecast", as_forecast(F.expr(struct(given | {MONTH: month_of("time_period")}))))
-    sides = {
-        "trained": f"array({', '.join(map(str, training_values(features).values()))})",
-        "forecast": f"array({', '.join(f'_forecast.{quoted(name)}' for name in features.names)})",
-    }
-    pairs = rows.select(*aliased(sides)).selectExpr("forecast", "posexplode(trained) AS (at, trained_value)")
-    is_close = f"abs(trained_value - forecast[at]) <= {double(PARITY_TOLERANCE)} * greatest(1D, abs(trained_value))"
-    outcomes = {
-        "equal_rows": f"trained_value = forecast[at] OR {is_close}",
-        "different_rows": "trained_value IS NOT NULL AND forecast[at] IS NOT NULL",
-        "forecast_only_rows": "forecast[at] IS NOT NULL",
-        "training_only_rows": "trained_value IS NOT NULL",
-        "null_rows": "true",
-    }
-    outcome = " ".join(f"WHEN {test} THEN {code}" for code, test in enumerate(outcomes.values()))
-    judged = pairs.selectExpr("at", f"CASE {outcome} END AS outcome")
-    judged = with_every_group(judged, "at", range(len(features.names)))
-    counts = {name: f"count_if(outcome = {code})" for code, name in enumerate(outcomes)}
-    names = f"array({', '.join(map(text, features.names))})"
-    return judged.groupBy("at").agg(*aliased(counts)).selectExpr(f"{names}[at] AS feature", *counts)

@@ -20,7 +20,6 @@ from panelcast.functions.sql import with_expressions
 from panelcast.models.model import Model
 from panelcast.operators.forecast_start import OVERFLOWED, STATE, STEPS_DONE
 from panelcast.operators.series import Series
-from panelcast.runtime import shuffle_partitions
 from panelcast.schema import COVARIATES, TARGET, VALUE_PREFIX
 
 # Optional input columns: cases to feed back in place of the prediction, and raw outputs computed elsewhere.
@@ -70,9 +69,7 @@ def walk_forward(
                     columns.append(pa.StructArray.from_arrays(list(map(as_column, after.values())), list(after)))
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    # The number of tasks is fixed because these rows cost far more to compute than their size suggests.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *series.keys)
-    ordered = spread.sortWithinPartitions(*series.columns)
+    ordered = rows.repartition(*series.keys).sortWithinPartitions(*series.columns)
     return with_expressions(ordered, {MONTH: month_of("time_period")}).mapInArrow(walk_partition, schema)
 
 

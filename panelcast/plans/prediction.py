@@ -13,7 +13,7 @@ from panelcast.operators.forecast import forecast, forecast_direct
 from panelcast.operators.forecast_start import ForecastStart
 from panelcast.operators.ingest import screen_future, screen_history
 from panelcast.operators.series import PANEL
-from panelcast.runtime import materialize, shuffle_partitions, together, tune_session
+from panelcast.runtime import materialize, together, tune_session
 from panelcast.schema import CLIMATE, COVARIATES, ROW_KEY, require_columns
 from panelcast.sources.files import set_aside, sibling
 from panelcast.sources.model_store import load_model
@@ -80,7 +80,7 @@ def predict_on_panel(
     shown |= {name: value for name, value in shown_values(model, features).items() if name not in shown}
     together(
         spark,
-        partial(write_csv, _in_panel_order(rows).select(*aliased(shown)), output_path),
+        partial(write_csv, rows.orderBy(*PANEL.columns).select(*aliased(shown)), output_path),
         partial(write_explanations, rows, model, sibling(output_path, EXPLANATIONS_NAME), features),
     )
     bookkeeping = {name: quoted(name) for name in ("row_id", "step") if name in rows.columns}
@@ -97,11 +97,5 @@ def write_explanations(forecasts: DataFrame, model: Model, path: str, features:
         set_aside(forecasts.sparkSession, path)
         return explained
     explained = materialize(explained, "explanations")
-    write_csv(_in_panel_order(explained).drop("row_id"), path)
+    write_csv(explained.orderBy(*PANEL.columns).drop("row_id"), path)
     return explained
-
-
-def _in_panel_order(rows: DataFrame) -> DataFrame:
-    """A global sort that stays spread over all tasks, since formatting wide rows as text is the costly part."""
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *PANEL.columns)
-    return ranges.sortWithinPartitions(*PANEL.columns)

@@ -50,7 +50,7 @@ class ResumableForecast(Store):
             finished = forecast_from_states(pending, model, features, keep_state=True)
             kept = (*map(quoted, future.columns), "step", f"{run_no} AS run_no", "sample_0", NEXT_STATE)
             finished = materialize(finished.selectExpr(*kept), "run")
-            if finished.isEmpty():
+            if run_no > 1 and finished.isEmpty():
                 return
             self.forecasts.write(finished, batch)
         reached = last_rows(self.forecasts.changes(batch), PANEL, 1)

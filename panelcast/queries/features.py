@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.features import STANDARD, FeatureSet, Formula, Lag, RollingMean, RunningMean
 from panelcast.operators import splits
 from panelcast.operators.feature_table import build_features, lag_report
-from panelcast.operators.quality import check_feature_parity
+from panelcast.operators.parity import check_feature_parity
 from panelcast.operators.quantiles import profile_columns
 from panelcast.plans.training import IMPORTANCE_ROWS
 from panelcast.queries.dataset import Dataset

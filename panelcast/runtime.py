@@ -1,5 +1,6 @@
 """What the jobs need from the Spark session: scratch space, caching and concurrent actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -70,6 +71,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, work: int, work_per_task: int) -> int:
+    """How many tasks some work deserves, for stages whose cost Spark cannot tell from the size of their rows."""
+    return max(1, min(math.ceil(work / work_per_task), shuffle_partitions(spark)))
+
+
 def tune_session(spark: SparkSession) -> None:
     """Apply those of the ``PREFERRED_SETTINGS`` that the session has not set itself."""
     for name, value in PREFERRED_SETTINGS.items():

@@ -7,7 +7,7 @@ from panelcast.features import STANDARD, FeatureSet, Formula, Lag, RollingMean,
 from panelcast.functions.metrics import METRICS
 from panelcast.operators import evaluation
 from panelcast.operators.feature_table import build_features, select_lags
-from panelcast.operators.quality import check_feature_parity
+from panelcast.operators.parity import check_feature_parity
 from panelcast.operators.splits import holdout_split, sample_rows
 from panelcast.runtime import small_frame
 from tests import worked_example
