@@ -27,6 +27,11 @@ class Moments(NamedTuple):
         """The moments that ``row`` holds for a measure."""
         return cls(*(row[name] for name in moment_names(measure)))
 
+    @classmethod
+    def of_value(cls, value: Value, fn: Arithmetic) -> "Moments":
+        """The moments of a single value, which may be missing."""
+        return cls(fn.present(value), fn.fill(value, 0.0), 0.0)
+
     def named(self, measure: str) -> dict[str, Value]:
         """These moments by column name."""
         return dict(zip(moment_names(measure), self))

@@ -26,7 +26,8 @@ class Linear:
     coefficients: tuple[float, ...]
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        return self.intercept + (inputs * self.coefficients).sum(axis=1)
+        # A matrix product would add the terms in an order that depends on the number of rows.
+        return sum((weight * column for weight, column in zip(self.coefficients, inputs.T)), self.intercept)
 
 
 @dataclass(frozen=True, eq=False)

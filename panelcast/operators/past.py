@@ -8,9 +8,10 @@ last observed row (``summarize``).
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from panelcast.functions.arithmetic import ON_COLUMNS, Arithmetic, Term, Value, terms
+from panelcast.functions.arithmetic import ON_ARRAYS, ON_COLUMNS, Arithmetic, Term, Value, terms
 from panelcast.functions.moments import Moments, aggregate_moments, moment_names, stored_moments
 from panelcast.functions.sql import aliased, struct, with_expressions
 from panelcast.operators.series import PRECEDING, Blocks, Series, last_rows
@@ -56,10 +57,27 @@ class Lookback:
         for measure, back in self.lags:
             past[lag_name(measure, back)] = row[measure if back == 1 else lag_name(measure, back - 1)]
         for measure in self.running:
-            this_row = Moments(fn.present(row[measure]), fn.fill(row[measure], 0.0), 0.0)
-            past |= Moments.read(row, measure).merge(this_row, fn).named(measure)
+            past |= Moments.read(row, measure).merge(Moments.of_value(row[measure], fn), fn).named(measure)
         return past
 
+    def along(self, past: Mapping[str, np.ndarray], rows: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+        """The past of each of some consecutive ``rows`` of one series, to the last bit as ``advance`` gives it."""
+        count = len(next(iter(rows.values())))
+
+        def running(first: np.ndarray, increments: np.ndarray) -> np.ndarray:
+            return np.concatenate([first, increments[:-1]]).cumsum()
+
+        pasts = {PRIOR_ROWS: past[PRIOR_ROWS] + np.arange(count)}
+        for measure, back in self.lags:
+            nearer = rows[measure] if back == 1 else pasts[lag_name(measure, back - 1)]
+            pasts[lag_name(measure, back)] = np.concatenate([past[lag_name(measure, back)], nearer[:-1]])
+        for measure in self.running:
+            start, each = Moments.read(past, measure), Moments.of_value(rows[measure], ON_ARRAYS)
+            before = Moments(running(start.size, each.size), running(start.total, each.total), 0.0)
+            scatter = running(start.scatter, before.scatter_between(each, ON_ARRAYS))
+            pasts |= before._replace(scatter=scatter).named(measure)
+        return pasts
+
 
 def _latest(entries: str, lookback: Lookback) -> str:
     return f"slice(sort_array({entries}, false), 1, {lookback.depth})"
@@ -110,7 +128,7 @@ def past_after_summary(lookback: Lookback) -> dict[str, str]:
 def with_past(labelled: DataFrame, blocks: Blocks, lookback: Lookback) -> DataFrame:
     """Add the past of every row, with one shuffle and one sort of the table."""
     lags = {lag_name(name, back): f"lag({name}, {back}) {blocks.over_rows()}" for name, back in lookback.lags}
-    rows = with_expressions(labelled, total_aggregates(lookback, blocks.over_rows(PRECEDING)) | lags)
+    rows = with_expressions(blocks.deal_out(labelled), total_aggregates(lookback, blocks.over_rows(PRECEDING)) | lags)
     if not blocks.cuts:
         return rows
     past = _totals_with("_before", lookback)

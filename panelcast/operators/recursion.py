@@ -5,7 +5,8 @@ sorts the series. A task then streams through them in Arrow batches, moves all s
 a time, and keeps only the state of the series that the batch ends in. Memory does not depend on a series' length.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,16 @@ GIVEN_RAW = "_given_raw"
 
 NEXT_STATE = "next_state"
 
+# So few series that stepping them side by side is mostly overhead are walked alone, unless they are short.
+FEW_SERIES = 8
+SHORT_SERIES = 24
+LOOKAHEAD = 512
+
 Arrays = dict[str, np.ndarray]
 
+# Positions in a batch, the results at them, and the states after them.
+Finished = tuple[np.ndarray | slice, Arrays, Arrays]
+
 
 def walk_forward(
     rows: DataFrame, models: Sequence[Model], features: FeatureSet, series: Series, keep_state: bool = False
@@ -94,26 +103,57 @@ def _walk_batch(
 ) -> tuple[Arrays, Arrays]:
     """The results of every row of a batch, and the state after every row."""
     size = len(given[MONTH])
-    results: Arrays = {}
-    after: Arrays = {}
-    at, ends = starts, np.append(starts[1:], size)
-    while len(at):
-        with np.errstate(all="ignore"):
-            result, state = _step({name: values[at] for name, values in given.items()}, state, model, features)
-        for store, computed in ((results, result), (after, state)):
-            for name, values in computed.items():
-                if name not in store:
-                    store[name] = np.empty(size)
-                store[name][at] = values
-        at = at + 1
-        unfinished = at < ends
-        if not unfinished.all():
-            at, ends = at[unfinished], ends[unfinished]
-            state = {name: values[unfinished] for name, values in state.items()}
+    results, after = defaultdict(lambda: np.empty(size)), defaultdict(lambda: np.empty(size))
+    with np.errstate(all="ignore"):
+        for at, *computed in _side_by_side(given, starts, np.append(starts[1:], size), state, model, features):
+            for store, arrays in zip((results, after), computed):
+                for name, values in arrays.items():
+                    store[name][at] = values
     return results, after
 
 
-def _step(given: Mapping[str, np.ndarray], state: Arrays, model: Model, features: FeatureSet) -> tuple[Arrays, Arrays]:
+def _take(arrays: Arrays, at: np.ndarray | slice) -> Arrays:
+    return {name: values[at] for name, values in arrays.items()}
+
+
+def _side_by_side(
+    given: Arrays, at: np.ndarray, ends: np.ndarray, state: Arrays, model: Model, features: FeatureSet
+) -> Iterator[Finished]:
+    """Move all series one row per step, until none is left or only a few long ones."""
+    while len(at) > FEW_SERIES or 0 < (ends - at).max(initial=0) <= SHORT_SERIES:
+        result, state = _step(_take(given, at), state, model, features)
+        yield at, result, state
+        unfinished = at + 1 < ends
+        at, ends, state = at[unfinished] + 1, ends[unfinished], _take(state, unfinished)
+    for index, (first, end) in enumerate(zip(at, ends)):
+        yield from _alone(given, first, end, _take(state, slice(index, index + 1)), model, features)
+
+
+def _alone(
+    given: Arrays, first: int, end: int, state: Arrays, model: Model, features: FeatureSet
+) -> Iterator[Finished]:
+    """Move one long series many rows per step, with exactly the results of one row per step.
+
+    The rows ahead are predicted together, feeding back what the step before predicted for them. They are final up
+    to the first whose prediction has changed, that one included, because all that was fed back to it was right.
+    """
+    cases = np.zeros(end)
+    while first < end:
+        ahead = slice(first, min(first + LOOKAHEAD, end))
+        rows, guessed = _take(given, ahead), cases[ahead]
+        states = {name: np.repeat(value, len(guessed)) for name, value in state.items()}
+        states |= features.lookback.along(state, rows | {TARGET: guessed})
+        states[STEPS_DONE] += np.arange(len(guessed))
+        states[OVERFLOWED] = np.maximum.accumulate(np.concatenate([state[OVERFLOWED], np.isnan(guessed[:-1])]))
+        result, after = _step(rows, states, model, features)
+        changed = np.flatnonzero(~np.isclose(result[TARGET], guessed, rtol=0, atol=0, equal_nan=True))
+        final = changed[0] + 1 if len(changed) else len(guessed)
+        yield slice(first, first + final), _take(result, slice(final)), _take(after, slice(final))
+        cases[ahead] = result[TARGET]
+        first, state = first + final, _take(after, slice(final - 1, final))
+
+
+def _step(given: Arrays, state: Arrays, model: Model, features: FeatureSet) -> tuple[Arrays, Arrays]:
     """Predict the next row of each series, then append it to the series' past with the prediction as its cases."""
     row = state | given
     values = features.evaluate(row, ON_ARRAYS, forecasting=True)
@@ -128,5 +168,6 @@ def _step(given: Mapping[str, np.ndarray], state: Arrays, model: Model, features
     predicted = np.where(state[OVERFLOWED] > 0, np.nan, model.cases(raw))
     row[TARGET] = ON_ARRAYS.fill(observed, predicted)
     progress = {STEPS_DONE: state[STEPS_DONE] + 1, OVERFLOWED: np.maximum(state[OVERFLOWED], np.isnan(row[TARGET]))}
-    result = {"raw": raw, "sample_0": predicted} | {VALUE_PREFIX + name: value for name, value in values.items()}
+    result = {"raw": raw, "sample_0": predicted, TARGET: row[TARGET]}
+    result |= {VALUE_PREFIX + name: value for name, value in values.items()}
     return result, state | features.lookback.advance(row, ON_ARRAYS) | progress

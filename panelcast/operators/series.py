@@ -112,6 +112,10 @@ class Blocks:
 
         return rows.withColumn(BLOCK, F.when(self.is_cut, F.aggregate(strides, F.lit(0), advance)).otherwise(0))
 
+    def deal_out(self, labelled: DataFrame) -> DataFrame:
+        """Shuffle by block. A window alone would leave rows that are already grouped by series where they are."""
+        return labelled.repartition(*self.keys) if self.cuts else labelled
+
     def attach(self, rows: DataFrame, side_table: DataFrame) -> DataFrame:
         """Join a side table to labelled rows. It has at most one row per cut, so fewer than ``MAX_BLOCKS``."""
         return rows.join(F.broadcast(side_table), self.keys, "left")
@@ -153,7 +157,7 @@ def running_total(rows: DataFrame, series: Series, amount: str, name: str) -> Da
     """Add the sum of ``amount`` over each row and all rows before it in its series."""
     blocks = plan_blocks(rows, series)
     labelled = blocks.label(rows)
-    totals = with_expressions(labelled, {name: f"sum({amount}) {blocks.over_rows(SO_FAR)}"})
+    totals = with_expressions(blocks.deal_out(labelled), {name: f"sum({amount}) {blocks.over_rows(SO_FAR)}"})
     return _add_other_blocks(totals, labelled, amount, blocks, name).drop(BLOCK) if blocks.cuts else totals
 
 

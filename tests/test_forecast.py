@@ -9,11 +9,13 @@ from panelcast.features import STANDARD
 from panelcast.models.families import labelled_vectors
 from panelcast.models.model import Model
 from panelcast.models.predictors import Linear
+from panelcast.operators import recursion
 from panelcast.operators.evaluation import errors_by, matched_forecasts
 from panelcast.operators.forecast import forecast, forecast_direct, forecast_each
 from panelcast.operators.forecast_start import ForecastStart, impute_population
 from panelcast.operators.splits import usable_rows
 from panelcast.schema import COVARIATES
+from panelcast.sources.model_store import load_model
 from tests.support import TYPED_FUTURE, assert_same_frames, panel, series
 from tests.worked_example import FORECASTS, FUTURE, HISTORY, MODEL, linear_model
 
@@ -74,6 +76,20 @@ def test_an_overflow_ends_only_its_own_series(spark, start):
     assert list(forecasts.sample_0.isna()) == [False, False, True, True] + [False] * 4
 
 
+@pytest.mark.parametrize("name", ["final_blend", "linear", "legacy"])
+def test_looking_ahead_in_a_long_series_changes_no_bit(spark, sample_tables, start, monkeypatch, name):
+    """The series has missing and observed values, and a flood at which the linear model overflows."""
+    rainfall = [None if at % 11 == 0 else 1e7 if at == 650 else at * 37 % 300 for at in range(700)]
+    observed = [at % 90 if at % 50 == 7 else None for at in range(700)]
+    rows = series("loc1", "2023-07", rainfall=rainfall, observed_cases=observed)
+    rows += series("new", "2023-07", rainfall=rainfall[:40]) + series("short", "2023-07", rainfall=[5])
+    future = panel(spark, rows, f"{TYPED_FUTURE}, observed_cases DOUBLE")
+    model = load_model(spark, sample_tables.path("saved_models"), name)
+    looking_ahead = forecast(future, start, model).orderBy("row_id").collect()
+    monkeypatch.setattr(recursion, "FEW_SERIES", 0)
+    assert looking_ahead == forecast(future, start, model).orderBy("row_id").collect()
+
+
 def test_an_mllib_model_forecasts_like_its_parameters(spark, start, tiny_pieces):
     fitted = LinearRegression(regParam=0.5).fit(labelled_vectors(usable_rows(panel(spark, HISTORY)), STANDARD.names))
     as_numbers = replace(MODEL, predictor=Linear(fitted.intercept, tuple(fitted.coefficients)))

@@ -45,6 +45,11 @@ def test_the_extra_pass_for_a_long_series_reads_only_that_series(data, plan_of,
     assert "NestedLoop" not in plan and "SinglePartition" not in plan
 
 
+def test_a_long_series_is_split_even_if_it_arrives_in_one_partition(data, plan_of, tiny_pieces):
+    plan = plan_of(build_features(data.history().repartition("location")))
+    assert "_block" in next(line for line in plan.splitlines() if "Exchange " in line)
+
+
 def test_a_history_is_reduced_before_it_is_shuffled(data, plan_of):
     lines = plan_of(summarize_history(data.history())).splitlines()
     below_shuffles = [lines[at + 1] for at, line in enumerate(lines) if "Exchange " in line]
