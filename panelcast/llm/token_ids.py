@@ -73,8 +73,9 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         self._known: dict[str, bytes] = {}
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._added_tokens = "|".join(map(re.escape, added))
+        # Added tokens are matched, and accents composed, before case and punctuation are looked at.
+        added = (f"(?i:{re.escape(token.content)})" for token in tokenizer.get_added_tokens_decoder().values())
+        self._needs_whole_text = "|".join([r"[A-Z]\pM", *added])
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         spaced = pc.replace_substring_regex(
@@ -85,12 +86,9 @@ class _WordEncoder:
         bounds = np.frombuffer(offsets, np.int64)[words.bounds] // ID_TYPE.itemsize
         ids = np.frombuffer(data or b"", ID_TYPE, bounds[-1])
         encoded = [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
-
-        # Added tokens are matched before case and punctuation are looked at, so their texts are encoded whole.
-        if self._added_tokens:
-            special = pc.indices_nonzero(pc.match_substring_regex(texts, self._added_tokens, ignore_case=True))
-            for row, whole in zip(special.to_pylist(), _encode_whole(self._tokenizer, texts.take(special))):
-                encoded[row] = whole
+        special = pc.indices_nonzero(pc.match_substring_regex(texts, self._needs_whole_text))
+        for row, whole in zip(special.to_pylist(), _encode_whole(self._tokenizer, texts.take(special))):
+            encoded[row] = whole
         return encoded
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
