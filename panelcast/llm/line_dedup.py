@@ -93,7 +93,7 @@ def _later_occurrences(chunks: DataFrame) -> DataFrame:
 
 
 def _per_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("key").agg(F.collect_list(F.struct("first", "lines")).alias("spans"))
+    return spans.groupBy("key").agg(F.collect_set(F.struct("first", "lines")).alias("spans"))
 
 
 def _without(text: Column, spans: Column) -> Column:
