@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from panelcast.llm.frames import annotate, document_key, keyed_texts, side_table
 from panelcast.llm.slot_templates import is_slot, with_template
 
+# The size of the Bloom filter of the benchmark's windows, in rows of 64 bits.
+SIEVE_ROWS = 1 << 20
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -73,7 +76,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = side_table(_item_windows(benchmark, rule), "benchmark-windows")
     widths = sorted(width for (width,) in items.select(F.size("item_words")).distinct().collect())
     windows = _windows(with_template(texts), widths or [rule.window_words])
-    alignments = _consistent_alignments(windows.join(items, "window"), rule)
+    alignments = _consistent_alignments(_sieved(windows, items).join(items, "window"), rule)
 
     per_item = alignments.groupBy("key", "item").agg(
         F.size(_union("covered")).alias("covered"), F.max("changed").alias("reparameterised")
@@ -118,6 +121,15 @@ def _window_hash(width: int) -> Column:
     return F.when(2 * slots > width, F.xxhash64(*words)).otherwise(F.xxhash64(*template))
 
 
+def _sieved(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Drop nearly all windows that no item has, so that a benchmark too large to broadcast costs only a small shuffle."""
+    row = F.pmod("window", F.lit(SIEVE_ROWS)).alias("sieve_row")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(window, {at}) & 63))" for at in (46, 52, 58)))
+    sieve = items.groupBy(row).agg(F.bit_or(bits).alias("sieve_bits"))
+    probed = windows.select("*", row).join(F.broadcast(sieve), "sieve_row")
+    return probed.where(bits.bitwiseAND(F.col("sieve_bits")) == bits).drop(*sieve.columns)
+
+
 def _consistent_alignments(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """Per alignment: the places of the item that it ``covered``, and whether it ``changed`` a value."""
     replacements = F.zip_with("item_words", "words", lambda old, new: F.concat_ws(" ", old, new))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.runtime import materialize
 
 BROADCAST_BYTES = "spark.panelcast.llm.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 ROW_OVERHEAD_BYTES = 48
 
 
@@ -43,9 +43,10 @@ def annotate(
     """
     names = [name for name in findings.columns if name != "key"]
     documents = documents.drop(*names)
-    joined = documents.join(findings, document_key(documents, id_col, text_col) == findings["key"], "left")
-    added = (F.coalesce(findings[name], defaults.get(name, F.lit(None))).alias(name) for name in names)
-    return joined.select(documents["*"], *added)
+    # The key is computed before the join, so a caller that drops the texts does not shuffle them.
+    keyed = documents.select(document_key(documents, id_col, text_col).alias("key"), F.struct("*").alias("row"))
+    added = (F.coalesce(name, defaults.get(name, F.lit(None))).alias(name) for name in names)
+    return keyed.join(findings, "key", "left").select("row.*", *added)
 
 
 def seeded_fraction(seed: int, *values: Column | str) -> Column:
