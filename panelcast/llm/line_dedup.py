@@ -22,10 +22,12 @@ def remove_repeated_chunks(
     that are not blank and ``min_chars`` characters. Hashes merely propose chunks: one is removed only if its bytes
     equal those of the occurrence that stays. Lines end at line feeds, and what remains is joined by them.
 
-    Returns every row with all its columns, the cleaned text, ``removed_chunks`` and ``removed_lines``; these replace
-    columns of the same names. Null, empty and one-line texts stay as they are, texts of any length are read whole, and
-    one that loses every line becomes empty. Rows equal in id and text are one document and get equal results. Null ids
-    come first, and different texts under one id are ordered by their hash. No rows give no rows.
+    Returns every row with all its columns, the cleaned text, ``removed_chunks``, ``removed_lines`` and ``kept_in``, the
+    id of the document that keeps its longest removed chunk; these replace columns of the same names.
+
+    Null, empty and one-line texts stay as they are, texts of any length are read whole, and one that loses every line
+    becomes empty. Rows equal in id and text are one document and get equal results. Null ids come first, and different
+    texts under one id are ordered by their hash. No rows give no rows.
     """
     if chunk_lines < 2:
         raise ValueError("A chunk has at least two lines")
@@ -34,7 +36,7 @@ def remove_repeated_chunks(
     chunks = materialize(_chunks(texts.join(spans, "key"), min_chars), "chunks")
     repeats = side_table(_later_occurrences(chunks), "repeated-chunks")
 
-    documents = documents.drop("removed_chunks", "removed_lines")
+    documents = documents.drop("removed_chunks", "removed_lines", "kept_in")
     joined = documents.join(repeats, document_key(documents, id_col, text_col) == repeats["key"], "left")
     text, removed = documents[text_col], repeats["spans"]
     line_count = F.aggregate(removed, F.lit(0), lambda total, span: total + span["lines"])
@@ -71,7 +73,8 @@ def _chunk_spans(seams: DataFrame, chunk_lines: int) -> DataFrame:
     cut = F.coalesce(chosen & inner & ~F.lag(chosen).over(in_order), F.lit(False))
     held = seams.repartition("key").distinct().withColumn("cut", cut).where("NOT cut")
     runs = held.withColumn("run", F.col("seam") - F.row_number().over(in_order)).groupBy("key", "run")
-    return _per_document(runs.agg(F.min("seam").alias("first"), (F.count("*") + 1).cast("int").alias("lines")))
+    spans = runs.agg(F.min("seam").alias("first"), (F.count("*") + 1).cast("int").alias("lines"))
+    return spans.groupBy("key").agg(_spans())
 
 
 def _chunks(texts: DataFrame, min_chars: int) -> DataFrame:
@@ -87,13 +90,16 @@ def _chunks(texts: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _later_occurrences(chunks: DataFrame) -> DataFrame:
-    """Grouping by the content compares the bytes, and leaves one row per task of a chunk that is everywhere."""
-    firsts = chunks.groupBy(F.xxhash64("content"), "content").agg(F.min(F.struct("key", "first")).alias("place"))
-    return _per_document(chunks.join(firsts.select("place.*"), ["key", "first"], "left_anti"))
+    """Compare the bytes: join each chunk to the first with its content. Those are stored, so a hot one can be split."""
+    place = F.struct("key", "first")
+    firsts = materialize(chunks.groupBy("content").agg(F.min(place).alias("kept")), "first-chunks")
+    later = chunks.join(firsts, "content").where(place != F.col("kept"))
+    longest = F.max(F.struct(F.length("content"), "kept.key.id"))
+    return later.groupBy("key").agg(_spans(), longest["id"].alias("kept_in"))
 
 
-def _per_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("key").agg(F.collect_set(F.struct("first", "lines")).alias("spans"))
+def _spans() -> Column:
+    return F.collect_set(F.struct("first", "lines")).alias("spans")
 
 
 def _without(text: Column, spans: Column) -> Column:
