@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.decontamination import drop_leaks
 from panelcast.llm.jaccard_join import Similarity, drop_near_duplicates
-from panelcast.llm.line_dedup import remove_repeated_chunks
 from panelcast.llm.queries import MIN_QUALITY, quality_model, read_table, training_sequences
+from panelcast.llm.remnants import cut_chunks_and_drop_remnants
 from panelcast.runtime import materialize
 
+NEAR_COPY = Similarity(shingle_words=5, percent=80)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, which include null and blank texts."""
@@ -22,20 +24,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated multi-line chunks and recount ``n_chars``. A document that this leaves blank goes.
+    """Cut repeated multi-line chunks, and recount ``n_chars``. What the cuts leave of a copy or near copy goes.
 
-    Documents that lose nothing stay as they are, null and empty ones too.
+    Documents that lose nothing stay, null and empty ones too.
     """
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    untouched = F.col("removed_lines") == 0
-    edited = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
-    return kept.select(F.when(untouched, F.col("row")).otherwise(edited).alias("row")).select("row.*")
+    return cut_chunks_and_drop_remnants(docs, NEAR_COPY).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the smallest id. Null and blank texts stay."""
-    return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
+    return drop_near_duplicates(docs, NEAR_COPY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
