@@ -140,7 +140,7 @@ class _Index:
     """The stored tables of one join.
 
     ``profiles`` has a row per document and ``nodes`` one per distinct set. ``sets`` holds the shingles of the nodes
-    that pass the screen, and ``short_lists`` their short lists, each with the node's ``home``.
+    that pass the screen, and ``short_lists`` each one's ``short`` shingles and its ``home``.
     """
 
     similarity: Similarity
@@ -172,7 +172,7 @@ class _Index:
 
         Whatever connects to an anchor is its *core*. A core is connected already, so it is never compared with itself.
         """
-        residents = self.short_lists.where("leading").select("node", "size", "home")
+        residents = self.short_lists.select("node", "size", "home")
         lane = F.pmod(F.xxhash64("node"), F.lit(ANCHORS))
         homes = residents.groupBy("home").agg(
             F.ceil(F.sum(self.similarity.tile_weight()) / self.similarity.tile_capacity).alias("parts"),
@@ -190,16 +190,17 @@ class _Index:
     def tiles(self, short_lists: DataFrame) -> DataFrame:
         """Each node in its own cell, and in the lower cells that share a short list and hold sets of a fitting size."""
         percent = self.similarity.percent
-        short_lists = short_lists.withColumn("own_cell", F.struct("home", "core"))
-        directory = short_lists.groupBy("shingle", F.col("own_cell").alias("cell"))
+        homed = short_lists.withColumn("own_cell", F.struct("home", "core"))
+        postings = homed.select("node", "size", "own_cell", F.explode("short").alias("shingle"))
+        directory = postings.groupBy("shingle", F.col("own_cell").alias("cell"))
         directory = materialize(directory.agg(F.min("size").alias("least"), F.max("size").alias("most")), "directory")
         visits = (
-            short_lists.join(directory, "shingle")
+            postings.join(directory, "shingle")
             .where(f"cell < own_cell AND 100 * most >= {percent} * size AND 100 * size >= {percent} * least")
             .selectExpr("node", "size", "cell", "false AS resident", "true AS visitor")
             .distinct()
         )
-        residents = short_lists.where("leading").selectExpr("node", "size", "own_cell", "true", f"core = {NO_CORE}")
+        residents = homed.selectExpr("node", "size", "own_cell", "true", f"core = {NO_CORE}")
         members = materialize(visits.union(residents), "cell-members")
         tiles = tiled(members, self.similarity.tile_weight(), self.similarity.tile_capacity)
         return tiles.withColumn("anchor", F.lit(False))
@@ -250,7 +251,7 @@ def _whole_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _short_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's shared shingles from its T-th most frequent on; one row per node is ``leading``.
+    """Each node's shared shingles from its T-th most frequent on, if it has any.
 
     The rarest shingle that two similar sets share comes T-th or later in both. A node's ``home`` is the first node on
     its longest short list, which near copies nearly always agree on.
@@ -261,8 +262,8 @@ def _short_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     longest_first = Window.partitionBy("node").orderBy(F.desc("length"), F.desc("shingle"))
     beyond = F.row_number().over(longest_first) - F.expr(f"({similarity.percent} * size + 99) DIV 100")
     short = shared.withColumn("beyond", beyond).where("beyond >= 0")
-    home = F.first("head").over(longest_first).alias("home")
-    return short.select("node", "size", "shingle", home, (F.col("beyond") == 0).alias("leading"))
+    home = F.min_by("head", "beyond").alias("home")
+    return short.groupBy("node", "size").agg(home, F.collect_list("shingle").alias("short"))
 
 
 class _Tile:
