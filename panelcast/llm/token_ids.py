@@ -1,5 +1,6 @@
 """Token ids of texts, from a tokenizer file of the ``tokenizers`` library."""
 
+import os
 import re
 import string
 from collections.abc import Callable
@@ -15,8 +16,9 @@ from tokenizers import Tokenizer
 from panelcast.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 10_000
+ID_LISTS = pa.large_list(pa.uint32())
+REMEMBERED_WORDS = 1_000_000
+WORDS_PER_CALL = 1000
 TEXTS_PER_CALL = 16
 
 # Catches a tokenizer that is wrongly declared to work word by word.
@@ -46,6 +48,8 @@ class Tokenization:
 
     def encoder(self) -> Callable[[pa.Array], list[np.ndarray]]:
         """A function from texts to their ids, without added special tokens. A null text has none."""
+        # A task owns one core. The library's own threads would only add their memory and their idle spinning.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = _load(self.definition)
         return _WordEncoder(tokenizer) if self.by_words else lambda texts: _encode_whole(tokenizer, texts)
 
@@ -54,17 +58,28 @@ def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # A model's own word cache outlives it, and would pile up in a worker that is reused for many tasks.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str], per_call: int) -> list[np.ndarray]:
-    calls = (texts[start : start + per_call] for start in range(0, len(texts), per_call))
-    encodings = (found for call in calls for found in tokenizer.encode_batch_fast(call, add_special_tokens=False))
-    return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+def _encode(tokenizer: Tokenizer, texts: pa.Array, per_call: int) -> pa.Array:
+    lists = [pa.array([], ID_LISTS)]
+    for start in range(0, len(texts), per_call):
+        encodings = tokenizer.encode_batch_fast(texts[start : start + per_call].to_pylist(), add_special_tokens=False)
+        lists.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
+    return pa.concat_arrays(lists)
+
+
+def _joined(lists: pa.Array, bounds: np.ndarray) -> list[np.ndarray]:
+    """The ids of the lists between each two ``bounds``."""
+    ids = lists.values.to_numpy().astype(ID_TYPE, copy=False)
+    return [ids[start:stop] for start, stop in pairwise(lists.offsets.to_numpy()[bounds].tolist())]
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
-    return _encode(tokenizer, texts.fill_null("").to_pylist(), TEXTS_PER_CALL)
+    return _joined(_encode(tokenizer, texts.fill_null(""), TEXTS_PER_CALL), np.arange(len(texts) + 1))
 
 
 class _WordEncoder:
@@ -72,7 +87,7 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
         # Added tokens are matched, and accents composed, before case and punctuation are looked at.
         added = (f"(?i:{re.escape(token.content)})" for token in tokenizer.get_added_tokens_decoder().values())
         self._needs_whole_text = "|".join([r"[A-Z]\pM", *added])
@@ -82,19 +97,20 @@ class _WordEncoder:
             pc.ascii_lower(texts), f"([a-z])([{re.escape(string.punctuation)}])", r"\1 \2"
         )
         words = Words.of(spaced)
-        _, offsets, data = self._ids_of(words.vocabulary).take(words.codes).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[words.bounds] // ID_TYPE.itemsize
-        ids = np.frombuffer(data or b"", ID_TYPE, bounds[-1])
-        encoded = [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+        encoded = _joined(self._ids_of(words.vocabulary.cast(pa.large_string())).take(words.codes), words.bounds)
         special = pc.indices_nonzero(pc.match_substring_regex(texts, self._needs_whole_text))
         for row, whole in zip(special.to_pylist(), _encode_whole(self._tokenizer, texts.take(special))):
             encoded[row] = whole
         return encoded
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        known, words = self._known, vocabulary.to_numpy(zero_copy_only=False)
-        new = [word for word in words if word not in known]
-        known.update(zip(new, map(np.ndarray.tobytes, _encode(self._tokenizer, new, WORDS_PER_CALL))))
-        return pa.array([known[word] for word in words], pa.large_binary())
+        # The common words come early, so it is the latest that are forgotten.
+        words, ids = self._words[:REMEMBERED_WORDS], self._ids[:REMEMBERED_WORDS]
+        asked = pc.index_in(words, vocabulary)
+        places = np.full(len(vocabulary), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(words) + np.arange(len(new))
+        self._words = pa.concat_arrays([words, new])
+        self._ids = pa.concat_arrays([ids, _encode(self._tokenizer, new, WORDS_PER_CALL)])
+        return self._ids.take(places)
