@@ -6,7 +6,6 @@ repeats must be replaced by the same value throughout, and different values must
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,29 +100,27 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
-    """A row per run of words of these ascending widths: its ``place``, hash (``window``), ``words`` and ``template``."""
-    last = F.greatest(F.size("words") - widths[0], F.lit(0))
-    places = templates.withColumn("place", F.explode(F.sequence(F.lit(0), last)))
-    places = places.withColumn("width", F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0]))
-    window = reduce(
-        lambda others, width: F.when(F.col("width") == width, _window_hash(width)).otherwise(others),
-        widths[1:],
-        _window_hash(widths[0]),
-    )
-    slices = {name: F.slice(name, F.col("place") + 1, F.col("width")) for name in ("words", "template")}
-    return places.where("place + width <= size(words)").withColumns({"window": window, **slices})
+    """A row per run of words of these ascending widths: its ``place``, hash (``window``), ``words`` and ``template``.
 
+    A window that is mostly slots, such as a row of a table, would match far too much, so it is hashed by its words.
+    """
 
-def _window_hash(width: int) -> Column:
-    """A window that is mostly slots, such as a row of a table, would match far too much; it must match literally."""
-    words, template = ([F.col(name)[F.col("place") + k] for k in range(width)] for name in ("words", "template"))
-    slots = sum(is_slot(entry).cast("int") for entry in template)
-    return F.when(2 * slots > width, F.xxhash64(*words)).otherwise(F.xxhash64(*template))
+    def cut(array: Column | str) -> Column:
+        return F.slice(array, F.col("place") + 1, F.col("width"))
+
+    marked = templates.withColumn("is_slot", F.transform("template", is_slot))
+    last = F.greatest(F.size("words") - widths[0], F.lit(0))
+    places = marked.withColumn("place", F.explode(F.sequence(F.lit(0), last)))
+    places = places.withColumn("width", F.explode(F.lit(widths))).where("place + width <= size(words)")
+    mostly_slots = 2 * F.size(F.array_remove(cut("is_slot"), False)) > F.col("width")
+    window = F.xxhash64(cut(F.when(mostly_slots, F.col("words")).otherwise(F.col("template"))))
+    return places.withColumns({"window": window, "words": cut("words"), "template": cut("template")})
 
 
 def _sieved(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Drop nearly all windows that no item has, so that a benchmark too large to broadcast costs only a small shuffle."""
-    row = F.pmod("window", F.lit(SIEVE_ROWS)).alias("sieve_row")
+    # A mask, unlike a remainder, cannot be null, so the join adds no filter that would hash every window again.
+    row = F.col("window").bitwiseAND(SIEVE_ROWS - 1).alias("sieve_row")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(window, {at}) & 63))" for at in (46, 52, 58)))
     sieve = items.groupBy(row).agg(F.bit_or(bits).alias("sieve_bits"))
     probed = windows.select("*", row).join(F.broadcast(sieve), "sieve_row")
