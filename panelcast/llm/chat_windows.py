@@ -53,9 +53,9 @@ def format_chats(
     ``over_budget``, ``text``, and ``loss_spans`` of ``start`` (from 0) and ``length`` in code points.
 
     Nothing is truncated: a turn too long to fit beside the system turn gets a window of its own, marked
-    ``over_budget``. A null text or role is empty, a null ``conv_id`` is a conversation, and null turn numbers come last.
-    Rows with equal turn numbers, repeated rows too, are all kept: system first, then by role and text. Other columns
-    are ignored, and no rows give no rows.
+    ``over_budget``. A null text or role is empty, a null ``conv_id`` is a conversation, and null turn numbers come
+    last. Rows with equal turn numbers, repeated rows too, are all kept: system first, then by role and text. Other
+    columns are ignored, and no rows give no rows.
     """
     strides = _strides(_laid_out(_counted(turns, tokens_col), budget.block_turns), budget)
     windows = strides.select("*", F.inline(_new_spans())).select(

@@ -21,7 +21,7 @@ SIEVE_ROWS = 1 << 20
 class LeakRule:
     """When a document holds an item.
 
-    Consistent windows of ``window_words`` must cover ``enough_words`` of the item, or ``enough_share`` of a shorter one.
+    Consistent windows of ``window_words`` must cover ``enough_words`` of the item, or ``enough_share`` of it.
     An item shorter than a window must match whole, and one below ``least_words`` is too short to be evidence.
     ``consistency`` is the least ratio of distinct slot values, on either side, to distinct replacements; below 1 it
     forgives values that are equal by chance.
@@ -88,7 +88,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The windows of every item. Names are told by their case, so an item is also indexed in the three uniform cases."""
+    """The windows of every item. Names are told by their case, so an item is also indexed in uniform cases."""
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     spellings = F.explode(F.array("text", F.lower("text"), F.upper("text"), F.initcap("text")))
     templates = with_template(items.select("item_id", F.xxhash64("text").alias("fingerprint"), spellings.alias("text")))
@@ -118,7 +118,7 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _sieved(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop nearly all windows that no item has, so that a benchmark too large to broadcast costs only a small shuffle."""
+    """Drop nearly all windows that no item has, so a benchmark too large to broadcast costs only a small shuffle."""
     # A mask, unlike a remainder, cannot be null, so the join adds no filter that would hash every window again.
     row = F.col("window").bitwiseAND(SIEVE_ROWS - 1).alias("sieve_row")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(window, {at}) & 63))" for at in (46, 52, 58)))

@@ -37,7 +37,7 @@ def side_table(rows: DataFrame, label: str) -> DataFrame:
 def annotate(
     documents: DataFrame, id_col: str, text_col: str, findings: DataFrame, defaults: Mapping[str, Column]
 ) -> DataFrame:
-    """Add the columns of ``findings``, a side table by ``key``. They replace columns of the same names.
+    """Add the columns of ``findings``, one row per ``key``. They replace columns of the same names.
 
     Documents without a finding get the ``defaults``, or null.
     """

@@ -29,7 +29,7 @@ class LanguageTraining:
 
     The fit sees a seeded sample of at most ``documents_per_language`` times the number of languages, and of each
     document an excerpt of at most ``excerpt_chars`` from a seeded place. That bounds what leaves the cluster.
-    Spliced runs have ``run_words`` words on average, and a language's ``lexicon_words`` commonest words are its lexicon.
+    Spliced runs have ``run_words`` words on average. A language's lexicon is its ``lexicon_words`` commonest.
     """
 
     documents_per_language: int = 400

@@ -35,31 +35,31 @@ GNU_GRANT = (
 BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
-    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with "
-    "the distribution."
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
 )
 
 # The granting passages of the licences' published texts and standard headers.
 GRANTS = {
     "AGPL-3.0": GNU_GRANT.format("Affero General", "3"),
     "Apache-2.0": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
-        "with the License. You may obtain a copy of the License. Unless required by applicable law or agreed to in "
-        'writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR '
-        "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
-        "permissions and limitations under the License."
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License. Unless required by applicable law or "
+        'agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT '
+        "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+        "governing permissions and limitations under the License."
     ),
     "BSD-2-Clause": BSD_GRANT,
     "BSD-3-Clause": (
-        f"{BSD_GRANT} Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-        "or promote products derived from this software without specific prior written permission."
+        f"{BSD_GRANT} Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written permission."
     ),
     "GPL-2.0": GNU_GRANT.format("General", "2"),
     "GPL-3.0": GNU_GRANT.format("General", "3"),
     "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
     "LGPL-2.1": GNU_GRANT.format("Lesser General", "2.1"),
     "LGPL-3.0": GNU_GRANT.format("Lesser General", "3"),

@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of the corpus queries that SQL can state. They compare all pairs, so keep the tables small."""
+"""Plain DuckDB statements of the corpus queries that SQL can state. They compare all pairs, so keep tables small."""
 
 TRIGRAM_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE words AS (

@@ -19,7 +19,7 @@ NGRAM, PREFIX, SUFFIX = 1, 2, 3
 
 
 def lettered_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words that have a letter, reduced to their lower-case letters; and each one's number among its text's words."""
+    """The words that have a letter, reduced to their lower-case letters; and each one's place in its text."""
     words = Words.of(texts)
     spellings = words.vocabulary
     mixed = pc.invert(pc.utf8_is_alpha(spellings))

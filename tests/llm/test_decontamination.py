@@ -9,18 +9,19 @@ from tests.llm.support import assert_extras_survive, assert_native, frame, inven
 from tests.support import settings
 
 ITEMS = "item_id long, text string"
-RACE = "{} runs {} {} every morning while {} walks {} {}. How much farther does {} get than {} after {} days of training?"
+RACE = "{} runs {} {} every morning while {} walks {} {}. How much farther does {} get than {} after {} days like that?"
 QUESTION = RACE.format("Tom", 5, "miles", "Ann", 2, "miles", "Tom", "Ann", 30)
+VARIANTS = [RACE.format(a, 8, "km", b, 1, "km", a, b, 9) for a, b in (["Al", "Bo"], ["Cy", "Di"])]
 ESSAY = invented_words(0, 60)
 TABLE = "row " + " ".join(map(str, range(20)))
 BENCHMARK = [(1, QUESTION), (9, QUESTION), (2, " ".join(ESSAY)), (3, "Which gas makes bread dough rise?"), (4, TABLE)]
-BENCHMARK += [(5, "the end"), (6, None), (7, ""), (None, "Straße und Fluß, Größe und Maß gehen hier ganz sicher auf")]
+BENCHMARK += [(5, "the end"), (6, None), (7, ""), (None, "Straße und Fluß, Größe und Maß gehen hier ganz auf")]
 
 # Per document: its text, and if it leaks, the item and whether a value was changed.
 CASES = {
     "literal": (f"{prose(1, 40)} {QUESTION} {prose(2, 40)}", 1, False),
     "other values": (RACE.format("Zoë", "7.5", "km", "Raj", "three", "km", "Zoë", "Raj", "1,200"), 1, True),
-    "two variants": (" ".join(RACE.format(a, 8, "km", b, 1, "km", a, b, 9) for a, b in (["Al", "Bo"], ["Cy", "Di"])), 1, True),
+    "two variants": (" ".join(VARIANTS), 1, True),
     "upper case": (QUESTION.upper(), 1, False),
     "lower case": (QUESTION.lower().replace(" ", " |\n"), 1, False),
     "title case": (QUESTION.title(), 1, False),

@@ -19,7 +19,8 @@ def test_components_of_a_shuffled_path_a_star_and_a_random_graph(spark):
     links = [*zip(path, path[1:]), *((99, leaf) for leaf in range(60, 100))]
     links += [(draw.randrange(100, 200), draw.randrange(100, 200)) for _ in range(70)]
     ids = draw.sample(range(-500, 500), 200)
-    found = with_component_ids(frame(spark, enumerate(ids), "node long, id long"), frame(spark, links, "a long, b long"))
+    nodes = frame(spark, enumerate(ids), "node long, id long")
+    found = with_component_ids(nodes, frame(spark, links, "a long, b long"))
     wanted = [min(ids[node] for node in group) for group in components(200, links)]
     assert [row.component_id for row in sorted(found.collect())] == wanted
 

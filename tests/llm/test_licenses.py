@@ -45,13 +45,14 @@ TREE = [
 def test_own_notices_win_and_the_nearest_licence_file_is_inherited(spark, capsys):
     scanned = scan_licenses(with_clashing_columns(frame(spark, (row[:2] for row in TREE), FILES), "license", "cosine"))
     found = scanned.collect()
-    assert in_any_order((r.path, r.text, r.license, r.license_origin, r.license_path) for r in found) == in_any_order(TREE)
+    findings = ((row.path, row.text, row.license, row.license_origin, row.license_path) for row in found)
+    assert in_any_order(findings) == in_any_order(TREE)
     assert_extras_survive(found[0])
     assert_native(scanned, capsys)
 
 
 def test_every_template_is_closest_to_its_own_licence(spark):
-    rows = [(f"{at}/LICENSE", template["text"], template["license"]) for at, template in enumerate(standard_templates())]
+    rows = [(f"{at}/LICENSE", known["text"], known["license"]) for at, known in enumerate(standard_templates())]
     found = scan_licenses(frame(spark, rows, f"{FILES}, wanted string")).collect()
     assert [row for row in found if (row.license, row.cosine) != (row.wanted, 1)] == []
 

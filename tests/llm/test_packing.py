@@ -89,7 +89,8 @@ def test_without_filling_no_short_document_is_cut_and_little_is_wasted():
 def test_sequences_hold_every_id_of_every_odd_row_once(spark, name):
     rows = [(number, prose(number, number % 37)) for number in range(150)]
     rows += [(150, None), (151, prose(0, 20_000)), (None, "no id"), (152, "a<|endoftext|>b"), (153, "x"), (153, "x")]
-    tokenization, tokenizer = Tokenization.from_file(tokenizer_path(name), name == TOKENIZER_FILE), Tokenizer.from_file(tokenizer_path(name))
+    tokenization = Tokenization.from_file(tokenizer_path(name), by_words=name == TOKENIZER_FILE)
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
     documents = with_clashing_columns(frame(spark, rows), "start", "draw")
     pieces = pack_documents(documents, tokenization, 2, capacity=128, max_padding=4, stream_bytes=60_000).collect()
 
@@ -97,7 +98,8 @@ def test_sequences_hold_every_id_of_every_odd_row_once(spark, name):
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id] and 0 < piece.length == len(piece.token_ids) // 4
         filled[piece.sequence_id] += piece.length
-        rebuilt[piece.doc_id, piece.doc_tokens] += enumerate(np.frombuffer(piece.token_ids, "<u4").tolist(), piece.start)
+        ids = np.frombuffer(piece.token_ids, "<u4").tolist()
+        rebuilt[piece.doc_id, piece.doc_tokens] += enumerate(ids, piece.start)
     wanted = defaultdict(list)
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]

@@ -62,7 +62,8 @@ def test_a_stage_on_odd_rows_and_on_none(spark, folder, name, stage):
     blank = [(5, None), (6, ""), (None, None)]
     found = stage(spark, documents(spark, good + blank), folder)
     if name == "packing":
-        assert in_any_order(found.where("start = 0").select("doc_id").collect()) == in_any_order(r[:1] for r in good + blank)
+        packed = found.where("start = 0").select("doc_id").collect()
+        assert in_any_order(packed) == in_any_order(row[:1] for row in good + blank)
     else:
         kept = good if name == "quality_classifier" else good + blank
         assert in_any_order(found.collect()) == in_any_order(documents(spark, kept).collect())

@@ -51,25 +51,30 @@ def test_partition_sums_equal_the_normal_equations_of_all_rows(spark):
 def test_the_calibration_has_the_levels_of_the_min_max_formula(labels):
     knots, levels = isotonic_curve([(float(at), label, 1) for at, label in enumerate(labels)])
     size = len(labels)
-    wanted = [max(min(np.mean(labels[a : b + 1]) for b in range(at, size)) for a in range(at + 1)) for at in range(size)]
+    wanted = [max(min(np.mean(labels[a : b + 1]) for b in range(k, size)) for a in range(k + 1)) for k in range(size)]
     assert levels == pytest.approx([wanted[int(knot)] for knot in knots]) and len(set(levels)) == len(set(wanted))
 
 
 def test_held_out_texts_and_odd_rows(spark):
     rows = [(number, example(number)) for number in range(400)]
     spoiled_late = f"{prose(0, 100)} {'$$$ '.join(invented_words(1, 3000))}"
-    odd = [(400, None), (401, ""), (402, " \n"), (None, example(1)), rows[1], (403, spoiled_late), (404, prose(9, 10**5))]
-    labels = [(number, number % 2) for number in range(300)] + [(403, 0), (400, 1), (None, 0), (5, None), (7, 9), (1, 1)]
+    odd = [(400, None), (401, ""), (402, " \n"), (None, example(1)), rows[1]]
+    odd += [(403, spoiled_late), (404, prose(9, 10**5))]
+    labels = [(number, number % 2) for number in range(300)]
+    labels += [(403, 0), (400, 1), (None, 0), (5, None), (7, 9), (1, 1)]
     documents = with_clashing_columns(frame(spark, rows + odd), "score", "quality", "label")
     found = fit_quality_model(documents, frame(spark, labels, LABELS)).score(documents).collect()
     scores = {row.doc_id: row.score for row in found}
     assert len(found) == len(rows + odd) and all(0 <= score <= 1 for score in scores.values())
     assert [scores[number] >= 0.5 for number in range(300, 400)] == [False, True] * 50
-    assert scores[400] == scores[401] == scores[402] == 0 and scores[None] == pytest.approx(scores[1]) and scores[403] < 0.5
+    assert scores[400] == scores[401] == scores[402] == 0
+    assert scores[None] == pytest.approx(scores[1]) and scores[403] < 0.5
     assert_extras_survive(found[0])
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1)], 1), ([(0, 0), (1, 0)], 0), ([(1, 0), (1, 1)], 0.5)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0.5), ([(1, 1)], 1), ([(0, 0), (1, 0)], 0), ([(1, 0), (1, 1)], 0.5)]
+)
 def test_too_little_to_learn_from_gives_a_constant(spark, labels, score):
     documents = frame(spark, [(number, example(number)) for number in range(3)])
     model = fit_quality_model(documents, frame(spark, labels, LABELS), feature_count=8)

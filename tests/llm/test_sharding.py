@@ -24,7 +24,8 @@ def test_blockwise_ranks_equal_two_plain_sorts(spark, capsys):
     rank = F.row_number().over(own.orderBy(seeded_fraction(7, "doc_id"))) - 1
     fractions = rows.withColumn("fraction", (rank + seeded_fraction(7, source)) / F.count("*").over(own))
     sharded = interleave_shards(rows, 7, seed=7)
-    assert sharded.sort("shard", "slot").select("doc_id").collect() == fractions.sort("fraction").select("doc_id").collect()
+    wanted = fractions.sort("fraction").select("doc_id").collect()
+    assert sharded.sort("shard", "slot").select("doc_id").collect() == wanted
     assert_native(sharded, capsys)
 
 

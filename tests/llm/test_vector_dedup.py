@@ -29,7 +29,9 @@ def brute_force(rows, min_cosine):
     return [(row[0], degree, name, row[0] == name) for row, degree, name in zip(rows, degrees, names)]
 
 
-@pytest.mark.parametrize(("min_cosine", "cells"), [(0.985, Cells(cell_rows=8, tile_rows=12)), (0.93, Cells(min_pivots=1))])
+@pytest.mark.parametrize(
+    ("min_cosine", "cells"), [(0.985, Cells(cell_rows=8, tile_rows=12)), (0.93, Cells(min_pivots=1))]
+)
 def test_links_and_groups_equal_those_of_all_pairs(spark, min_cosine, cells):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(260, 3)).tolist() + (1 + draw.normal(size=(60, 3)) / 50).tolist()
