@@ -5,9 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from panelcast.operators.explain import BLACK_BOX_METHOD
 from panelcast.plans.ingestion import convert
 from panelcast.plans.prediction import predict
-from panelcast.plans.training import QUICK, THOROUGH, train, training_report
+from panelcast.plans.training import BY_GRID, THOROUGH, train, training_report
+from panelcast.runtime import PREFERRED_SETTINGS
 
 _SOURCE = "a CSV or Parquet path, or table:<name>"
 
@@ -23,7 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     training = jobs.add_parser("train", help="search, evaluate and save a model")
     training.add_argument("history", help=_SOURCE)
     training.add_argument("model", help="the folder to save the model in; its reports go beside it")
-    training.add_argument("--thorough", action="store_true", help="go on to larger models for up to five minutes")
+    training.add_argument("--thorough", action="store_true", help="search random settings too, for 75 + 300 seconds")
 
     predicting = jobs.add_parser("predict", help="forecast with a saved model, and explain each forecast")
     predicting.add_argument("model", help="the folder of a saved model, or a table of models")
@@ -32,6 +34,12 @@ def _parser() -> argparse.ArgumentParser:
     predicting.add_argument("output", help="the folder of CSV files to write; the explanations go beside it")
     predicting.add_argument("--model-name", help="which model to use from a table of several")
     predicting.add_argument("--allow-pickle", action="store_true", help="load a pickled model that you trust")
+    predicting.add_argument(
+        "--black-box-method",
+        choices=("exact", "permutation", "kernel"),
+        default=BLACK_BOX_METHOD,
+        help="how to explain a model that is neither linear nor trees",
+    )
     return parser
 
 
@@ -39,14 +47,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     given = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName(f"panelcast {given.job}").config("spark.ui.enabled", "false").getOrCreate()
+    for name, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     if given.job == "convert":
         convert(spark, given.export, given.output)
     elif given.job == "train":
-        model = train(spark, given.history, given.model, THOROUGH if given.thorough else QUICK)
+        model = train(spark, given.history, given.model, THOROUGH if given.thorough else BY_GRID)
         training_report(spark, model).show(vertical=True, truncate=False)
     else:
         paths = given.model, given.history, given.future, given.output
-        predict(spark, *paths, model_name=given.model_name, allow_pickle=given.allow_pickle)
+        options = {name: vars(given)[name] for name in ("model_name", "allow_pickle", "black_box_method")}
+        predict(spark, *paths, **options)
 
 
 if __name__ == "__main__":

@@ -3,21 +3,33 @@
 Features look at earlier *rows* of a series, not at earlier calendar months, and never at the row's own cases.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+
+from pyspark import cloudpickle
 
 from panelcast.functions.arithmetic import Arithmetic, Value
+from panelcast.functions.formulas import record, replay
 from panelcast.functions.moments import Moments
 from panelcast.operators.past import PRIOR_ROWS, Lookback, lag_name
 from panelcast.schema import COVARIATES, MEASURES, TARGET
+from panelcast.sources.digests import digest
 
 MONTH = "month"
 
 Values = Mapping[str, Value]
 
 
+class UndefinedFeatureError(ValueError):
+    """A model was trained with features whose definitions are not at hand."""
+
+    def __init__(self, names: Iterable[str]) -> None:
+        super().__init__(f"No definition of the feature {', '.join(map(repr, names))}; pass the features of training")
+
+
 def default_name(measure: str) -> str:
     """The column that holds the value a forecast falls back on for a measure."""
     return f"{measure}__default"
@@ -125,6 +137,23 @@ class Formula(Feature):
         return fn.where(row[PRIOR_ROWS] < self.rows_needed, 0.0, value) if self.rows_needed else value
 
 
+_KINDS = {kind.__name__: kind for kind in (Covariate, Lag, RollingMean, RunningMean, RunningStd, Formula)}
+
+
+def _definition(feature: Feature) -> dict:
+    """A feature as plain data. One that is code of the caller's own keeps only its name."""
+    fields = vars(feature) | ({"rule": record(feature.rule)} if isinstance(feature, Formula) else {})
+    if type(feature) not in _KINDS.values() or None in fields.values():
+        return {"name": feature.name}
+    return {"kind": type(feature).__name__, **fields}
+
+
+def _defined(kind: str, **fields) -> Feature:
+    if "rule" in fields:
+        fields["rule"] = partial(replay, fields["rule"])
+    return _KINDS[kind](**fields)
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """Features in the order in which models take them.
@@ -187,6 +216,23 @@ class FeatureSet:
             known[feature.name] = feature.cold_start(value, known, fn) if forecasting and self.cold_start else value
         return {name: known[name] for name in self.names}
 
+    def to_json(self) -> str:
+        """The definitions, to be saved with a model."""
+        return json.dumps({"features": list(map(_definition, self.features)), "cold_start": self.cold_start})
+
+    @classmethod
+    def from_json(cls, definitions: str) -> "FeatureSet":
+        """The set that ``to_json`` described. Features that could not be described are an error."""
+        saved = json.loads(definitions)
+        if lost := [feature["name"] for feature in saved["features"] if "kind" not in feature]:
+            raise UndefinedFeatureError(lost)
+        return cls(tuple(_defined(**feature) for feature in saved["features"]), saved["cold_start"])
+
+    def digest(self) -> str:
+        """A name that changes with any definition, also with one that is code."""
+        coded = (feature for feature in self.features if "kind" not in _definition(feature))
+        return digest(self.to_json(), *map(cloudpickle.dumps, coded))
+
     def _of_kind(self, *kinds: type) -> list:
         return [feature for feature in self.features if isinstance(feature, kinds)]
 

@@ -1,8 +1,10 @@
 """The five model families, fitted by MLlib on all rows and handed back as plain parameters."""
 
+import random
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import product
 from typing import Any
 
 from pyspark.ml import Estimator
@@ -10,7 +12,6 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegres
 from pyspark.sql import DataFrame
 
 from panelcast.functions.sql import quoted
-from panelcast.models.blending import first_best
 from panelcast.models.predictors import Linear, Trees
 from panelcast.operators.scoring import as_vector
 from panelcast.operators.series import PANEL
@@ -32,48 +33,69 @@ Settings = Mapping[str, Any]
 
 @dataclass(frozen=True)
 class Family:
-    """An estimator and the settings to try, cheapest first. Each step changes the settings of the one before."""
+    """An estimator with its ``fixed`` settings, and those that a search varies.
+
+    Every search compares the ``grid``, whose first entry also serves a single fit. A search with a time limit goes on
+    with random points of the ``space``. A family that ``stops_early`` adds trees until the validation loss levels off.
+    """
 
     estimator: type[Estimator]
-    steps: tuple[Settings, ...]
+    fixed: Settings = field(default_factory=dict)
+    grid: tuple[Settings, ...] = ({},)
+    space: Mapping[str, Sequence[Any]] = field(default_factory=dict)
     stops_early: bool = False
 
-    def settings(self, step: int) -> dict[str, Any]:
-        """All settings at a step."""
-        return {name: value for changes in self.steps[: step + 1] for name, value in changes.items()}
+    def grid_settings(self) -> list[Settings]:
+        """All settings of each grid entry."""
+        return [{**self.fixed, **entry} for entry in self.grid]
+
+    def drawn_settings(self, seed: int) -> Iterator[Settings]:
+        """All settings of each other point of the space, in a seeded random order."""
+        points, tried = list(product(*self.space.values())) if self.space else [], self.grid_settings()
+        random.Random(seed).shuffle(points)
+        drawn = ({**self.fixed, **dict(zip(self.space, point))} for point in points)
+        return (settings for settings in drawn if settings not in tried)
+
 
+_TREE_SPACE = {"minInstancesPerNode": (1, 2, 5, 10, 20, 50), "maxBins": (32, 64, 128)}
+_FOREST_SPACE = _TREE_SPACE | {
+    "numTrees": (16, 24, 32, 48),
+    "maxDepth": range(6, 12),
+    "featureSubsetStrategy": ("sqrt", "onethird", "0.5", "0.7"),
+}
+_BOOSTING_SPACE = _TREE_SPACE | {"stepSize": (0.1, 0.15, 0.2, 0.3), "subsamplingRate": (0.6, 0.8, 1.0)}
+_FOREST_GRID = (
+    {"numTrees": 12, "maxDepth": 6},
+    {"numTrees": 16, "maxDepth": 8},
+    {"numTrees": 24, "maxDepth": 10, "minInstancesPerNode": 5},
+)
 
 FAMILIES = {
     # Some features are sums of others; a negligible penalty keeps the normal equations solvable.
-    "linear": Family(LinearRegression, ({"solver": "normal", "regParam": 1e-10},)),
-    "random_forest": Family(
-        RandomForestRegressor,
-        ({"numTrees": 12, "maxDepth": 6}, {"numTrees": 16, "maxDepth": 8}, {"numTrees": 24, "maxDepth": 10}),
-    ),
+    "linear": Family(LinearRegression, {"solver": "normal", "regParam": 1e-10}),
+    "random_forest": Family(RandomForestRegressor, grid=_FOREST_GRID, space=_FOREST_SPACE),
     # Every tree sees every row; the trees differ because each split may choose among a few random features.
     "extra_trees": Family(
-        RandomForestRegressor,
-        (
-            {"bootstrap": False, "featureSubsetStrategy": "sqrt", "numTrees": 12, "maxDepth": 6},
-            {"numTrees": 16, "maxDepth": 8},
-            {"numTrees": 24, "maxDepth": 10},
-        ),
+        RandomForestRegressor, {"bootstrap": False, "featureSubsetStrategy": "sqrt"}, _FOREST_GRID, _FOREST_SPACE
     ),
     "boosted_deep": Family(
         GBTRegressor,
-        (
+        grid=(
             {"maxDepth": 5, "minInstancesPerNode": 2, "maxIter": 8, "stepSize": 0.3},
             {"maxDepth": 6, "minInstancesPerNode": 20, "maxIter": 16, "stepSize": 0.15},
-            {"maxBins": 64, "maxIter": 40, "stepSize": 0.08},
+            {"maxDepth": 7, "minInstancesPerNode": 20, "maxIter": 8, "stepSize": 0.3},
         ),
+        space=_BOOSTING_SPACE | {"maxDepth": range(5, 9), "maxIter": (12, 16, 24, 40)},
     ),
     "boosted_shallow": Family(
         GBTRegressor,
-        (
-            {"maxDepth": 4, "maxIter": 10, "stepSize": 0.3},
-            {"maxIter": 24, "stepSize": 0.2},
-            {"maxBins": 64, "maxIter": 60, "stepSize": 0.1},
+        {"maxIter": 100, "validationTol": 5e-4},
+        grid=(
+            {"maxDepth": 4, "stepSize": 0.3},
+            {"maxDepth": 4, "minInstancesPerNode": 20, "stepSize": 0.2},
+            {"maxDepth": 3, "stepSize": 0.4},
         ),
+        space=_BOOSTING_SPACE | {"maxDepth": (2, 3, 4)},
         stops_early=True,
     ),
 }
@@ -87,7 +109,7 @@ def labelled_vectors(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 @contextmanager
 def training_vectors(rows: DataFrame, names: Sequence[str], row_count: int) -> Iterator[DataFrame]:
     """Cached ``labelled_vectors`` in even partitions that depend only on the rows, so that a seed fixes the model."""
-    tasks = tasks_for(rows.sparkSession, row_count, ROWS_PER_FIT_TASK)
+    tasks = tasks_for(row_count, ROWS_PER_FIT_TASK)
     laid_out = rows.repartition(tasks, *PANEL.order).sortWithinPartitions(*reversed(PANEL.columns))
     with cached(labelled_vectors(laid_out, names)) as vectors:
         vectors.count()
@@ -97,29 +119,29 @@ def training_vectors(rows: DataFrame, names: Sequence[str], row_count: int) -> I
 def fit_family(
     vectors: DataFrame,
     names: Sequence[str],
-    family: str,
-    step: int = 0,
+    family: Family,
+    settings: Settings,
     validation: DataFrame | None = None,
     seed: int = SEED,
 ) -> Linear | Trees:
-    """Fit one of ``FAMILIES``. One that stops early keeps as many trees as do best on the ``validation`` rows."""
-    chosen = FAMILIES[family]
-    estimator = chosen.estimator(**chosen.settings(step))
+    """Fit a family with some of its settings. Only one that stops early looks at the ``validation`` rows."""
+    estimator = family.estimator(**settings)
     if isinstance(estimator, LinearRegression):
         line = estimator.fit(vectors)
         return Linear(line.intercept, tuple(line.coefficients.toArray().tolist()))
+    if family.stops_early and validation is not None:
+        held = labelled_vectors(validation, names).selectExpr("*", "true")
+        vectors = vectors.selectExpr("*", "false AS is_validation").union(held)
+        estimator.setValidationIndicatorCol("is_validation")
     fitted = estimator.setSeed(seed).fit(vectors)
     weights = fitted.treeWeights
-    if chosen.stops_early and validation is not None:
-        losses = fitted.evaluateEachIteration(labelled_vectors(validation, names), "squared")
-        weights = weights[: first_best(losses) + 1]
     # Only a saved model shows how many training rows reached each node, which explanations need.
     spark = vectors.sparkSession
-    path = scratch_path(spark, family)
+    path = scratch_path(spark, "trees")
     fitted.save(path)
     saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*")
     # A resample of very few rows can be empty; such a tree knows nothing.
-    nodes = saved.where(f"treeID < {len(weights)} AND rawCount > 0").toArrow().to_pylist()
+    nodes = saved.where("rawCount > 0").toArrow().to_pylist()
     records = [_node_record(node, names, weights[node["treeID"]]) for node in nodes]
     return trees_from_nodes(records, names, averaged=not isinstance(fitted, GBTRegressionModel), intercept=0.0)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.features import STANDARD, FeatureSet
 from panelcast.functions.target import LOG1P
-from panelcast.models.families import fit_family, training_vectors
+from panelcast.models.families import FAMILIES, fit_family, training_vectors
 from panelcast.models.model import Model
 from panelcast.operators.quantiles import approximate_medians, exact_medians
 from panelcast.runtime import together
@@ -38,7 +38,8 @@ def bundle(
 ) -> Model:
     """A predictor of ``label`` as a model that forecasts cases."""
     lags = tuple(sorted({rows for lag, rows in features.case_lags.items() if lag in names}))
-    return Model(name, predictor, tuple(names), tuple(fill_values), lags, LOG1P, eval_metric=eval_metric)
+    about = {"eval_metric": eval_metric, "feature_definitions": features.to_json()}
+    return Model(name, predictor, tuple(names), tuple(fill_values), lags, LOG1P, **about)
 
 
 def _count(training: DataFrame) -> int:
@@ -55,11 +56,11 @@ def fit_model(
     seed: int = SEED,
 ) -> Model:
     """Fit one built-in family to stored labelled rows. Missing inputs will take the rows' approximate medians."""
-    names = features.names
+    names, chosen = features.names, FAMILIES[family]
 
     def fit() -> Any:
         with training_vectors(training, names, _count(training)) as vectors:
-            return fit_family(vectors, names, family, validation=validation, seed=seed)
+            return fit_family(vectors, names, chosen, chosen.grid_settings()[0], validation, seed)
 
     predictor, medians = together(training.sparkSession, fit, partial(approximate_medians, training, names))
     return bundle(family, predictor, names, medians, features)

@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 
-from panelcast.features import FeatureSet
+from panelcast.features import STANDARD, FeatureSet, UndefinedFeatureError
 from panelcast.functions.arithmetic import Arithmetic, Value
 from panelcast.functions.target import LOG1P
 
@@ -17,6 +17,7 @@ class Model:
 
     ``predictor`` is a ``Predictor``, or an MLlib transformer from ``features`` to ``prediction``. A model that is
     not a bundle is a bare estimator: it reads only a row's own covariates and needs no history.
+    ``feature_definitions`` is the JSON of the features it was trained with; older models have none.
     """
 
     name: str
@@ -28,13 +29,26 @@ class Model:
     is_bundle: bool = True
     eval_metric: str | None = None
     metrics: Mapping[str, float | None] | None = None
+    feature_definitions: str | None = None
+
+    def feature_set(self, given: FeatureSet | None = None) -> FeatureSet:
+        """The ``given`` features if they cover the model's; by default those of its training, or the built-in ones."""
+        if not self.feature_definitions:
+            return given or STANDARD
+        features = given or FeatureSet.from_json(self.feature_definitions)
+        if undefined := [name for name in self.features if name not in features.names]:
+            raise UndefinedFeatureError(undefined)
+        return features
 
     def known_features(self, features: FeatureSet) -> tuple[str, ...]:
         """The features that the model may see: all but the case lags that it does not list."""
-        return features.names_with(self.lags or ())
+        return self.feature_set(features).names_with(self.lags or ())
 
     def inputs(self, values: Mapping[str, Value], features: FeatureSet, fn: Arithmetic) -> list[Value | float]:
-        """The predictor's inputs in order. A missing value takes its fill value, and an unknown name is 0."""
+        """The predictor's inputs in order. A missing value takes its fill value.
+
+        An unknown name is an error, except in an older model without definitions, where it is 0.
+        """
         known = self.known_features(features)
         return [
             fn.fill(values[name], fill) if name in known else 0.0

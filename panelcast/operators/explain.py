@@ -2,7 +2,7 @@
 
 Rows carry their features as ``value__`` columns and the model's output as ``raw``. They come back with
 ``expected_value`` and a ``shap__`` column per model input, which add up to ``raw``. For a model with a target
-transform, that is the log scale.
+transform, that is the log scale. ``explained_by`` records the method.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.features import STANDARD, FeatureSet
 from panelcast.functions.cells import finite
-from panelcast.functions.sql import aliased, double, nested_literal, quoted, with_expressions
+from panelcast.functions.sql import aliased, double, nested_literal, quoted, text, with_expressions
 from panelcast.models.coalitions import Design, design_probes
 from panelcast.models.model import Model
 from panelcast.models.predictors import Linear, Predictor, Trees, weighted_parts
@@ -28,8 +28,8 @@ from panelcast.schema import SEED, SHAP_PREFIX, VALUE_PREFIX
 BACKGROUND_ROWS = 50
 ADDITIVITY_TOLERANCE = 1e-6
 
-# Up to this many inputs, trying every set of features costs no more than sampling does.
-FEW_FEATURES = 5
+# How models are explained whose structure is unknown, unless the caller names another method.
+BLACK_BOX_METHOD = "permutation"
 
 # Probes that a task predicts at once: enough to amortize the calls, few enough to stay in the processor's cache.
 PROBES_PER_CHUNK = 32_768
@@ -44,11 +44,13 @@ def scored_for_explaining(rows: DataFrame, model: Model, features: FeatureSet =
     return with_expressions(score(rows, model, features), values)
 
 
-def explain(rows: DataFrame, model: Model, features: FeatureSet = STANDARD) -> DataFrame:
-    """Explain exactly if the model is made of linear models and trees, and as a black box otherwise."""
+def explain(
+    rows: DataFrame, model: Model, features: FeatureSet = STANDARD, black_box_method: str = BLACK_BOX_METHOD
+) -> DataFrame:
+    """Explain exactly if the model is made of linear models and trees, and by ``black_box_method`` otherwise."""
     if all(isinstance(part, (Linear, Trees)) for _, part in weighted_parts(model.predictor)):
         return explain_by_structure(rows, model, features)
-    return explain_black_box(rows, model, features)
+    return explain_black_box(rows, model, features, method=black_box_method)
 
 
 def explain_by_structure(
@@ -85,7 +87,7 @@ def explain_by_structure(
         for at, own in enumerate(summands):
             own.append(f"{_SHARES}[{at}]")
 
-    return _with_checked_attributions(rows, model, [" + ".join(own) for own in summands], double(expected))
+    return _with_checked_attributions(rows, model, [" + ".join(own) for own in summands], double(expected), "structure")
 
 
 def explain_black_box(
@@ -93,7 +95,7 @@ def explain_black_box(
     model: Model,
     features: FeatureSet = STANDARD,
     *,
-    method: str | None = None,
+    method: str,
     effort: int = 1,
     background: DataFrame | None = None,
     background_rows: int = BACKGROUND_ROWS,
@@ -101,20 +103,20 @@ def explain_black_box(
 ) -> DataFrame:
     """Attributions from the model's predictions alone, against a seeded sample of ``background`` or of ``rows``.
 
-    ``method`` is ``exact``, ``permutation`` or ``kernel``; by default the first for few features, else the second.
+    ``method`` is ``exact``, ``permutation`` or ``kernel``. The first tries every set of features; the others sample.
     """
     inputs = input_expressions(model, features, VALUE_PREFIX)
     drawn = sample_rows(rows if background is None else background, background_rows, seed)
     sample = np.array([row[1:] for row in sorted(drawn.selectExpr("draw_no", *inputs).collect())], dtype=float)
     if not len(sample):
-        return _with_checked_attributions(rows, model, [double(None)] * len(inputs), double(None))
-    design = design_probes(sample, method or ("exact" if len(inputs) <= FEW_FEATURES else "permutation"), effort, seed)
+        return _with_checked_attributions(rows, model, [double(None)] * len(inputs), double(None), method)
+    design = design_probes(sample, method, effort, seed)
     # Each row costs thousands of predictions, so even a small table is worth spreading.
-    tasks = tasks_for(rows.sparkSession, rows.count() * len(design.weights), PROBES_PER_TASK)
+    tasks = tasks_for(rows.count() * len(design.weights), PROBES_PER_TASK)
     rows = rows.repartition(tasks, "row_id")
     probe = _probe_as_table if isinstance(model.predictor, Transformer) else _probe_in_tasks
     *shares, expected = (f"{_SHARES}[{at}]" for at in range(len(inputs) + 1))
-    return _with_checked_attributions(probe(rows, model.predictor, inputs, design), model, shares, expected)
+    return _with_checked_attributions(probe(rows, model.predictor, inputs, design), model, shares, expected, method)
 
 
 def _probe_in_tasks(rows: DataFrame, predictor: Predictor, inputs: Sequence[str], design: Design) -> DataFrame:
@@ -146,7 +148,9 @@ def _probe_as_table(rows: DataFrame, predictor: Transformer, inputs: Sequence[st
     return rows.join(outputs.groupBy("row_id").agg(*aliased({_SHARES: f"array({sums})"})), "row_id")
 
 
-def _with_checked_attributions(rows: DataFrame, model: Model, shares: Sequence[str], expected: str) -> DataFrame:
+def _with_checked_attributions(
+    rows: DataFrame, model: Model, shares: Sequence[str], expected: str, method: str
+) -> DataFrame:
     """Add the attributions, and an ``expected_value`` that fails the job where they do not add up.
 
     A row whose numbers have overflowed cannot be checked, and does not stop the others.
@@ -157,4 +161,4 @@ def _with_checked_attributions(rows: DataFrame, model: Model, shares: Sequence[s
     failure = "raise_error(concat('Attributions do not add up to the raw output ', string(raw)))"
     checked = f"if({gap} > {double(ADDITIVITY_TOLERANCE)} * {size}, {failure}, {expected})"
     explained = with_expressions(rows, dict(zip(names, shares)))
-    return with_expressions(explained, {"expected_value": checked}).drop(_SHARES)
+    return with_expressions(explained, {"expected_value": checked, "explained_by": text(method)}).drop(_SHARES)

@@ -1,6 +1,6 @@
 """Features of observed rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -8,9 +8,14 @@ from panelcast.features import MONTH, STANDARD, FeatureSet
 from panelcast.functions.arithmetic import ON_COLUMNS, Term, terms
 from panelcast.functions.periods import month_of
 from panelcast.functions.sql import aliased, inline, struct, with_expressions
-from panelcast.operators.past import PRIOR_ROWS, with_past
+from panelcast.operators.past import PRIOR_ROWS, past_continued, with_past
 from panelcast.operators.series import BLOCK, PANEL, Blocks, Series, plan_blocks
-from panelcast.schema import COVARIATES
+from panelcast.runtime import materialize
+from panelcast.schema import COVARIATES, MEASURES
+
+# Stored with each row, its own past; and on rows to refresh, the past of the first of them in their series.
+PAST = "_past"
+START = "_start"
 
 
 def training_values(features: FeatureSet) -> dict[str, Term]:
@@ -31,18 +36,40 @@ def build_features(panel: DataFrame, features: FeatureSet = STANDARD, series: Se
     return features_by_block(panel, plan_blocks(panel, series), features).drop(BLOCK)
 
 
-def touched_series(stored: DataFrame, new_rows: DataFrame, series: Series = PANEL) -> DataFrame:
-    """``new_rows`` with all stored rows of their series, ready for ``build_features``.
+def continued_features(rows: DataFrame, features: FeatureSet = STANDARD, series: Series = PANEL) -> DataFrame:
+    """``build_features`` for whole series or for ``rows_to_refresh``. Each row keeps its past, to go on from later."""
+    blocks, lookback = plan_blocks(rows, series), features.lookback
+    rows = with_past(blocks.label(rows), blocks, lookback)
+    if START in rows.columns:
+        rows = with_expressions(rows, past_continued(START, lookback))
+    kept = {"series_position": f"bigint({PRIOR_ROWS}) + 1", PAST: _packed(terms(lookback.columns), features)}
+    return with_expressions(rows, training_values(features) | kept).drop(*lookback.columns, BLOCK, START)
+
 
-    ``is_new`` tells the two apart. ``is_stale`` marks the rows whose features have to be written: the new ones, and
-    the stored ones that now follow a new one.
+def rows_to_refresh(
+    arrived: DataFrame, stored: DataFrame, ends: DataFrame, features: FeatureSet, series: Series = PANEL
+) -> DataFrame:
+    """The ``arrived`` rows that are not stored yet, marked ``is_new``, and the stored rows that now follow one.
+
+    ``stored`` comes from ``continued_features`` and need not reach back before the first month that arrived. ``ends``
+    has the last stored row of every series. A series goes on from the past of its first stale row, or from its end.
+    The tables with a row per series are stored before they are joined, so that Spark can split a hot series.
     """
-    place = struct(series.order)
-    first_new = new_rows.groupBy(*series.keys).agg(*aliased({"_first_new": f"min({place})"}))
-    old_rows = stored.join(first_new, list(series.keys))
-    return new_rows.selectExpr("*", "true AS is_new", "true AS is_stale").unionByName(
-        old_rows.selectExpr(*new_rows.columns, "false AS is_new", f"{place} > _first_new AS is_stale")
-    )
+    keys, place, lookback = list(series.keys), struct(series.order), features.lookback
+    new_rows = arrived.join(stored, list(series.columns), "left_anti")
+    first_new = materialize(new_rows.groupBy(keys).agg(*aliased({"_first_new": f"min({place})"})), "first-new")
+    stale = stored.join(first_new, keys).where(f"{place} > _first_new")
+
+    after_end = lookback.advance(terms(lookback.columns, inside=PAST) | terms(MEASURES), ON_COLUMNS)
+    extended = ends.join(first_new, keys).where(f"{place} < _first_new")
+    starts = stale.groupBy(keys).agg(*aliased({START: f"min_by({PAST}, {place})"}))
+    starts = materialize(starts.union(extended.selectExpr(*keys, _packed(after_end, features))), "starts")
+    rows = new_rows.selectExpr("*", "true AS is_new").union(stale.selectExpr(*new_rows.columns, "false"))
+    return materialize(rows.join(starts, keys, "left"), "refreshed")
+
+
+def _packed(past: Mapping[str, Term], features: FeatureSet) -> str:
+    return struct({name: f"double({past[name]})" for name in features.lookback.columns})
 
 
 def lag_report(panel: DataFrame, candidates: Iterable[int]) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
 from panelcast.features import STANDARD, FeatureSet
-from panelcast.functions.sql import double, inline, quoted, text, with_expressions
+from panelcast.functions.sql import aliased, double, inline, quoted, text, with_expressions
 from panelcast.models.model import Model
-from panelcast.operators.forecast_start import ForecastStart
-from panelcast.operators.recursion import GIVEN_RAW, walk_forward
+from panelcast.operators.forecast_start import STATE, ForecastStart, with_population
+from panelcast.operators.recursion import GIVEN_RAW, LOOKAHEAD, NEXT_STATE, walk_forward
 from panelcast.operators.scoring import input_expressions, with_outputs
-from panelcast.operators.series import PANEL, Series
+from panelcast.operators.series import PANEL, Series, number_rows
 from panelcast.runtime import materialize
 from panelcast.schema import CLIMATE, COVARIATES, MEASURES, ROW_KEY, TARGET, VALUE_PREFIX
 
@@ -22,6 +22,9 @@ BASE_SCENARIO = "base"
 # Raw outputs that move by less than this between two passes have settled.
 SETTLED = 1e-12
 
+# A pass over fewer rows than this is mostly overhead, so with few series it takes several steps of each.
+ROWS_PER_PASS = 10_000
+
 
 def forecast(future: DataFrame, start: ForecastStart, model: Model, series: Series = PANEL) -> DataFrame:
     """Forecast every series of a typed future, row by row, on the model's own predictions.
@@ -29,47 +32,81 @@ def forecast(future: DataFrame, start: ForecastStart, model: Model, series: Seri
     Adds ``step``, ``raw``, the forecast ``sample_0`` and a ``value__`` column for each feature. If a prediction
     overflows, ``sample_0`` is null from that step on.
     """
-    return forecast_from_states(start.attach(future), model, start.features, series)
+    rows = with_population(future, start.defaults)
+    return forecast_from_states(rows, start.states_for(future, series), model, start.features, series)
 
 
 def forecast_from_states(
-    rows: DataFrame, model: Model, features: FeatureSet, series: Series = PANEL, keep_state: bool = False
+    rows: DataFrame,
+    states: DataFrame,
+    model: Model,
+    features: FeatureSet,
+    series: Series = PANEL,
+    keep_state: bool = False,
 ) -> DataFrame:
-    """``forecast`` for rows that already carry the ``state`` their series starts from."""
-    if isinstance(model.predictor, Transformer):
-        rows, model = _settle_outputs(rows, model, features, series), replace(model, predictor=None)
-    return walk_forward(rows, [model], features, series, keep_state).drop("model_name", GIVEN_RAW)
+    """``forecast`` from a table with the keys and the ``state`` of each series. ``keep_state`` adds ``next_state``."""
+    if not isinstance(model.predictor, Transformer):
+        return walk_forward(rows, states, [model], features, series, keep_state).drop("model_name")
+    forecasts = _forecast_in_passes(rows, states, model, features, series)
+    return forecasts if keep_state else forecasts.drop(NEXT_STATE)
 
 
-def _settle_outputs(rows: DataFrame, model: Model, features: FeatureSet, series: Series) -> DataFrame:
-    """Find the raw outputs of an MLlib model, which can only be applied to whole tables.
+def _forecast_in_passes(
+    rows: DataFrame, states: DataFrame, model: Model, features: FeatureSet, series: Series
+) -> DataFrame:
+    """Forecast with an MLlib model, which can only be applied to whole tables.
 
-    Each pass builds all features from the outputs of the pass before and predicts again. After k passes the first k
-    steps are final, so this ends within one pass more than the longest series has rows, and much sooner if the
-    model forgets its distant past. A series leaves the loop as soon as none of its outputs moves.
+    Each pass scores the next step of every unfinished series and carries one state per series forward. With few series
+    it also scores a bounded number of further steps, on the outputs of the pass before; those are final up to the
+    first that has moved. Final steps are never scored again, so the work is linear in the horizon.
     """
+    keys = list(series.keys)
+    numbered = materialize(number_rows(rows, series, "_step").sortWithinPartitions("_step"), "steps")
+    lengths = numbered.groupBy(keys).agg(*aliased({"_steps": "max(_step)"}))
+    progress = lengths.join(states, keys).selectExpr("*", "0L AS _done", "array(0D) AS _guesses")
+    carried = {
+        "_done": "max(_step) FILTER (WHERE _final)",
+        STATE: f"max_by({NEXT_STATE}, _step) FILTER (WHERE _final)",
+        "_guesses": "sort_array(collect_list(struct(_step, raw)) FILTER (WHERE NOT _final)).raw",
+    }
+    finished = []
+    while True:
+        progress = materialize(progress.where("_done < _steps"), "progress")
+        unfinished, behind, ahead = progress.selectExpr("count(*)", "min(_done)", "max(_done)").fillna(0).first()
+        if finished and not unfinished:
+            return reduce(DataFrame.unionByName, finished).drop("model_name", GIVEN_RAW, "_step", "_steps", "_final")
+        reach = min(max(ROWS_PER_PASS // max(unfinished, 1), 1), LOOKAHEAD)
+        steps = f"sequence(_done + 1, least(_done + {reach}, _steps))"
+        due = progress.selectExpr("*", f"posexplode({steps}) AS (_k, _step)")
+        due = due.selectExpr(*keys, "_step", "_steps", f"coalesce(get(_guesses, _k), 0D) AS {GIVEN_RAW}")
+        guessed = numbered.where(f"_step BETWEEN {behind + 1} AND {ahead + reach}").join(due, [*keys, "_step"])
+        walked = materialize(_score_guessed(guessed, progress, model, features, series), "pass")
+        finished.append(walked.where("_final"))
+        progress = walked.groupBy(*keys, "_steps").agg(*aliased(carried))
+
+
+def _score_guessed(rows: DataFrame, states: DataFrame, model: Model, features: FeatureSet, series: Series) -> DataFrame:
+    """Build features on guessed outputs, score them, and walk again on the scores. ``_final`` marks the exact rows."""
+    walkers = [replace(model, predictor=None)]
     inputs = input_expressions(model, features, VALUE_PREFIX)
-    is_still = f"_raw <=> {GIVEN_RAW} OR coalesce(abs(_raw - {GIVEN_RAW}) <= {double(SETTLED)}, false)"
-    has_settled = f"bool_and({is_still}) OVER (PARTITION BY {', '.join(series.keys)}) AS _settled"
-    pending, finished = with_expressions(rows, {GIVEN_RAW: double(0)}), []
-    while not (finished and pending.isEmpty()):
-        walked = walk_forward(pending, [replace(model, predictor=None)], features, series, keep_state=True)
-        scored = with_outputs(walked, {"_raw": (model.predictor, inputs)})
-        guesses = scored.selectExpr(*map(quoted, rows.columns), f"_raw AS {GIVEN_RAW}", has_settled)
-        guesses = materialize(guesses, "guesses")
-        finished.append(guesses.where("_settled").drop("_settled"))
-        pending = guesses.where("NOT _settled").drop("_settled")
-    return reduce(DataFrame.unionByName, finished)
+    scored = with_outputs(walk_forward(rows, states, walkers, features, series), {"_raw": (model.predictor, inputs)})
+    moved = f"if(_raw <=> {GIVEN_RAW} OR abs(_raw - {GIVEN_RAW}) <= {double(SETTLED)}, NULL, _step)"
+    revised = {
+        GIVEN_RAW: "_raw",
+        "_final": f"_step <= coalesce(min({moved}) OVER (PARTITION BY {', '.join(series.keys)}), _step)",
+    }
+    scored = with_expressions(scored, revised).selectExpr(*map(quoted, rows.columns), "_final")
+    return walk_forward(scored, states, walkers, features, series, keep_state=True)
 
 
 def forecast_each(future: DataFrame, start: ForecastStart, models: Sequence[Model]) -> DataFrame:
-    """The ``forecast`` of every model, under ``model_name``. The models share one join, shuffle and sort."""
-    rows = start.attach(future)
+    """The ``forecast`` of every model, under ``model_name``. The models share one shuffle and sort."""
+    rows, states = with_population(future, start.defaults), start.states_for(future)
     in_tasks = [model for model in models if not isinstance(model.predictor, Transformer)]
-    forecasts = walk_forward(rows, in_tasks, start.features, PANEL)
+    forecasts = walk_forward(rows, states, in_tasks, start.features, PANEL)
     for model in models:
         if isinstance(model.predictor, Transformer):
-            alone = forecast_from_states(rows, model, start.features)
+            alone = forecast_from_states(rows, states, model, start.features)
             forecasts = forecasts.unionByName(with_expressions(alone, {"model_name": text(model.name)}))
     return forecasts
 

@@ -11,7 +11,7 @@ from panelcast.functions.moments import stored_moments
 from panelcast.functions.periods import month_of
 from panelcast.functions.sql import aliased, double, struct, with_expressions
 from panelcast.operators.past import PRIOR_ROWS, Lookback, past_after_summary, summarize, total_aggregates
-from panelcast.operators.series import PANEL, first_rows
+from panelcast.operators.series import PANEL, Series, first_rows
 from panelcast.runtime import materialize
 from panelcast.schema import COVARIATES, MEASURES
 
@@ -81,13 +81,16 @@ class ForecastStart:
         summaries = materialize(summarize_history(history, features), "summaries")
         return cls(states_of(summaries, features), global_defaults(summaries), features)
 
-    def attach(self, future: DataFrame) -> DataFrame:
+    def states_for(self, future: DataFrame, series: Series = PANEL) -> DataFrame:
+        """The keys and the ``state`` of each series of a future."""
+        return self.attach(future.select(*series.keys).distinct())
+
+    def attach(self, rows: DataFrame) -> DataFrame:
         """Give each row its location's ``state``. A new location gets an empty past and the global defaults."""
         lookback = self.features.lookback
         no_past = {name: double(0 if name in lookback.totals else None) for name in lookback.columns}
         empty = _state(no_past, {measure: double(value) for measure, value in self.defaults.items()})
-        rows = with_population(future, self.defaults).join(self.states, "location", "left")
-        return with_expressions(rows, {STATE: f"coalesce({STATE}, {empty})"})
+        return with_expressions(rows.join(self.states, "location", "left"), {STATE: f"coalesce({STATE}, {empty})"})
 
 
 def with_population(future: DataFrame, defaults: Defaults) -> DataFrame:
@@ -113,7 +116,7 @@ def impute_population(future: DataFrame, history: DataFrame) -> DataFrame:
 
 def first_step_features(future: DataFrame, start: ForecastStart) -> DataFrame:
     """Each location's first row to forecast, with the features that the cold-start rules give it."""
-    rows = start.attach(first_rows(future, PANEL, 1))
+    rows = start.attach(first_rows(with_population(future, start.defaults), PANEL, 1))
     state = terms(rows.schema[STATE].dataType.names, inside=STATE)
     row = state | terms(COVARIATES) | {MONTH: Term(month_of("time_period"))}
     return with_expressions(rows, start.features.evaluate(row, ON_COLUMNS, forecasting=True)).drop(STATE)

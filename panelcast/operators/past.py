@@ -139,6 +139,16 @@ def with_past(labelled: DataFrame, blocks: Blocks, lookback: Lookback) -> DataFr
     return with_expressions(rows, past).drop("_before")
 
 
+def past_continued(start: str, lookback: Lookback) -> dict[str, str]:
+    """The whole past of rows that know only each other, given the past of the first in the struct column ``start``."""
+    past = _totals_with(start, lookback)
+    for measure, back in lookback.lags:
+        name = lag_name(measure, back)
+        earlier = ", ".join(f"{start}.{lag_name(measure, nearer)}" for nearer in range(back, 0, -1))
+        past[name] = f"if({PRIOR_ROWS} < {back}, get(array({earlier}), int({PRIOR_ROWS})), {name})"
+    return past
+
+
 def _summaries_before(labelled: DataFrame, blocks: Blocks, lookback: Lookback) -> DataFrame:
     """For each block that follows a cut, the summary of everything before it in its series."""
     summaries = summarize(labelled.where(blocks.is_cut), Series(tuple(blocks.keys), blocks.series.order), lookback)

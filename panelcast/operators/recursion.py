@@ -10,7 +10,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -41,33 +40,33 @@ Finished = tuple[np.ndarray | slice, Arrays, Arrays]
 
 
 def walk_forward(
-    rows: DataFrame, models: Sequence[Model], features: FeatureSet, series: Series, keep_state: bool = False
+    rows: DataFrame,
+    states: DataFrame,
+    models: Sequence[Model],
+    features: FeatureSet,
+    series: Series,
+    keep_state: bool = False,
 ) -> DataFrame:
-    """Forecast rows that carry their series' starting ``state``, once per model.
+    """Forecast rows once per model. ``states`` has the keys and the starting ``state`` of each of their series.
 
-    Adds ``model_name``, ``step``, ``raw``, ``sample_0`` and a ``value__`` column per feature. With ``keep_state``
-    the starting state stays, and ``next_state`` is the state after the row.
+    Adds ``model_name``, ``step``, ``raw``, ``sample_0`` and a ``value__`` column per feature. With ``keep_state``,
+    ``next_state`` is the state after the row. A state is not joined to its rows: it is shuffled with them, as one
+    more row that sorts first.
     """
-    kept = [field for field in rows.schema if keep_state or field.name != STATE]
     numbers = ["raw", "sample_0", *(VALUE_PREFIX + name for name in features.names)]
     added = [StructField("model_name", StringType()), StructField("step", IntegerType())]
     added += [StructField(name, DoubleType()) for name in numbers]
     if keep_state:
-        added.append(StructField(NEXT_STATE, rows.schema[STATE].dataType))
-    schema = StructType(kept + added).toNullable()
-    kept_names = [field.name for field in kept]
+        added.append(StructField(NEXT_STATE, states.schema[STATE].dataType))
+    schema, kept_names = StructType([*rows.schema, *added]).toNullable(), rows.columns
 
     def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last_states = None, {}
-        for batch in filter(len, batches):
-            keys = batch.select(series.keys)
-            goes_on = keys[:1].to_pylist() == last_key
-            last_key = keys[-1:].to_pylist()
-            starts = _series_starts(keys)
+        last_states = {}
+        for batch, starts, first_states in _with_states_apart(batches):
             given = arrays_of(batch, (*COVARIATES, MONTH, OBSERVED, GIVEN_RAW))
             for model in models:
-                state = arrays_of(pa.RecordBatch.from_struct_array(batch[STATE].take(starts)))
-                if goes_on:
+                state = arrays_of(pa.record_batch(first_states.flatten(), first_states.type.names))
+                if not first_states[0].is_valid:
                     for name, value in last_states[model.name].items():
                         state[name][0] = value
                 results, after = _walk_batch(given, starts, state, model, features)
@@ -78,7 +77,8 @@ def walk_forward(
                     columns.append(pa.StructArray.from_arrays(list(map(as_column, after.values())), list(after)))
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    ordered = rows.repartition(*series.keys).sortWithinPartitions(*series.columns)
+    both = rows.unionByName(states.select(*series.keys, STATE), allowMissingColumns=True)
+    ordered = both.repartition(*series.keys).sortWithinPartitions(*series.columns)
     return with_expressions(ordered, {MONTH: month_of("time_period")}).mapInArrow(walk_partition, schema)
 
 
@@ -93,9 +93,17 @@ def as_column(values: np.ndarray) -> pa.Array:
     return pa.array(values, pa.float64(), from_pandas=True)
 
 
-def _series_starts(keys: pa.RecordBatch) -> np.ndarray:
-    changes = [pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys.columns]
-    return np.flatnonzero(np.concatenate([[True], np.logical_or.reduce(changes)]))
+def _with_states_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Array]]:
+    """Per batch: its rows, where each series starts in them, and the series' states, null for one that goes on."""
+    waiting = None
+    for batch in filter(len, batches):
+        batch = batch if waiting is None else pa.concat_batches([waiting, batch])
+        is_state = batch[STATE].is_valid().to_numpy(zero_copy_only=False)
+        waiting = batch[-1:] if is_state[-1] else None
+        rows = np.flatnonzero(~is_state)
+        starts = np.flatnonzero(np.diff(rows, prepend=-2) > 1)
+        if len(rows):
+            yield batch.take(rows), starts, batch[STATE].take(np.maximum(rows[starts] - 1, 0))
 
 
 def _walk_batch(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from panelcast.functions.sql import nested_literal, with_expressions
-from panelcast.runtime import shuffle_partitions
+from panelcast.runtime import materialize, shuffle_partitions
 
 BLOCK = "_block"
 
@@ -200,11 +200,15 @@ def row_at(rows: DataFrame, order: tuple[str, ...], position: int) -> Row:
 
 
 def mark_last(labelled: DataFrame, blocks: Blocks, count: int, name: str) -> DataFrame:
-    """Flag the last ``count`` rows of each series. Rows that a window has just sorted are not shuffled again."""
+    """Flag the last ``count`` rows of each series. Rows that a window has just sorted are not shuffled again.
+
+    With cuts, the blocks also have to be counted, so the rows are stored rather than computed twice.
+    """
     after = f"count(*) {blocks.over_rows(ALL_ROWS)} - row_number() {blocks.over_rows()}"
     rows = with_expressions(labelled, {"_after": after})
     if blocks.cuts:
-        rows = _add_other_blocks(rows, labelled, "1", blocks, "_after", "DESC")
+        rows = materialize(rows, "blocks")
+        rows = _add_other_blocks(rows, rows, "1", blocks, "_after", "DESC")
     return with_expressions(rows, {name: f"_after < {count:d}"}).drop("_after")
 
 

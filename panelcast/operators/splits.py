@@ -9,7 +9,7 @@ from panelcast.features import STANDARD, FeatureSet
 from panelcast.functions.sql import aliased, nested_literal, quoted, with_expressions
 from panelcast.functions.target import transform_target
 from panelcast.operators.feature_table import build_features, features_by_block
-from panelcast.operators.series import BLOCK, PANEL, mark_last, number_rows, plan_blocks, row_at, top_rows
+from panelcast.operators.series import BLOCK, PANEL, Blocks, mark_last, number_rows, plan_blocks, row_at, top_rows
 from panelcast.schema import SEED, TARGET
 
 # The latest usable rows of each location that are held out, and the share of the others that a search fits on.
@@ -35,10 +35,19 @@ def usable_rows(panel: DataFrame, features: FeatureSet = STANDARD, names: Sequen
 def holdout_split(
     panel: DataFrame, features: FeatureSet = STANDARD, names: Sequence[str] | None = None, horizon: int = HOLDOUT_ROWS
 ) -> DataFrame:
-    """The ``usable_rows`` with ``is_holdout``, which marks the last ``horizon`` of each location."""
+    """The ``usable_rows`` with ``is_holdout``, which marks the last ``horizon`` of each location.
+
+    Series that have to be cut are computed once, into the shared folder. All others take one scan and one shuffle.
+    """
+
+    def split(rows: DataFrame, blocks: Blocks) -> DataFrame:
+        usable = features_by_block(rows, blocks, features).where(is_usable(names or features.names))
+        return with_label(mark_last(usable, blocks, horizon, "is_holdout").drop(BLOCK))
+
     blocks = plan_blocks(panel, PANEL)
-    usable = features_by_block(panel, blocks, features).where(is_usable(names or features.names))
-    return with_label(mark_last(usable, blocks, horizon, "is_holdout").drop(BLOCK))
+    if not blocks.cuts:
+        return split(panel, blocks)
+    return split(panel.where(~blocks.is_cut), Blocks(PANEL, ())).unionByName(split(panel.where(blocks.is_cut), blocks))
 
 
 def fit_row_count(training_rows: int) -> int:

@@ -1,5 +1,7 @@
 """From a wide export to explained forecasts of its latest months: convert, train, forecast."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,39 +11,47 @@ from panelcast.operators.ingest import fill_target
 from panelcast.plans.backtest import HORIZON_MONTHS
 from panelcast.plans.ingestion import convert
 from panelcast.plans.prediction import predict_on_panel
-from panelcast.plans.training import QUICK, TrainingOptions, train_on_panel
+from panelcast.plans.training import BY_GRID, TrainingOptions, train_on_panel
 from panelcast.runtime import materialize
 from panelcast.schema import PANEL_KEY, PANEL_SCHEMA, TARGET
-from panelcast.sources.files import is_complete
+from panelcast.sources.digests import content_digest, digest
+from panelcast.sources.files import ensure_current
 from panelcast.sources.model_store import load_model
-from panelcast.sources.readers import read_csv
+from panelcast.sources.readers import read_csv, read_rows
 from panelcast.sources.sinks import write_table
 
 
 def forecast_export(
-    spark: SparkSession, export_path: str, folder: str, horizon: int = HORIZON_MONTHS, options: TrainingOptions = QUICK
+    spark: SparkSession,
+    export_path: str,
+    folder: str,
+    horizon: int = HORIZON_MONTHS,
+    options: TrainingOptions = BY_GRID,
 ) -> DataFrame:
     """Hide the cases of an export's last ``horizon`` months and forecast them from the months before.
 
     Returns each forecast beside the constant baseline and the hidden cases. Every stage leaves its output in
-    ``folder``, and a second run on the same folder goes on after the last stage that finished.
+    ``folder``. A second run reuses a finished stage if the export's content and the stage's options are the same.
     """
-    panel_path, model_path, result_path = f"{folder}/panel.csv", f"{folder}/model", f"{folder}/result"
-    if is_complete(spark, result_path):
-        return spark.read.parquet(result_path)
-    if not is_complete(spark, panel_path):
-        convert(spark, export_path, panel_path)
+    export = content_digest(read_rows(spark, export_path))
+    recipe = digest(export, horizon, options.digest())
+    panel_path, result_path = f"{folder}/panel.csv", f"{folder}/result"
+    ensure_current(spark, panel_path, export, partial(convert, spark, export_path, panel_path))
+    ensure_current(spark, result_path, recipe, partial(_forecast_panel, spark, folder, recipe, horizon, options))
+    return spark.read.parquet(result_path)
+
 
+def _forecast_panel(spark: SparkSession, folder: str, recipe: str, horizon: int, options: TrainingOptions) -> None:
+    panel = read_csv(spark, f"{folder}/panel.csv", PANEL_SCHEMA)
     # The key is unique here, so ids can come from it and do not depend on which other rows exist.
-    panel = with_expressions(read_csv(spark, panel_path, PANEL_SCHEMA), {"row_id": "xxhash64(location, time_period)"})
-    panel = materialize(panel, "panel")
+    panel = materialize(with_expressions(panel, {"row_id": "xxhash64(location, time_period)"}), "panel")
     latest = panel.select("time_period").distinct().orderBy(F.desc("time_period")).limit(horizon).collect()
     is_future = f"time_period >= {text(min((row.time_period for row in latest), default=''))}"
     history, hidden = fill_target(panel.where(f"NOT {is_future}")), panel.where(is_future)
 
-    if not is_complete(spark, model_path):
-        train_on_panel(history, model_path, options)
+    model_path = f"{folder}/model"
+    ensure_current(spark, model_path, recipe, partial(train_on_panel, history, model_path, options))
     model = load_model(spark, model_path, allow_pickle=options.regressor is not None)
     forecasts = predict_on_panel(model, history, hidden.drop(TARGET), f"{folder}/forecasts.csv", options.features)
     compared = with_actuals(with_baseline(forecasts, model.metrics["mean_label"]), hidden)
-    return write_table(compared.select(*PANEL_KEY, "step", "sample_0", "baseline", "actual"), result_path)
+    write_table(compared.select(*PANEL_KEY, "step", "sample_0", "baseline", "actual"), f"{folder}/result")

@@ -120,5 +120,6 @@ def _as_saved_models(results: DataFrame, features: FeatureSet) -> DataFrame:
         "coefficients": kept("coefficients"),
         "nodes": f"CAST(array() AS {NODES_TYPE})",
         "members": f"CAST(array() AS {MEMBERS_TYPE})",
+        "feature_definitions": text(features.to_json()),
     }
     return results.select(*aliased(fields))

@@ -8,12 +8,12 @@ from panelcast.features import STANDARD, FeatureSet
 from panelcast.functions.sql import aliased, quoted
 from panelcast.models.model import Model
 from panelcast.operators.attributions import shown_values, wide_layout
-from panelcast.operators.explain import explain
+from panelcast.operators.explain import BLACK_BOX_METHOD, explain
 from panelcast.operators.forecast import forecast, forecast_direct
 from panelcast.operators.forecast_start import ForecastStart
 from panelcast.operators.ingest import screen_future, screen_history
 from panelcast.operators.series import PANEL
-from panelcast.runtime import materialize, together, tune_session
+from panelcast.runtime import materialize, together
 from panelcast.schema import CLIMATE, COVARIATES, ROW_KEY, require_columns
 from panelcast.sources.files import set_aside, sibling
 from panelcast.sources.model_store import load_model
@@ -31,18 +31,20 @@ def predict(
     output_path: str,
     *,
     model_name: str | None = None,
-    features: FeatureSet = STANDARD,
+    features: FeatureSet | None = None,
     allow_pickle: bool = False,
+    black_box_method: str = BLACK_BOX_METHOD,
 ) -> DataFrame:
     """Forecast the rows of a CSV file or table with a saved model, write forecasts and explanations, and return
     the forecasts.
 
     A bundle forecasts each location month by month on its own predictions. A bare estimator predicts from each
-    row's covariates, and the history is not read. A model trained on custom ``features`` needs the same ones here.
+    row's covariates, and the history is not read. A model brings its feature definitions along, so ``features`` is
+    needed only for those that are code. ``black_box_method`` explains a model that is neither linear nor trees.
     """
-    tune_session(spark)
     output_path = output_path.rstrip("/")
     model = load_model(spark, model_path, model_name, allow_pickle)
+    features = model.feature_set(features)
     raw_future = read_rows(spark, future_path)
     require_columns(raw_future, CLIMATE, "future")
     future, rejected = screen_future(raw_future)
@@ -53,11 +55,17 @@ def predict(
             raise ValueError(f"Model {model.name} forecasts from a history, but none was given")
         history, rejected = screen_history(read_rows(spark, history_path))
         quarantines.append(partial(write_table, rejected, f"{output_path}.quarantine/history"))
-    return together(spark, partial(predict_on_panel, model, history, future, output_path, features), *quarantines)[0]
+    job = partial(predict_on_panel, model, history, future, output_path, features, black_box_method)
+    return together(spark, job, *quarantines)[0]
 
 
 def predict_on_panel(
-    model: Model, history: DataFrame | None, future: DataFrame, output_path: str, features: FeatureSet = STANDARD
+    model: Model,
+    history: DataFrame | None,
+    future: DataFrame,
+    output_path: str,
+    features: FeatureSet = STANDARD,
+    black_box_method: str = BLACK_BOX_METHOD,
 ) -> DataFrame:
     """``predict`` for typed rows.
 
@@ -81,18 +89,24 @@ def predict_on_panel(
     together(
         spark,
         partial(write_csv, rows.orderBy(*PANEL.columns).select(*aliased(shown)), output_path),
-        partial(write_explanations, rows, model, sibling(output_path, EXPLANATIONS_NAME), features),
+        partial(write_explanations, rows, model, sibling(output_path, EXPLANATIONS_NAME), features, black_box_method),
     )
     bookkeeping = {name: quoted(name) for name in ("row_id", "step") if name in rows.columns}
     return rows.select(*aliased(bookkeeping | shown))
 
 
-def write_explanations(forecasts: DataFrame, model: Model, path: str, features: FeatureSet = STANDARD) -> DataFrame:
+def write_explanations(
+    forecasts: DataFrame,
+    model: Model,
+    path: str,
+    features: FeatureSet = STANDARD,
+    black_box_method: str = BLACK_BOX_METHOD,
+) -> DataFrame:
     """Explain stored forecasts, write them as CSV in the forecasts' order, and return them with ``row_id``.
 
     Without forecasts nothing is written, and the explanations of an earlier run do not stay in place.
     """
-    explained = wide_layout(explain(forecasts, model, features), model, ROW_KEY, features)
+    explained = wide_layout(explain(forecasts, model, features, black_box_method), model, ROW_KEY, features)
     if forecasts.isEmpty():
         set_aside(forecasts.sparkSession, path)
         return explained

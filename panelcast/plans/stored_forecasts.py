@@ -8,7 +8,7 @@ from panelcast.features import STANDARD, FeatureSet
 from panelcast.functions.sql import quoted, text, with_expressions
 from panelcast.models.model import Model
 from panelcast.operators.forecast import forecast, forecast_from_states
-from panelcast.operators.forecast_start import STATE, STEPS_DONE, ForecastStart
+from panelcast.operators.forecast_start import STATE, STEPS_DONE, ForecastStart, with_population
 from panelcast.operators.ingest import number_steps
 from panelcast.operators.recursion import NEXT_STATE, OBSERVED
 from panelcast.operators.series import PANEL, last_rows
@@ -45,9 +45,11 @@ class ResumableForecast(Store):
         was_cut_short = self.forecasts.has(batch)
         if not was_cut_short:
             start = ForecastStart(self._states.read(), self.table("defaults").read().first().asDict(), features)
-            due = f"step > {STATE}.{STEPS_DONE}" + ("" if last_step is None else f" AND step <= {last_step:d}")
-            pending = start.attach(number_steps(future)).where(due).drop("step")
-            finished = forecast_from_states(pending, model, features, keep_state=True)
+            done = start.states.selectExpr("location", f"{STATE}.{STEPS_DONE} AS _done")
+            due = "step > coalesce(_done, 0)" + ("" if last_step is None else f" AND step <= {last_step:d}")
+            pending = number_steps(future).join(done, "location", "left").where(due).drop("step", "_done")
+            pending = with_population(pending, start.defaults)
+            finished = forecast_from_states(pending, start.states_for(future), model, features, keep_state=True)
             kept = (*map(quoted, future.columns), "step", f"{run_no} AS run_no", "sample_0", NEXT_STATE)
             finished = materialize(finished.selectExpr(*kept), "run")
             if run_no > 1 and finished.isEmpty():
@@ -73,16 +75,20 @@ class RollingForecast(Store):
         extra = {OBSERVED: "double(NULL)", "previous_sample_0": "sample_0"}
         self.forecasts.write(with_expressions(first, extra), INITIAL_BATCH)
 
-    def feed_back(self, actuals: DataFrame, through: str, start: ForecastStart, model: Model, batch: str) -> None:
-        """Forecast again with the ``actuals`` of months up to ``through`` fed back in place of predictions.
+    def feed_back(self, actuals: DataFrame, through: str, start: ForecastStart, model: Model) -> None:
+        """Forecast again with the current ``actuals`` of months up to ``through`` fed back in place of predictions.
 
-        Only locations with such an actual are recomputed and rewritten.
+        Only locations whose actuals differ from the stored ones are recomputed and rewritten. So a revised actual is
+        always applied, and repeating a call writes nothing.
         """
         known = actuals.where(f"time_period <= {text(through)}").selectExpr(*PANEL_KEY, f"{TARGET} AS {OBSERVED}")
-        stored = self.forecasts.read().select(*ROW_KEY, *COVARIATES, "previous_sample_0")
-        affected = stored.join(known, list(PANEL_KEY), "left_semi").select("location").distinct()
-        rows = stored.join(affected, "location", "left_semi").join(known, list(PANEL_KEY), "left")
+        stored = self.forecasts.read().selectExpr(*ROW_KEY, *COVARIATES, "previous_sample_0", f"{OBSERVED} AS _before")
+        compared = stored.join(known, list(PANEL_KEY), "left")
+        affected = materialize(compared.where(f"NOT _before <=> {OBSERVED}").select("location").distinct(), "affected")
+        if affected.isEmpty():
+            return
+        rows = materialize(compared.join(affected, "location", "left_semi").drop("_before"), "observed")
         revised = forecast(rows, start, model).selectExpr(
             *rows.columns, "step", f"if({OBSERVED} IS NULL, sample_0, NULL) AS sample_0"
         )
-        self.forecasts.write(revised, batch)
+        self.forecasts.write(revised, f"revision{len(self.forecasts.batches())}")

@@ -194,5 +194,5 @@ def reforecast_with_actuals(spark: SparkSession, data_dir: str, through: str = O
     future, start, model = data.forecast_inputs()
     job = RollingForecast(spark, data.output("rolling"))
     job.begin(future, start, model)
-    job.feed_back(data.actuals(), through, start, model, batch=f"through-{through}")
+    job.feed_back(data.actuals(), through, start, model)
     return job.forecasts.read().select(*ROW_KEY, "step", "observed_cases", "previous_sample_0", "sample_0")

@@ -1,7 +1,6 @@
 """Fitting, searching and training new models."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,10 @@ from panelcast.plans.export_forecast import forecast_export
 from panelcast.plans.per_file import train_per_file
 from panelcast.plans.prediction import predict
 from panelcast.plans.training import (
+    BY_GRID,
     EVALUATION_SECONDS,
     FINAL_SECONDS,
+    TrainingOptions,
     read_leaderboard,
     run_search,
     train,
@@ -72,7 +73,7 @@ def fit_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_boosted_shallow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit shallow boosted trees, keep as many as do best on the validation rows, and predict the holdout."""
+    """Add shallow boosted trees until the loss on the validation rows levels off, and predict the holdout."""
     data = Dataset(spark, data_dir)
     rows = data.labelled()
     training = rows.where("NOT is_holdout")
@@ -82,18 +83,24 @@ def fit_boosted_shallow(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_predictions(rows, model).selectExpr("*", f"{len(model.predictor.roots)} AS tree_count")
 
 
-def model_search(spark: SparkSession, data_dir: str, objective: str = "rmse") -> DataFrame:
-    """Search the five families and their blend on the rows that are not held out, and return the leaderboard."""
+def model_search(
+    spark: SparkSession, data_dir: str, objective: str = "rmse", options: TrainingOptions = BY_GRID
+) -> DataFrame:
+    """Search each family's grid on the rows that are not held out; rank the best of each, and their blend."""
     data = Dataset(spark, data_dir)
     folder = data.output("search")
-    run_search(data.labelled().where("NOT is_holdout"), STANDARD.names, folder, [objective])
-    return read_leaderboard(spark, folder).drop("objective", "settings", "fit_seconds")
+    run_search(data.labelled().where("NOT is_holdout"), STANDARD.names, folder, [objective], options=options)
+    finalists = read_leaderboard(spark, folder).where("is_family_best")
+    return finalists.drop("objective", "settings", "fit_seconds", "is_family_best")
 
 
-def time_budget_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow each family's settings while that pays off and time remains, and return every candidate's standing.
+def time_budget_search(
+    spark: SparkSession, data_dir: str, evaluation_seconds: int = EVALUATION_SECONDS, final_seconds: int = FINAL_SECONDS
+) -> DataFrame:
+    """Try settings of every family until the time is up, and return every candidate's standing.
 
-    The ``evaluation`` stage leaves the holdout out and has 75 seconds; the ``final`` one uses all rows and has 300.
+    The ``evaluation`` stage leaves the holdout out, and the ``final`` one uses all rows. They run one after the other,
+    so that each has the cluster to itself.
     """
     data = Dataset(spark, data_dir)
     rows, folder = data.labelled(), data.output("search")
@@ -101,10 +108,10 @@ def time_budget_search(spark: SparkSession, data_dir: str) -> DataFrame:
     def stage(name: str, training: DataFrame, seconds: int) -> DataFrame:
         run_search(training, STANDARD.names, f"{folder}/{name}", OBJECTIVES, seconds)
         standings = read_leaderboard(spark, f"{folder}/{name}")
-        return standings.selectExpr(f"{text(name)} AS stage", f"{seconds} AS time_limit_seconds", "*")
+        return standings.selectExpr(f"{text(name)} AS stage", f"{seconds:d} AS time_limit_seconds", "*")
 
-    evaluation = partial(stage, "evaluation", rows.where("NOT is_holdout"), EVALUATION_SECONDS)
-    return DataFrame.unionByName(*together(spark, evaluation, partial(stage, "final", rows, FINAL_SECONDS)))
+    evaluation = stage("evaluation", rows.where("NOT is_holdout"), evaluation_seconds)
+    return evaluation.unionByName(stage("final", rows, final_seconds))
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,9 @@ def wide_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's features, add the uploaded history lines, and return the rows that had to be written."""
     data = Dataset(spark, data_dir)
-    store = FeatureStore(spark, data.output("features"))
+    store = FeatureStore(spark, data.output("features"), PANEL_WITH_UPLOADS)
     lines = read_uploads(of_kind(data.uploads(), HISTORY)).kept
-    store.add_rows(history_as_versions(data.history()), INITIAL_BATCH, series=PANEL_WITH_UPLOADS)
-    store.add_rows(uploads_as_versions(lines), "uploads", series=PANEL_WITH_UPLOADS)
+    store.add_rows(history_as_versions(data.history()), INITIAL_BATCH)
+    store.add_rows(uploads_as_versions(lines), "uploads")
     written = store.features.changes("uploads")
     return written.select("location", "series_position", "time_period", "is_new", TARGET, *STANDARD.names)

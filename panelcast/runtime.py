@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Settings that change speed, never results.
+# Settings for whoever creates the session. They change speed, never results.
 PREFERRED_SETTINGS = {
     # The JVM interprets longer methods forever, and a fused stage with all features in it is three times this long.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -25,6 +25,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
+# Beyond this many tasks, tasks first grow to this many times their usual work before more are added.
+PLENTY_OF_TASKS = 256
+TASK_GROWTH = 25
+
 
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -71,16 +75,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, work: int, work_per_task: int) -> int:
-    """How many tasks some work deserves, for stages whose cost Spark cannot tell from the size of their rows."""
-    return max(1, min(math.ceil(work / work_per_task), shuffle_partitions(spark)))
-
+def tasks_for(work: int, work_per_task: int) -> int:
+    """How many tasks some work deserves, for stages whose cost Spark cannot tell from the size of their rows.
 
-def tune_session(spark: SparkSession) -> None:
-    """Apply those of the ``PREFERRED_SETTINGS`` that the session has not set itself."""
-    for name, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    The number depends on the work alone, so a task's share stays bounded and seeded results ignore session settings.
+    """
+    usual = math.ceil(work / work_per_task)
+    return max(1, min(usual, PLENTY_OF_TASKS), math.ceil(usual / TASK_GROWTH))
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -60,19 +62,47 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     system.setTimes(location, epoch_millis, -1)
 
 
+def ensure_current(spark: SparkSession, path: str, inputs: str, write: Callable[[], object]) -> None:
+    """Have ``write`` replace the folder ``path``, unless that was made from inputs with the same digest."""
+    system, marker = _open(spark, f"{path}/_inputs-{inputs}")
+    if not system.exists(marker):
+        write()
+        system.create(marker).close()
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write to, which takes the place of ``path`` only if the writing succeeds."""
+    _check_replaceable(spark, path)
+    staged = sibling(path, f"_staged-{_stamped_name(path)}")
+    yield staged
+    set_aside(spark, path)
+    _move(spark, staged, path)
+
+
 def set_aside(spark: SparkSession, path: str) -> None:
-    """Make room for new output by moving earlier output into ``_replaced`` beside it, where it is kept.
+    """Move earlier output into ``_replaced`` beside it, where it is kept."""
+    if exists(spark, path):
+        _check_replaceable(spark, path)
+        _move(spark, path, sibling(path, f"{REPLACED_FOLDER}/{_stamped_name(path)}"))
+
 
-    A path that holds anything but the files of a Spark job is refused, since it was probably named by mistake.
-    """
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    """A path that holds anything but the files of a Spark job is refused, since it was probably named by mistake."""
     system, location = _open(spark, path)
     if not system.exists(location):
         return
     written_by_spark = count_names(spark, path, _SPARK_OUTPUT) == count_names(spark, path)
     if not (system.getFileStatus(location).isDirectory() and written_by_spark):
         raise FileExistsError(f"{path} is not the output of an earlier run; choose another path")
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    _, archive = _open(spark, sibling(path, f"{REPLACED_FOLDER}/{location.getName()}-{stamp}"))
-    system.mkdirs(archive.getParent())
-    if not system.rename(location, archive):
-        raise OSError(f"Could not move the earlier output at {path} aside")
+
+
+def _stamped_name(path: str) -> str:
+    return f"{posixpath.basename(path.rstrip('/'))}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def _move(spark: SparkSession, path: str, destination: str) -> None:
+    (system, source), (_, target) = _open(spark, path), _open(spark, destination)
+    system.mkdirs(system.makeQualified(target).getParent())
+    if not system.rename(source, target):
+        raise OSError(f"Could not move {path} to {destination}")

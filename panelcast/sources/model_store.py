@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.models.model import Model
 from panelcast.models.predictors import LEAF, Blend, Linear, Member, Trees
 from panelcast.runtime import small_frame
-from panelcast.sources.files import set_aside
+from panelcast.sources.files import replacing
 
 NODES_TYPE = (
     "ARRAY<STRUCT<tree_no: INT, node_no: INT, feature: STRING, threshold: DOUBLE, left_no: INT, right_no: INT,"
@@ -28,7 +28,7 @@ MODEL_SCHEMA = f"""
     model_name STRING, is_bundle BOOLEAN, model_type STRING, eval_metric STRING, features ARRAY<STRING>,
     lags ARRAY<INT>, target_transform STRING, fill_values ARRAY<DOUBLE>, intercept DOUBLE,
     coefficients ARRAY<DOUBLE>, nodes {NODES_TYPE}, members {MEMBERS_TYPE}, metrics MAP<STRING, DOUBLE>,
-    pickled BINARY
+    pickled BINARY, feature_definitions STRING
 """
 
 # Loaded models are sent to every task, so their number and size are checked.
@@ -88,6 +88,7 @@ def _records_of(name: str, predictor: Any, model: Model, path: str) -> Iterator[
         "nodes": [],
         "members": [],
         "metrics": list(model.metrics.items()) if model.metrics and name == model.name else None,
+        "feature_definitions": model.feature_definitions,
     }
     if isinstance(predictor, Linear):
         record |= {"model_type": "linear", "intercept": predictor.intercept, "coefficients": predictor.coefficients}
@@ -109,9 +110,9 @@ def _records_of(name: str, predictor: Any, model: Model, path: str) -> Iterator[
 
 def save_models(spark: SparkSession, models: Iterable[Model], path: str) -> None:
     """Save models to one folder, in place of an earlier save."""
-    set_aside(spark, path)
-    records = [record for model in models for record in _records_of(model.name, model.predictor, model, path)]
-    small_frame(spark, records, MODEL_SCHEMA).coalesce(1).write.parquet(path, mode="append")
+    with replacing(spark, path) as staged:
+        records = [record for model in models for record in _records_of(model.name, model.predictor, model, staged)]
+        small_frame(spark, records, MODEL_SCHEMA).coalesce(1).write.parquet(staged, mode="append")
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
@@ -188,6 +189,7 @@ def load_models(
             is_bundle=record["is_bundle"],
             eval_metric=record["eval_metric"],
             metrics=None if record["metrics"] is None else dict(record["metrics"]),
+            feature_definitions=record["feature_definitions"],
         )
 
     return {name: model_of(records[name]) for name in names or _standalone_names(records)}

@@ -1,5 +1,11 @@
 """Reading panels and exports from CSV files, Parquet files or catalog tables."""
 
+import re
+from collections import defaultdict
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -13,9 +19,6 @@ from panelcast.sources.files import count_names
 # Quotes are doubled inside quoted fields, and spaces around a value belong to it.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Session setting: "false" promises that no quoted field holds a line break, so that tasks can share one CSV file.
-CSV_MULTI_LINE = "spark.panelcast.csv.multiLine"
-
 TABLE_PREFIX = "table:"
 
 _CSV_NAMES = "*.{csv,CSV}{,.*}"
@@ -25,13 +28,14 @@ _MALFORMED = "_malformed"
 def read_rows(spark: SparkSession, source: str) -> DataFrame:
     """The rows of ``table:<name>``, or of the CSV or Parquet files at a path, with columns named as stored.
 
-    CSV cells stay text, and ``OVERLONG`` marks the lines with too many fields. A source without ``row_id`` gets one
-    that follows its files' names and the order of the rows in them.
+    CSV cells stay text, and ``OVERLONG`` marks the lines with too many fields. Each CSV file binds by its own header,
+    and a column that it lacks is null. A source without ``row_id`` gets one that follows its files' names and the order
+    of the rows in them.
     """
     if source.startswith(TABLE_PREFIX):
         rows = spark.table(source.removeprefix(TABLE_PREFIX))
     elif source.lower().endswith(".csv") or count_names(spark, source, _CSV_NAMES):
-        rows = _read_text_cells(spark, source)
+        rows = _union_by_name([files.text_cells(spark) for files in _survey(spark, source)])
     else:
         rows = spark.read.parquet(source)
     rows = rows.drop(*INDEX_HEADERS)
@@ -52,21 +56,52 @@ def spread_if_few_files(rows: DataFrame, source: str, key: str) -> DataFrame:
     return rows.repartition(cores, key) if has_few_files else rows
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
-    """Read CSV files in the dialect that ``write_csv`` writes."""
-    multi_line = spark.conf.get(CSV_MULTI_LINE, "true")
-    return spark.read.options(**CSV_DIALECT, multiLine=multi_line, **options).csv(path, schema)
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read the CSV files that ``write_csv`` wrote from rows of this schema."""
+    return _union_by_name([files.read(spark, schema) for files in _survey(spark, path)])
+
+
+class _CsvFiles(NamedTuple):
+    """Files with the same header. Tasks can share such a file unless it has a ``quoted_break``."""
+
+    paths: list[str]
+    quoted_break: bool
 
+    def read(self, spark: SparkSession, schema: StructType | str | None = None, **options) -> DataFrame:
+        return spark.read.options(**CSV_DIALECT, multiLine=self.quoted_break, **options).csv(self.paths, schema)
 
-def _read_text_cells(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as text. Files whose headers differ are refused, since Spark would bind them by position."""
-    names = ["" if name == "_c0" else name for name in read_csv(spark, path).columns]
-    schema = StructType([StructField(name, StringType()) for name in (*names, _MALFORMED)])
-    rows = read_csv(
-        spark, path, schema, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED, columnPruning=False
+    def text_cells(self, spark: SparkSession) -> DataFrame:
+        # To find a multi-line header Spark expands the path a second time, which fails for a name with escapes.
+        first = _CsvFiles(self.paths[:1], self.quoted_break and "\\" not in self.paths[0])
+        names = ["" if name == "_c0" else name for name in first.read(spark).columns]
+        schema = StructType([StructField(name, StringType()) for name in (*names, _MALFORMED)])
+        rows = self.read(spark, schema, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED, columnPruning=False)
+        overlong = f"{_MALFORMED} IS NOT NULL AND size({split_fields(_MALFORMED)}) > {len(names)}"
+        return with_expressions(rows, {OVERLONG: overlong}).drop(_MALFORMED, *INDEX_HEADERS)
+
+
+def _survey(spark: SparkSession, path: str) -> list[_CsvFiles]:
+    """Group the files at a path, in one parallel pass that leaves a row per file.
+
+    A line ends inside a quoted field if it has an odd number of quotes.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path",
+        "value",
+        "if(_metadata.file_block_start = 0 AND trim(value) != '', monotonically_increasing_id(), NULL) AS place",
     )
-    overlong = f"{_MALFORMED} IS NOT NULL AND size({split_fields(_MALFORMED)}) > {len(names)}"
-    return with_expressions(rows, {OVERLONG: overlong}).drop(_MALFORMED)
+    facts = {
+        "header": "min_by(xxhash64(value), place)",
+        "quoted_break": """bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""",
+    }
+    groups = defaultdict(list)
+    for file in sorted(lines.groupBy("file_path").agg(*aliased(facts)).where("header IS NOT NULL").collect()):
+        groups[file.header, file.quoted_break].append(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(file.file_path)))
+    return [_CsvFiles(paths, quoted_break) for (_, quoted_break), paths in groups.items()] or [_CsvFiles([path], False)]
+
+
+def _union_by_name(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def _number_in_source_order(rows: DataFrame) -> DataFrame:

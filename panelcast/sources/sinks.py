@@ -1,30 +1,30 @@
-"""Writing results. Every sink creates parent folders and takes the place of an earlier run's output."""
+"""Writing results. Every sink creates parent folders and replaces an earlier run's output only once it is done."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from panelcast.functions.sql import quoted
-from panelcast.sources.files import set_aside
+from panelcast.sources.files import replacing
 from panelcast.sources.readers import CSV_DIALECT
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored."""
     spark = rows.sparkSession
-    set_aside(spark, path)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    with replacing(spark, path) as staged:
+        rows.write.parquet(staged, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header. Taken in name order, they keep the order of ``rows``."""
-    set_aside(rows.sparkSession, path)
-    rows.write.options(**CSV_DIALECT).csv(path)
+    with replacing(rows.sparkSession, path) as staged:
+        rows.write.options(**CSV_DIALECT).csv(staged)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write a folder of JSON lines in which null fields stay, so that a missing metric can be seen."""
-    set_aside(rows.sparkSession, path)
-    rows.write.json(path, ignoreNullFields=False)
+    with replacing(rows.sparkSession, path) as staged:
+        rows.write.json(staged, ignoreNullFields=False)

@@ -7,14 +7,13 @@ Adding and subtracting differences would let rounding errors depend on the order
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.functions.sql import aliased
 from panelcast.operators.evaluation import errors_by, matched_forecasts
 from panelcast.plans.updates import ActualsStore
 from panelcast.schema import TARGET
-from panelcast.sources.batch_table import BatchTable
+from panelcast.sources.batch_table import BatchTable, Months
 from panelcast.streaming.feeds import REPORT_SCHEMA, Feed
 
 
@@ -27,9 +26,7 @@ def _follow(feed: Feed, store: ActualsStore, per_month: Callable[[DataFrame], Da
     def handle(raw: DataFrame, batch: str) -> None:
         store.merge_reports(raw, batch)
         changed = store.actuals.changes(batch)
-        # There are at most 2,400 readable months, and as constants they reach the Parquet scans.
-        months = [row.time_period for row in changed.select("time_period").distinct().collect()]
-        actuals = store.actuals.read(changed.schema).where(F.col("time_period").isin(months))
+        actuals = store.actuals.read(changed.schema, months=Months.of(changed))
         monthly_figures(store).write(per_month(actuals), batch)
 
     return feed.start(store.spark, REPORT_SCHEMA, store.folder, handle)

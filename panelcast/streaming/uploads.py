@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.operators.latest import LatestWins
-from panelcast.plans.updates import Store
+from panelcast.plans.updates import Store, upsert
 from panelcast.runtime import together
 from panelcast.schema import PANEL_KEY
 from panelcast.sources.batch_table import BatchTable
@@ -18,7 +18,7 @@ _LATEST_LINE = LatestWins(("file_kind", *PANEL_KEY), ("received_at", "file_id",
 
 def latest_lines(store: Store) -> BatchTable:
     """The table that ``keep_uploads_current`` maintains."""
-    return store.table("lines", _LATEST_LINE.keys)
+    return store.table("lines", _LATEST_LINE.keys, by_year=True)
 
 
 def keep_uploads_current(feed: Feed, store: Store) -> StreamingQuery:
@@ -27,8 +27,7 @@ def keep_uploads_current(feed: Feed, store: Store) -> StreamingQuery:
 
     def handle(files: DataFrame, batch: str) -> None:
         lines, rejected = read_uploads(files)
-        fresh = _LATEST_LINE.reduce(lines)
-        merged = _LATEST_LINE.merge(fresh, table.read(fresh.schema))
-        together(store.spark, partial(table.write, merged, batch), partial(store.quarantine.write, rejected, batch))
+        merge = partial(upsert, table, _LATEST_LINE, _LATEST_LINE.reduce(lines), batch)
+        together(store.spark, merge, partial(store.quarantine.write, rejected, batch))
 
     return feed.start(store.spark, UPLOAD_SCHEMA, store.folder, handle)

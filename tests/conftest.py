@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from panelcast.operators.series import MIN_BLOCK_ROWS
+from panelcast.runtime import PREFERRED_SETTINGS
 from tests import awkward
 from tests.support import TABLE_NAMES, Tables, settings
 
@@ -22,6 +23,12 @@ TINY_PIECES = {
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:+UseParallelGC -Xmn512m"
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -35,6 +42,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(map=PREFERRED_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -59,7 +67,7 @@ def tiny_pieces(spark):
 
 @pytest.fixture(scope="session")
 def sample_tables(spark):
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", {})
+    return Tables(spark, data_folder("sf0.001"), {})
 
 
 @pytest.fixture(scope="session")
@@ -84,4 +92,4 @@ def tables(spark, request):
     choice = request.config.getoption("--tables", "awkward")
     if choice in ("awkward", "empty"):
         return request.getfixturevalue(f"{choice}_tables")
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / choice, {})
+    return Tables(spark, data_folder(choice), {})

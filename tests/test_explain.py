@@ -99,7 +99,9 @@ def test_linear_attributions_of_the_worked_example(forecasts):
 
 @pytest.mark.parametrize("method", ["permutation", "kernel"])
 def test_sampling_is_exact_for_a_linear_model(forecasts, method):
-    assert_same_frames(explain_black_box(forecasts, MODEL, method=method), explain(forecasts, MODEL))
+    sampled, exact = explain_black_box(forecasts, MODEL, method=method), explain(forecasts, MODEL)
+    assert_same_frames(sampled, exact.drop("explained_by"))
+    assert [rows.select("explained_by").first()[0] for rows in (sampled, exact)] == [method, "structure"]
 
 
 def test_attributions_that_do_not_add_up_fail_the_job(forecasts):
@@ -122,4 +124,5 @@ def test_an_mllib_model_is_explained_like_the_function_it_computes(spark):
     fitted = DecisionTreeRegressor().fit(labelled_vectors(labelled, CLIMATE))
     formula = SimpleNamespace(predict=lambda inputs: 4 * inputs[:, 0] * inputs[:, 1] + inputs[:, 0])
     models = (Model("m", predictor, CLIMATE, (0.0, 0.0)) for predictor in (fitted, formula))
-    assert_same_frames(*(explain(scored_for_explaining(corners, model), model) for model in models))
+    explained = (explain(scored_for_explaining(corners, model), model, black_box_method="exact") for model in models)
+    assert_same_frames(*explained)

@@ -9,6 +9,7 @@ from panelcast.features import STANDARD
 from panelcast.models.families import labelled_vectors
 from panelcast.models.model import Model
 from panelcast.models.predictors import Linear
+from panelcast.operators import forecast as forecasting
 from panelcast.operators import recursion
 from panelcast.operators.evaluation import errors_by, matched_forecasts
 from panelcast.operators.forecast import forecast, forecast_direct, forecast_each
@@ -16,7 +17,7 @@ from panelcast.operators.forecast_start import ForecastStart, impute_population
 from panelcast.operators.splits import usable_rows
 from panelcast.schema import COVARIATES
 from panelcast.sources.model_store import load_model
-from tests.support import TYPED_FUTURE, assert_same_frames, panel, series
+from tests.support import TYPED_FUTURE, assert_same_frames, panel, series, settings
 from tests.worked_example import FORECASTS, FUTURE, HISTORY, MODEL, linear_model
 
 
@@ -98,6 +99,30 @@ def test_an_mllib_model_forecasts_like_its_parameters(spark, start, tiny_pieces)
     assert_same_frames(*(both.where(f"model_name = '{name}'").drop("model_name") for name in ("mllib", "line")))
 
 
+def test_an_mllib_model_scores_each_step_of_a_wide_panel_once(spark, start, monkeypatch):
+    fitted = LinearRegression(regParam=0.5).fit(labelled_vectors(usable_rows(panel(spark, HISTORY)), STANDARD.names))
+    with_outputs, scored = forecasting.with_outputs, []
+
+    def counted(rows, outputs):
+        scored.append(rows.count())
+        return with_outputs(rows, outputs)
+
+    monkeypatch.setattr(forecasting, "ROWS_PER_PASS", 1)
+    monkeypatch.setattr(forecasting, "with_outputs", counted)
+    rows = FUTURE[:3] + series("new", "2023-07", rainfall=[1, 2])
+    got = run(spark, rows, start, replace(MODEL, predictor=fitted))
+    wanted = run(spark, rows, start, replace(MODEL, predictor=Linear(fitted.intercept, tuple(fitted.coefficients))))
+    assert scored == [2, 2, 1] and list(got.sample_0) == pytest.approx(list(wanted.sample_0))
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "2"])
+def test_a_state_reaches_its_rows_across_arrow_batches(spark, start, batch_rows):
+    rows = [row for name in "abc" for row in series(name, "2023-07", rainfall=[1, 2])] + FUTURE
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        in_pieces = run(spark, rows, start)
+    assert list(in_pieces.sample_0) == list(run(spark, rows, start).sample_0)
+
+
 def test_a_bare_estimator_is_neither_clipped_nor_given_a_population(spark):
     bare = Model("bare", Linear(-100.0, (1.0, 1.0, 1.0)), COVARIATES, (7.0, 7.0, 7.0), is_bundle=False)
     future = panel(spark, series("a", "2021-01", rainfall=[None]), TYPED_FUTURE).drop("population")

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from panelcast.__main__ import main
-from panelcast.features import STANDARD, RollingMean
+from panelcast.features import STANDARD, Feature, Formula, Lag, RollingMean, UndefinedFeatureError
 from panelcast.models.analogues import AnalogueRegressor
-from panelcast.models.fitting import NoUsableRowsError
+from panelcast.models.families import FAMILIES
+from panelcast.models.fitting import NoUsableRowsError, bundle
+from panelcast.models.predictors import Linear
 from panelcast.operators.forecast_start import ForecastStart
 from panelcast.operators.ingest import apply_adapters
 from panelcast.operators.quality import validate_history
@@ -20,7 +22,7 @@ from panelcast.plans.prediction import predict
 from panelcast.plans.training import TrainingOptions, train
 from panelcast.schema import OVERLONG, PANEL_COLUMNS, MissingColumnError
 from panelcast.sources.model_store import load_model, save_model
-from panelcast.sources.readers import CSV_MULTI_LINE, read_rows
+from panelcast.sources.readers import read_csv, read_rows
 from panelcast.sources.sinks import write_csv
 from tests.support import panel, read_csv_folder, series, settings, write_csv_file
 from tests.worked_example import FORECASTS, FUTURE, HISTORY, MODEL
@@ -133,6 +135,37 @@ def test_training_with_the_callers_features_and_regressor(spark, history_csv, tm
     assert forecasts.where("step = 1").first()["rain this half-year"] == pytest.approx(233 / 6)
 
 
+def test_a_model_brings_its_custom_features_along(spark, history_csv, tmp_path):
+    def rule(row, fn):
+        return fn.where(row["rainfall"] > 9, 1 - fn.divide(row["rain_2"], 3), -row["month"])
+
+    wetter = Formula("wetter", rule)
+    features = STANDARD.plus(Lag("rain_2", "rainfall", 2), RollingMean("cases_9", "disease_cases", 9), wetter)
+    options = TrainingOptions(features, families={"linear": FAMILIES["linear"]})
+    train(spark, history_csv, str(tmp_path / "model"), options)
+    paths = str(tmp_path / "model"), history_csv, write_csv_file(tmp_path / "future.csv", FUTURE[:2], FUTURE_COLUMNS)
+    main(["predict", *paths, str(tmp_path / "restored")])
+    predict(spark, *paths, str(tmp_path / "given"), features=features)
+    restored = read_csv_folder(tmp_path / "restored")
+    assert restored.equals(read_csv_folder(tmp_path / "given"))
+    assert restored[["rain_2", "cases_9", "wetter"]].all(axis=None)
+    with pytest.raises(UndefinedFeatureError, match="'rain_2', 'cases_9', 'wetter'"):
+        predict(spark, *paths, str(tmp_path / "wrong"), features=STANDARD)
+
+
+def test_a_feature_that_is_code_must_be_passed_again(spark, history_csv, tmp_path):
+    class Doubled(Feature):
+        def value(self, row, fn):
+            return 2 * row["rainfall"]
+
+    features = STANDARD.plus(Doubled("doubled"))
+    save_model(spark, bundle("coded", Linear(0.0, (0.01,)), ["doubled"], [0.0], features), str(tmp_path / "model"))
+    paths = str(tmp_path / "model"), history_csv, write_csv_file(tmp_path / "future.csv", FUTURE[:1], FUTURE_COLUMNS)
+    with pytest.raises(UndefinedFeatureError, match="'doubled'"):
+        predict(spark, *paths, str(tmp_path / "out"))
+    assert predict(spark, *paths, str(tmp_path / "out"), features=features).first().doubled == 2 * FUTURE[0]["rainfall"]
+
+
 def test_predict_keeps_extra_columns_and_sets_bad_rows_aside(spark, model_path, history_csv, tmp_path):
     extras = {"step": "mine", "cases_growth": "also mine", "note, v1.0": 'say "so"\nplease'}
     rows = [row | extras | {"disease_cases": 999} for row in FUTURE[::-1]] + [FUTURE[0] | {"time_period": "soon"}]
@@ -177,17 +210,28 @@ def test_a_bare_estimator_needs_no_history(spark, sample_tables, tmp_path):
 def test_csv_rows_are_numbered_in_source_order_across_files_and_splits(spark, tmp_path):
     for name, numbers in (("b.csv", range(300, 2000)), ("a.csv", range(300))):
         write_csv_file(tmp_path / name, ({"number": number} for number in numbers), ["Unnamed: 0", "number"])
-    with settings(spark, {CSV_MULTI_LINE: "false", "spark.sql.files.maxPartitionBytes": "2000"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = read_rows(spark, str(tmp_path))
     assert rows.columns == ["row_id", "number", OVERLONG]
     assert sorted(rows.collect()) == [(number + 1, str(number), False) for number in range(2000)]
 
 
-def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    write_csv_file(tmp_path / "a.csv", HISTORY, PANEL_COLUMNS)
-    write_csv_file(tmp_path / "b.csv", HISTORY, PANEL_COLUMNS[::-1])
-    with pytest.raises(Exception, match="FAILED_READ_FILE|header"):
-        read_rows(spark, str(tmp_path))
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    path = write_csv_file(tmp_path / "large.csv", ({"cell": f'say "{n}", twice'} for n in range(2000)), ["cell"])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
+        rows = read_csv(spark, path, "cell STRING").selectExpr("cell", "spark_partition_id() AS task").toPandas()
+    assert rows.cell.nunique() == 2000 and rows.task.nunique() > 4
+
+
+def test_csv_files_bind_by_their_own_headers_and_keep_quoted_line_breaks(spark, tmp_path):
+    write_csv_file(tmp_path / "a.csv", [{"x": 1, "y": 2}], ["x", "y"])
+    write_csv_file(tmp_path / "b [new] 100%.csv", [{"x": "two\nlines", "y": 4}, {"x": 5, "y": 6}], ["x", "y"])
+    write_csv_file(tmp_path / "c.csv", [{"x": 7, "y": 8}], ["", "y", "x"])
+    write_csv_file(tmp_path / "d.csv", [{"y": 9}], ["y"])
+    (tmp_path / "e.csv").touch()
+    rows = read_rows(spark, str(tmp_path)).select("row_id", "x", "y")
+    wanted = [(1, "1", "2"), (2, "two\nlines", "4"), (3, "5", "6"), (4, "7", "8"), (5, None, "9")]
+    assert sorted(rows.collect()) == wanted
 
 
 def test_sorted_export_replaces_earlier_output_but_deletes_nothing(spark, tmp_path, tiny_pieces):
@@ -204,6 +248,14 @@ def test_sorted_export_replaces_earlier_output_but_deletes_nothing(spark, tmp_pa
     assert len(read_csv_folder(earlier)) == len(HISTORY)
 
 
+def test_a_failed_rerun_leaves_the_last_output_in_place(spark, tmp_path):
+    write_csv(panel(spark, HISTORY), str(tmp_path / "panel.csv"))
+    failing = spark.range(9).selectExpr("if(id = 8, raise_error('power cut'), id) AS n")
+    with pytest.raises(Exception, match="power cut"):
+        write_csv(failing, str(tmp_path / "panel.csv"))
+    assert len(read_csv_folder(tmp_path / "panel.csv")) == len(HISTORY)
+
+
 def test_output_never_displaces_other_files(spark, history_csv, tmp_path):
     for path in (history_csv, str(tmp_path)):
         with pytest.raises(FileExistsError):
@@ -225,9 +277,8 @@ def test_each_request_can_be_read_alone(spark, awkward_tables, tmp_path):
 
 
 def test_an_export_run_goes_on_after_its_last_finished_stage(spark, awkward_tables, tmp_path, monkeypatch):
-    def run():
-        export = awkward_tables.path("wide_export")
-        return export_forecast.forecast_export(spark, export, str(tmp_path), 2, BY_ANALOGUES)
+    def run(horizon=2, export=awkward_tables.path("wide_export")):
+        return export_forecast.forecast_export(spark, export, str(tmp_path), horizon, BY_ANALOGUES)
 
     with monkeypatch.context() as first_run, pytest.raises(AssertionError):
         first_run.setattr(export_forecast, "predict_on_panel", refuse)
@@ -236,6 +287,13 @@ def test_an_export_run_goes_on_after_its_last_finished_stage(spark, awkward_tabl
     monkeypatch.setattr(export_forecast, "train_on_panel", refuse)
     assert set(run().toPandas().time_period) == {"2023-11", "2023-12"}
 
+    with pytest.raises(AssertionError, match="ran again"):
+        run(horizon=3)
+    monkeypatch.undo()
+    export = spark.read.parquet(awkward_tables.path("wide_export")).drop("december_2023")
+    export.write.parquet(str(tmp_path / "shorter"))
+    assert set(run(export=str(tmp_path / "shorter")).toPandas().time_period) == {"2023-10", "2023-11"}
+
 
 def test_a_backtest_skips_finished_origins_and_never_sees_later_cases(spark, tmp_path, monkeypatch):
     changed = [row | {"disease_cases": 0.0} if row["time_period"] > "2022-12" else row for row in HISTORY]
@@ -249,3 +307,5 @@ def test_a_backtest_skips_finished_origins_and_never_sees_later_cases(spark, tmp
     monkeypatch.setattr(backtest, "fit_model", refuse)
     again = backtest.backtest_method(panel(spark, changed), "linear", ["2022-12"], str(tmp_path / "second"))
     assert again.collect() == scores.where("origin = '2022-12'").collect()
+    with pytest.raises(AssertionError, match="ran again"):
+        backtest.backtest_method(panel(spark, HISTORY), "linear", ["2022-12"], str(tmp_path / "second"))

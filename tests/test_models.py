@@ -1,8 +1,9 @@
 """Fitting, searching, saving and loading models."""
 
 import json
-import math
+import time
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -13,13 +14,14 @@ from panelcast.features import STANDARD
 from panelcast.models import families, search
 from panelcast.models.analogues import AnalogueCurve
 from panelcast.models.blending import first_best
+from panelcast.models.families import FAMILIES, Family
 from panelcast.models.fitting import fit_model
 from panelcast.models.many_models import PENALTY, fit_per_group
 from panelcast.operators.splits import holdout_split
 from panelcast.plans.per_file import train_per_file
 from panelcast.runtime import materialize, small_frame
 from panelcast.sources.model_store import load_model, load_models, save_model, save_models
-from tests.support import panel, series
+from tests.support import panel, series, settings
 from tests.worked_example import HISTORY, MODEL
 
 
@@ -60,16 +62,46 @@ def test_a_fit_depends_neither_on_held_out_cases_nor_on_storage(spark):
     assert outputs[0] == outputs[1]
 
 
-@pytest.mark.parametrize(("time_limit", "depths"), [(0, [1]), (math.inf, [1, 2, 3])])
-def test_a_search_grows_models_while_there_is_time_and_gain(spark, monkeypatch, time_limit, depths):
-    """The label has four levels, so a second level of splits helps and a third does not."""
-    steps = ({"numTrees": 1, "bootstrap": False, "maxDepth": 1}, *({"maxDepth": depth} for depth in (2, 3, 4)))
-    for module in (families, search):
-        monkeypatch.setattr(module, "FAMILIES", {"tree": families.Family(RandomForestRegressor, steps)})
-    rows = panel(spark, series("a", "2000-01", rainfall=[1, 2, 3, 4] * 10)).selectExpr("*", "rainfall AS label")
-    *candidates, blend = search.search_models(rows, ["rainfall"], ["mae"], time_limit).leaderboard
-    assert [json.loads(candidate["settings"])["maxDepth"] for candidate in candidates] == depths
-    assert blend["validation_loss"] == (0.5 if depths == [1] else 0)
+def test_a_forest_fitted_by_several_tasks_ignores_the_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(families, "ROWS_PER_FIT_TASK", 3)
+    stored = materialize(holdout_split(panel(spark, HISTORY)), "labelled")
+    inputs = np.random.default_rng(0).random((100, len(STANDARD.names))) * 200
+    outputs = []
+    for partitions in ("2", "7"):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            outputs.append(list(fit_model(stored, "random_forest").predictor.predict(inputs)))
+    assert outputs[0] == pytest.approx(outputs[1], abs=1e-12)
+
+
+@pytest.fixture
+def four_levels(spark):
+    """Rows whose label has four levels, so a second level of splits helps and a third does not."""
+    return panel(spark, series("a", "2000-01", rainfall=[1, 2, 3, 4] * 10)).selectExpr("*", "rainfall AS label")
+
+
+def searched_trees(rows, time_limit):
+    grid = tuple({"maxDepth": depth} for depth in (1, 2, 3))
+    tree = Family(RandomForestRegressor, {"numTrees": 1, "bootstrap": False}, grid, {"maxBins": range(4, 2000)})
+    return search.search_models(rows, ["rainfall"], ["mae"], time_limit, families={"tree": tree}).leaderboard
+
+
+def test_a_search_compares_the_whole_grid_and_keeps_its_best(four_levels):
+    *candidates, blend = searched_trees(four_levels, None)
+    assert [json.loads(candidate["settings"])["maxDepth"] for candidate in candidates] == [1, 2, 3]
+    assert [(row["validation_loss"], row["is_best"]) for row in candidates] == [(0.5, False), (0, True), (0, False)]
+    assert blend["validation_loss"] == 0
+    assert all(len(family.grid) >= 3 for name, family in FAMILIES.items() if name != "linear")
+
+
+@pytest.mark.parametrize(("time_limit", "fits"), [(0, 1), (2500, 2), (5500, 5)])
+def test_a_timed_search_draws_settings_until_its_time_is_up(four_levels, monkeypatch, time_limit, fits):
+    """Every fit moves the clock on by 1,000 seconds."""
+    fit, clock, done = search.fit_family, time.monotonic, []
+    monkeypatch.setattr(search, "fit_family", lambda *arguments: done.append(1) or fit(*arguments))
+    monkeypatch.setattr(search, "time", SimpleNamespace(monotonic=lambda: clock() + 1000 * len(done)))
+    *candidates, blend = searched_trees(four_levels, time_limit)
+    assert len({candidate["settings"] for candidate in candidates}) == len(candidates) == fits
+    assert blend["validation_loss"] == (0.5 if fits == 1 else 0)
 
 
 def test_ties_go_to_the_first_loss():

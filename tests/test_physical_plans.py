@@ -45,6 +45,20 @@ def test_the_extra_pass_for_a_long_series_reads_only_that_series(data, plan_of,
     assert "NestedLoop" not in plan and "SinglePartition" not in plan
 
 
+def test_a_cut_series_is_computed_once_for_the_holdout(data, plan_of, tiny_pieces):
+    scans = [line for line in plan_of(holdout_split(data.history())).splitlines() if "FileScan" in line]
+    assert len(scans) == 3 and sum("case_history" in line for line in scans) == 1
+
+
+def test_queries_leave_the_session_as_it_was(spark, awkward_tables):
+    session = spark.newSession()
+    for name in runtime.PREFERRED_SETTINGS:
+        session.conf.unset(name)
+    before = session.conf.getAll
+    calendar_gaps(session, str(awkward_tables.folder))
+    assert session.conf.getAll == before
+
+
 def test_a_long_series_is_split_even_if_it_arrives_in_one_partition(data, plan_of, tiny_pieces):
     plan = plan_of(build_features(data.history().repartition("location")))
     assert "_block" in next(line for line in plan.splitlines() if "Exchange " in line)

@@ -1,25 +1,49 @@
 """Updates can be replayed, reordered and interrupted."""
 
+from contextlib import contextmanager
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panelcast.features import STANDARD
+from panelcast.operators.feature_table import build_features, continued_features, rows_to_refresh
 from panelcast.operators.forecast_start import ForecastStart
 from panelcast.operators.ingest import screen_history
+from panelcast.operators.series import PANEL, last_rows
 from panelcast.plans.stored_forecasts import ResumableForecast, RollingForecast
-from panelcast.plans.updates import ActualsStore, PanelStore, SummaryStore, in_batches, merge_cells
-from panelcast.queries import streams_sql, updates_sql
-from panelcast.runtime import small_frame
+from panelcast.plans.updates import ActualsStore, FeatureStore, PanelStore, SummaryStore, in_batches, merge_cells
+from panelcast.queries import streams, streams_sql, updates_sql
+from panelcast.runtime import materialize, small_frame
 from panelcast.schema import PANEL_COLUMNS, PANEL_KEY
 from panelcast.sources import batch_table
 from panelcast.sources.batch_table import BatchTable
 from panelcast.streaming import history, reports
-from panelcast.streaming.feeds import HISTORY_SCHEMA, Feed
-from tests.support import TYPED_FUTURE, assert_same_rows, panel, series
+from panelcast.streaming.feeds import HISTORY_SCHEMA, REPORT_SCHEMA, Feed
+from tests.support import TYPED_FUTURE, assert_same_frames, assert_same_rows, panel, queries_of, series, settings
 from tests.worked_example import FORECASTS, FUTURE, HISTORY, MODEL
 
 
+def reports_of(spark, month_by_id):
+    usual = {"location": "a", "disease_cases": "1", "received_at": datetime(2024, 1, 1)}
+    rows = ({"report_id": number, "time_period": month, **usual} for number, month in month_by_id.items())
+    return small_frame(spark, rows, REPORT_SCHEMA)
+
+
+@contextmanager
+def unreadable(folder, year):
+    """Deliberately corrupt the test's files of one year for a while, so that any read of them fails."""
+    contents = {file: file.read_bytes() for file in Path(folder).rglob(f"_year={year}/*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def pairs(spark, **values):
     return small_frame(spark, ({"key": key, "value": value} for key, value in values.items()), "key STRING, value INT")
 
@@ -95,6 +119,72 @@ def test_older_uploads_never_replace_newer_ones(spark, awkward_tables, tmp_path)
     for batch, arrival in (("newer", ">"), ("older", "<="), ("newer", ">")):
         store.merge_uploads(files.where(f"received_at {arrival} '2024-01-01'"), batch)
     assert_holds(awkward_tables, store.panel, updates_sql.PANEL_UPSERT)
+    for batch, regrouped in in_batches(files, "file_id", 2):
+        store.merge_uploads(regrouped, batch)
+    assert_holds(awkward_tables, store.panel, updates_sql.PANEL_UPSERT)
+
+
+def test_a_late_id_inside_a_merged_range_is_stored_and_logged_once(spark, tmp_path):
+    store, feed = ActualsStore(spark, str(tmp_path)), {10: "2023-01", 80: "2023-02"}
+    for delivery in (feed, feed | {75: "2023-03"}):
+        for batch, rows in in_batches(reports_of(spark, delivery), "report_id", 2):
+            store.merge_reports(rows, batch)
+    assert sorted(store.actuals.read().select("report_id", "reports").collect()) == [(10, 1), (75, 1), (80, 1)]
+    assert store.merged_ids.read().count() == 3
+
+
+def test_reports_of_a_stopped_batch_are_taken_in_by_another(spark, tmp_path, monkeypatch):
+    store, feed = ActualsStore(spark, str(tmp_path)), reports_of(spark, {1: "2023-01", 2: "2023-01"})
+    stop_before_writing(monkeypatch, "actuals", "first")
+    with pytest.raises(OSError, match="stopped"):
+        store.merge_reports(feed, "first")
+    for batch in ("second", "first"):
+        store.merge_reports(feed, batch)
+        assert store.actuals.read().select("reports").collect() == [(2,)]
+
+
+def test_a_batch_of_one_month_reads_only_its_partition(spark, tmp_path):
+    store = ActualsStore(spark, str(tmp_path))
+    store.merge_reports(reports_of(spark, {1: "2022-05", 2: "2023-05"}), "old")
+    with unreadable(tmp_path, 2022):
+        store.merge_reports(reports_of(spark, {3: "2023-05"}), "new")
+    assert sorted(store.actuals.read().select("report_id", "reports").collect()) == [(1, 1), (3, 2)]
+
+
+def test_a_refreshed_feature_table_equals_a_rebuild_and_recomputes_only_what_follows(spark, tmp_path, tiny_pieces):
+    cases, rain = [at * 37 % 90 for at in range(100)], [None if at % 7 == 0 else at for at in range(100)]
+    rows = series("a", "2016-01", disease_cases=cases, rainfall=rain) + series("b", "2016-01", disease_cases=[1, 2])
+    rows = panel(spark, rows + [row for name in "bc" for row in series(name, "2024-04", disease_cases=[3])])
+    appended, late = "time_period = '2024-04'", "time_period IN ('2017-03', '2023-01')"
+    store = FeatureStore(spark, str(tmp_path))
+    store.add_rows(rows.where(f"NOT ({appended} OR {late})"), "initial")
+    store.add_rows(rows.where(late), "late")
+    with unreadable(tmp_path, 2016):
+        store.add_rows(rows.where(appended), "appended")
+    written = files_under(tmp_path)
+    store.add_rows(rows.where(late), "late")
+    assert files_under(tmp_path) == written
+    store.add_rows(rows.where(late), "renamed")
+    assert [store.features.changes(batch).count() for batch in ("late", "appended", "renamed")] == [85, 3, 0]
+    assert_same_frames(store.features.read(), build_features(rows))
+
+
+def test_no_task_holds_a_hot_series_while_it_is_refreshed(spark):
+    measures = (f"rand({at}) AS {name}" for at, name in enumerate(PANEL_COLUMNS[2:]))
+    keys = "id AS row_id", "if(id % 3 = 0, 'hot', string(id % 200)) AS location", "'2020-01' AS time_period"
+    rows = materialize(spark.range(0, 6000, 1, 8).selectExpr(*keys, *measures), "panel")
+    stored = materialize(continued_features(rows.where("row_id >= 600")).repartition(8), "stored")
+    as_on_a_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.minPartitionNum": "8",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, as_on_a_cluster):
+        stale = rows_to_refresh(rows.where("row_id < 600"), stored, last_rows(stored, PANEL, 1), STANDARD)
+    per_task = stale.where("location = 'hot'").groupBy("_metadata.file_path").count().toPandas()["count"]
+    assert per_task.sum() == 2000 and per_task.max() < 1000
 
 
 def test_merging_the_same_cells_again_changes_nothing(spark, tmp_path):
@@ -132,13 +222,17 @@ def test_a_forecast_resumes_after_a_stop_between_its_two_tables(spark, start, tm
     assert list(forecasts.sample_0) == pytest.approx(FORECASTS, abs=1e-6)
 
 
-def test_observing_exactly_the_forecast_leaves_later_months_alone(spark, start, tmp_path):
+def test_revised_actuals_are_applied_and_the_forecast_itself_changes_no_later_month(spark, start, tmp_path):
     job = RollingForecast(spark, str(tmp_path))
     job.begin(panel(spark, FUTURE + series("unreported", "2023-07", rainfall=[1]), TYPED_FUTURE), start, MODEL)
     actuals = panel(spark, series("loc1", "2023-07", disease_cases=[*FORECASTS[:2], 9999]))
-    for _ in range(2):
-        job.feed_back(actuals, "2023-08", start, MODEL, "august")
-    revised = job.forecasts.changes("august").toPandas().sort_values("step")
+    mistaken = panel(spark, series("loc1", "2023-07", disease_cases=[FORECASTS[0], 7]))
+    right = actuals, FORECASTS[1]
+    for delivery, observed in (right, (mistaken, 7), right, right):
+        job.feed_back(delivery, "2023-08", start, MODEL)
+        assert job.forecasts.read().where("step = 2").first().observed_cases == observed
+    assert len(job.forecasts.batches()) == 4
+    revised = job.forecasts.changes("revision3").toPandas().sort_values("step")
     assert list(revised.previous_sample_0) == pytest.approx(FORECASTS, abs=1e-6)
     assert list(revised.sample_0.fillna(-1)) == pytest.approx([-1, -1, *FORECASTS[2:]], abs=1e-5)
 
@@ -153,6 +247,34 @@ def test_a_report_stream_goes_on_after_a_stop_inside_a_batch(spark, awkward_tabl
     assert_holds(awkward_tables, reports.monthly_figures(store), streams_sql.STREAM_MONTHLY_CASES)
 
 
+def test_every_stream_is_right_after_a_stop_inside_a_batch(awkward_tables, monkeypatch):
+    """Each job is stopped at the last table that its second batch writes, after its other tables, and started again."""
+    start, write, restarted, last_table = Feed.start, BatchTable.write, [], {}
+
+    def failing_write(table, rows, batch):
+        store, name = table.path.rsplit("/", 1)
+        if batch == "stream0" and name != "quarantine":
+            last_table[store] = name
+        if batch == "stream1" and name == last_table[store] and store not in restarted:
+            raise OSError("stopped")
+        write(table, rows, batch)
+
+    def start_twice(feed, spark, schema, folder, handle):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            start(feed, spark, schema, folder, handle).awaitTermination()
+        restarted.append(folder)
+        return start(feed, spark, schema, folder, handle)
+
+    monkeypatch.setattr(BatchTable, "write", failing_write)
+    monkeypatch.setattr(Feed, "start", start_twice)
+    jobs = {name: partial(query) for name, query in queries_of(streams).items()}
+    with awkward_tables.running_ahead(jobs.values()):
+        for name, job in jobs.items():
+            wanted = awkward_tables.duck.sql(getattr(streams_sql, name.upper())).to_arrow_table()
+            assert_same_rows(awkward_tables.arrow(job), wanted)
+    assert len(restarted) == len(jobs) == 7
+
+
 def test_a_late_row_refreshes_only_its_own_location(spark, tmp_path):
     feed, store = Feed(str(tmp_path / "feed")), SummaryStore(spark, str(tmp_path / "store"))
     future = panel(spark, FUTURE + series("other", "2023-07", rainfall=[1]), TYPED_FUTURE)

@@ -1,15 +1,19 @@
 """Newly fitted models are judged on rows they have not seen, and their bookkeeping against plain SQL."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from panelcast.features import STANDARD
+from panelcast.models import families
 from panelcast.queries import exports_sql, inputs_sql, training, updates_sql
 from panelcast.queries.dataset_sql import FUTURE, LABELLED, features_of, statement
 from tests.support import queries_of
 
 NAMES = list(STANDARD.names)
 FAMILIES = ["boosted_deep", "boosted_shallow", "extra_trees", "linear", "random_forest"]
+BRIEF_SEARCH = partial(training.time_budget_search, evaluation_seconds=2, final_seconds=5)
 
 
 def rms(values):
@@ -44,7 +48,7 @@ def assert_beats_baseline(forecasts, mean_label):
 
 @pytest.fixture(scope="module", autouse=True)
 def _queries(tables):
-    with tables.running_ahead(queries_of(training).values()):
+    with tables.running_ahead((queries_of(training) | {"time_budget_search": BRIEF_SEARCH}).values()):
         yield
 
 
@@ -78,7 +82,7 @@ def test_tree_family_beats_the_baseline(tables, labelled, family):
     if family in ("random_forest", "extra_trees"):
         assert got.raw.between(seen.min(), seen.max()).all()
     if family == "boosted_shallow":
-        assert got.tree_count.nunique() == 1 and got.tree_count.min() >= 1
+        assert got.tree_count.nunique() == 1 and 1 <= got.tree_count.min() < families.FAMILIES[family].fixed["maxIter"]
 
 
 def test_model_search(tables, labelled):
@@ -95,8 +99,8 @@ def test_model_search(tables, labelled):
 
 
 def test_timed_search_keeps_the_best_of_what_it_had_time_for(tables):
-    board = tables.run(training.time_budget_search)
-    assert board.groupby("stage").time_limit_seconds.first().to_dict() == {"evaluation": 75, "final": 300}
+    board = tables.run(BRIEF_SEARCH)
+    assert board.groupby("stage").time_limit_seconds.first().to_dict() == {"evaluation": 2, "final": 5}
     searches = board.groupby(["stage", "objective"])
     assert len(searches) == 6
     for _, standings in searches:
