@@ -35,7 +35,7 @@ def read_rows(spark: SparkSession, source: str) -> DataFrame:
     if source.startswith(TABLE_PREFIX):
         rows = spark.table(source.removeprefix(TABLE_PREFIX))
     elif source.lower().endswith(".csv") or count_names(spark, source, _CSV_NAMES):
-        rows = _union_by_name([files.text_cells(spark) for files in _survey(spark, source)])
+        rows = _union_by_name([files.text_cells(spark) for files in _grouped_files(spark, source)])
     else:
         rows = spark.read.parquet(source)
     rows = rows.drop(*INDEX_HEADERS)
@@ -58,7 +58,7 @@ def spread_if_few_files(rows: DataFrame, source: str, key: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the CSV files that ``write_csv`` wrote from rows of this schema."""
-    return _union_by_name([files.read(spark, schema) for files in _survey(spark, path)])
+    return _union_by_name([files.read(spark, schema) for files in _grouped_files(spark, path)])
 
 
 class _CsvFiles(NamedTuple):
@@ -80,7 +80,7 @@ class _CsvFiles(NamedTuple):
         return with_expressions(rows, {OVERLONG: overlong}).drop(_MALFORMED, *INDEX_HEADERS)
 
 
-def _survey(spark: SparkSession, path: str) -> list[_CsvFiles]:
+def _grouped_files(spark: SparkSession, path: str) -> list[_CsvFiles]:
     """Group the files at a path, in one parallel pass that leaves a row per file.
 
     A line ends inside a quoted field if it has an odd number of quotes.
