@@ -17,7 +17,8 @@ def cut_chunks_and_drop_remnants(documents: DataFrame, similarity: Similarity =
     """Apply ``remove_repeated_chunks`` to ``doc_id`` and ``text``, and return the same columns.
 
     A document that was cut goes if it is now blank, or if it had the ``similarity`` to the document that keeps its
-    longest chunk. That is one comparison per cut document. Documents that lose nothing stay, null and empty ones too.
+    longest chunk. That is one comparison per cut document, and none where either id is null or both are equal.
+    Documents that lose nothing stay, null and empty ones too.
     """
     key = document_key(documents, "doc_id", "text").alias("original")
     cleaned = remove_repeated_chunks(documents.select("doc_id", "text", key, F.struct("*").alias("row")))
