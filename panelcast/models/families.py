@@ -67,7 +67,7 @@ _BOOSTING_SPACE = _TREE_SPACE | {"stepSize": (0.1, 0.15, 0.2, 0.3), "subsampling
 _FOREST_GRID = (
     {"numTrees": 12, "maxDepth": 6},
     {"numTrees": 16, "maxDepth": 8},
-    {"numTrees": 24, "maxDepth": 10, "minInstancesPerNode": 5},
+    {"numTrees": 16, "maxDepth": 10, "minInstancesPerNode": 5},
 )
 
 FAMILIES = {
@@ -82,7 +82,7 @@ FAMILIES = {
         GBTRegressor,
         grid=(
             {"maxDepth": 5, "minInstancesPerNode": 2, "maxIter": 8, "stepSize": 0.3},
-            {"maxDepth": 6, "minInstancesPerNode": 20, "maxIter": 16, "stepSize": 0.15},
+            {"maxDepth": 6, "minInstancesPerNode": 20, "maxIter": 12, "stepSize": 0.2},
             {"maxDepth": 7, "minInstancesPerNode": 20, "maxIter": 8, "stepSize": 0.3},
         ),
         space=_BOOSTING_SPACE | {"maxDepth": range(5, 9), "maxIter": (12, 16, 24, 40)},
@@ -92,8 +92,8 @@ FAMILIES = {
         {"maxIter": 100, "validationTol": 5e-4},
         grid=(
             {"maxDepth": 4, "stepSize": 0.3},
-            {"maxDepth": 4, "minInstancesPerNode": 20, "stepSize": 0.2},
-            {"maxDepth": 3, "stepSize": 0.4},
+            {"maxDepth": 4, "minInstancesPerNode": 20, "stepSize": 0.4},
+            {"maxDepth": 3, "stepSize": 0.5},
         ),
         space=_BOOSTING_SPACE | {"maxDepth": (2, 3, 4)},
         stops_early=True,
