@@ -24,9 +24,9 @@ def scan_licenses(
     """Give every file a licence by the TF-IDF cosine of its notices to ``templates`` (``license``, ``text``).
 
     A header is sought in the whole text, as the lines that speak of licensing; they are compared sentence by sentence
-    and all together. A licence file, such as ``LICENSE`` or ``COPYING.md``, is also compared whole. The closest template
-    wins, but any grant beats a bare "all rights reserved", and ties go to the first identifier. The default templates
-    know the notices and grants of twenty common licences; pass full texts to recognise more.
+    and all together. A licence file, such as ``LICENSE`` or ``COPYING.md``, is also compared whole. The closest
+    template wins, but any grant beats a bare "all rights reserved", and ties go to the first identifier. The default
+    templates know the notices and grants of twenty common licences; pass full texts to recognise more.
 
     A file without a licence of its own inherits from the nearest directory at or above it that has a licence file. One
     that matches no template is ``NOASSERTION``, and still hides those further up.
@@ -56,7 +56,8 @@ def scan_licenses(
         """CASE WHEN is_license_file THEN 'license_file' WHEN license IS NOT NULL THEN 'header' ELSE 'inherited' END
            AS license_origin""",
     )
-    findings = side_table(resolved.where("found IS NOT NULL").select("key", "found.*", "license_origin"), "licenses")
+    # Most files have a finding, so these are never broadcast.
+    findings = resolved.where("found IS NOT NULL").select("key", "found.*", "license_origin").hint("shuffle_hash")
     return annotate(files, path_col, text_col, findings, {"license_origin": F.lit("none")})
 
 
