@@ -4,80 +4,147 @@ A rolling hash over the line hashes gives every *seam* between two lines a value
 a passage is cut at the same seams wherever it stands. A seam is a boundary if its value is a multiple of the chunk
 length, or if it occurs only once in the corpus. No repeated chunk can span such a seam, and cutting there frees the
 first and last lines of a passage from the unique text around it (after Kruus, Ungureanu and Dubnicki 2010).
+
+Unwrapped text has a whole paragraph on one line and no seam inside it, so a long line is also a chunk by itself.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import document_key, keyed_texts, let, side_table
 from panelcast.runtime import materialize
 
+# How many lines a hash covers.
+LINE, SEAM = 1, 2
+
+
+@dataclass(frozen=True)
+class Chunking:
+    """What counts as a chunk.
+
+    Inside a repeated passage, about one seam in ``chunk_lines`` is a boundary. A chunk needs two lines that are not
+    blank and ``min_chars`` characters, or else more than ``passage_words`` words.
+    """
+
+    chunk_lines: int = 4
+    min_chars: int = 20
+    passage_words: int = 50
+
+    def __post_init__(self) -> None:
+        if self.chunk_lines < 2 or self.passage_words < 0:
+            raise ValueError("Need chunk_lines >= 2 and passage_words >= 0")
+
+    def is_passage(self, text: Column) -> Column:
+        """Whether a text has more than ``passage_words`` words."""
+        words = self.passage_words
+        return (F.octet_length(text) > 2 * words) & text.rlike(rf"^\s*+(?:\S++\s++){{{words}}}+\S")
+
 
 def remove_repeated_chunks(
-    documents: DataFrame, chunk_lines: int = 4, min_chars: int = 20, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, chunking: Chunking = Chunking(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Keep the first occurrence of every chunk, by id and then by line, and remove the others from the texts.
 
-    Inside a repeated passage, about one seam in ``chunk_lines`` is a boundary. A chunk counts only if it has two lines
-    that are not blank and ``min_chars`` characters. Hashes merely propose chunks: one is removed only if its bytes
-    equal those of the occurrence that stays. Lines end at line feeds, and what remains is joined by them.
+    Hashes merely propose chunks: one is removed only if its bytes equal those of its first occurrence. Lines end at
+    line feeds, and what remains is joined by them.
 
     Returns every row with all its columns, the cleaned text, ``removed_chunks``, ``removed_lines`` and ``kept_in``, the
-    id of the document that keeps its longest removed chunk; these replace columns of the same names.
+    id of the document that keeps its longest removed chunk; these replace columns of the same names. A long line inside
+    a removed chunk is not counted again.
 
-    Null, empty and one-line texts stay as they are, texts of any length are read whole, and one that loses every line
-    becomes empty. Rows equal in id and text are one document and get equal results. Null ids come first, and different
-    texts under one id are ordered by their hash. No rows give no rows.
+    Null and empty texts stay as they are, texts of any length are read whole, and one that loses every line becomes
+    empty. Rows equal in id and text are one document and get equal results. Null ids come first, and different texts
+    under one id are ordered by their hash. No rows give no rows.
     """
-    if chunk_lines < 2:
-        raise ValueError("A chunk has at least two lines")
-    texts = keyed_texts(documents, id_col, text_col)
-    spans = side_table(_chunk_spans(_repeated_seams(texts), chunk_lines), "chunk-spans")
-    chunks = materialize(_chunks(texts.join(spans, "key"), min_chars), "chunks")
-    repeats = side_table(_later_occurrences(chunks), "repeated-chunks")
+    cuts = find_cuts(suspect_texts(keyed_texts(documents, id_col, text_col), chunking), chunking)
+    cuts = side_table(cuts.select("key", "spans", F.col("keeper.id").alias("kept_in")), "repeated-chunks")
 
     documents = documents.drop("removed_chunks", "removed_lines", "kept_in")
-    joined = documents.join(repeats, document_key(documents, id_col, text_col) == repeats["key"], "left")
-    text, removed = documents[text_col], repeats["spans"]
-    line_count = F.aggregate(removed, F.lit(0), lambda total, span: total + span["lines"])
+    joined = documents.join(cuts, document_key(documents, id_col, text_col) == cuts["key"], "left")
+    line_count = F.array_size(_line_numbers(cuts["spans"]))
+    seam_count = F.aggregate(cuts["spans"], F.lit(0), lambda total, span: total + span["lines"] - 1)
     cleaned = {
-        text_col: F.when(removed.isNull(), text).otherwise(_without(text, removed)),
-        "removed_chunks": F.coalesce(F.array_size(removed), F.lit(0)),
+        text_col: without_spans(documents[text_col], cuts["spans"]),
+        "removed_chunks": F.coalesce(line_count - seam_count, F.lit(0)),
         "removed_lines": F.coalesce(line_count, F.lit(0)),
     }
-    return joined.withColumns(cleaned).drop(repeats["key"], removed)
+    return joined.withColumns(cleaned).drop(cuts["key"], cuts["spans"])
+
+
+def suspect_texts(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """The rows of ``key`` and ``text`` in which the hashes propose chunks, with the ``spans`` of those."""
+    spans = _chunk_spans(_repeated_hashes(texts, chunking), chunking.chunk_lines)
+    return texts.join(side_table(spans, "chunk-spans"), "key")
+
+
+def find_cuts(suspects: DataFrame, chunking: Chunking) -> DataFrame:
+    """Per ``key`` that loses lines: their ``spans``, and ``keeper``, the key of the text that keeps the longest.
+
+    Bytes are compared by joining each chunk to the first with its content. Those are stored, so a hot one can be split.
+    """
+    chunks = materialize(_chunks(suspects, chunking), "chunks")
+    place = F.struct("key", "first")
+    firsts = materialize(chunks.groupBy("content").agg(F.min(place).alias("kept")), "first-chunks")
+    later = chunks.join(firsts, "content").where(place != F.col("kept"))
+    longest = F.max(F.struct(F.length("content"), "kept.key"))
+    return later.groupBy("key").agg(_spans(), longest["key"].alias("keeper"))
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """The lines of ``text`` outside ``spans``, which may overlap or be null."""
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), _line_numbers(spans))
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    return F.when(spans.isNull(), text).otherwise(let(F.split(text, "\n"), rest))
+
+
+def _repeated_hashes(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """``key``, first ``line``, ``width`` in lines and ``rolling`` hash of the seams and long lines that occur twice."""
 
+    def entry(line: Column, width: int, rolling: Column) -> Column:
+        return F.struct(line.alias("line"), F.lit(width).alias("width"), rolling.alias("rolling"))
 
-def _repeated_seams(texts: DataFrame) -> DataFrame:
-    """``key``, ``seam`` (the number of the line before it) and ``rolling`` hash of the seams that occur twice."""
+    def entries(lines: Column) -> Column:
+        def roll(hashes: Column) -> Column:
+            def seam(before: Column, line: Column) -> Column:
+                rotated = F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63))
+                return entry(line, SEAM, rotated.bitwiseXOR(hashes[line + 1]))
 
-    def roll(hashes: Column) -> Column:
-        def step(before: Column, line: Column) -> Column:
-            rotated = F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63))
-            return rotated.bitwiseXOR(hashes[line + 1])
+            singles = F.transform(hashes, lambda own, line: entry(line, LINE, own))
+            long = F.filter(singles, lambda _, line: chunking.is_passage(lines[line]))
+            return F.concat(F.transform(F.slice(hashes, 1, F.array_size(hashes) - 1), seam), long)
 
-        return F.transform(F.slice(hashes, 1, F.array_size(hashes) - 1), step)
+        return let(F.transform(lines, lambda line: F.xxhash64(line)), roll)
 
-    rolling = let(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)), roll)
-    seams = materialize(texts.select("key", F.posexplode(rolling).alias("seam", "rolling")), "seams")
-    place = F.xxhash64("key", "seam")
-    places = seams.groupBy("rolling").agg((F.min(place) != F.max(place)).alias("repeats"))
-    return seams.join(materialize(places.where("repeats").select("rolling"), "repeated-seams"), "rolling")
+    has_seams = F.col("text").contains("\n").alias("has_seams")
+    hashed = materialize(texts.select("key", has_seams, F.inline(let(F.split("text", "\n"), entries))), "line-hashes")
+    # Exact copies share all their seams, which is enough to remove a line that recurs only in them.
+    by_text = (F.col("width") == LINE) & F.col("has_seams")
+    place = F.when(by_text, F.xxhash64("key.fingerprint", "line")).otherwise(F.xxhash64("key", "line"))
+    places = hashed.groupBy("rolling").agg((F.min(place) != F.max(place)).alias("repeats"))
+    repeated = materialize(places.where("repeats").select("rolling"), "repeated-hashes")
+    return hashed.drop("has_seams").join(repeated, "rolling")
 
 
-def _chunk_spans(seams: DataFrame, chunk_lines: int) -> DataFrame:
-    """Per document, the ``spans`` of lines that repeated seams hold together. No cut leaves a line on its own."""
-    in_order = Window.partitionBy("key").orderBy("seam")
-    chosen = F.pmod("rolling", F.lit(chunk_lines)) == 0
-    inner = F.lead("seam").over(in_order) - F.lag("seam").over(in_order) == 2
+def _chunk_spans(repeated: DataFrame, chunk_lines: int) -> DataFrame:
+    """Per document, the ``spans`` of its long lines and of the lines that seams hold together, two or more each."""
+    in_order = Window.partitionBy("key", "width").orderBy("line")
+    is_seam = F.col("width") == SEAM
+    chosen = is_seam & (F.pmod("rolling", F.lit(chunk_lines)) == 0)
+    inner = F.lead("line").over(in_order) - F.lag("line").over(in_order) == 2
     cut = F.coalesce(chosen & inner & ~F.lag(chosen).over(in_order), F.lit(False))
-    held = seams.repartition("key").distinct().withColumn("cut", cut).where("NOT cut")
-    runs = held.withColumn("run", F.col("seam") - F.row_number().over(in_order)).groupBy("key", "run")
-    spans = runs.agg(F.min("seam").alias("first"), (F.count("*") + 1).cast("int").alias("lines"))
+    held = repeated.repartition("key").distinct().withColumn("cut", cut).where("NOT cut")
+    run = F.col("line") - F.when(is_seam, F.row_number().over(in_order)).otherwise(0)
+    runs = held.withColumn("run", run).groupBy("key", "width", "run")
+    spans = runs.agg(F.min("line").alias("first"), (F.count("*") + F.col("width") - 1).cast("int").alias("lines"))
     return spans.groupBy("key").agg(_spans())
 
 
-def _chunks(texts: DataFrame, min_chars: int) -> DataFrame:
+def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """A row per span that is long enough to count, with its ``content``."""
 
     def cut(lines: Column) -> Column:
@@ -86,27 +153,14 @@ def _chunks(texts: DataFrame, min_chars: int) -> DataFrame:
     chunks = texts.select("key", F.inline(let(F.split("text", "\n"), cut)))
     chunks = chunks.withColumn("content", F.array_join("held", "\n"))
     filled = F.size(F.filter("held", lambda line: line.rlike(r"\S")))
-    return chunks.where((filled >= 2) & (F.length("content") >= min_chars)).drop("held")
-
-
-def _later_occurrences(chunks: DataFrame) -> DataFrame:
-    """Compare the bytes: join each chunk to the first with its content. Those are stored, so a hot one can be split."""
-    place = F.struct("key", "first")
-    firsts = materialize(chunks.groupBy("content").agg(F.min(place).alias("kept")), "first-chunks")
-    later = chunks.join(firsts, "content").where(place != F.col("kept"))
-    longest = F.max(F.struct(F.length("content"), "kept.key.id"))
-    return later.groupBy("key").agg(_spans(), longest["id"].alias("kept_in"))
+    several_lines = (filled >= 2) & (F.length("content") >= chunking.min_chars)
+    return chunks.where(several_lines | chunking.is_passage(F.col("content"))).drop("held")
 
 
 def _spans() -> Column:
     return F.collect_set(F.struct("first", "lines")).alias("spans")
 
 
-def _without(text: Column, spans: Column) -> Column:
-    removed = F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["first"] + span["lines"] - 1)))
-
-    def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
-    return let(F.split(text, "\n"), rest)
+def _line_numbers(spans: Column) -> Column:
+    numbers = F.transform(spans, lambda span: F.sequence(span["first"], span["first"] + span["lines"] - 1))
+    return F.array_distinct(F.flatten(numbers))

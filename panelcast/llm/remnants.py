@@ -7,31 +7,42 @@ longer resembles the original, so no later search for near duplicates would find
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import document_key, let, side_table
+from panelcast.llm.frames import document_key, keyed_texts, let, side_table
 from panelcast.llm.jaccard_join import Similarity
-from panelcast.llm.line_dedup import remove_repeated_chunks
+from panelcast.llm.line_dedup import Chunking, find_cuts, suspect_texts, without_spans
 from panelcast.runtime import materialize
 
 
-def cut_chunks_and_drop_remnants(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Apply ``remove_repeated_chunks`` to ``doc_id`` and ``text``, and return the same columns.
+def cut_chunks_and_drop_remnants(
+    documents: DataFrame, similarity: Similarity = Similarity(), chunking: Chunking = Chunking()
+) -> DataFrame:
+    """Cut from ``text`` what ``remove_repeated_chunks`` cuts, in the order of ``doc_id``, and return the same columns.
 
-    A document that was cut goes if it is now blank, or if it had the ``similarity`` to the document that keeps its
-    longest chunk. That is one comparison per cut document, and none where either id is null or both are equal.
-    Documents that lose nothing stay, null and empty ones too.
+    A document that was cut goes if it is now blank, or if it had the ``similarity`` to another document that keeps its
+    longest chunk. That is one comparison per cut document. Documents that lose nothing stay, null and empty ones too.
+    Repeated rows share their fate, and null ids come first.
+
+    The corpus is joined twice: to set aside the texts that may repeat, and to apply all that was decided on those.
     """
-    key = document_key(documents, "doc_id", "text").alias("original")
-    cleaned = remove_repeated_chunks(documents.select("doc_id", "text", key, F.struct("*").alias("row")))
-    cleaned = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    suspects = materialize(suspect_texts(keyed_texts(documents, "doc_id", "text"), chunking), "suspect-texts")
+    cuts = materialize(find_cuts(suspects, chunking), "cuts")
+    remnants = _remnants(suspects.select("key", "text"), cuts, similarity).withColumn("is_remnant", F.lit(True))
+    decisions = side_table(cuts.drop("keeper").join(remnants, "key", "left"), "cut-decisions")
+
+    rows = documents.select(document_key(documents, "doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    rest = without_spans(F.col("row.text"), F.col("spans"))
+    stays = F.col("spans").isNull() | (F.col("is_remnant").isNull() & rest.rlike(r"\S"))
+    kept = rows.join(decisions, "key", "left").where(stays)
+    return kept.select(F.col("row").withField("text", rest).alias("row")).select("row.*")
 
-    cut = materialize(cleaned.where("kept_in != doc_id").select("original", "kept_in", "row.text"), "cut-documents")
-    keepers = documents.selectExpr("doc_id AS kept_in", "text AS kept_text")
-    keepers = keepers.join(side_table(cut.select("kept_in").distinct(), "keepers"), "kept_in")
-    pairs = cut.join(materialize(keepers, "keeper-texts"), "kept_in")
-    remnants = pairs.where(_alike(F.col("text"), F.col("kept_text"), similarity)).select("original")
 
-    kept = cleaned.join(side_table(remnants, "remnants"), "original", "left_anti")
-    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+def _remnants(texts: DataFrame, cuts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``key`` of each cut text that is like its keeper. The keepers are stored, so a hot one can be split."""
+    links = cuts.where("keeper != key").select("key", "keeper")
+    keepers = texts.toDF("keeper", "kept_text").join(side_table(links.select("keeper").distinct(), "keepers"), "keeper")
+    keepers = materialize(keepers.dropDuplicates(["keeper"]), "keeper-texts")
+    pairs = texts.join(side_table(links, "keeper-links"), "key").join(keepers, "keeper")
+    return pairs.where(_alike(F.col("text"), F.col("kept_text"), similarity)).select("key").distinct()
 
 
 def _alike(one: Column, other: Column, similarity: Similarity) -> Column:
@@ -47,4 +58,4 @@ def _alike(one: Column, other: Column, similarity: Similarity) -> Column:
 
     sizes = F.octet_length(one), F.octet_length(other)
     both = F.array(*(let(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), runs) for text in (one, other)))
-    return F.when(F.greatest(*sizes) / 2 <= F.least(*sizes), let(both, reach))
+    return F.when(one == other, True).when(F.greatest(*sizes) / 2 <= F.least(*sizes), let(both, reach))

@@ -47,6 +47,25 @@ def test_passages_at_any_shift_and_odd_rows(spark, capsys, broadcast_bytes):
     assert_native(cleaned, capsys)
 
 
+def test_a_paragraph_on_one_line_is_a_chunk_from_51_words_on(spark):
+    """Each case is the lines before, the lines after and the number of removed chunks."""
+    paragraph, short, alone, copied, inner = (prose(seed, count) for seed, count in enumerate([51, 50, 60, 60, 9000]))
+    cases = [
+        ([*FOOTER, paragraph, "a", short], None, 0),
+        (["b", paragraph, "c", short], ["b", "c", short], 1),
+        (["d", *FOOTER, paragraph], ["d"], 1),
+        ([alone], None, 0),
+        ([alone], [], 1),
+        ([copied, ""], None, 0),
+        ([copied, ""], [], 1),
+        ([inner, "e", inner, paragraph], [inner, "e"], 2),
+    ]
+    found = remove_repeated_chunks(frame(spark, enumerate("\n".join(before) for before, _, _ in cases))).collect()
+    for row, (before, after, chunks) in zip(sorted(found), cases, strict=True):
+        left = before if after is None else after
+        assert (row.text, row.removed_chunks, row.removed_lines) == ("\n".join(left), chunks, len(before) - len(left))
+
+
 def test_no_line_is_lost_from_the_corpus_however_passages_overlap(spark):
     draw, stock = random.Random(0), lines("stock", 40)
     spans = [[stock[start : start + draw.randint(1, 9)] for start in draw.sample(range(40), 3)] for _ in range(60)]
@@ -62,10 +81,11 @@ def test_no_line_is_lost_from_the_corpus_however_passages_overlap(spark):
 
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
-    def colliding(texts):
-        return texts.select("key", F.explode(F.lit([0, 1])).alias("seam"), F.lit(1).alias("rolling"))
+    def colliding(texts, chunking):
+        seams = texts.select("key", F.explode(F.lit([0, 1])).alias("line"))
+        return seams.withColumns({"width": F.lit(line_dedup.SEAM), "rolling": F.lit(1)})
 
-    monkeypatch.setattr(line_dedup, "_repeated_seams", colliding)
+    monkeypatch.setattr(line_dedup, "_repeated_hashes", colliding)
     rows = [(number, "\n".join(lines(seed, 3))) for number, seed in enumerate("aba")]
     assert [row.removed_lines for row in sorted(remove_repeated_chunks(frame(spark, rows)).collect())] == [0, 0, 3]
 
