@@ -8,8 +8,9 @@ from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 
 from panelcast.functions.cells import finite, is_named, parse_number
 from panelcast.functions.periods import is_period, month_of, period_of, year_of
-from panelcast.functions.sql import double, quoted, text, with_expressions
+from panelcast.functions.sql import aliased, double, quoted, struct, text, with_expressions
 from panelcast.operators.series import PANEL, Series, number_rows
+from panelcast.runtime import materialize
 from panelcast.schema import CLIMATE, COVARIATES, MEASURES, OVERLONG, PANEL_KEY, ROW_KEY, TARGET, require_columns
 
 # The names under which other tools expect the panel's columns; "month" and "year" are parts of the period.
@@ -58,14 +59,21 @@ def screen(raw: DataFrame, measures: Iterable[str], checks: Mapping[str, str] |
     ``checks`` maps a reason to the condition that a good row meets. A row is rejected for the first that it fails.
     """
     checks = {**row_checks(raw), **(checks or {})}
-    typed = {"location": "string(location)", "time_period": period_of(period_text(raw))}
-    typed |= {name: number_in(raw, name) for name in measures}
-    reasons = " ".join(f"WHEN ({passes}) IS NOT TRUE THEN {text(reason)}" for reason, passes in checks.items())
-    kept = with_expressions(raw.where(" AND ".join(checks.values())), typed)
-    rejected = with_expressions(raw, {"reject_reason": f"CASE {reasons} END"}).where("reject_reason IS NOT NULL")
+    kept = with_expressions(raw.where(" AND ".join(checks.values())), _typed_cells(raw, measures))
+    rejected = with_expressions(raw, {"reject_reason": _first_failure(checks)}).where("reject_reason IS NOT NULL")
     return Screened(kept.drop(OVERLONG), rejected.drop(OVERLONG))
 
 
+def _typed_cells(raw: DataFrame, measures: Iterable[str]) -> dict[str, str]:
+    key = {"location": "string(location)", "time_period": period_of(period_text(raw))}
+    return key | {name: number_in(raw, name) for name in measures}
+
+
+def _first_failure(checks: Mapping[str, str]) -> str:
+    reasons = " ".join(f"WHEN ({passes}) IS NOT TRUE THEN {text(reason)}" for reason, passes in checks.items())
+    return f"CASE {reasons} END"
+
+
 def fill_target(rows: DataFrame) -> DataFrame:
     """Count a month without reported cases as a month with none."""
     return with_expressions(rows, {TARGET: f"coalesce({TARGET}, 0D)"})
@@ -78,6 +86,19 @@ def screen_history(raw: DataFrame) -> Screened:
     return Screened(fill_target(kept.select(*ROW_KEY, *MEASURES)), rejected)
 
 
+def screen_history_once(raw: DataFrame) -> Screened:
+    """``screen_history`` for a job that reads the history repeatedly. One pass parses it and stores both sides."""
+    require_columns(raw, ROW_KEY, "history")
+    judged = with_expressions(raw, {"reject_reason": _first_failure(row_checks(raw))}).drop(OVERLONG)
+    sides = {
+        "kept": f"if(reject_reason IS NULL, {struct({'row_id': 'row_id'} | _typed_cells(raw, MEASURES))}, NULL)",
+        "rejected": "if(reject_reason IS NULL, NULL, struct(*))",
+    }
+    stored = materialize(judged.select(*aliased(sides)), "screened-history")
+    kept, rejected = (stored.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in sides)
+    return Screened(fill_target(kept.select(*ROW_KEY, *MEASURES)), rejected)
+
+
 def screen_future(raw: DataFrame) -> Screened:
     """The typed rows to forecast, with their extra columns and without cases.
 

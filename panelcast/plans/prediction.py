@@ -11,7 +11,7 @@ from panelcast.operators.attributions import shown_values, wide_layout
 from panelcast.operators.explain import BLACK_BOX_METHOD, explain
 from panelcast.operators.forecast import forecast, forecast_direct
 from panelcast.operators.forecast_start import ForecastStart
-from panelcast.operators.ingest import screen_future, screen_history
+from panelcast.operators.ingest import screen_future, screen_history_once
 from panelcast.operators.series import PANEL
 from panelcast.runtime import materialize, together
 from panelcast.schema import CLIMATE, COVARIATES, ROW_KEY, require_columns
@@ -53,7 +53,7 @@ def predict(
     if model.is_bundle:
         if history_path is None:
             raise ValueError(f"Model {model.name} forecasts from a history, but none was given")
-        history, rejected = screen_history(read_rows(spark, history_path))
+        history, rejected = screen_history_once(read_rows(spark, history_path))
         quarantines.append(partial(write_table, rejected, f"{output_path}.quarantine/history"))
     job = partial(predict_on_panel, model, history, future, output_path, features, black_box_method)
     return together(spark, job, *quarantines)[0]

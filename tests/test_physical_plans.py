@@ -7,6 +7,7 @@ import pytest
 from panelcast import runtime
 from panelcast.operators.feature_table import build_features
 from panelcast.operators.forecast_start import summarize_history
+from panelcast.operators.ingest import screen_history, screen_history_once
 from panelcast.operators.reshape import wide_to_panel
 from panelcast.operators.scoring import score
 from panelcast.operators.splits import holdout_split
@@ -70,6 +71,13 @@ def test_a_history_is_reduced_before_it_is_shuffled(data, plan_of):
     assert len(below_shuffles) == 2 and all("partial" in line.lower() for line in below_shuffles)
 
 
+def test_a_history_that_is_screened_once_is_not_parsed_again(data, plan_of):
+    raw = data.table("case_history").selectExpr("*", "1 AS kept", "2 AS `a.b c`")
+    for stored, lazy in zip(screen_history_once(raw), screen_history(raw), strict=True):
+        assert "case_history" not in plan_of(stored) and stored.dtypes == lazy.dtypes
+        assert sorted(stored.collect(), key=repr) == sorted(lazy.collect(), key=repr) != []
+
+
 def test_scans_read_only_what_is_needed(spark, data, plan_of):
     assert "ReadSchema: struct<time_period:string,location:string>" in plan_of(calendar_gaps(spark, data.folder))
     conversion = plan_of(wide_to_panel(data.table("wide_export")))
