@@ -21,6 +21,9 @@ REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 1000
 TEXTS_PER_CALL = 16
 
+# The small letters of Latin-1. A word made of them needs neither normalising nor splitting.
+PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+
 # Catches a tokenizer that is wrongly declared to work word by word.
 PROBE_TEXT = "It's  a Probe, isn't it?!\n\tÉlan: 3.14 (or so)... THE END. "
 
@@ -82,11 +85,23 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
     return _joined(_encode(tokenizer, texts.fill_null(""), TEXTS_PER_CALL), np.arange(len(texts) + 1))
 
 
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each plain letter reaches the tokenizer's model. Empty, unless a word of them arrives letter for letter."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def pieces(word: str) -> list[str]:
+        word = word if normalizer is None else normalizer.normalize_str(word)
+        return [word] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(word)]
+
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in PLAIN_LETTERS}
+    return spelling if pieces(PLAIN_LETTERS) == [PLAIN_LETTERS.translate(spelling)] else {}
+
+
 class _WordEncoder:
     """Encodes each distinct word once, and puts texts together from the ids it remembers."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        self._tokenizer, self._spelling = tokenizer, _plain_spelling(tokenizer)
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
         # Added tokens are matched, and accents composed, before case and punctuation are looked at.
         added = (f"(?i:{re.escape(token.content)})" for token in tokenizer.get_added_tokens_decoder().values())
@@ -94,7 +109,7 @@ class _WordEncoder:
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         spaced = pc.replace_substring_regex(
-            pc.ascii_lower(texts), f"([a-z])([{re.escape(string.punctuation)}])", r"\1 \2"
+            pc.ascii_lower(texts), f"([{PLAIN_LETTERS}])([{re.escape(string.punctuation)}])", r"\1 \2"
         )
         words = Words.of(spaced)
         encoded = _joined(self._ids_of(words.vocabulary.cast(pa.large_string())).take(words.codes), words.bounds)
@@ -112,5 +127,17 @@ class _WordEncoder:
         new = vocabulary.filter(places < 0)
         places[places < 0] = len(words) + np.arange(len(new))
         self._words = pa.concat_arrays([words, new])
-        self._ids = pa.concat_arrays([ids, _encode(self._tokenizer, new, WORDS_PER_CALL)])
+        self._ids = pa.concat_arrays([ids, self._encode_words(new)])
         return self._ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the tokenizer's model, which takes a quarter of the time of all its steps."""
+        plain = np.asarray(pc.match_substring_regex(words, f"^[{PLAIN_LETTERS}]+$")) & bool(self._spelling)
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for word in np.asarray(words.filter(plain)):
+            ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            bounds.append(len(ids))
+        direct = pa.LargeListArray.from_arrays(bounds, pa.array(ids, ID_LISTS.value_type))
+        others = _encode(self._tokenizer, words.filter(~plain), WORDS_PER_CALL)
+        places = np.where(plain, np.cumsum(plain), len(direct) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([direct, others]).take(places)

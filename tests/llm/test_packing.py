@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from panelcast.llm import packing
 from panelcast.llm.packing import Piece, SumOfSquaresPacker, pack_documents
 from panelcast.llm.queries import TOKENIZER_FILE
-from panelcast.llm.token_ids import Tokenization
+from panelcast.llm.token_ids import PLAIN_LETTERS, Tokenization
 from tests.llm.support import frame, in_any_order, prose, with_clashing_columns
 
 TRICKY = [*"aZsté İΣß😀7'.,<|>=-\n\t\x0b\x1c\x85\xa0̸́̊̌\0JW", "'re", "<|endoftext|>", "<|EndOfText|>"]
@@ -52,6 +52,13 @@ def test_capitals_before_combining_marks_keep_their_ids(encoders):
     assert [ids.tolist() for ids in encode(pa.array(texts))] == [found.ids for found in tokenizer.encode_batch(texts)]
 
 
+def test_words_of_plain_letters_keep_their_ids(encoders):
+    encode, tokenizer = encoders
+    pairs = [one + other for one in PLAIN_LETTERS for other in PLAIN_LETTERS]
+    texts = [f"{pair} Ó{pair}, {pair}'s 7{pair} {pair}\u0301 {pair}=\u0338 {pair * 3}" for pair in pairs]
+    assert [ids.tolist() for ids in encode(pa.array(texts))] == [found.ids for found in tokenizer.encode_batch(texts)]
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_go_by_words():
     with pytest.raises(ValueError, match="word by word"):
         Tokenization.from_file(tokenizer_path("byte_bpe_50k.json"), by_words=True)
