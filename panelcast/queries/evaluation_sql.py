@@ -103,7 +103,7 @@ WORST_FORECAST_LOCATIONS = statement(
     "SELECT row_number() OVER (ORDER BY mae DESC, location) AS place, * FROM errors QUALIFY place <= 100",
 )
 
-BACKTEST_ROLLING_ORIGIN = statement(
+_BACKTEST_FORECASTS = statement(
     HISTORY,
     "dated AS (SELECT *, unnest(['2022-06', '2022-12', '2023-06']) AS past FROM history)",
     f"""hidden AS (
@@ -116,6 +116,20 @@ BACKTEST_ROLLING_ORIGIN = statement(
                   row_number() OVER (PARTITION BY past, location ORDER BY time_period) AS step
            FROM hidden""",
     ),
-    f"""SELECT run AS origin, step, {_FORECAST_METRICS}
-        FROM forecasts WHERE actual >= 0 AND sample_0 IS NOT NULL GROUP BY run, step""",
+    "SELECT run AS origin, step, sample_0, actual FROM forecasts WHERE actual >= 0 AND sample_0 IS NOT NULL",
 )
+
+BACKTEST_ROLLING_ORIGIN = f"SELECT origin, step, {_FORECAST_METRICS} FROM ({_BACKTEST_FORECASTS}) GROUP BY origin, step"
+
+
+def _cases_at(tenths: int) -> str:
+    moved = f"(1 + sample_0) * exp(errors[({tenths} * len(errors) + 9) // 10]) - 1"
+    return f"if({moved} < 0, 0, {moved})"
+
+
+FORECAST_INTERVALS = f"""
+    SELECT {KEY}, step, sample_0, coalesce(len(errors), 0) AS error_rows,
+           {_cases_at(1)} AS lower_cases, {_cases_at(9)} AS upper_cases
+    FROM ({statement(FORECASTS, f"SELECT {KEY}, step, sample_0 FROM forecasts")})
+    LEFT JOIN (SELECT step, list_sort(list(ln(1 + actual) - ln(1 + sample_0))) AS errors
+               FROM ({_BACKTEST_FORECASTS}) GROUP BY step) USING (step)"""
