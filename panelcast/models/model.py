@@ -18,6 +18,7 @@ class Model:
     ``predictor`` is a ``Predictor``, or an MLlib transformer from ``features`` to ``prediction``. A model that is
     not a bundle is a bare estimator: it reads only a row's own covariates and needs no history.
     ``feature_definitions`` is the JSON of the features it was trained with; older models have none.
+    ``settings`` is the JSON of the estimator's settings, for a model that tuning chose.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Model:
     eval_metric: str | None = None
     metrics: Mapping[str, float | None] | None = None
     feature_definitions: str | None = None
+    settings: str | None = None
 
     def feature_set(self, given: FeatureSet | None = None) -> FeatureSet:
         """The ``given`` features if they cover the model's; by default those of its training, or the built-in ones."""

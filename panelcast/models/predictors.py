@@ -4,7 +4,7 @@ MLlib models live in the JVM and cannot be called between two steps of a recursi
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -54,6 +54,12 @@ class Trees:
         """The weight of each tree."""
         return 1 / len(self.roots) if self.averaged else 1.0
 
+    def first(self, count: int) -> "Trees":
+        """The model that the first ``count`` trees make."""
+        end = self.roots[count] if count < len(self.roots) else None
+        node_arrays = ("feature", "threshold", "left", "right", "value", "cover")
+        return replace(self, roots=self.roots[:count], **{name: getattr(self, name)[:end] for name in node_arrays})
+
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         # Testing every split on whole columns beats following paths, but only for many rows and few splits.
         sum_leaves = self._sum_by_split if len(inputs) >= 2048 and self.depth <= 7 else self._sum_by_level

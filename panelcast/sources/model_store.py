@@ -28,7 +28,7 @@ MODEL_SCHEMA = f"""
     model_name STRING, is_bundle BOOLEAN, model_type STRING, eval_metric STRING, features ARRAY<STRING>,
     lags ARRAY<INT>, target_transform STRING, fill_values ARRAY<DOUBLE>, intercept DOUBLE,
     coefficients ARRAY<DOUBLE>, nodes {NODES_TYPE}, members {MEMBERS_TYPE}, metrics MAP<STRING, DOUBLE>,
-    pickled BINARY, feature_definitions STRING
+    pickled BINARY, feature_definitions STRING, settings STRING
 """
 
 # Loaded models are sent to every task, so their number and size are checked.
@@ -89,6 +89,7 @@ def _records_of(name: str, predictor: Any, model: Model, path: str) -> Iterator[
         "members": [],
         "metrics": list(model.metrics.items()) if model.metrics and name == model.name else None,
         "feature_definitions": model.feature_definitions,
+        "settings": model.settings,
     }
     if isinstance(predictor, Linear):
         record |= {"model_type": "linear", "intercept": predictor.intercept, "coefficients": predictor.coefficients}
@@ -190,6 +191,7 @@ def load_models(
             eval_metric=record["eval_metric"],
             metrics=None if record["metrics"] is None else dict(record["metrics"]),
             feature_definitions=record["feature_definitions"],
+            settings=record["settings"],
         )
 
     return {name: model_of(records[name]) for name in names or _standalone_names(records)}
