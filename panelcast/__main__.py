@@ -2,13 +2,16 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from panelcast.features import FeatureSet
+from panelcast.models.families import LeastSquares
 from panelcast.operators.explain import BLACK_BOX_METHOD
 from panelcast.plans.ingestion import convert
 from panelcast.plans.prediction import predict
-from panelcast.plans.training import BY_GRID, THOROUGH, train, training_report
+from panelcast.plans.training import BY_GRID, THOROUGH, TrainingOptions, train, training_report
 from panelcast.runtime import PREFERRED_SETTINGS
 
 _SOURCE = "a CSV or Parquet path, or table:<name>"
@@ -25,7 +28,11 @@ def _parser() -> argparse.ArgumentParser:
     training = jobs.add_parser("train", help="search, evaluate and save a model")
     training.add_argument("history", help=_SOURCE)
     training.add_argument("model", help="the folder to save the model in; its reports go beside it")
-    training.add_argument("--thorough", action="store_true", help="search random settings too, for 75 + 300 seconds")
+    training.add_argument("--features", help="a JSON file of feature definitions, in place of the built-in ones")
+    training.add_argument("--all-lags", action="store_true", help="keep case lags that some location is too short for")
+    method = training.add_mutually_exclusive_group()
+    method.add_argument("--thorough", action="store_true", help="search random settings too, for 75 + 300 seconds")
+    method.add_argument("--least-squares", action="store_true", help="fit one linear model instead of searching")
 
     predicting = jobs.add_parser("predict", help="forecast with a saved model, and explain each forecast")
     predicting.add_argument("model", help="the folder of a saved model, or a table of models")
@@ -43,6 +50,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _training_options(spark: SparkSession, given: argparse.Namespace) -> TrainingOptions:
+    options = THOROUGH if given.thorough else BY_GRID
+    if given.features:
+        definitions = spark.read.text(given.features, wholetext=True).first().value
+        options = replace(options, features=FeatureSet.from_json(definitions))
+    if given.all_lags:
+        options = replace(options, lags=tuple(options.features.case_lags.values()))
+    return replace(options, regressor=LeastSquares()) if given.least_squares else options
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     given = _parser().parse_args(arguments)
@@ -52,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given.job == "convert":
         convert(spark, given.export, given.output)
     elif given.job == "train":
-        model = train(spark, given.history, given.model, THOROUGH if given.thorough else BY_GRID)
+        model = train(spark, given.history, given.model, _training_options(spark, given))
         training_report(spark, model).show(vertical=True, truncate=False)
     else:
         paths = given.model, given.history, given.future, given.output

@@ -7,12 +7,12 @@ import json
 import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark import cloudpickle
 
 from panelcast.functions.arithmetic import Arithmetic, Value
-from panelcast.functions.formulas import record, replay
+from panelcast.functions.formulas import record, restore
 from panelcast.functions.moments import Moments
 from panelcast.operators.past import PRIOR_ROWS, Lookback, lag_name
 from panelcast.schema import COVARIATES, MEASURES, TARGET
@@ -39,6 +39,10 @@ def _or_default(value: Value, measure: str, rows_needed: int, row: Values, fn: A
     return fn.where(row[PRIOR_ROWS] < rows_needed, row[default_name(measure)], value)
 
 
+def _on_log_scale(value: Value, fn: Arithmetic) -> Value:
+    return fn.log1p(fn.where(value < 0, 0.0, value))
+
+
 @dataclass(frozen=True)
 class Feature:
     """A named model input."""
@@ -81,6 +85,17 @@ class Lag(Feature):
         return _or_default(value, self.measure, self.rows, row, fn)
 
 
+@dataclass(frozen=True)
+class LogLag(Lag):
+    """A lag on the scale that models learn on, ln(1 + value). A negative value counts as 0."""
+
+    def value(self, row: Values, fn: Arithmetic) -> Value:
+        return _on_log_scale(super().value(row, fn), fn)
+
+    def cold_start(self, value: Value, row: Values, fn: Arithmetic) -> Value:
+        return fn.where(row[PRIOR_ROWS] < self.rows, _on_log_scale(row[default_name(self.measure)], fn), value)
+
+
 @dataclass(frozen=True)
 class RollingMean(Feature):
     """The mean of the values that a measure has in up to ``rows`` preceding rows."""
@@ -137,7 +152,7 @@ class Formula(Feature):
         return fn.where(row[PRIOR_ROWS] < self.rows_needed, 0.0, value) if self.rows_needed else value
 
 
-_KINDS = {kind.__name__: kind for kind in (Covariate, Lag, RollingMean, RunningMean, RunningStd, Formula)}
+_KINDS = {kind.__name__: kind for kind in (Covariate, Lag, LogLag, RollingMean, RunningMean, RunningStd, Formula)}
 
 
 def _definition(feature: Feature) -> dict:
@@ -149,9 +164,12 @@ def _definition(feature: Feature) -> dict:
 
 
 def _defined(kind: str, **fields) -> Feature:
-    if "rule" in fields:
-        fields["rule"] = partial(replay, fields["rule"])
-    return _KINDS[kind](**fields)
+    try:
+        if "rule" in fields:
+            fields["rule"] = restore(fields["rule"])
+        return _KINDS[kind](**fields)
+    except (LookupError, TypeError, ValueError) as error:
+        raise ValueError(f"Cannot restore the definition of the feature {fields.get('name')!r}: {error!r}") from error
 
 
 @dataclass(frozen=True)
@@ -168,7 +186,8 @@ class FeatureSet:
         if len(set(self.names)) < len(self.names) or TARGET in self.names:
             raise ValueError(f"Feature names must differ from each other and from {TARGET!r}")
         for feature in self.features:
-            if getattr(feature, "measure", TARGET) not in MEASURES or getattr(feature, "rows", 1) < 1:
+            measure, rows = getattr(feature, "measure", TARGET), getattr(feature, "rows", 1)
+            if measure not in MEASURES or not isinstance(rows, int) or rows < 1:
                 raise ValueError(f"{feature.name!r} must look at earlier rows of one of {', '.join(MEASURES)}")
 
     @cached_property
@@ -181,6 +200,11 @@ class FeatureSet:
         """The names of the features that are not columns of the panel."""
         return tuple(name for name in self.names if name not in COVARIATES)
 
+    @property
+    def coded(self) -> tuple[Feature, ...]:
+        """The features that are code of the caller's own, whose definitions cannot be saved."""
+        return tuple(feature for feature in self.features if "kind" not in _definition(feature))
+
     @cached_property
     def case_lags(self) -> dict[str, int]:
         """The lags of the target, by name. Training drops those that some series is too short for."""
@@ -212,7 +236,10 @@ class FeatureSet:
         """Every feature, from a row's covariates, month and past, and its defaults when ``forecasting``."""
         known = dict(row)
         for feature in sorted(self.features, key=lambda feature: isinstance(feature, Formula)):
-            value = feature.value(known, fn)
+            try:
+                value = feature.value(known, fn)
+            except KeyError as unknown:
+                raise ValueError(f"{feature.name!r} reads {unknown}, which is not defined before it") from unknown
             known[feature.name] = feature.cold_start(value, known, fn) if forecasting and self.cold_start else value
         return {name: known[name] for name in self.names}
 
@@ -226,12 +253,11 @@ class FeatureSet:
         saved = json.loads(definitions)
         if lost := [feature["name"] for feature in saved["features"] if "kind" not in feature]:
             raise UndefinedFeatureError(lost)
-        return cls(tuple(_defined(**feature) for feature in saved["features"]), saved["cold_start"])
+        return cls(tuple(_defined(**feature) for feature in saved["features"]), saved.get("cold_start", True))
 
     def digest(self) -> str:
         """A name that changes with any definition, also with one that is code."""
-        coded = (feature for feature in self.features if "kind" not in _definition(feature))
-        return digest(self.to_json(), *map(cloudpickle.dumps, coded))
+        return digest(self.to_json(), *map(cloudpickle.dumps, self.coded))
 
     def _of_kind(self, *kinds: type) -> list:
         return [feature for feature in self.features if isinstance(feature, kinds)]

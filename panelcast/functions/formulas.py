@@ -4,10 +4,12 @@ A formula is recorded by calling it on stand-ins. The result is a number, or a l
 """
 
 import operator
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from panelcast.functions.arithmetic import Arithmetic, Value
+from panelcast.functions.arithmetic import ON_COLUMNS, Arithmetic, Term, Value
 
 Tree = float | list
 
@@ -47,6 +49,13 @@ def record(rule: Callable[[Mapping[str, Value], Arithmetic], Value]) -> Tree | N
         return None
 
 
+def restore(tree: Tree) -> Callable[[Mapping[str, Value], Arithmetic], Value]:
+    """The rule that was recorded. It is tried once, so an unknown operation or a missing operand fails here."""
+    rule = partial(replay, tree)
+    rule(defaultdict(lambda: Term("NULL")), ON_COLUMNS)
+    return rule
+
+
 def replay(tree: Tree, row: Mapping[str, Value], fn: Arithmetic) -> Value:
     """What the recorded rule gives for ``row``."""
     if not isinstance(tree, list):

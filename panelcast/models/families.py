@@ -101,6 +101,19 @@ FAMILIES = {
 }
 
 
+@dataclass(frozen=True)
+class LeastSquares:
+    """Ordinary least squares with an intercept and no penalty, as a regressor that replaces the search."""
+
+    def fit(self, vectors: DataFrame) -> Linear:
+        return _fit_line(LinearRegression(solver="normal"), vectors)
+
+
+def _fit_line(estimator: LinearRegression, vectors: DataFrame) -> Linear:
+    line = estimator.fit(vectors)
+    return Linear(line.intercept, tuple(line.coefficients.toArray().tolist()))
+
+
 def labelled_vectors(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``features`` and ``label``, as MLlib reads them."""
     return rows.select(as_vector([quoted(name) for name in names]), "label")
@@ -127,8 +140,7 @@ def fit_family(
     """Fit a family with some of its settings. Only one that stops early looks at the ``validation`` rows."""
     estimator = family.estimator(**settings)
     if isinstance(estimator, LinearRegression):
-        line = estimator.fit(vectors)
-        return Linear(line.intercept, tuple(line.coefficients.toArray().tolist()))
+        return _fit_line(estimator, vectors)
     if family.stops_early and validation is not None:
         held = labelled_vectors(validation, names).selectExpr("*", "true")
         vectors = vectors.selectExpr("*", "false AS is_validation").union(held)
