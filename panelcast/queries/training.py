@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.features import STANDARD
+from panelcast.features import STANDARD, Covariate, FeatureSet, LogLag
 from panelcast.functions.metrics import OBJECTIVES
-from panelcast.functions.sql import text
+from panelcast.functions.sql import quoted, text
 from panelcast.models.analogues import AnalogueRegressor
+from panelcast.models.families import LeastSquares
 from panelcast.models.fitting import Regressor, fit_model, fit_regressor
 from panelcast.models.model import Model
+from panelcast.models.tuning import SIZE_GRID, GridPoint
 from panelcast.operators.evaluation import with_actuals, with_baseline
 from panelcast.operators.forecast import forecast
 from panelcast.operators.scoring import score
@@ -29,12 +31,19 @@ from panelcast.plans.training import (
     train,
     training_report,
 )
+from panelcast.plans.tuning import tune
 from panelcast.queries.dataset import Dataset
 from panelcast.queries.evaluation import BACKTEST_ORIGINS
+from panelcast.queries.features import SEASONAL
 from panelcast.runtime import materialize, together
-from panelcast.schema import ROW_KEY
+from panelcast.schema import ROW_KEY, TARGET
 from panelcast.sources.model_store import load_model, save_model
 
+# The yearly cycle, with the month's rain and the latest cases on the scale of the label, which suits a linear model.
+SEASONAL_AND_RECENT = FeatureSet(
+    (Covariate("rainfall"), *SEASONAL.features, LogLag("log_cases_lag_1", TARGET, 1)), cold_start=False
+)
+
 
 def saved_and_loaded(data: Dataset, model: Model) -> Model:
     """Save a model that this run has fitted, and return the copy that a later run would see."""
@@ -94,6 +103,14 @@ def model_search(
     return finalists.drop("objective", "settings", "fit_seconds", "is_family_best")
 
 
+def tune_model_settings(
+    spark: SparkSession, data_dir: str, grid: Sequence[GridPoint] = SIZE_GRID, objective: str = "rmse"
+) -> DataFrame:
+    """Rank every depth and number of trees in a grid on the rows that are not held out, and save the best."""
+    data = Dataset(spark, data_dir)
+    return tune(data.labelled().where("NOT is_holdout"), data.output("tuning"), grid, objective)
+
+
 def time_budget_search(
     spark: SparkSession, data_dir: str, evaluation_seconds: int = EVALUATION_SECONDS, final_seconds: int = FINAL_SECONDS
 ) -> DataFrame:
@@ -134,6 +151,17 @@ def train_then_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _beside_actuals(data, forecasts, trained.metrics["mean_label"])
 
 
+def custom_feature_bundle(spark: SparkSession, data_dir: str, features: FeatureSet = SEASONAL_AND_RECENT) -> DataFrame:
+    """Train least squares on the caller's features, then forecast and explain from nothing but the saved files."""
+    data = Dataset(spark, data_dir)
+    folder, history = data.output("run"), data.path("case_history")
+    options = TrainingOptions(features, lags=tuple(features.case_lags.values()), regressor=LeastSquares())
+    train_rows = train(spark, history, f"{folder}/model", options).metrics["usable_rows"]
+    forecasts = predict(spark, f"{folder}/model", history, data.path("future_climate"), f"{folder}/forecasts.csv")
+    shown = map(quoted, features.names)
+    return forecasts.selectExpr(*ROW_KEY, "step", f"{train_rows:d}L AS train_rows", *shown, "sample_0")
+
+
 def _forecast_with(data: Dataset, regressor: Regressor) -> DataFrame:
     def fit() -> tuple[Model, float]:
         rows = materialize(usable_rows(data.history()), "labelled")

@@ -3,17 +3,22 @@
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from panelcast.features import STANDARD
 from panelcast.models import families
+from panelcast.models.tuning import GridPoint, tree_grid
 from panelcast.queries import exports_sql, inputs_sql, training, updates_sql
 from panelcast.queries.dataset_sql import FUTURE, LABELLED, features_of, statement
+from tests.seasonal_by_hand import seasonal_forecasts
 from tests.support import queries_of
 
 NAMES = list(STANDARD.names)
 FAMILIES = ["boosted_deep", "boosted_shallow", "extra_trees", "linear", "random_forest"]
 BRIEF_SEARCH = partial(training.time_budget_search, evaluation_seconds=2, final_seconds=5)
+SMALL_GRID = [GridPoint("linear"), *tree_grid({name: (2, 3) for name in FAMILIES if name != "linear"}, (3, 6))]
+BRIEF_TUNING = partial(training.tune_model_settings, grid=SMALL_GRID)
 
 
 def rms(values):
@@ -48,7 +53,8 @@ def assert_beats_baseline(forecasts, mean_label):
 
 @pytest.fixture(scope="module", autouse=True)
 def _queries(tables):
-    with tables.running_ahead((queries_of(training) | {"time_budget_search": BRIEF_SEARCH}).values()):
+    brief = {"time_budget_search": BRIEF_SEARCH, "tune_model_settings": BRIEF_TUNING}
+    with tables.running_ahead((queries_of(training) | brief).values()):
         yield
 
 
@@ -98,6 +104,21 @@ def test_model_search(tables, labelled):
     assert board.validation_loss["ensemble"] == board.validation_loss.min() <= 0.8 * board.baseline_loss["ensemble"]
 
 
+def test_tuning_ranks_every_point_of_the_grid(tables, labelled):
+    board = tables.run(BRIEF_TUNING).sort_values(["validation_rmse", *GridPoint._fields])
+    seen = labelled[~labelled.is_holdout]
+    fit, validation = seen.label[~seen.is_validation], seen.label[seen.is_validation]
+    assert sorted(zip(board.family, board.max_depth, board.tree_count)) == sorted(SMALL_GRID)
+    assert list(board.place) == list(range(1, len(SMALL_GRID) + 1))
+    assert (set(board.fit_rows), set(board.validation_rows)) == ({len(fit)}, {len(validation)})
+    assert board.baseline_rmse.to_numpy() == pytest.approx(rms(validation - fit.mean()))
+    for family, own in board[board.family != "linear"].groupby("family"):
+        errors = own.pivot(index="max_depth", columns="tree_count", values="fit_rmse")
+        assert own.validation_rmse.min() <= 0.8 * own.baseline_rmse.min()
+        assert (errors.loc[3] < errors.loc[2]).all()
+        assert not family.startswith("boosted") or (errors[6] < errors[3]).all()
+
+
 def test_timed_search_keeps_the_best_of_what_it_had_time_for(tables):
     board = tables.run(BRIEF_SEARCH)
     assert board.groupby("stage").time_limit_seconds.first().to_dict() == {"evaluation": 2, "final": 5}
@@ -137,6 +158,15 @@ def test_forecasts_of_a_new_model_beat_the_baseline(tables, history, query, lags
     assert_beats_baseline(got, usable_part(tables, history, lags)[1].label.mean())
 
 
+def test_forecasts_from_saved_feature_definitions(tables, history):
+    future = tables.sql(statement(FUTURE, "FROM future"))
+    both = tables.run(training.custom_feature_bundle), seasonal_forecasts(history, future)
+    got, wanted = (rows.set_index("row_id").sort_index() for rows in both)
+    finite = wanted.sample_0.notna()
+    assert got.sample_0.notna().equals(finite)
+    pd.testing.assert_frame_equal(got[finite], wanted[finite], check_dtype=False, rtol=1e-7, atol=1e-6)
+
+
 def test_export_to_forecast(tables):
     panel = tables.sql(exports_sql.CONVERT_WIDE_EXPORT).sort_values(["location", "time_period"]).assign(row_id=0)
     is_future = panel.time_period.isin(sorted(set(panel.time_period))[-6:])
