@@ -29,6 +29,9 @@ PREFERRED_SETTINGS = {
 PLENTY_OF_TASKS = 256
 TASK_GROWTH = 25
 
+# Every running fit caches its own copy of the rows, so a large grid takes turns.
+ACTIONS_AT_ONCE = 16
+
 
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -97,6 +100,6 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that each fills the cores the others leave idle."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
