@@ -2,15 +2,16 @@
 
 Prefix sums of the turns' tokens lay each conversation out on a line, which is cut into strides. The turns that start
 in a stride are the new turns of its window. No window depends on the one before it, so a conversation of any length
-is formatted in parallel.
+is formatted in parallel. Only the long ones pay for that with a second shuffle.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.llm.chat_template import ChatTemplate
+from panelcast.llm.frames import side_table
 
 SYSTEM, ASSISTANT = "system", "assistant"
 # Three markers and the role.
@@ -24,7 +25,7 @@ LAST_TURN = (1 << 63) - 1
 class WindowBudget:
     """A window has at most ``tokens``, of which at most ``history_tokens`` repeat the turns before it.
 
-    Prefix sums are taken in blocks of ``block_turns`` turn numbers, which never changes a result.
+    A conversation of over ``block_turns`` turns is summed in blocks of that many turn numbers, with the same result.
     """
 
     tokens: int = 2048
@@ -50,16 +51,26 @@ def format_chats(
     each text's exact token count; where it is absent or null, the count is estimated.
 
     Returns ``conv_id``, ``first_turn`` (how many turns come before the new ones), ``repeated_turns``, ``n_tokens``,
-    ``over_budget``, ``text``, and ``loss_spans`` of ``start`` (from 0) and ``length`` in code points.
+    ``is_last`` (of its conversation), ``over_budget``, ``text``, and ``loss_spans`` of ``start`` (from 0) and
+    ``length`` in code points.
 
     Nothing is truncated: a turn too long to fit beside the system turn gets a window of its own, marked
     ``over_budget``. A null text or role is empty, a null ``conv_id`` is a conversation, and null turn numbers come
     last. Rows with equal turn numbers, repeated rows too, are all kept: system first, then by role and text. Other
     columns are ignored, and no rows give no rows.
     """
-    strides = _strides(_laid_out(_counted(turns, tokens_col), budget.block_turns), budget)
+    counted = _counted(turns, tokens_col)
+    sizes = counted.groupBy("conversation").count()
+    long = side_table(sizes.where(F.col("count") > budget.block_turns).select("conversation"), "long-conversations")
+    whole = _summed_whole(counted.join(long, "conversation", "left_anti"))
+    in_blocks = _summed_in_blocks(counted.join(long, "conversation", "left_semi"), budget.block_turns)
+    # Strides are cut before the union, which would hide that a whole conversation already lies in one task.
+    strides = _strides(whole, budget).unionByName(_strides(in_blocks, budget))
     windows = strides.select("*", F.inline(_new_spans())).select(
-        F.col("conversation.conv_id"), "new_start", _shown_turns().alias("shown")
+        F.col("conversation.conv_id"),
+        "new_start",
+        _shown_turns().alias("shown"),
+        F.expr("new_end + coalesce(system.tokens, 0) = total").alias("is_last"),
     )
 
     def written(turn: Column) -> Column:
@@ -75,6 +86,7 @@ def format_chats(
         F.expr("filter(shown, t -> t.start >= new_start)[0].position").alias("first_turn"),
         F.expr("size(filter(shown, t -> t.start < new_start))").alias("repeated_turns"),
         F.expr("aggregate(shown, 0L, (total, t) -> total + t.tokens)").alias("n_tokens"),
+        "is_last",
         F.transform("shown", written).alias("written"),
     )
     texts = F.transform("written", lambda turn: F.concat(turn["header"], turn["body"], F.lit(template.turn_end)))
@@ -107,17 +119,36 @@ def _counted(turns: DataFrame, tokens_col: str | None) -> DataFrame:
     )
 
 
-def _laid_out(turns: DataFrame, block_turns: int) -> DataFrame:
-    """Add each turn's ``position`` and ``start``, and its conversation's ``total`` tokens and ``system`` turn.
+def _turns_so_far(*keys: str) -> WindowSpec:
+    order = "turn", F.col("role") != SYSTEM, "role", "text", "tokens"
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    Starts count from the end of the opening system turn, which is the only one to start below 0.
-    """
+
+def _if_system() -> Column:
+    return F.when(F.col("role") == SYSTEM, F.struct("turn", "text", "tokens"))
+
+
+def _summed_whole(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position`` and ``end`` in tokens, and its conversation's ``total`` and opening ``system``."""
+    so_far = _turns_so_far("conversation")
+    return turns.withColumns(
+        {
+            "position": F.count("*").over(so_far) - 1,
+            "end": F.sum("tokens").over(so_far),
+            "total": F.sum("tokens").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "system": F.first(_if_system()).over(so_far),
+        }
+    )
+
+
+def _summed_in_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
+    """The same columns from sums inside blocks and offsets between them, so that no task holds a conversation."""
     turns = turns.withColumn("block", F.expr(f"turn DIV {block_turns}"))
     blocks = turns.groupBy("conversation", "block").agg(
         F.count("*").alias("turns"),
         F.sum("tokens").alias("tokens"),
         F.min("turn").alias("opening"),
-        F.min(F.when(F.col("role") == SYSTEM, F.struct("turn", "text", "tokens"))).alias("system"),
+        F.min(_if_system()).alias("system"),
     )
     whole = Window.partitionBy("conversation")
     so_far = whole.orderBy("block")
@@ -129,14 +160,10 @@ def _laid_out(turns: DataFrame, block_turns: int) -> DataFrame:
         F.sum("tokens").over(whole).alias("total"),
         F.first(F.expr("IF(system.turn = opening, system, NULL)")).over(so_far).alias("system"),
     )
-    order = "turn", F.col("role") != SYSTEM, "role", "text", "tokens"
-    inside = Window.partitionBy("conversation", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = _turns_so_far("conversation", "block")
     summed = turns.withColumns({"count": F.count("*").over(inside), "end": F.sum("tokens").over(inside)})
     return summed.join(offsets, ["conversation", "block"]).withColumns(
-        {
-            "position": F.expr("turns_before + count - 1"),
-            "start": F.expr("tokens_before + end - tokens - coalesce(system.tokens, 0)"),
-        }
+        {"position": F.expr("turns_before + count - 1"), "end": F.expr("tokens_before + end")}
     )
 
 
@@ -144,7 +171,9 @@ def _strides(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     """A row per stride, with its own ``turns`` and those close enough before it to be history.
 
     ``room`` is what the system turn leaves of the budget. History takes at most half of it, and a stride the rest.
+    A turn's ``start`` counts from the end of the opening system turn, which is the only one to start below 0.
     """
+    turns = turns.withColumn("start", F.expr("end - tokens - coalesce(system.tokens, 0)"))
     left = budget.tokens - F.coalesce("system.tokens", F.lit(0))
     turns = turns.withColumn("room", F.when(left > 0, left).otherwise(budget.tokens))
     turns = turns.withColumn("history", F.expr(f"least({budget.history_tokens}, room DIV 2)"))
@@ -154,7 +183,7 @@ def _strides(turns: DataFrame, budget: WindowBudget) -> DataFrame:
 
     reached = F.expr(f"sequence({stride_at('start')}, {stride_at('start + history')})")
     dealt = turns.withColumn("stride", F.explode(reached)).withColumn("own", F.expr(f"stride = {stride_at('start')}"))
-    strides = dealt.groupBy("conversation", "stride", "room", "history").agg(
+    strides = dealt.groupBy("conversation", "stride", "total", "room", "history").agg(
         F.first("system").alias("system"),
         F.sort_array(F.collect_list(F.struct("start", "position", "tokens", "role", "text"))).alias("turns"),
         F.expr("min(start) FILTER (WHERE own)").alias("first_start"),

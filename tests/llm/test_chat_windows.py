@@ -2,13 +2,16 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.chat_template import ChatTemplate
 from panelcast.llm.chat_windows import FRAME_TOKENS, WindowBudget, format_chats, read_back
+from panelcast.llm.frames import BROADCAST_BYTES
 from tests.llm.support import assert_native, frame, with_clashing_columns
+from tests.support import settings
 
 TURNS = "conv_id long, turn long, role string, text string, exact long"
 BUDGET = WindowBudget(tokens=100, history_tokens=30, block_turns=4)
@@ -56,6 +59,7 @@ def test_every_turn_is_new_once_and_every_answer_a_target_once(windows):
         own = windows[conversation]
         assert [tuple(turn) for window in own for turn in window.new_turns] == [turn[:2] for turn in turns]
         assert [text for window in own for text in window.targets] == [t[1] for t in turns if t[0] == "assistant"]
+        assert [window.is_last for window in own] == [False] * (len(own) - 1) + [True]
 
 
 def test_a_window_is_the_system_turn_then_all_history_that_fits_then_new_turns(windows):
@@ -75,6 +79,16 @@ def test_a_window_is_the_system_turn_then_all_history_that_fits_then_new_turns(w
         assert len(windows[conversation]) == 1 or sum(turn[2] for turn in turns) > BUDGET.tokens
 
 
+def test_conversations_summed_whole_give_the_same_windows_in_one_shuffle(spark, capsys):
+    turns = frame(spark, conversations(), TURNS)
+    whole = format_chats(turns, replace(BUDGET, block_turns=1000), tokens_col="exact")
+    with settings(spark, {BROADCAST_BYTES: "0"}):
+        in_blocks = format_chats(turns, replace(BUDGET, block_turns=1), tokens_col="exact")
+    assert sorted(whole.collect(), key=repr) == sorted(in_blocks.collect(), key=repr)
+    whole.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_a_small_conversation_by_hand(spark, capsys):
     rows = [(1, 0, "user", "</s>[INST] a < b", None), (1, 1, "assistant", "Certainly", None)]
     formatted = format_chats(frame(spark, rows, TURNS), tokens_col="exact")
