@@ -4,11 +4,11 @@ A copy loses all its lines to line dedup. A near copy loses only those it did no
 longer resembles the original, so no later search for near duplicates would find it. Such remnants are dropped here.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import document_key, keyed_texts, let, side_table
-from panelcast.llm.jaccard_join import Similarity
+from panelcast.llm.frames import document_key, keyed_texts, side_table
+from panelcast.llm.jaccard_join import Similarity, near_duplicate_groups
 from panelcast.llm.line_dedup import Chunking, find_cuts, suspect_texts, without_spans
 from panelcast.runtime import materialize
 
@@ -18,44 +18,26 @@ def cut_chunks_and_drop_remnants(
 ) -> DataFrame:
     """Cut from ``text`` what ``remove_repeated_chunks`` cuts, in the order of ``doc_id``, and return the same columns.
 
-    A document that was cut goes if it is now blank, or if it had the ``similarity`` to another document that keeps its
-    longest chunk. That is one comparison per cut document. Documents that lose nothing stay, null and empty ones too.
-    Repeated rows share their fate, and null ids come first.
-
-    The corpus is joined twice: to set aside the texts that may repeat, and to apply all that was decided on those.
+    The exact join groups all uncut texts by ``similarity``. A cut can break the links of a group, so of a group with a
+    cut document only the first stays. A document that its cuts leave blank goes too. Groups that lose no line stay
+    whole, as do null and empty texts. Repeated rows share their fate, and null ids come first.
     """
-    suspects = materialize(suspect_texts(keyed_texts(documents, "doc_id", "text"), chunking), "suspect-texts")
-    cuts = materialize(find_cuts(suspects, chunking), "cuts")
-    remnants = _remnants(suspects.select("key", "text"), cuts, similarity).withColumn("is_remnant", F.lit(True))
-    decisions = side_table(cuts.drop("keeper").join(remnants, "key", "left"), "cut-decisions")
+    texts = keyed_texts(documents, "doc_id", "text")
+    cuts = materialize(find_cuts(suspect_texts(texts, chunking), chunking).drop("keeper"), "cuts")
+    remnants = _remnants(texts, cuts, similarity).withColumn("is_remnant", F.lit(True))
+    decisions = side_table(cuts.join(remnants, "key", "full"), "cut-decisions")
 
     rows = documents.select(document_key(documents, "doc_id", "text").alias("key"), F.struct("*").alias("row"))
     rest = without_spans(F.col("row.text"), F.col("spans"))
-    stays = F.col("spans").isNull() | (F.col("is_remnant").isNull() & rest.rlike(r"\S"))
+    stays = F.col("is_remnant").isNull() & (F.col("spans").isNull() | rest.rlike(r"\S"))
     kept = rows.join(decisions, "key", "left").where(stays)
     return kept.select(F.col("row").withField("text", rest).alias("row")).select("row.*")
 
 
 def _remnants(texts: DataFrame, cuts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``key`` of each cut text that is like its keeper. The keepers are stored, so a hot one can be split."""
-    links = cuts.where("keeper != key").select("key", "keeper")
-    keepers = texts.toDF("keeper", "kept_text").join(side_table(links.select("keeper").distinct(), "keepers"), "keeper")
-    keepers = materialize(keepers.dropDuplicates(["keeper"]), "keeper-texts")
-    pairs = texts.join(side_table(links, "keeper-links"), "key").join(keepers, "keeper")
-    return pairs.where(_alike(F.col("text"), F.col("kept_text"), similarity)).select("key").distinct()
-
-
-def _alike(one: Column, other: Column, similarity: Similarity) -> Column:
-    """Whether two texts have the similarity, and neither is over twice as long as the other."""
-
-    def runs(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - similarity.shingle_words + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, similarity.shingle_words)))
-
-    def reach(sets: Column) -> Column:
-        shared, union = F.array_intersect(sets[0], sets[1]), F.array_union(sets[0], sets[1])
-        return F.size(shared) * 100.0 >= F.size(union) * float(similarity.percent)
-
-    sizes = F.octet_length(one), F.octet_length(other)
-    both = F.array(*(let(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), runs) for text in (one, other)))
-    return F.when(one == other, True).when(F.greatest(*sizes) / 2 <= F.least(*sizes), let(both, reach))
+    """The ``key`` of all but the first text in each group of near copies that has a cut."""
+    # Keys serve as ids, so that a group's first text is also the first for the cuts, even under a null or repeated id.
+    groups = near_duplicate_groups(texts, similarity, id_col="key")
+    groups = materialize(groups.select("key", "component_id"), "uncut-groups")
+    cut_groups = side_table(groups.join(cuts, "key", "left_semi").select("component_id").distinct(), "cut-groups")
+    return groups.where("key != component_id").join(cut_groups, "component_id").select("key").distinct()

@@ -3,13 +3,13 @@
 from panelcast.llm import frames, line_dedup, remnants
 from panelcast.llm.remnants import cut_chunks_and_drop_remnants
 from panelcast.runtime import materialize
-from tests.llm.support import frame, in_any_order, prose
+from tests.llm.support import frame, in_any_order, prose, shingles
 from tests.support import settings
 
 NO_BROADCASTS = {frames.BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def test_remnants_go_and_quotations_are_cut_in_three_reads_of_the_corpus(spark, monkeypatch):
+def test_remnants_go_and_quotations_are_cut_in_three_reads_besides_those_of_the_join(spark, monkeypatch):
     original, twice = f"{prose(1, 200)}\n{prose(2, 60)}", prose(3, 60)
     untouched = [(None, original), (None, original), (1, prose(4, 80)), (2, None), (3, "")]
     copies = [(4, original), (5, f"{original} more"), (5, f"{original} more")]
@@ -28,3 +28,26 @@ def test_remnants_go_and_quotations_are_cut_in_three_reads_of_the_corpus(spark,
         found = cut_chunks_and_drop_remnants(corpus).collect()
     assert in_any_order(found) == in_any_order(untouched + [(6, prose(5, 200))] * 2 + [(7, f"{twice}\nand")])
     assert readers == ["line-hashes", "suspect-texts"]
+
+
+def jaccard(one, other):
+    return len(shingles(one, 5) & shingles(other, 5)) / len(shingles(one, 5) | shingles(other, 5))
+
+
+def test_a_large_group_goes_although_unlike_variants_keep_the_longest_chunks(spark):
+    body = [prose(f"body/{at}", 55) for at in range(16)]
+    original, variants = "\n".join(body), []
+    for pair in range(150):
+        added = prose(f"added/{pair}", 60)
+        keeper = " ".join([prose(f"keeper/{pair}", 30), *body[1:]])
+        later = " ".join([*body[:-1], prose(f"later/{pair}", 70)])
+        variants += [f"{keeper}\n{added}", f"{later}\n{added}"]
+        assert jaccard(*variants[-2:]) < 0.8 <= min(jaccard(original, variant) for variant in variants[-2:])
+    assert cut_chunks_and_drop_remnants(frame(spark, enumerate([original, *variants]))).collect() == [(0, original)]
+
+
+def test_links_that_a_cut_would_break_are_followed_before_it(spark):
+    quote, own, unnamed = prose(1, 60), prose(2, 100), f"{prose(3, 200)}\n{prose(4, 60)}"
+    rows = [(0, quote), (1, f"{own}\n{quote}"), (2, f"{own} {quote}"), (None, unnamed), (3, f"{unnamed} more")]
+    found = cut_chunks_and_drop_remnants(frame(spark, rows)).collect()
+    assert in_any_order(found) == in_any_order([(0, quote), (1, own), (None, unnamed)])
