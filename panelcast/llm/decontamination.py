@@ -24,7 +24,8 @@ class LeakRule:
     Consistent windows of ``window_words`` must cover ``enough_words`` of the item, or ``enough_share`` of it.
     An item shorter than a window must match whole, and one below ``least_words`` is too short to be evidence.
     ``consistency`` is the least ratio of distinct slot values, on either side, to distinct replacements; below 1 it
-    forgives values that are equal by chance.
+    forgives values that are equal by chance. Slots alone would match any row of any table, so changed values count
+    only if the match has ``least_fixed`` words that are no slots.
     """
 
     window_words: int = 8
@@ -32,6 +33,7 @@ class LeakRule:
     enough_share: float = 0.8
     least_words: int = 5
     consistency: float = 0.8
+    least_fixed: int = 2
 
     def __post_init__(self) -> None:
         if not 1 <= self.least_words <= self.window_words:
@@ -48,8 +50,8 @@ def find_leaks(
     """Compare every whole text with every ``item_id`` and ``text`` of ``benchmark``, ignoring case and punctuation.
 
     Returns every row with ``contaminated`` and ``n_items``, and for its best covered item ``item_id``, ``coverage``
-    (the share of the item's words) and ``reparameterised`` (whether a slot value differs). These replace columns of the
-    same names. Ties go to the smallest item id, and items with equal texts count as one.
+    (the share of the item's words) and ``reparameterised`` (whether that takes a changed slot value). These replace
+    columns of the same names. Ties go to the smallest item id, and items with equal texts count as one.
 
     Null and empty texts match nothing, on either side. Rows are judged by text alone, so null and repeated ids and
     repeated rows are no different from others. An empty benchmark leaves every document clean.
@@ -77,8 +79,10 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     windows = _windows(with_template(texts), widths or [rule.window_words])
     alignments = _consistent_alignments(_sieved(windows, items).join(items, "window"), rule)
 
+    verbatim = F.size(_union(F.when(~F.col("changed"), F.col("covered"))))
+    covered = F.when(F.size(_union("fixed")) >= rule.least_fixed, F.size(_union("covered"))).otherwise(verbatim)
     per_item = alignments.groupBy("key", "item").agg(
-        F.size(_union("covered")).alias("covered"), F.max("changed").alias("reparameterised")
+        covered.alias("covered"), (covered > verbatim).alias("reparameterised")
     )
     coverage = F.col("covered") / F.col("item.length")
     found = per_item.where((F.col("covered") >= rule.enough_words) | (coverage >= rule.enough_share))
@@ -88,13 +92,21 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The windows of every item. Names are told by their case, so an item is also indexed in uniform cases."""
+    """The windows of every item. Names are told by their case, so an item is also indexed in uniform cases.
+
+    A dense window has only its literal hash if the item has too few fixed words for any other match, or if it was put
+    in title case here, which turns ordinary words into names that any headline would fill.
+    """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     spellings = F.explode(F.array("text", F.lower("text"), F.upper("text"), F.initcap("text")))
-    templates = with_template(items.select("item_id", F.xxhash64("text").alias("fingerprint"), spellings.alias("text")))
-    item = F.struct("item_id", "fingerprint", F.size("words").alias("length")).alias("item")
+    spelled = items.select("item_id", F.col("text").alias("written"), spellings.alias("text"))
+    templates = with_template(spelled.withColumn("retitled", F.expr("text != written AND text = initcap(written)")))
+    item = F.struct("item_id", F.xxhash64("written").alias("fingerprint"), F.size("words").alias("length"))
+    fixed = F.size(F.filter("template", lambda entry: ~is_slot(entry)))
+    may_vary = ~F.col("retitled") & (fixed >= rule.least_fixed)
     widths = list(range(rule.least_words, rule.window_words + 1))
-    windows = _windows(templates.select(item, "words", "template"), widths)
+    windows = _windows(templates.select(item.alias("item"), may_vary.alias("may_vary"), "words", "template"), widths)
+    windows = windows.where("may_vary OR literal OR NOT dense")
     widest = windows.where(F.size("words") == F.least("item.length", F.lit(rule.window_words)))
     return widest.groupBy("window", "item", F.col("place").alias("item_place")).agg(F.min("words").alias("item_words"))
 
@@ -102,7 +114,7 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     """A row per run of words of these ascending widths: its ``place``, hash (``window``), ``words`` and ``template``.
 
-    A window that is mostly slots, such as a row of a table, would match far too much, so it is hashed by its words.
+    Every run is hashed by its template. One that is mostly slots (``dense``) gets a second row with a ``literal`` hash.
     """
 
     def cut(array: Column | str) -> Column:
@@ -112,8 +124,9 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     last = F.greatest(F.size("words") - widths[0], F.lit(0))
     places = marked.withColumn("place", F.explode(F.sequence(F.lit(0), last)))
     places = places.withColumn("width", F.explode(F.lit(widths))).where("place + width <= size(words)")
-    mostly_slots = 2 * F.size(F.array_remove(cut("is_slot"), False)) > F.col("width")
-    window = F.xxhash64(cut(F.when(mostly_slots, F.col("words")).otherwise(F.col("template"))))
+    places = places.withColumn("dense", 2 * F.size(F.array_remove(cut("is_slot"), False)) > F.col("width"))
+    places = places.withColumn("literal", F.explode(F.expr("IF(dense, array(false, true), array(false))")))
+    window = F.xxhash64(cut(F.when(F.col("literal"), F.col("words")).otherwise(F.col("template"))))
     return places.withColumns({"window": window, "words": cut("words"), "template": cut("template")})
 
 
@@ -128,23 +141,30 @@ def _sieved(windows: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _consistent_alignments(matches: DataFrame, rule: LeakRule) -> DataFrame:
-    """Per alignment: the places of the item that it ``covered``, and whether it ``changed`` a value."""
+    """Per alignment: the item's places that it ``covered``, the ``fixed`` ones, and whether it ``changed`` a value.
+
+    Literal matches align among themselves, so that the values around them cannot spoil them.
+    """
+    covered = F.expr("sequence(item_place, item_place + size(item_words) - 1)")
     replacements = F.zip_with("item_words", "words", lambda old, new: F.concat_ws(" ", old, new))
     windows = matches.select(
         "key",
         "item",
         (F.col("place") - F.col("item_place")).alias("shift"),
-        F.expr("sequence(item_place, item_place + size(item_words) - 1)").alias("covered"),
+        "literal",
+        covered.alias("covered"),
+        F.filter(covered, lambda _, k: ~is_slot(F.col("template")[k])).alias("fixed"),
         F.filter(replacements, lambda _, k: is_slot(F.col("template")[k])).alias("replacements"),
     )
-    alignments = windows.groupBy("key", "item", "shift").agg(
-        _union("covered").alias("covered"), _union("replacements").alias("replacements")
+    alignments = windows.groupBy("key", "item", "shift", "literal").agg(
+        *(_union(name).alias(name) for name in ("covered", "fixed", "replacements"))
     )
     old, new = (F.expr(f"transform(replacements, pair -> substring_index(pair, ' ', {side}))") for side in (1, -1))
     values = F.least(F.size(F.array_distinct(old)), F.size(F.array_distinct(new)))
-    return alignments.where(values >= rule.consistency * F.size("replacements")).withColumn("changed", old != new)
+    consistent = alignments.where(values >= rule.consistency * F.size("replacements"))
+    return consistent.withColumn("changed", old != new).where("size(fixed) > 0 OR NOT changed")
 
 
-def _union(arrays: str) -> Column:
+def _union(arrays: Column | str) -> Column:
     """The distinct elements of a group's arrays. The groups here are bounded by the length of an item."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))

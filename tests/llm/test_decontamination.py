@@ -62,6 +62,29 @@ def test_disguised_items_are_found_and_look_alikes_are_not(spark, capsys, broadc
     assert_native(leaks, capsys)
 
 
+def test_questions_dense_in_slots_are_found_with_other_values(spark):
+    def numbers(start, count=20):
+        return ", ".join(map(str, range(start, start + count)))
+
+    race = "{} ran {} {} in {} minutes and {} ran {} {} in {} minutes. Who was faster?"
+    relay = "Al ran 1 km in 7 minutes and Bo ran 2 km in 8 minutes and Cy ran 3 km in 9 minutes. Who won?"
+    mean = f"What is the mean of {numbers(0)}?"
+    items = [race.format("Tom", 5, "miles", 30, "Ann", 3, "miles", 20), mean, "Which gas makes bread dough rise?"]
+    cases = {
+        race.format("Raj", 8, "km", 45, "Ida", 6, "km", 35): (0, 1, True),
+        race.format("Raj", 8, "km", 8, "Raj", 8, "feet", 8): (None, 0, False),
+        f"What is the mean of {numbers(50)}?": (1, 1, True),
+        mean: (1, 1, False),
+        f"{numbers(2, 13)}, {numbers(70)}": (1, 13 / 25, False),
+        f"a table of {numbers(50)}": (None, 0, False),
+        "Which Town Has More Old Bridges?": (None, 0, False),
+    }
+    found = find_leaks(frame(spark, enumerate(cases)), frame(spark, enumerate(items), ITEMS)).collect()
+    assert {row.text: (row.item_id, row.coverage, row.reparameterised) for row in found} == cases
+    (copy,) = find_leaks(frame(spark, [(0, relay)]), frame(spark, [(0, relay)], ITEMS)).collect()
+    assert copy.contaminated and not copy.reparameterised
+
+
 def test_empty_tables(spark):
     assert drop_leaks(frame(spark, [(0, QUESTION)]), frame(spark, [], ITEMS)).collect() == [(0, QUESTION)]
     assert find_leaks(frame(spark, []), frame(spark, BENCHMARK, ITEMS)).collect() == []
