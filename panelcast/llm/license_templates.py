@@ -39,6 +39,11 @@ BSD_GRANT = (
     "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution."
 )
+# A template of its own: where each clause is a paragraph, only this one tells the two BSD licences apart.
+BSD_THIRD_CLAUSE = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
 
 # The granting passages of the licences' published texts and standard headers.
 GRANTS = {
@@ -51,10 +56,7 @@ GRANTS = {
         "governing permissions and limitations under the License."
     ),
     "BSD-2-Clause": BSD_GRANT,
-    "BSD-3-Clause": (
-        f"{BSD_GRANT} Neither the name of the copyright holder nor the names of its contributors may be used to "
-        "endorse or promote products derived from this software without specific prior written permission."
-    ),
+    "BSD-3-Clause": f"{BSD_GRANT} {BSD_THIRD_CLAUSE}",
     "GPL-2.0": GNU_GRANT.format("General", "2"),
     "GPL-3.0": GNU_GRANT.format("General", "3"),
     "ISC": (
@@ -88,4 +90,5 @@ def standard_templates() -> list[dict[str, str]]:
     """Records of ``license`` and ``text``: every name in every phrase, the SPDX tags, and the grants."""
     cited = [(spdx, phrase.format(name)) for spdx in NAMES for name in (spdx, *NAMES[spdx]) for phrase in PHRASES]
     tags = [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES]
-    return [{"license": spdx, "text": text} for spdx, text in (*cited, *tags, *GRANTS.items())]
+    grants = [*GRANTS.items(), ("BSD-3-Clause", BSD_THIRD_CLAUSE)]
+    return [{"license": spdx, "text": text} for spdx, text in (*cited, *tags, *grants)]

@@ -9,7 +9,13 @@ from panelcast.runtime import materialize, small_frame
 
 UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying|copyright)([-_][^/.]*+(\.\d++)?)?(\.(txt|md|rst|lesser))?$"
-CUE = r"(?i)licen[sc]|copyright|rights reserved|permission|redistribut|public domain|commons|\bcc[ -]?(by|0)|ed under"
+CUE = (
+    r"(?i)licen[sc]|copyright|rights\W++reserved|permission|redistribut|public\W++domain|commons|\bcc\W*+(by|0)"
+    r"|ed\W++under"
+)
+LINE_COMMENTS = r"(?m)^[ \t]*+(//|--|::|\.\.|[#;%!*'\"]|(?i:rem|dnl)\b).*+(?:\R[ \t]*+\1.*+)*+"
+BLOCK_COMMENT = r"(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|(\"{3}|'{3}).*?(?:\1|\z)"
+MARGIN = r"(?m)^[^\p{L}\p{N}\n]++"
 SENTENCE_END = r"(?<=\w\w[.!?])\s++(?=\p{Lu})"
 TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
 
@@ -23,8 +29,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Give every file a licence by the TF-IDF cosine of its notices to ``templates`` (``license``, ``text``).
 
-    A header is sought in the whole text, as the lines that speak of licensing; they are compared sentence by sentence
-    and all together. A licence file, such as ``LICENSE`` or ``COPYING.md``, is also compared whole. The closest
+    A header is sought in the whole text, by the words that speak of licensing. Each sentence, paragraph and comment
+    block with such a word is compared whole, however it is wrapped, and so are those lines, alone and all together.
+    A licence file, such as ``LICENSE`` or ``COPYING.md``, is also compared from start to end. The closest
     template wins, but any grant beats a bare "all rights reserved", and ties go to the first identifier. The default
     templates know the notices and grants of twenty common licences; pass full texts to recognise more.
 
@@ -71,10 +78,28 @@ def _with_passages(files: DataFrame) -> DataFrame:
         sentences = F.flatten(F.transform(lines, lambda line: cued(F.split(line, SENTENCE_END))))
         return F.array_append(sentences, F.array_join(lines, "\n"))
 
+    def within(sentences: Column) -> Column:
+        """The cued sentences, alone and together, and their whole stretch with the sentence that follows it."""
+
+        def stretch(places: Column) -> Column:
+            return F.slice(sentences, F.array_min(places), F.array_max(places) - F.array_min(places) + 2)
+
+        places = F.transform(sentences, lambda sentence, at: F.when(sentence.rlike(CUE), at + 1))
+        alone_and_together = let(cued(sentences), lambda found: F.array_append(found, F.array_join(found, " ")))
+        return F.array_append(alone_and_together, F.concat_ws(" ", let(places, stretch)))
+
+    def surroundings(comments: Column) -> Column:
+        bare = F.transform(F.array_append(comments, text), lambda block: F.regexp_replace(block, MARGIN, ""))
+        paragraphs = F.array_distinct(cued(F.flatten(F.transform(bare, lambda block: F.split(block, r"\n{2,}+")))))
+        parts = F.transform(paragraphs, lambda part: F.array_append(let(F.split(part, SENTENCE_END), within), part))
+        return F.concat(comments, F.flatten(parts))
+
     path, text = F.col("key.id"), F.coalesce("text", F.lit(""))
     is_license_file = F.coalesce(path.rlike(LICENSE_FILE), F.lit(False))
     whole = F.when(is_license_file, text).otherwise("")
-    passages = F.array_append(let(cued(F.split(text, "\n")), notices), whole)
+    comments = cued(F.concat(*(F.regexp_extract_all(text, F.lit(kind), 0) for kind in (LINE_COMMENTS, BLOCK_COMMENT))))
+    headers = F.concat(let(cued(F.split(text, "\n")), notices), let(comments, surroundings))
+    passages = F.array_append(F.when(text.rlike(CUE), headers).otherwise(F.array()), whole)
     folders = let(F.split(path, "/"), lambda names: F.slice(names, 1, F.array_size(names) - 1))
     return files.select(
         "key",

@@ -1,6 +1,7 @@
 """Licence matching and inheritance on a made-up tree of files."""
 
 import math
+import textwrap
 from collections import Counter
 
 import pytest
@@ -16,6 +17,15 @@ GPL_HEADER = """# This program is free software; you can redistribute it and/or
 # the Free Software Foundation; either version 2 of the License, or
 # (at your option) any later version.
 import os"""
+BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+    "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, "
+    "INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF "
+    "SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY "
+    "THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING "
+    "IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
 
 # Path, text, and the licence, origin and deciding file that are expected.
 TREE = [
@@ -51,6 +61,31 @@ def test_own_notices_win_and_the_nearest_licence_file_is_inherited(spark, capsys
     assert_native(scanned, capsys)
 
 
+def test_wrapped_headers_are_compared_whole(spark):
+    def wrapped(notice, width, margin=""):
+        lines = "\n\n".join(textwrap.fill(paragraph, width) for paragraph in notice.split("\n\n")).split("\n")
+        return "\n".join(margin + line for line in lines)
+
+    notices = [*GRANTS.items(), ("GPL-3.0", GRANTS["GPL-3.0"].replace(" of the License", ""))]
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        clauses = GRANTS[name].replace(" Redistributions", "\n\n* Redistributions")
+        notices.append((name, clauses.replace(" Neither", "\n\n* Neither") + f"\n\n{BSD_DISCLAIMER}"))
+    owner, code, rows = "Copyright (c) 2031 Example Authors", prose(0, 300), []
+    for name, notice in notices:
+        for width in (40, 60, 72):
+            layouts = {
+                "plain": f"{owner}\n\n{wrapped(notice, width)}\n\n{code}",
+                "hashes": f"# {owner}\n#\n{wrapped(notice, width, '# ')}\n{code}".replace("\n", "\r\n"),
+                "stars": f"{code}\n/*\n{wrapped(notice, width, ' * ')}\n */\n{code}",
+                "markup": f"{code}\n<!-- {wrapped(notice, width)} -->\n{code}",
+                "prose": f"{code}.\n{wrapped(notice, width)}\nRead on. Then {code}.",
+            }
+            rows += [(f"{name}/{len(notice)}/{width}/{layout}", text, name) for layout, text in layouts.items()]
+    gnu = GPL_HEADER.replace("2 of the License, or\n# (at your option)", "3, or (at your option)\n#")
+    found = scan_licenses(frame(spark, [*rows, ("gnu", gnu, "GPL-3.0")], f"{FILES}, wanted string")).collect()
+    assert [(row.path, row.license, row.cosine) for row in found if row.license != row.wanted] == []
+
+
 def test_every_template_is_closest_to_its_own_licence(spark):
     rows = [(f"{at}/LICENSE", known["text"], known["license"]) for at, known in enumerate(standard_templates())]
     found = scan_licenses(frame(spark, rows, f"{FILES}, wanted string")).collect()
