@@ -4,6 +4,8 @@ A rolling hash over the line hashes gives every *seam* between two lines a value
 a passage is cut at the same seams wherever it stands. A seam is a boundary if its value is a multiple of the chunk
 length, or if it occurs only once in the corpus. No repeated chunk can span such a seam, and cutting there frees the
 first and last lines of a passage from the unique text around it (after Kruus, Ungureanu and Dubnicki 2010).
+Where that text repeats too, as in a document that has a copy, no seam frees them, so every chunk is also sought
+wherever its first seam stands.
 
 Unwrapped text has a whole paragraph on one line and no seam inside it, so a long line is also a chunk by itself.
 """
@@ -64,7 +66,8 @@ def remove_repeated_chunks(
     documents = documents.drop("removed_chunks", "removed_lines", "kept_in")
     joined = documents.join(cuts, document_key(documents, id_col, text_col) == cuts["key"], "left")
     line_count = F.array_size(_line_numbers(cuts["spans"]))
-    seam_count = F.aggregate(cuts["spans"], F.lit(0), lambda total, span: total + span["lines"] - 1)
+    seams = F.transform(cuts["spans"], lambda span: span.withField("lines", span["lines"] - 1))
+    seam_count = F.array_size(_line_numbers(F.filter(seams, lambda span: span["lines"] > 0)))
     cleaned = {
         text_col: without_spans(documents[text_col], cuts["spans"]),
         "removed_chunks": F.coalesce(line_count - seam_count, F.lit(0)),
@@ -131,7 +134,10 @@ def _repeated_hashes(texts: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _chunk_spans(repeated: DataFrame, chunk_lines: int) -> DataFrame:
-    """Per document, the ``spans`` of its long lines and of the lines that seams hold together, two or more each."""
+    """Per document, the ``spans`` of its long lines and of the lines that seams hold together, two or more each.
+
+    A span found in one place is proposed in every place that starts with the same hash, so spans may overlap.
+    """
     in_order = Window.partitionBy("key", "width").orderBy("line")
     is_seam = F.col("width") == SEAM
     chosen = is_seam & (F.pmod("rolling", F.lit(chunk_lines)) == 0)
@@ -140,7 +146,10 @@ def _chunk_spans(repeated: DataFrame, chunk_lines: int) -> DataFrame:
     held = repeated.repartition("key").distinct().withColumn("cut", cut).where("NOT cut")
     run = F.col("line") - F.when(is_seam, F.row_number().over(in_order)).otherwise(0)
     runs = held.withColumn("run", run).groupBy("key", "width", "run")
-    spans = runs.agg(F.min("line").alias("first"), (F.count("*") + F.col("width") - 1).cast("int").alias("lines"))
+    lines = (F.count("*") + F.col("width") - 1).cast("int")
+    shapes = runs.agg(F.min_by("rolling", "line").alias("rolling"), lines.alias("lines"))
+    shapes = side_table(shapes.select("width", "rolling", "lines").distinct(), "chunk-shapes")
+    spans = repeated.join(shapes, ["width", "rolling"]).withColumnRenamed("line", "first")
     return spans.groupBy("key").agg(_spans())
 
 
@@ -151,7 +160,7 @@ def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
         return F.transform("spans", lambda s: s.withField("held", F.slice(lines, s["first"] + 1, s["lines"])))
 
     chunks = texts.select("key", F.inline(let(F.split("text", "\n"), cut)))
-    chunks = chunks.withColumn("content", F.array_join("held", "\n"))
+    chunks = chunks.where("size(held) = lines").withColumn("content", F.array_join("held", "\n"))
     filled = F.size(F.filter("held", lambda line: line.rlike(r"\S")))
     several_lines = (filled >= 2) & (F.length("content") >= chunking.min_chars)
     return chunks.where(several_lines | chunking.is_passage(F.col("content"))).drop("held")

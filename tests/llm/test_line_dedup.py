@@ -66,6 +66,22 @@ def test_a_paragraph_on_one_line_is_a_chunk_from_51_words_on(spark):
         assert (row.text, row.removed_chunks, row.removed_lines) == ("\n".join(left), chunks, len(before) - len(left))
 
 
+def test_a_short_passage_is_found_in_a_document_that_has_a_copy(spark):
+    """Each case is the lines before and the lines after."""
+    cases = []
+    for seed in range(12):
+        shared, head, tail, own = (lines(f"{name}/{seed}", 2 + seed % 3) for name in ("shared", "head", "tail", "own"))
+        copied, quoting = head + shared + tail, own + shared
+        if seed % 2:
+            cases += [(copied, copied), (copied, []), (quoting, own)]
+        else:
+            cases += [(quoting, quoting), (copied, head + tail), ([*copied, str(seed)], [str(seed)])]
+    found = remove_repeated_chunks(frame(spark, enumerate("\n".join(before) for before, _ in cases))).collect()
+    for row, (before, after) in zip(sorted(found), cases, strict=True):
+        assert (row.text, row.removed_lines) == ("\n".join(after), len(before) - len(after))
+        assert (row.removed_chunks > 0) == (before != after)
+
+
 def test_no_line_is_lost_from_the_corpus_however_passages_overlap(spark):
     draw, stock = random.Random(0), lines("stock", 40)
     spans = [[stock[start : start + draw.randint(1, 9)] for start in draw.sample(range(40), 3)] for _ in range(60)]
