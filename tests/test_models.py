@@ -85,6 +85,13 @@ def searched_trees(rows, time_limit):
     return search.search_models(rows, ["rainfall"], ["mae"], time_limit, families={"tree": tree}).leaderboard
 
 
+def test_the_default_grids_reach_large_forests_and_small_steps():
+    for name in ("random_forest", "extra_trees"):
+        assert max(entry["numTrees"] for entry in FAMILIES[name].grid) >= 24
+    assert any(entry["maxIter"] >= 16 and entry["stepSize"] <= 0.15 for entry in FAMILIES["boosted_deep"].grid)
+    assert sorted(entry["stepSize"] for entry in FAMILIES["boosted_shallow"].grid) == [0.2, 0.3, 0.4]
+
+
 def test_a_search_compares_the_whole_grid_and_keeps_its_best(four_levels):
     *candidates, blend = searched_trees(four_levels, None)
     assert [json.loads(candidate["settings"])["maxDepth"] for candidate in candidates] == [1, 2, 3]
