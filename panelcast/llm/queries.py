@@ -1,7 +1,7 @@
 """The corpus operators with production settings, as reports on a folder of Parquet tables.
 
 Each function takes ``(spark, data_dir)``. The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label).
+``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label).
 """
 
 import os
@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.decontamination import find_leaks
+from panelcast.llm.filter_audit import audit_filters
+from panelcast.llm.filter_signals import filter_signals
 from panelcast.llm.jaccard_join import Similarity, near_duplicate_groups
 from panelcast.llm.language_id import fit_language_model
 from panelcast.llm.line_dedup import remove_repeated_chunks
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.quality import QualityModel, fit_quality_model
+from panelcast.llm.secret_scan import STANDARD_PATTERNS, find_secrets
 from panelcast.llm.sharding import interleave_shards
 from panelcast.llm.token_ids import Tokenization
 from panelcast.llm.vector_dedup import near_duplicate_vectors
@@ -26,6 +29,15 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
 
+# When a document fails each cleaning filter: it is short, repetitive, shouts, has markup or is a copy.
+CLEANING_FILTERS = {
+    "A": "signals.words < 200",
+    "B": "100 * signals.distinct_words < 50 * signals.words",
+    "C": "100 * signals.capitals > 3 * signals.characters",
+    "D": "signals.has_markup",
+    "E": "signals.is_copy",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder."""
@@ -107,3 +119,32 @@ def texts_without_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFra
 def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which embeddings of the same label point almost the same way, and which one of each group to keep."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), MIN_COSINE, label_col="label")
+
+
+def cleaning_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each cleaning filter removes in every order, and how much of that was good or toxic."""
+    signals = filter_signals(read_table(spark, data_dir, "documents"), ["lang"])
+    marks = F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic")
+    labelled = signals.join(read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks), "doc_id", "left")
+    failures = {name: F.expr(fails) for name, fails in CLEANING_FILTERS.items()}
+    losses = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    return audit_filters(labelled, failures, F.coalesce("lang", F.lit("")), losses, separator="")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number of secrets in plain sight by kind, a digest of their spans, and all ``spans``."""
+
+    def listed(secrets: Column | str) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    return found.withColumn("plain", F.filter("secrets", lambda secret: F.size(secret["encodings"]) == 0)).select(
+        "doc_id",
+        *(count(pattern.kind) for pattern in STANDARD_PATTERNS),
+        F.sha2(listed("plain"), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+        (F.size("secrets") - F.size("plain")).cast("long").alias("n_encoded"),
+    )

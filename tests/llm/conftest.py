@@ -23,6 +23,6 @@ def corpus_dir():
 @pytest.fixture(scope="session")
 def duck(corpus_dir):
     connection = duckdb.connect()
-    for name in ("documents", "labels", "benchmark", "embeddings"):
+    for name in ("documents", "labels", "benchmark", "embeddings", "conversations"):
         connection.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
     return connection
