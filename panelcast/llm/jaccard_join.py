@@ -12,8 +12,9 @@ Spark partitions the inverted index by document and routes each search only to t
 No step can lose a link. Shingles are compared by 63-bit fingerprints, and whole sets by 128-bit digests.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,10 @@ from panelcast.runtime import materialize
 LIGHTEST_SET = 2048
 ANCHORS = 8
 NO_CORE = -1
+# A search from seeds that is still spreading after this many steps takes in all the rest, which loses no link.
+OUTWARD_STEPS = 4
+
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -97,6 +102,28 @@ def near_duplicate_groups(
     return groups.select(F.col("key.id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
 
 
+def groups_around(
+    documents: DataFrame,
+    seeds: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows of ``near_duplicate_groups`` whose group holds one of the ids in ``seeds``.
+
+    Only the sets that a chain of possible links connects to a seed are indexed and searched.
+    """
+    seeds = side_table(seeds.select(seeds[id_col].alias("seed")).distinct(), "seeds")
+
+    def sown(rows: DataFrame) -> DataFrame:
+        return rows.join(seeds, F.expr("key.id <=> seed"), "left_semi")
+
+    groups = materialize(_groups(keyed_texts(documents, id_col, text_col), similarity, sown), "seeded-groups")
+    wanted = side_table(sown(groups).selectExpr("component_id AS wanted").distinct(), "seeded-components")
+    groups = groups.join(wanted, F.expr("component_id <=> wanted"), "left_semi")
+    return groups.select(F.col("key.id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
+
+
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -128,8 +155,8 @@ def similar_pairs(
     )
 
 
-def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    index = _Index.build(texts, similarity)
+def _groups(texts: DataFrame, similarity: Similarity, sown: RowFilter | None = None) -> DataFrame:
+    index = _Index.build(texts, similarity, sown)
     components = with_component_ids(index.nodes.select("node", "id", "digest"), index.spanning_links())
     members = index.profiles.join(components.select("digest", "component_id"), "digest", "left")
     return members.select("key", "size", F.coalesce("component_id", "key.id").alias("component_id"))
@@ -150,12 +177,17 @@ class _Index:
     short_lists: DataFrame
 
     @classmethod
-    def build(cls, texts: DataFrame, similarity: Similarity) -> "_Index":
+    def build(cls, texts: DataFrame, similarity: Similarity, sown: RowFilter | None = None) -> "_Index":
+        """The index of all texts, or of those within reach of the rows that ``sown`` keeps."""
         numbered = _profiles(texts, similarity).withColumn("node", F.monotonically_increasing_id())
         profiles = materialize(numbered, "shingle-profiles")
         firsts = F.min("node").alias("node"), F.min("key.id").alias("id")
         nodes = materialize(profiles.where("size > 0").groupBy("digest").agg(*firsts), "shingle-nodes")
-        suspects = side_table(_screen(profiles.join(nodes.select("node"), "node")), "suspects")
+        suspects = _screen(profiles.join(nodes.select("node"), "node"))
+        if sown:
+            seeds = sown(profiles).selectExpr("digest", "true AS is_reached").distinct()
+            suspects = _within_reach(suspects.join(side_table(seeds, "seed-sets"), "digest", "left"))
+        suspects = side_table(suspects.select("node", "key"), "suspects")
         sets = materialize(_whole_sets(texts.join(suspects, "key").dropDuplicates(["node"]), similarity), "sets")
         return cls(similarity, profiles, nodes, sets, materialize(_short_lists(sets, similarity), "short-lists"))
 
@@ -234,11 +266,30 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _screen(profiles: DataFrame) -> DataFrame:
-    """The ``node`` and ``key`` of the distinct sets that share enough of their front with other fronts."""
+    """The profiles of the distinct sets that share enough of their front with other fronts."""
     owners = profiles.select("node", F.explode("front").alias("shingle")).groupBy("shingle")
     private = owners.agg(F.min("node").alias("node"), F.count("*").alias("owners")).where("owners = 1")
     counted = profiles.join(private.groupBy("node").count(), "node", "left")
-    return counted.where("coalesce(count, 0) <= spare").select("node", "key")
+    return counted.where("coalesce(count, 0) <= spare").drop("count")
+
+
+def _within_reach(profiles: DataFrame) -> DataFrame:
+    """The profiles that are marked ``is_reached``, and all that links from those may lead to.
+
+    Each step applies the screen to the fronts that the step before has reached, so it finds every partner of theirs.
+    """
+    waiting, reached = profiles.fillna(False, "is_reached"), []
+    for _ in range(OUTWARD_STEPS):
+        waiting = materialize(waiting, "fronts")
+        newest, waiting = waiting.where("is_reached"), waiting.where("NOT is_reached")
+        reached.append(newest)
+        if newest.isEmpty():
+            return reduce(DataFrame.unionByName, reached)
+        offered = materialize(newest.select(F.explode("front").alias("shingle")).distinct(), "offered-shingles")
+        met = waiting.select("node", F.explode("front").alias("shingle")).join(offered, "shingle").groupBy("node")
+        is_reached = F.expr("size(front) - coalesce(count, 0) <= spare")
+        waiting = waiting.join(met.count(), "node", "left").withColumn("is_reached", is_reached).drop("count")
+    return reduce(DataFrame.unionByName, reached, waiting)
 
 
 def _whole_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -12,7 +12,7 @@ Unwrapped text has a whole paragraph on one line and no seam inside it, so a lon
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import document_key, keyed_texts, let, side_table
@@ -26,41 +26,46 @@ LINE, SEAM = 1, 2
 class Chunking:
     """What counts as a chunk.
 
-    Inside a repeated passage, about one seam in ``chunk_lines`` is a boundary. A chunk needs two lines that are not
-    blank and ``min_chars`` characters, or else more than ``passage_words`` words.
+    Inside a repeated passage, about one seam in ``chunk_lines`` is a boundary. Where none comes, as among equal lines,
+    one is forced, so no chunk has over ``max_lines`` lines and the work per line is bounded. A chunk needs
+    ``min_chars`` characters, and two lines that are not blank or one of more than ``passage_words`` words.
     """
 
     chunk_lines: int = 4
     min_chars: int = 20
     passage_words: int = 50
+    max_lines: int = 16
 
     def __post_init__(self) -> None:
-        if self.chunk_lines < 2 or self.passage_words < 0:
-            raise ValueError("Need chunk_lines >= 2 and passage_words >= 0")
+        if not 2 <= self.chunk_lines < self.max_lines or self.passage_words < 0:
+            raise ValueError("Need 2 <= chunk_lines < max_lines and passage_words >= 0")
 
-    def is_passage(self, text: Column) -> Column:
-        """Whether a text has more than ``passage_words`` words."""
+    def substance(self, line: Column) -> Column:
+        """How many of a chunk's two lines a line makes up: none if it is blank, and both if it is a passage."""
         words = self.passage_words
-        return (F.octet_length(text) > 2 * words) & text.rlike(rf"^\s*+(?:\S++\s++){{{words}}}+\S")
+        is_passage = (F.octet_length(line) > 2 * words) & line.rlike(rf"^\s*+(?:\S++\s++){{{words}}}+\S")
+        return F.when(is_passage, 2).when(line.rlike(r"\S"), 1).otherwise(0)
 
 
 def remove_repeated_chunks(
     documents: DataFrame, chunking: Chunking = Chunking(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep the first occurrence of every chunk, by id and then by line, and remove the others from the texts.
+    """Remove from the texts every occurrence of a chunk but the first, by id and then by line.
 
-    Hashes merely propose chunks: one is removed only if its bytes equal those of its first occurrence. Lines end at
-    line feeds, and what remains is joined by them.
+    Hashes merely propose chunks: one is removed only if its bytes equal those of its first occurrence. Occurrences may
+    overlap, so of many equal lines in a row only the first stays. Lines end at line feeds, and what remains is joined
+    by them.
 
     Returns every row with all its columns, the cleaned text, ``removed_chunks``, ``removed_lines`` and ``kept_in``, the
-    id of the document that keeps its longest removed chunk; these replace columns of the same names. A long line inside
-    a removed chunk is not counted again.
+    id of the document that keeps its longest removed chunk; these replace columns of the same names. Overlapping chunks
+    count as one.
 
     Null and empty texts stay as they are, texts of any length are read whole, and one that loses every line becomes
     empty. Rows equal in id and text are one document and get equal results. Null ids come first, and different texts
     under one id are ordered by their hash. No rows give no rows.
     """
-    cuts = find_cuts(suspect_texts(keyed_texts(documents, id_col, text_col), chunking), chunking)
+    texts = keyed_texts(documents, id_col, text_col)
+    cuts = find_cuts(texts, chunk_places(texts, chunking))
     cuts = side_table(cuts.select("key", "spans", F.col("keeper.id").alias("kept_in")), "repeated-chunks")
 
     documents = documents.drop("removed_chunks", "removed_lines", "kept_in")
@@ -76,23 +81,51 @@ def remove_repeated_chunks(
     return joined.withColumns(cleaned).drop(cuts["key"], cuts["spans"])
 
 
-def suspect_texts(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """The rows of ``key`` and ``text`` in which the hashes propose chunks, with the ``spans`` of those."""
-    spans = _chunk_spans(_repeated_hashes(texts, chunking), chunking.chunk_lines)
-    return texts.join(side_table(spans, "chunk-spans"), "key")
+def chunk_places(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """The ``key`` and ``first`` line of every place where the hashes see a ``chunk`` of so many ``lines``."""
+    repeated = materialize(_repeated_hashes(texts, chunking).distinct(), "repeated-seams")
+    chunks = materialize(_distinct_chunks(repeated, chunking), "distinct-chunks")
+    lengths = side_table(chunks.groupBy("rolling").agg(F.collect_set("lines").alias("lengths")), "chunk-lengths")
 
+    def seam(steps: int) -> Column:
+        follows = F.lead("line", steps).over(_in_order()) == F.col("line") + steps
+        return F.when(follows, F.lead("rolling", steps).over(_in_order()))
 
-def find_cuts(suspects: DataFrame, chunking: Chunking) -> DataFrame:
+    ahead = F.array("rolling", *map(seam, range(1, chunking.max_lines - 1)))
+    starts = repeated.join(lengths, "rolling", "left").withColumn("ahead", ahead)
+    chunk = F.xxhash64(F.expr("slice(ahead, 1, lines - width + 1)")).alias("chunk")
+    proposed = starts.withColumn("lines", F.explode("lengths")).select("key", F.expr("line AS first"), "lines", chunk)
+    known = side_table(chunks.drop("rolling"), "known-chunks")
+    return materialize(proposed.join(known, ["chunk", "lines"]), "chunk-places")
+
+
+def later_places(places: DataFrame) -> DataFrame:
+    """The ``chunk_places`` that are not their chunk's first, with that one as ``kept``."""
+    place = F.struct("key", "first")
+    firsts = places.groupBy("chunk").agg(F.min(place).alias("kept"), F.count("*").alias("places"))
+    repeated = side_table(firsts.where("places > 1").drop("places"), "first-places")
+    return places.join(repeated, "chunk").where(place != F.col("kept"))
+
+
+def find_cuts(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Per ``key`` that loses lines: their ``spans``, and ``keeper``, the key of the text that keeps the longest.
 
-    Bytes are compared by joining each chunk to the first with its content. Those are stored, so a hot one can be split.
+    Of the later places that start on one line only the longest is compared, since it covers the others.
     """
-    chunks = materialize(_chunks(suspects, chunking), "chunks")
-    place = F.struct("key", "first")
-    firsts = materialize(chunks.groupBy("content").agg(F.min(place).alias("kept")), "first-chunks")
-    later = chunks.join(firsts, "content").where(place != F.col("kept"))
-    longest = F.max(F.struct(F.length("content"), "kept.key"))
-    return later.groupBy("key").agg(_spans(), longest["key"].alias("keeper"))
+    longest = F.max(F.struct("lines", "chunk", "kept")).alias("longest")
+    later = later_places(places).groupBy("key", "first").agg(longest).select("key", "first", "longest.*")
+    later = materialize(later, "later-places")
+    firsts = later.select("kept.*", "lines", "chunk").distinct()
+    span = F.struct("first", "lines", "chunk", F.col("kept").isNull().alias("is_first"))
+    spans = later.unionByName(firsts, allowMissingColumns=True).groupBy("key").agg(F.collect_list(span).alias("spans"))
+    chunks = materialize(_contents(texts.join(side_table(spans, "chunk-spans"), "key")), "chunks")
+
+    # Both sides are stored, so adaptive execution can split a hot chunk.
+    originals = chunks.where("is_first").selectExpr("chunk", "content", "key AS keeper")
+    originals = materialize(originals.dropDuplicates(["chunk"]), "first-chunks")
+    copies = chunks.where("NOT is_first").join(originals.hint("shuffle_hash"), ["chunk", "content"])
+    keeper = F.max(F.struct(F.length("content"), "keeper"))["keeper"].alias("keeper")
+    return copies.groupBy("key").agg(F.collect_set(F.struct("first", "lines")).alias("spans"), keeper)
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -106,68 +139,78 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 
 def _repeated_hashes(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """``key``, first ``line``, ``width`` in lines and ``rolling`` hash of the seams and long lines that occur twice."""
+    """The seams and long lines that occur twice: ``key``, first ``line``, ``width`` in lines and ``rolling`` hash.
+
+    Each has the ``chars`` and ``substance`` of its first line, and under ``next_`` names those of its second.
+    """
 
-    def entry(line: Column, width: int, rolling: Column) -> Column:
-        return F.struct(line.alias("line"), F.lit(width).alias("width"), rolling.alias("rolling"))
+    def measured(line: Column) -> Column:
+        sizes = F.length(line).alias("chars"), chunking.substance(line).alias("substance")
+        return F.struct(F.xxhash64(line).alias("hash"), *sizes)
 
-    def entries(lines: Column) -> Column:
-        def roll(hashes: Column) -> Column:
-            def seam(before: Column, line: Column) -> Column:
-                rotated = F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63))
-                return entry(line, SEAM, rotated.bitwiseXOR(hashes[line + 1]))
+    def entry(line: Column, width: int, rolling: Column, own: Column, following: Column | None = None) -> Column:
+        names = "chars", "substance"
+        sizes = [own[name].alias(name) for name in names]
+        sizes += [(F.lit(0) if following is None else following[name]).alias(f"next_{name}") for name in names]
+        return F.struct(line.alias("line"), F.lit(width).alias("width"), rolling.alias("rolling"), *sizes)
 
-            singles = F.transform(hashes, lambda own, line: entry(line, LINE, own))
-            long = F.filter(singles, lambda _, line: chunking.is_passage(lines[line]))
-            return F.concat(F.transform(F.slice(hashes, 1, F.array_size(hashes) - 1), seam), long)
+    def entries(lines: Column) -> Column:
+        def seam(own: Column, line: Column) -> Column:
+            rotated = F.shiftleft(own["hash"], 1).bitwiseOR(F.shiftrightunsigned(own["hash"], 63))
+            return entry(line, SEAM, rotated.bitwiseXOR(lines[line + 1]["hash"]), own, lines[line + 1])
 
-        return let(F.transform(lines, lambda line: F.xxhash64(line)), roll)
+        long = F.transform(lines, lambda own, line: F.when(own["substance"] > 1, entry(line, LINE, own["hash"], own)))
+        return F.concat(F.transform(F.slice(lines, 1, F.array_size(lines) - 1), seam), F.array_compact(long))
 
     has_seams = F.col("text").contains("\n").alias("has_seams")
-    hashed = materialize(texts.select("key", has_seams, F.inline(let(F.split("text", "\n"), entries))), "line-hashes")
+    hashed = texts.select("key", has_seams, F.inline(let(F.transform(F.split("text", "\n"), measured), entries)))
+    hashed = materialize(hashed, "line-hashes")
     # Exact copies share all their seams, which is enough to remove a line that recurs only in them.
     by_text = (F.col("width") == LINE) & F.col("has_seams")
     place = F.when(by_text, F.xxhash64("key.fingerprint", "line")).otherwise(F.xxhash64("key", "line"))
     places = hashed.groupBy("rolling").agg((F.min(place) != F.max(place)).alias("repeats"))
-    repeated = materialize(places.where("repeats").select("rolling"), "repeated-hashes")
+    repeated = side_table(places.where("repeats").select("rolling"), "repeated-hashes")
     return hashed.drop("has_seams").join(repeated, "rolling")
 
 
-def _chunk_spans(repeated: DataFrame, chunk_lines: int) -> DataFrame:
-    """Per document, the ``spans`` of its long lines and of the lines that seams hold together, two or more each.
-
-    A span found in one place is proposed in every place that starts with the same hash, so spans may overlap.
-    """
-    in_order = Window.partitionBy("key", "width").orderBy("line")
-    is_seam = F.col("width") == SEAM
-    chosen = is_seam & (F.pmod("rolling", F.lit(chunk_lines)) == 0)
+def _distinct_chunks(repeated: DataFrame, chunking: Chunking) -> DataFrame:
+    """The long lines, and the lines that seams hold together: ``chunk`` hash, first ``rolling`` hash and ``lines``."""
+    in_order, is_seam = _in_order(), F.col("width") == SEAM
+    chosen = is_seam & (F.pmod("rolling", F.lit(chunking.chunk_lines)) == 0)
     inner = F.lead("line").over(in_order) - F.lag("line").over(in_order) == 2
     cut = F.coalesce(chosen & inner & ~F.lag(chosen).over(in_order), F.lit(False))
-    held = repeated.repartition("key").distinct().withColumn("cut", cut).where("NOT cut")
-    run = F.col("line") - F.when(is_seam, F.row_number().over(in_order)).otherwise(0)
-    runs = held.withColumn("run", run).groupBy("key", "width", "run")
-    lines = (F.count("*") + F.col("width") - 1).cast("int")
-    shapes = runs.agg(F.min_by("rolling", "line").alias("rolling"), lines.alias("lines"))
-    shapes = side_table(shapes.select("width", "rolling", "lines").distinct(), "chunk-shapes")
-    spans = repeated.join(shapes, ["width", "rolling"]).withColumnRenamed("line", "first")
-    return spans.groupBy("key").agg(_spans())
-
-
-def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """A row per span that is long enough to count, with its ``content``."""
+    held = repeated.withColumn("cut", cut).where("NOT cut")
+    held = held.withColumn("run", F.col("line") - F.when(is_seam, F.row_number().over(in_order)).otherwise(0))
+
+    # The last seam of a run is never a forced boundary, as it would leave one line alone.
+    in_run, stride = _in_order("run"), chunking.max_lines - 1
+    held = held.withColumns({"number": F.row_number().over(in_run), "is_last": F.lead("line").over(in_run).isNull()})
+    held = held.where(f"number % {stride} > 0 OR is_last").withColumn("piece", F.expr(f"(number - 1) DIV {stride}"))
+    seams = F.sort_array(F.collect_list(F.struct("line", "rolling")))["rolling"]
+    chunks = held.groupBy("key", "width", "run", "piece").agg(
+        F.xxhash64(seams).alias("chunk"),
+        seams[0].alias("rolling"),
+        F.expr("int(count(*) + width - 1) AS lines"),
+        F.expr("sum(chars) + max_by(next_chars, line) + count(*) + width - 2 AS chars"),
+        F.expr("sum(substance) + max_by(next_substance, line) AS substance"),
+    )
+    large = chunks.where(f"substance >= 2 AND chars >= {chunking.min_chars:d}")
+    return large.select("chunk", "rolling", "lines").distinct()
+
+
+def _contents(texts: DataFrame) -> DataFrame:
+    """A row for each of the ``spans`` of each text, with its ``content``."""
 
     def cut(lines: Column) -> Column:
         return F.transform("spans", lambda s: s.withField("held", F.slice(lines, s["first"] + 1, s["lines"])))
 
+    # The slices only point to the lines. Bytes are copied after the generator, one span at a time.
     chunks = texts.select("key", F.inline(let(F.split("text", "\n"), cut)))
-    chunks = chunks.where("size(held) = lines").withColumn("content", F.array_join("held", "\n"))
-    filled = F.size(F.filter("held", lambda line: line.rlike(r"\S")))
-    several_lines = (filled >= 2) & (F.length("content") >= chunking.min_chars)
-    return chunks.where(several_lines | chunking.is_passage(F.col("content"))).drop("held")
+    return chunks.withColumn("content", F.array_join("held", "\n")).drop("held")
 
 
-def _spans() -> Column:
-    return F.collect_set(F.struct("first", "lines")).alias("spans")
+def _in_order(*within: str) -> WindowSpec:
+    return Window.partitionBy("key", "width", *within).orderBy("line")
 
 
 def _line_numbers(spans: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import document_key, keyed_texts, side_table
-from panelcast.llm.jaccard_join import Similarity, near_duplicate_groups
-from panelcast.llm.line_dedup import Chunking, find_cuts, suspect_texts, without_spans
+from panelcast.llm.jaccard_join import Similarity, groups_around
+from panelcast.llm.line_dedup import Chunking, chunk_places, find_cuts, later_places, without_spans
 from panelcast.runtime import materialize
 
 
@@ -18,26 +18,21 @@ def cut_chunks_and_drop_remnants(
 ) -> DataFrame:
     """Cut from ``text`` what ``remove_repeated_chunks`` cuts, in the order of ``doc_id``, and return the same columns.
 
-    The exact join groups all uncut texts by ``similarity``. A cut can break the links of a group, so of a group with a
-    cut document only the first stays. A document that its cuts leave blank goes too. Groups that lose no line stay
-    whole, as do null and empty texts. Repeated rows share their fate, and null ids come first.
+    A cut can break the links between near copies. So the links of ``similarity`` are followed outward from every text
+    that would be cut, and of each group found only the first stays. The others go before any chunk's keeper is chosen,
+    so no passage goes with them that another document has. A document that its cuts leave blank goes too. Groups that
+    lose no line stay whole, as do null and empty texts. Repeated rows share their fate, and null ids come first.
     """
     texts = keyed_texts(documents, "doc_id", "text")
-    cuts = materialize(find_cuts(suspect_texts(texts, chunking), chunking).drop("keeper"), "cuts")
-    remnants = _remnants(texts, cuts, similarity).withColumn("is_remnant", F.lit(True))
-    decisions = side_table(cuts.join(remnants, "key", "full"), "cut-decisions")
+    places = chunk_places(texts, chunking)
+    # Keys serve as ids, so that a group's first text is also the first for the cuts, even under a null or repeated id.
+    groups = groups_around(texts, later_places(places), similarity, id_col="key")
+    remnants = materialize(groups.where("key != component_id").select("key").distinct(), "remnants")
+    cuts = find_cuts(texts, materialize(places.join(remnants, "key", "left_anti"), "surviving-places"))
+    decisions = cuts.drop("keeper").join(remnants.selectExpr("key", "true AS is_remnant"), "key", "full")
 
     rows = documents.select(document_key(documents, "doc_id", "text").alias("key"), F.struct("*").alias("row"))
     rest = without_spans(F.col("row.text"), F.col("spans"))
     stays = F.col("is_remnant").isNull() & (F.col("spans").isNull() | rest.rlike(r"\S"))
-    kept = rows.join(decisions, "key", "left").where(stays)
+    kept = rows.join(side_table(decisions, "cut-decisions"), "key", "left").where(stays)
     return kept.select(F.col("row").withField("text", rest).alias("row")).select("row.*")
-
-
-def _remnants(texts: DataFrame, cuts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``key`` of all but the first text in each group of near copies that has a cut."""
-    # Keys serve as ids, so that a group's first text is also the first for the cuts, even under a null or repeated id.
-    groups = near_duplicate_groups(texts, similarity, id_col="key")
-    groups = materialize(groups.select("key", "component_id"), "uncut-groups")
-    cut_groups = side_table(groups.join(cuts, "key", "left_semi").select("component_id").distinct(), "cut-groups")
-    return groups.where("key != component_id").join(cut_groups, "component_id").select("key").distinct()

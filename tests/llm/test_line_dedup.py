@@ -1,13 +1,16 @@
 """Repeated chunks go wherever they stand, their first occurrence stays, and nothing else is touched."""
 
 import random
+import time
+from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from panelcast.llm import line_dedup
 from panelcast.llm.frames import BROADCAST_BYTES
-from panelcast.llm.line_dedup import remove_repeated_chunks
+from panelcast.llm.line_dedup import Chunking, remove_repeated_chunks
 from tests.llm.support import assert_extras_survive, assert_native, frame, in_any_order, prose, with_clashing_columns
 from tests.support import settings
 
@@ -96,10 +99,66 @@ def test_no_line_is_lost_from_the_corpus_however_passages_overlap(spark):
     assert sum(row.removed_lines for row in found) > sum(map(len, texts)) / 3
 
 
+def chunks_by_definition(texts, chunking):
+    seams, stride = Counter(pair for text in texts for pair in zip(text, text[1:])), chunking.max_lines - 1
+    for text in texts:
+        hashes = [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in text]
+        repeats = {at for at in range(len(text) - 1) if seams[text[at], text[at + 1]] > 1}
+        chosen = {at for at in repeats if ((hashes[at] << 1 | hashes[at] >> 63) ^ hashes[at + 1]) % 4 == 0}
+        held = repeats - {at for at in chosen if {at - 1, at + 1} <= repeats and at - 1 not in chosen}
+        first = 0
+        for at, line in enumerate(text):
+            yield (line,)
+            if at not in held or (at - first == stride - 1 and at + 1 in held):
+                yield tuple(text[first : at + 1])
+                first = at + 1
+
+
+def cleaned_by_definition(texts, chunking):
+    def counts(chunk):
+        substance = sum(bool(line.split()) + (len(line.split()) > chunking.passage_words) for line in chunk)
+        return substance >= 2 and len("\n".join(chunk)) >= chunking.min_chars
+
+    gone = defaultdict(set)
+    for chunk in filter(counts, set(chunks_by_definition(texts, chunking))):
+        everywhere = ((number, at) for number, text in enumerate(texts) for at in range(len(text)))
+        places = [(number, at) for number, at in everywhere if tuple(texts[number][at : at + len(chunk)]) == chunk]
+        for number, at in places[1:]:
+            gone[number].update(range(at, at + len(chunk)))
+    return [[line for at, line in enumerate(text) if at not in gone[number]] for number, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(min_chars=100, passage_words=8, max_lines=5)])
+def test_random_corpora_equal_plain_python(spark, chunking):
+    draw = random.Random(chunking.max_lines)
+    stock = lines("stock", 150) + ["", " ", "}"] * 8 + [prose(seed, 60) for seed in range(10)]
+    draw.shuffle(stock)
+
+    def piece():
+        start = draw.randrange(len(stock))
+        copied, looped = stock[start : start + draw.randint(1, 30)], stock[start : start + draw.randint(1, 3)]
+        return draw.choice([copied, looped * draw.randint(2, 20), lines(draw.random(), 2)])
+
+    texts = [[line for _ in range(draw.randint(1, 4)) for line in piece()] for _ in range(50)]
+    texts += draw.choices(texts, k=6)
+    found = remove_repeated_chunks(frame(spark, enumerate(map("\n".join, texts))), chunking).collect()
+    assert [row.text for row in sorted(found)] == list(map("\n".join, cleaned_by_definition(texts, chunking)))
+
+
+def test_long_runs_of_equal_blank_and_alternating_lines_take_linear_time(spark):
+    same, one, other = lines("log", 3)
+    texts = ["\n".join(unit * (100_000 // len(unit))) for unit in ([same], [""], [one, other])]
+    started = time.monotonic()
+    found = sorted(remove_repeated_chunks(frame(spark, enumerate(texts))).collect())
+    assert [row.text for row in found] == [same, texts[1], f"{one}\n{other}"]
+    assert time.monotonic() - started < 180
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     def colliding(texts, chunking):
         seams = texts.select("key", F.explode(F.lit([0, 1])).alias("line"))
-        return seams.withColumns({"width": F.lit(line_dedup.SEAM), "rolling": F.lit(1)})
+        sizes = dict.fromkeys(["chars", "substance", "next_chars", "next_substance"], F.lit(40))
+        return seams.withColumns({"width": F.lit(line_dedup.SEAM), "rolling": F.lit(1), **sizes})
 
     monkeypatch.setattr(line_dedup, "_repeated_hashes", colliding)
     rows = [(number, "\n".join(lines(seed, 3))) for number, seed in enumerate("aba")]

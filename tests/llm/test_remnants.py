@@ -27,7 +27,7 @@ def test_remnants_go_and_quotations_are_cut_in_three_reads_besides_those_of_the_
     with settings(spark, NO_BROADCASTS):
         found = cut_chunks_and_drop_remnants(corpus).collect()
     assert in_any_order(found) == in_any_order(untouched + [(6, prose(5, 200))] * 2 + [(7, f"{twice}\nand")])
-    assert readers == ["line-hashes", "suspect-texts"]
+    assert readers == ["line-hashes", "chunks"]
 
 
 def jaccard(one, other):
@@ -51,3 +51,10 @@ def test_links_that_a_cut_would_break_are_followed_before_it(spark):
     rows = [(0, quote), (1, f"{own}\n{quote}"), (2, f"{own} {quote}"), (None, unnamed), (3, f"{unnamed} more")]
     found = cut_chunks_and_drop_remnants(frame(spark, rows)).collect()
     assert in_any_order(found) == in_any_order([(0, quote), (1, own), (None, unnamed)])
+
+
+def test_a_passage_whose_first_holder_is_a_remnant_stays_once(spark):
+    first, second, passage = f"{prose(1, 200)}\n{prose(2, 200)}", prose(3, 400), prose(4, 60)
+    rows = enumerate([first, f"{first}\n{passage}", f"{second}\n{passage}", passage])
+    found = cut_chunks_and_drop_remnants(frame(spark, rows)).collect()
+    assert sorted(found) == [(0, first), (2, f"{second}\n{passage}")]
