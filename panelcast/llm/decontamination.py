@@ -3,26 +3,37 @@
 Items and documents are reduced to templates, whose windows are hash-joined. Windows that match at one distance
 between item and document form an *alignment*. It counts only if its slots are consistent: a value that the item
 repeats must be replaced by the same value throughout, and different values must stay different.
+
+Each text is read in two views. The caseless one finds copies in any letter case, and other names of as many words.
+The other finds names of any length.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import annotate, document_key, keyed_texts, side_table
-from panelcast.llm.slot_templates import is_slot, with_template
+from panelcast.llm.slot_templates import NAME, is_slot, with_views
 
 # The size of the Bloom filter of the benchmark's windows, in rows of 64 bits.
 SIEVE_ROWS = 1 << 20
 
+# A window's *form* says how it is hashed. From 0 on it is a bit mask of the names that are slots. A window of slots
+# alone would match every table, so it is hashed by its words, or tied to the nearest fixed word on either side.
+LITERAL, TIED_LEFT, TIED_RIGHT = -1, -2, -3
+
+# This bounds the number of masks.
+MAX_WINDOW_WORDS = 16
+
 
 @dataclass(frozen=True)
 class LeakRule:
     """When a document holds an item.
 
     Consistent windows of ``window_words`` must cover ``enough_words`` of the item, or ``enough_share`` of it.
-    An item shorter than a window must match whole, and one below ``least_words`` is too short to be evidence.
+    An item shorter than a window must match whole, and one below ``least_words`` with its own values.
     ``consistency`` is the least ratio of distinct slot values, on either side, to distinct replacements; below 1 it
     forgives values that are equal by chance. Slots alone would match any row of any table, so changed values count
     only if the match has ``least_fixed`` words that are no slots.
@@ -36,8 +47,8 @@ class LeakRule:
     least_fixed: int = 2
 
     def __post_init__(self) -> None:
-        if not 1 <= self.least_words <= self.window_words:
-            raise ValueError("Need 1 <= least_words <= window_words")
+        if not 1 <= self.least_words <= self.window_words <= MAX_WINDOW_WORDS:
+            raise ValueError(f"Need 1 <= least_words <= window_words <= {MAX_WINDOW_WORDS}")
 
 
 def find_leaks(
@@ -53,8 +64,9 @@ def find_leaks(
     (the share of the item's words) and ``reparameterised`` (whether that takes a changed slot value). These replace
     columns of the same names. Ties go to the smallest item id, and items with equal texts count as one.
 
-    Null and empty texts match nothing, on either side. Rows are judged by text alone, so null and repeated ids and
-    repeated rows are no different from others. An empty benchmark leaves every document clean.
+    Items of any length count, and in scripts without spaces every character is a word. Null and empty texts match
+    nothing, on either side. Rows are judged by text alone, so null and repeated ids and repeated rows are no different
+    from others. An empty benchmark leaves every document clean, and no documents give no rows.
     """
     leaks = side_table(_leaks(keyed_texts(documents, id_col, text_col), benchmark, rule), "leaks")
     clean = {"contaminated": False, "n_items": 0, "coverage": 0.0, "reparameterised": False}
@@ -74,62 +86,83 @@ def drop_leaks(
 
 
 def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    items = side_table(_item_windows(benchmark, rule), "benchmark-windows")
-    widths = sorted(width for (width,) in items.select(F.size("item_words")).distinct().collect())
-    windows = _windows(with_template(texts), widths or [rule.window_words])
-    alignments = _consistent_alignments(_sieved(windows, items).join(items, "window"), rule)
-
-    verbatim = F.size(_union(F.when(~F.col("changed"), F.col("covered"))))
+    verbatim = F.size(_union("verbatim"))
     covered = F.when(F.size(_union("fixed")) >= rule.least_fixed, F.size(_union("covered"))).otherwise(verbatim)
-    per_item = alignments.groupBy("key", "item").agg(
+    per_view = _alignments(_matches(texts, benchmark, rule), rule).groupBy("key", "item").agg(
         covered.alias("covered"), (covered > verbatim).alias("reparameterised")
     )
     coverage = F.col("covered") / F.col("item.length")
-    found = per_item.where((F.col("covered") >= rule.enough_words) | (coverage >= rule.enough_share))
+    found = per_view.where((F.col("covered") >= rule.enough_words) | (coverage >= rule.enough_share))
     best = F.min(F.struct((-coverage).alias("rank"), "item.item_id", coverage.alias("coverage"), "reparameterised"))
-    leaks = found.groupBy("key").agg(F.count("*").alias("n_items"), best.alias("best"))
+    leaks = found.groupBy("key").agg(F.count_distinct("item.fingerprint").alias("n_items"), best.alias("best"))
     return leaks.select("key", F.lit(True).alias("contaminated"), "n_items", "best.*").drop("rank")
 
 
-def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The windows of every item. Names are told by their case, so an item is also indexed in uniform cases.
+def _matches(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Every pair of a text's window and an item's window with the same hash."""
+    items = side_table(_item_windows(benchmark, rule), "benchmark-windows")
+    widths, masks = items.agg(F.collect_set(F.size("item_words")), F.collect_set(F.greatest("form", F.lit(0)))).first()
 
-    A dense window has only its literal hash if the item has too few fixed words for any other match, or if it was put
-    in title case here, which turns ordinary words into names that any headline would fill.
-    """
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    spellings = F.explode(F.array("text", F.lower("text"), F.upper("text"), F.initcap("text")))
-    spelled = items.select("item_id", F.col("text").alias("written"), spellings.alias("text"))
-    templates = with_template(spelled.withColumn("retitled", F.expr("text != written AND text = initcap(written)")))
-    item = F.struct("item_id", F.xxhash64("written").alias("fingerprint"), F.size("words").alias("length"))
-    fixed = F.size(F.filter("template", lambda entry: ~is_slot(entry)))
-    may_vary = ~F.col("retitled") & (fixed >= rule.least_fixed)
-    widths = list(range(rule.least_words, rule.window_words + 1))
-    windows = _windows(templates.select(item.alias("item"), may_vary.alias("may_vary"), "words", "template"), widths)
-    windows = windows.where("may_vary OR literal OR NOT dense")
-    widest = windows.where(F.size("words") == F.least("item.length", F.lit(rule.window_words)))
-    return widest.groupBy("window", "item", F.col("place").alias("item_place")).agg(F.min("words").alias("item_words"))
-
-
-def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
-    """A row per run of words of these ascending widths: its ``place``, hash (``window``), ``words`` and ``template``.
-
-    Every run is hashed by its template. One that is mostly slots (``dense``) gets a second row with a ``literal`` hash.
-    """
+    # In title case every word looks like a name, so a text tries each mask that its capitals allow.
+    def possible_masks(names: Column) -> Column:
+        return F.when(names == 0, F.lit([0])).otherwise(F.lit(sorted({0, *masks})))
+
+    windows = _windows(with_views(texts), F.lit(sorted(widths) or [rule.window_words]), possible_masks, rule)
+    return _sieved(windows.select("key", "place", "window", "words"), items).join(items, "window")
 
-    def cut(array: Column | str) -> Column:
-        return F.slice(array, F.col("place") + 1, F.col("width"))
 
-    marked = templates.withColumn("is_slot", F.transform("template", is_slot))
-    last = F.greatest(F.size("words") - widths[0], F.lit(0))
-    places = marked.withColumn("place", F.explode(F.sequence(F.lit(0), last)))
-    places = places.withColumn("width", F.explode(F.lit(widths))).where("place + width <= size(words)")
-    places = places.withColumn("dense", 2 * F.size(F.array_remove(cut("is_slot"), False)) > F.col("width"))
-    places = places.withColumn("literal", F.explode(F.expr("IF(dense, array(false, true), array(false))")))
-    window = F.xxhash64(cut(F.when(F.col("literal"), F.col("words")).otherwise(F.col("template"))))
+def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The windows of both views of every item, with their names as they are and as slots."""
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"), F.xxhash64("text").alias("fingerprint"))
+    # Some letters, such as the sharp s, come back from capitals as other letters.
+    spellings = F.expr("IF(lower(upper(text)) = lower(text), array(text), array(text, upper(text)))")
+    item = F.struct("item_id", "fingerprint", "view", F.size("words").alias("length"))
+    views = with_views(items.withColumn("text", F.explode(spellings))).withColumn("item", item).where("item.length > 0")
+    widest = F.array(F.least("item.length", F.lit(rule.window_words)))
+    windows = _windows(views, widest, lambda names: F.array_distinct(F.array(F.lit(0), names)), rule)
+    slots = F.transform("template", lambda entry, at: is_slot(entry) | _is_masked(at))
+    anchored = windows.withColumn("slots", slots).where("form < 0 OR array_contains(slots, false)")
+    return anchored.selectExpr("window", "form", "item", "place AS item_place", "words AS item_words", "slots")
+
+
+def _windows(views: DataFrame, widths: Column, masks: Callable[[Column], Column], rule: LeakRule) -> DataFrame:
+    """A row per ``form`` of each run of words of these widths, with its ``place``, ``words``, ``template`` and hash.
+
+    ``masks`` gives the masks to try, from that of the run's names.
+    """
+
+    def entry(at: int) -> Column:
+        return F.when(_is_masked(F.lit(at)), NAME).when(width > at, F.get("template", place + at))
+
+    def cut(array: str) -> Column:
+        return F.slice(array, place + 1, width)
+
+    # Places are generated gap by gap, so that each knows the fixed words before and after it.
+    place, width, form, before, after = map(F.col, ("place", "width", "form", "before", "after"))
+    fixed = F.array_compact(F.transform("template", lambda own, at: F.when(~is_slot(own), at)))
+    gaps = views.withColumn("fixed", fixed)
+    gaps = gaps.select("*", F.posexplode(F.array_append("fixed", F.size("words"))).alias("gap", "after"))
+    places = gaps.withColumn("before", F.coalesce(F.get("fixed", F.col("gap") - 1), F.lit(-1)))
+    places = places.withColumn("place", F.explode(F.sequence(before + 1, after)))
+    places = places.withColumn("width", F.explode(widths)).where("place + width <= size(words)")
+
+    offsets = range(rule.window_words)
+    bits = (F.when((width > at) & F.get("is_name", place + at), 1 << at).otherwise(0) for at in offsets)
+    forms = F.when(width < rule.least_words, F.lit([LITERAL]))
+    forms = forms.when(place + width <= after, F.lit([LITERAL, TIED_LEFT, TIED_RIGHT])).otherwise(masks(F.col("names")))
+    tie = F.when(form == TIED_LEFT, before).when(form == TIED_RIGHT, after)
+    exists = F.when(form < LITERAL, tie.between(0, F.size("words") - 1)).otherwise(F.expr("form <= form & names"))
+    places = places.withColumn("names", sum(bits)).withColumn("form", F.explode(forms)).where(exists)
+
+    by_template = F.xxhash64("view", *map(entry, offsets), tie - place, F.get("template", tie))
+    window = F.when(form == LITERAL, F.xxhash64("view", form, cut("words"))).otherwise(by_template)
     return places.withColumns({"window": window, "words": cut("words"), "template": cut("template")})
 
 
+def _is_masked(at: Column) -> Column:
+    return (F.col("form") > 0) & (F.bit_get("form", at) == 1)
+
+
 def _sieved(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Drop nearly all windows that no item has, so a benchmark too large to broadcast costs only a small shuffle."""
     # A mask, unlike a remainder, cannot be null, so the join adds no filter that would hash every window again.
@@ -140,29 +173,23 @@ def _sieved(windows: DataFrame, items: DataFrame) -> DataFrame:
     return probed.where(bits.bitwiseAND(F.col("sieve_bits")) == bits).drop(*sieve.columns)
 
 
-def _consistent_alignments(matches: DataFrame, rule: LeakRule) -> DataFrame:
-    """Per alignment: the item's places that it ``covered``, the ``fixed`` ones, and whether it ``changed`` a value.
+def _alignments(matches: DataFrame, rule: LeakRule) -> DataFrame:
+    """Per alignment, places of the item: those matched ``verbatim``, all that are ``covered``, and the ``fixed`` ones.
 
-    Literal matches align among themselves, so that the values around them cannot spoil them.
+    If its slots are inconsistent, an alignment keeps only the windows in which no value has changed.
     """
-    covered = F.expr("sequence(item_place, item_place + size(item_words) - 1)")
-    replacements = F.zip_with("item_words", "words", lambda old, new: F.concat_ws(" ", old, new))
-    windows = matches.select(
-        "key",
-        "item",
-        (F.col("place") - F.col("item_place")).alias("shift"),
-        "literal",
-        covered.alias("covered"),
-        F.filter(covered, lambda _, k: ~is_slot(F.col("template")[k])).alias("fixed"),
-        F.filter(replacements, lambda _, k: is_slot(F.col("template")[k])).alias("replacements"),
-    )
-    alignments = windows.groupBy("key", "item", "shift", "literal").agg(
-        *(_union(name).alias(name) for name in ("covered", "fixed", "replacements"))
+    places = F.expr("sequence(item_place, item_place + size(item_words) - 1)")
+    pairs = F.arrays_zip(F.col("item_words").alias("old"), F.col("words").alias("new"))
+    alignments = matches.groupBy("key", "item", F.col("place") - F.col("item_place")).agg(
+        _union(places).alias("covered"),
+        _union(F.when(F.col("words") == F.col("item_words"), places)).alias("verbatim"),
+        _union(F.filter(places, lambda _, at: ~F.col("slots")[at])).alias("fixed"),
+        _union(F.filter(pairs, lambda _, at: F.col("slots")[at])).alias("replacements"),
     )
-    old, new = (F.expr(f"transform(replacements, pair -> substring_index(pair, ' ', {side}))") for side in (1, -1))
-    values = F.least(F.size(F.array_distinct(old)), F.size(F.array_distinct(new)))
-    consistent = alignments.where(values >= rule.consistency * F.size("replacements"))
-    return consistent.withColumn("changed", old != new).where("size(fixed) > 0 OR NOT changed")
+    values = F.least(*(F.size(F.array_distinct(f"replacements.{side}")) for side in ("old", "new")))
+    is_consistent = values >= rule.consistency * F.size("replacements")
+    covered = F.when(is_consistent, F.col("covered")).otherwise(F.col("verbatim"))
+    return alignments.withColumns({"covered": covered, "fixed": F.array_intersect("fixed", covered)})
 
 
 def _union(arrays: Column | str) -> Column:

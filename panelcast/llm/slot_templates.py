@@ -3,17 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.frames import let
+
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
-# A run of letters, a number with its separators, or a sign that is a unit. Other punctuation is dropped.
-TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|\p{N}++|[%°\p{Sc}]"
-CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
+# The two readings of a text. See ``with_views``.
+CASELESS, BY_NAMES = 0, 1
 
-# English numbers written as words.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
+# English numbers written as words, and the fractions that are one character.
+DIGIT_WORDS = "one two three four five six seven eight nine".split()
+TEENS_AND_ZERO = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen zero".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+SCALES = "dozen hundred thousand million billion".split()
+NUMBER_WORDS = [*DIGIT_WORDS, *TEENS_AND_ZERO, *TENS, *SCALES, *"½⅓⅔¼¾⅛⅜⅝⅞"]
 
 # Units of length, mass, volume, time and money that take a plural s.
 UNIT_NOUNS = """
@@ -36,24 +38,71 @@ SENTENCE_OPENERS = """
 """.split()
 
 
+def _any_of(words: list[str]) -> str:
+    return rf"(?i:{'|'.join(words)})(?![\p{{L}}\p{{M}}])"
+
+
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters, which are written without spaces.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_DIGITS = r"[0-9]++(?:[.,][0-9]++)*+(?:(?: [0-9]++)?[/⁄][0-9]++| ?[¼-¾⅐-⅞])?"
+_BELOW_HUNDRED = rf"{_any_of(TENS)}(?:[- ]{_any_of(DIGIT_WORDS)})?|{_any_of([*DIGIT_WORDS, *TEENS_AND_ZERO])}"
+_SCALED = rf"(?: {_any_of(SCALES)}(?: (?i:and )?(?:{_BELOW_HUNDRED}))?)*+"
+CAPITALISED = r"\p{Lu}\p{M}*\p{Ll}"
+
+# A whole number such as 1 1/2 or two hundred and six, a run of letters, one unspaced character, or a sign that is a
+# unit. Other punctuation is dropped. A word keeps the space after it if a capital follows, since a name may go on.
+TOKEN = (
+    rf"(?:{_DIGITS}|(?=[efnostzEFNOSTZ])(?:{_BELOW_HUNDRED})){_SCALED}"
+    rf"|(?:[a-z]++|{_LETTER})++(?: (?=\p{{Lu}}))?|[\p{{L}}\p{{M}}%°\p{{Sc}}]|\p{{N}}++"
+)
+
+
 def with_template(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by two arrays of equal length: its lower-case ``words`` and its ``template``.
+    """Replace ``text`` by three arrays of equal length: its ``tokens``, its lower-case ``words`` and its ``template``.
 
     A name is a capitalised word that is no known opener. A word's type never depends on its neighbours, so a passage
     has the same template wherever it stands. A null text has no words.
     """
 
     def canonical(token: Column, word: Column) -> Column:
+        is_compound = word.contains(" ") | word.contains("-")
         return (
-            F.when(((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS), NUMBER)
+            F.when(((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS) | is_compound, NUMBER)
             .when(word.isin(UNITS), UNIT)
-            .when((token != word) & token.rlike(CAPITALISED) & ~word.isin(SENTENCE_OPENERS), NAME)
+            .when(~token.startswith(word) & token.rlike(f"^{CAPITALISED}") & ~word.isin(SENTENCE_OPENERS), NAME)
             .otherwise(word)
         )
 
     split = texts.withColumn("tokens", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), 0))
-    lowered = split.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-    return lowered.withColumn("template", F.zip_with("tokens", "words", canonical)).drop("text", "tokens")
+    lowered = split.withColumn("words", F.transform("tokens", lambda token: F.lower(F.rtrim(token))))
+    return lowered.withColumn("template", F.zip_with("tokens", "words", canonical)).drop("text")
+
+
+def with_views(texts: DataFrame) -> DataFrame:
+    """Two rows per text, each a ``view`` of it with ``words``, ``template`` and ``is_name``.
+
+    In the ``CASELESS`` one, names stay in the template and are only flagged, so it is the same in any letter case.
+    In the one ``BY_NAMES`` they are slots, and names with only a space between them are one slot, called by the last.
+    """
+
+    def view(number: int, words: Column, template: Column, is_name: Column) -> Column:
+        named = {"view": F.lit(number), "words": words, "template": template, "is_name": is_name}
+        return F.struct(*(column.alias(name) for name, column in named.items()))
+
+    def goes_on(entry: Column, at: Column) -> Column:
+        return (entry == NAME) & F.col("tokens")[at].endswith(" ") & F.get(template, at + 1).eqNullSafe(NAME)
+
+    def by_names(kept: Column) -> Column:
+        taken = (F.transform(kept, lambda at: entries[at]) for entries in (words, template))
+        return view(BY_NAMES, *taken, F.array().cast("array<boolean>"))
+
+    words, template = F.col("words"), F.col("template")
+    unnamed = F.zip_with(template, words, lambda entry, word: F.when(entry == NAME, word).otherwise(entry))
+    caseless = view(CASELESS, words, unnamed, F.transform(template, lambda entry: entry == NAME))
+    ends = F.array_compact(F.transform(template, lambda entry, at: F.when(~goes_on(entry, at), at)))
+    others = (name for name in texts.columns if name != "text")
+    return with_template(texts).select(*others, F.inline(F.array(caseless, let(ends, by_names))))
 
 
 def is_slot(entry: Column) -> Column:

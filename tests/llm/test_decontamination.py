@@ -1,8 +1,13 @@
 """Benchmark items are found in many disguises, and look-alikes are left alone. The questions are made up."""
 
+import random
+from collections import defaultdict
+from itertools import product
+
 import pytest
 
-from panelcast.llm.decontamination import drop_leaks, find_leaks
+from panelcast.llm import decontamination
+from panelcast.llm.decontamination import LeakRule, drop_leaks, find_leaks
 from panelcast.llm.frames import BROADCAST_BYTES
 from panelcast.llm.slot_templates import with_template
 from tests.llm.support import assert_extras_survive, assert_native, frame, invented_words, prose, with_clashing_columns
@@ -29,12 +34,16 @@ CASES = {
     "at the end of a long text": (f"{prose(3, 50_000)} {QUESTION}", 1, False),
     "thirteen words of an item": (" ".join(ESSAY[20:33]), 2, False),
     "short item": ("Quiz: which gas makes bread dough rise, and why?", 3, False),
+    "item of two words": ("and that was The End.", 5, False),
+    "compound number": (RACE.format("Tom", "twenty-five", "km", "Ann", "1/2", "km", "Tom", "Ann", "3 ½"), 1, True),
+    "long number": (RACE.format("Tom", "two hundred and six", "km", "Ann", "1 1/2", "km", "Tom", "Ann", 3), 1, True),
+    "longer names": (RACE.format("Mary Jo Lee", 5, "km", "Dr Bo", 2, "km", "Mary Jo Lee", "Dr Bo", 30), 1, True),
+    "other values in title case": (VARIANTS[0].title(), 1, True),
     "literal table": (TABLE, 4, False),
     "inconsistent names": (RACE.format("Zoë", 7, "km", "Raj", 3, "feet", "Ida", "Max", 12),),
     "merged values": (RACE.format("Zoë", 7, "km", "Zoë", 7, "km", "Zoë", "Zoë", 7),),
     "twelve words of an item": (" ".join(ESSAY[20:32]),),
     "another table": ("row " + " ".join(map(str, range(50, 70))),),
-    "too short an item": ("and that was the end",),
     "clean": (prose(4, 300),),
     "empty": ("",),
     "null": (None,),
@@ -85,6 +94,100 @@ def test_questions_dense_in_slots_are_found_with_other_values(spark):
     assert copy.contaminated and not copy.reparameterised
 
 
+def test_short_items_match_only_exactly_and_unspaced_ones_by_character(spark):
+    chinese = "小明有{}个苹果，他给了小红{}个苹果，请问小明现在还剩下多少个苹果？"
+    items = ["Compute 17 + 25.", chinese.format(5, 2), "แมวกินปลา"]
+    cases = {
+        "now compute 17+25 please": (0, False),
+        "Compute 18 + 25.": (None, False),
+        f"题目如下{chinese.format(5, 2)}答案是三": (1, False),
+        chinese.format(12, 7): (1, True),
+        "小明今天没有去学校，他在家里看书。": (None, False),
+        "วันนี้แมวกินปลาทู": (2, False),
+    }
+    found = find_leaks(frame(spark, enumerate(cases)), frame(spark, enumerate(items), ITEMS)).collect()
+    assert {row.text: (row.item_id, row.reparameterised) for row in found} == cases
+
+
+def test_a_table_of_numbers_joins_with_no_list_question(spark):
+    draw = random.Random(0)
+
+    def numbers(count):
+        return " ".join(str(draw.randrange(1000)) for _ in range(count))
+
+    items = frame(spark, [(at, f"What is the median of {numbers(20)}?") for at in range(200)], ITEMS)
+    table = frame(spark, [(0, f"readings {numbers(8000)} end")], "key long, text string")
+    assert decontamination._matches(table, items, LeakRule()).count() == 0
+
+
+def kind_of(word):
+    return "number" if word.isdigit() else "unit" if word in ("km", "miles") else "name" if word.istitle() else None
+
+
+def window_matches(item, text, at, place, width, by_names):
+    def template(words, names):
+        return [kind if (kind := kind_of(word)) and (names or kind != "name") else word.lower() for word in words]
+
+    def ties(words, start):
+        fixed = [k for k, word in enumerate(words) if template([word], by_names) == [word.lower()]]
+        nearest = [k for k in fixed if k < start][-1:] + [k for k in fixed if k > start][:1]
+        return {(k - start, words[k].lower()) for k in nearest}
+
+    old, new = item[at : at + width], text[place : place + width]
+    if " ".join(old).lower() == " ".join(new).lower() and (not by_names or template(old, True) == template(new, True)):
+        return True
+    if width < 5:
+        return False
+    if template(old, by_names) == template(new, by_names):
+        return bool(set(template(old, by_names)) - {"number", "unit", "name"} or ties(item, at) & ties(text, place))
+    fits = (kind_of(a) == kind_of(b) if kind_of(a) else a == b.lower() for a, b in zip(old, new))
+    return not by_names and not all(map(kind_of, old)) and all(fits)
+
+
+def coverage_by_definition(item, text, by_names):
+    def last_names(words):
+        return [word for word, after in zip(words, [*words[1:], ""]) if not (word.istitle() and after.istitle())]
+
+    item, text = (last_names(item), last_names(text)) if by_names else (item, text)
+    width, alignments, verbatim = min(len(item), 8), defaultdict(set), set()
+    for at, place in product(range(len(item) - width + 1), range(len(text) - width + 1)):
+        if window_matches(item, text, at, place, width, by_names):
+            alignments[place - at].update(range(at, at + width))
+            if all(item[at + k].lower() == text[place + k].lower() for k in range(width)):
+                verbatim.update(range(at, at + width))
+    covered = set(verbatim)
+    for shift, places in alignments.items():
+        pairs = {(item[at].lower(), text[at + shift].lower()) for at in places if kind_of(item[at])}
+        if min(len({pair[side] for pair in pairs}) for side in (0, 1)) >= 0.8 * len(pairs):
+            covered |= places
+    count = len(covered if sum(not kind_of(item[at]) for at in covered) >= 2 else verbatim)
+    return count / len(item) if count >= 13 or count / len(item) >= 0.8 else 0
+
+
+def test_random_variants_equal_a_comparison_of_all_windows(spark):
+    draw = random.Random(0)
+    values = {"number": list(map(str, range(40))), "unit": ["km", "miles"], None: invented_words(0, 12)}
+    values["name"] = [word.title() for word in invented_words(1, 30)]
+
+    def words(count, fixed_weight):
+        return [draw.choice(values[kind]) for kind in draw.choices(list(values), [4, 1, 2, fixed_weight], k=count)]
+
+    def variant(item):
+        renamed = {word: draw.choice(values[kind_of(word)]) for word in item if kind_of(word) and draw.random() < 0.5}
+        changed = [renamed.get(word, word) for word in item[draw.choice([0, 0, 3]) :]]
+        for _ in range(draw.choice([0, 0, 1, 2])):
+            changed.insert(draw.randrange(len(changed) + 1), draw.choice(values["name"]))
+        text = words(draw.randrange(4), 5) + changed + words(draw.randrange(4), 5)
+        return [word if kind_of(word) else word.title() for word in text] if draw.random() < 0.2 else text
+
+    items = [words(draw.randint(3, 26), draw.choice([1, 5, 15])) for _ in range(12)]
+    texts = [variant(draw.choice(items)) for _ in range(150)]
+    wanted = [max(coverage_by_definition(item, text, view) for item in items for view in (0, 1)) for text in texts]
+    documents, benchmark = enumerate(map(" ".join, texts)), enumerate(map(" ".join, items))
+    found = sorted(find_leaks(frame(spark, documents), frame(spark, benchmark, ITEMS)).collect())
+    assert [row.coverage for row in found] == wanted and 30 < sum(row.contaminated for row in found) < 120
+
+
 def test_empty_tables(spark):
     assert drop_leaks(frame(spark, [(0, QUESTION)]), frame(spark, [], ITEMS)).collect() == [(0, QUESTION)]
     assert find_leaks(frame(spark, []), frame(spark, BENCHMARK, ITEMS)).collect() == []
