@@ -20,7 +20,6 @@ from panelcast.llm.words import sliced
 PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 SEQUENCES_PER_STREAM = 1 << 32
 SEQUENCES_PER_BATCH = 256
-# When the open windows have room for this many tokens they are all closed, which bounds a task's memory.
 MAX_OPEN_TOKENS = 1 << 24
 
 
@@ -44,9 +43,10 @@ class SumOfSquaresPacker:
     offer, so later pieces often close a window exactly.
     """
 
-    def __init__(self, capacity: int, max_padding: int) -> None:
+    def __init__(self, capacity: int, max_padding: int, max_open_tokens: int = MAX_OPEN_TOKENS) -> None:
         self.capacity = capacity
         self.max_padding = max_padding
+        self.max_open_tokens = max_open_tokens
         self.counts = np.zeros(capacity + 1, np.int32)
         self._windows: dict[int, list[list[Piece]]] = defaultdict(list)
         self._open = 0
@@ -68,7 +68,7 @@ class SumOfSquaresPacker:
                 head, piece = piece.cut(self.capacity)
                 yield [head]
             yield from self._place(piece)
-            if self._open * self.capacity >= MAX_OPEN_TOKENS:
+            if self._open * self.capacity >= self.max_open_tokens:
                 yield from self._close_all()
         yield from self._close_all()
 
@@ -115,13 +115,15 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     seed: int = 0,
+    max_open_tokens: int = MAX_OPEN_TOKENS,
 ) -> DataFrame:
     """Pack every document, as its token ids and then ``end_id``, into sequences of at most ``capacity`` ids.
 
     A seeded hash deals the documents into streams of about ``stream_bytes`` of text and orders them, so the result
-    does not depend on the input's layout. Each stream is packed by one task. A document is cut only if it is longer
-    than a sequence, or at the end of a stream to fill a gap of more than ``max_padding``; pass ``capacity`` there to
-    keep all others whole.
+    does not depend on the input's layout. Each stream is packed by one task. Its open windows are all closed at its
+    end, and also whenever they have room for ``max_open_tokens``, which bounds the task's memory and loses no id.
+    A document is cut only if it is longer than a sequence, or at such a closing to fill a gap of more than
+    ``max_padding``; pass ``capacity`` there to keep all others whole.
 
     Returns a row per piece: the document's id, ``start`` (its ids before the piece), ``length``, ``doc_tokens``,
     ``sequence_id`` (unique, not consecutive), ``offset`` in the sequence, and ``token_ids`` as little-endian unsigned
@@ -146,7 +148,7 @@ def pack_documents(
                 yield Piece(document, len(ids) + 1, 0, np.concatenate([ids, end]))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = SumOfSquaresPacker(capacity, max_padding).pack(tokenized(batches))
+        windows = SumOfSquaresPacker(capacity, max_padding, max_open_tokens).pack(tokenized(batches))
         first_id = TaskContext.get().partitionId() * SEQUENCES_PER_STREAM
         for sequences in batched(enumerate(windows, first_id), SEQUENCES_PER_BATCH):
             rows = [row for sequence in sequences for row in _piece_rows(*sequence)]

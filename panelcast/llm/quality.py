@@ -71,7 +71,10 @@ class QualityModel:
         return quality(text)
 
     def score(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
-        """Every row, repeated or not, with its ``score``, which replaces a column of that name. Nothing is shuffled."""
+        """Every row, repeated or not, with its ``score``, which replaces a column of that name.
+
+        Nothing is shuffled, and no rows give no rows.
+        """
         return documents.withColumn("score", self.probability(documents[text_col]))
 
 

@@ -80,9 +80,9 @@ def test_the_chosen_level_minimises_the_sum_of_squares(counts, size):
 
 
 @pytest.mark.parametrize("open_tokens", [packing.MAX_OPEN_TOKENS, 4000])
-def test_gaps_are_filled_even_if_no_two_documents_fit_together(monkeypatch, open_tokens):
-    monkeypatch.setattr(packing, "MAX_OPEN_TOKENS", open_tokens)
-    fills = [sum(len(p.ids) for p in window) for window in SumOfSquaresPacker(100, 2).pack(pieces_of([51] * 400))]
+def test_gaps_are_filled_even_if_no_two_documents_fit_together(open_tokens):
+    windows = SumOfSquaresPacker(100, 2, open_tokens).pack(pieces_of([51] * 400))
+    fills = [sum(len(piece.ids) for piece in window) for window in windows]
     assert sum(fills) == 51 * 400 and max(fills) <= 100 and np.mean(fills) > 95
 
 
