@@ -87,8 +87,8 @@ GRANTS = {
 
 
 def standard_templates() -> list[dict[str, str]]:
-    """Records of ``license`` and ``text``: every name in every phrase, the SPDX tags, and the grants."""
+    """Records of ``license`` and ``text``: every name in every phrase and as a title, and the grants."""
     cited = [(spdx, phrase.format(name)) for spdx in NAMES for name in (spdx, *NAMES[spdx]) for phrase in PHRASES]
-    tags = [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES]
+    titles = [(spdx, name) for spdx in NAMES for name in NAMES[spdx]]
     grants = [*GRANTS.items(), ("BSD-3-Clause", BSD_THIRD_CLAUSE)]
-    return [{"license": spdx, "text": text} for spdx, text in (*cited, *tags, *grants)]
+    return [{"license": spdx, "text": text} for spdx, text in (*cited, *titles, *grants)]

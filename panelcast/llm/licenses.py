@@ -19,6 +19,24 @@ MARGIN = r"(?m)^[^\p{L}\p{N}\n]++"
 SENTENCE_END = r"(?<=\w\w[.!?])\s++(?=\p{Lu})"
 TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
 
+# Wordings that put a text under a licence, whichever it is.
+STATEMENT = (
+    r"(?i)licen[sc]ed\W++(to\W++you\W++)?under\W++(?-i:the\W++)?(?-i:\p{Lu})"
+    r"|((licen[sc]ed|released|distributed|published|available)\W++under|terms\W++of|governed\W++by)"
+    r"[^.]{0,120}licen[sc]e"
+)
+_IDENTIFIER = r"\(*+\w(?:[\w.+-]*[\w+])?\)*+"
+SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*+({_IDENTIFIER}(?: ++(?i:OR|AND|WITH) ++{_IDENTIFIER})*+)"
+LATER_VERSIONS = r"-only\b|-or-later\b|\+"
+OPERATORS = r"(?i) ++WITH ++\S++| ++(OR|AND) ++|[()]"
+
+# What a licence file holds besides its terms: lines that name an owner, and the date in its title.
+OWNER_LINE = r"(?m)^\W*+Copyright\b.*+"
+DATE = r"(\d++ )?\p{L}++ \d{4}\b(?s:.*+)"
+
+# A title is a few words, of which one makes another licence, so it has to match more closely than a notice.
+TITLE_COSINE = 0.95
+
 
 def scan_licenses(
     files: DataFrame,
@@ -26,17 +44,21 @@ def scan_licenses(
     min_cosine: float = 0.65,
     path_col: str = "path",
     text_col: str = "text",
+    cue: str = CUE,
 ) -> DataFrame:
     """Give every file a licence by the TF-IDF cosine of its notices to ``templates`` (``license``, ``text``).
 
-    A header is sought in the whole text, by the words that speak of licensing. Each sentence, paragraph and comment
-    block with such a word is compared whole, however it is wrapped, and so are those lines, alone and all together.
-    A licence file, such as ``LICENSE`` or ``COPYING.md``, is also compared from start to end. The closest
-    template wins, but any grant beats a bare "all rights reserved", and ties go to the first identifier. The default
-    templates know the notices and grants of twenty common licences; pass full texts to recognise more.
+    SPDX tags decide first, and an expression such as ``MIT OR Apache-2.0`` is kept whole. Otherwise a header is sought
+    in the whole text by the pattern ``cue``, whose default is the words that speak of licensing. Each sentence,
+    paragraph and comment block with a cue is compared whole, however it is wrapped, and so are those lines, alone and
+    all together. A licence file, such as ``LICENSE`` or ``COPYING.md``, may quote other licences, so it is compared
+    only from start to end and by its title.
 
-    A file without a licence of its own inherits from the nearest directory at or above it that has a licence file. One
-    that matches no template is ``NOASSERTION``, and still hides those further up.
+    The closest template wins among those whose numbers, and one of whose most telling words, the text has. Any grant
+    beats a bare "all rights reserved", and ties go to the first identifier. The default templates know the names,
+    notices and grants of twenty common licences; pass full texts to recognise more. A licence file, tag or statement
+    of a licence that is not known gives ``NOASSERTION``. Only a file that says nothing inherits, from the nearest
+    directory at or above it that has a licence file.
 
     Returns every row with ``license``, ``cosine``, ``license_origin`` (``header``, ``license_file``, ``inherited`` or
     ``none``) and ``license_path``, the file that says so. These replace columns of the same names. A null or empty text
@@ -45,12 +67,9 @@ def scan_licenses(
     """
     if templates is None:
         templates = small_frame(files.sparkSession, standard_templates(), "license string, text string")
-    listing = materialize(_with_passages(keyed_texts(files, path_col, text_col)), "license-passages")
-    passages = listing.select("key", F.explode("passages").alias("text")).withColumn("passage", F.sha2("text", 256))
-    distinct = passages.select("passage", "text").dropDuplicates(["passage"])
-    close = _cosines(distinct, templates).where(F.col("cosine") >= min_cosine)
-    matches = side_table(close.groupBy("passage").agg(_best("license", "cosine")), "passage-licenses")
-    stated = passages.join(matches, "passage").select("key", "best.*").groupBy("key").agg(_best("license", "cosine"))
+    listing = materialize(_with_passages(keyed_texts(files, path_col, text_col), cue), "license-passages")
+    stated = _matched(listing, templates, min_cosine).unionByName(_tagged(listing, templates))
+    stated = stated.groupBy("key").agg(_best("license", "cosine"))
 
     own = listing.select("key", "directory", "is_license_file").distinct().join(stated, "key", "left")
     unrecognised = F.when(F.col("is_license_file"), F.lit(UNRECOGNISED))
@@ -68,11 +87,33 @@ def scan_licenses(
     return annotate(files, path_col, text_col, findings, {"license_origin": F.lit("none")})
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
-    """Per file: its ``directory`` as an array of names, whether it ``is_license_file``, and ``passages`` to compare."""
+def _matched(listing: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+    """``key``, ``license`` and ``cosine`` for each passage and title that matches a template or states a licence."""
+    least = F.when(F.col("text") == F.col("title"), max(min_cosine, TITLE_COSINE)).otherwise(min_cosine)
+    passages = listing.select("key", "title", F.explode(F.array_append("passages", F.col("title"))).alias("text"))
+    passages = passages.where("text != ''").withColumns({"passage": F.sha2("text", 256), "least": least})
+    distinct = materialize(passages.select("passage", "text").dropDuplicates(["passage"]), "distinct-passages")
+    close = _cosines(distinct, templates).where(F.col("cosine") >= min_cosine)
+    unknown = distinct.where(F.col("text").rlike(STATEMENT)).select("passage", F.lit(UNRECOGNISED).alias("license"))
+    matches = close.unionByName(unknown, allowMissingColumns=True).groupBy("passage").agg(_best("license", "cosine"))
+    found = passages.join(side_table(matches, "passage-licenses"), "passage")
+    return found.where("coalesce(best.cosine >= least, true)").select("key", "best.*")
+
+
+def _tagged(listing: DataFrame, templates: DataFrame) -> DataFrame:
+    """The same for each file with a ``tag``, which holds only if the templates know every licence in it."""
+    known = templates.select(F.lower("license").alias("identifier"), F.lit(True).alias("is_known")).distinct()
+    identifiers = F.explode(F.array_remove(F.split(F.lower("tag"), OPERATORS), "")).alias("identifier")
+    named = listing.select("key", "tag", identifiers).join(side_table(known, "known-licenses"), "identifier", "left")
+    tags = named.groupBy("key", "tag").agg(F.expr("count(is_known) = count(*) AS is_known"))
+    return tags.selectExpr("key", f"IF(is_known, tag, '{UNRECOGNISED}') AS license", "IF(is_known, 1D, NULL) AS cosine")
+
+
+def _with_passages(files: DataFrame, cue: str) -> DataFrame:
+    """Per file: its ``directory`` as an array of names, ``is_license_file``, ``tag``, ``title`` and ``passages``."""
 
     def cued(parts: Column) -> Column:
-        return F.filter(parts, lambda part: part.rlike(CUE))
+        return F.filter(parts, lambda part: part.rlike(cue))
 
     def notices(lines: Column) -> Column:
         sentences = F.flatten(F.transform(lines, lambda line: cued(F.split(line, SENTENCE_END))))
@@ -84,7 +125,7 @@ def _with_passages(files: DataFrame) -> DataFrame:
         def stretch(places: Column) -> Column:
             return F.slice(sentences, F.array_min(places), F.array_max(places) - F.array_min(places) + 2)
 
-        places = F.transform(sentences, lambda sentence, at: F.when(sentence.rlike(CUE), at + 1))
+        places = F.transform(sentences, lambda sentence, at: F.when(sentence.rlike(cue), at + 1))
         alone_and_together = let(cued(sentences), lambda found: F.array_append(found, F.array_join(found, " ")))
         return F.array_append(alone_and_together, F.concat_ws(" ", let(places, stretch)))
 
@@ -94,49 +135,73 @@ def _with_passages(files: DataFrame) -> DataFrame:
         parts = F.transform(paragraphs, lambda part: F.array_append(let(F.split(part, SENTENCE_END), within), part))
         return F.concat(comments, F.flatten(parts))
 
+    def expression(tags: Column) -> Column:
+        terms = F.transform(tags, lambda tag: F.when(tag.contains(" "), F.format_string("(%s)", tag)).otherwise(tag))
+        return F.when(F.size(tags) > 1, F.array_join(terms, " AND ")).otherwise(F.get(tags, 0))
+
     path, text = F.col("key.id"), F.coalesce("text", F.lit(""))
-    is_license_file = F.coalesce(path.rlike(LICENSE_FILE), F.lit(False))
-    whole = F.when(is_license_file, text).otherwise("")
-    comments = cued(F.concat(*(F.regexp_extract_all(text, F.lit(kind), 0) for kind in (LINE_COMMENTS, BLOCK_COMMENT))))
-    headers = F.concat(let(cued(F.split(text, "\n")), notices), let(comments, surroundings))
-    passages = F.array_append(F.when(text.rlike(CUE), headers).otherwise(F.array()), whole)
+    tags = F.transform(F.regexp_extract_all(text, F.lit(SPDX_TAG)), lambda t: F.regexp_replace(t, LATER_VERSIONS, ""))
     folders = let(F.split(path, "/"), lambda names: F.slice(names, 1, F.array_size(names) - 1))
-    return files.select(
-        "key",
-        F.array_remove(folders, "").alias("directory"),
-        is_license_file.alias("is_license_file"),
-        F.array_distinct(F.array_remove(passages, "")).alias("passages"),
-    )
+    about = {
+        "directory": F.array_remove(folders, ""),
+        "is_license_file": F.coalesce(path.rlike(LICENSE_FILE), F.lit(False)),
+        "tag": F.when(text.contains("SPDX"), let(F.array_distinct(tags), expression)),
+    }
+    comments = cued(F.concat(*(F.regexp_extract_all(text, F.lit(kind), 0) for kind in (LINE_COMMENTS, BLOCK_COMMENT))))
+    headers = F.array_distinct(F.concat(let(cued(F.split(text, "\n")), notices), let(comments, surroundings)))
+    is_whole, title = F.expr("is_license_file AND tag IS NULL"), F.regexp_replace(F.get(_paragraphs(text), 0), DATE, "")
+    compared = {
+        "passages": F.when(is_whole, F.array(_terms(text))).when(F.col("tag").isNull() & text.rlike(cue), headers),
+        "title": F.when(is_whole & (title != _terms(text)), title),
+    }
+    return files.withColumns(about).withColumns(compared).drop("text")
+
+
+def _paragraphs(text: Column) -> Column:
+    return F.array_remove(F.split(F.regexp_replace(text, OWNER_LINE, ""), r"\A\s++|\n\s*\n"), "")
+
+
+def _terms(text: Column) -> Column:
+    """A licence's text without its owners, and without the disclaimer in capitals that most licences share."""
+    kept = F.filter(_paragraphs(text), lambda part: ~part.contains("WARRANT") | (part != F.upper(part)))
+    return F.array_join(kept, "\n")
 
 
 def _term_frequencies(texts: DataFrame, *owner: str) -> DataFrame:
     """The damped count ``tf`` of each ``term``, with spellings such as "licence", "v2" and "2.0" made uniform."""
     text = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    text = F.regexp_replace(F.regexp_replace(text, r"v\.? ?(?=[0-9])", " version "), r"(?<=[0-9])\.0\b", "")
+    text = F.regexp_replace(F.regexp_replace(text, r"(\bv\.? ?|v)(?=[0-9])", " version "), r"(?<=[0-9])\.0\b", "")
     terms = texts.select(*owner, F.explode(F.regexp_extract_all(text, F.lit(TERM), 0)).alias("term"))
     return terms.groupBy(*owner, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """``passage``, ``license`` and ``cosine`` for every template that shares a term with the passage.
+    """``passage``, ``license`` and ``cosine`` for every template that names the same licence as the passage.
 
-    A term weighs by how few licences use it, so a file's result does not depend on the rest of the corpus.
+    A term weighs by how few licences use it, so a file's result does not depend on the rest of the corpus. The
+    passage must have all the template's numbers, and one of the words that the fewest licences share with it.
     """
     templates = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("text"))
-    terms = materialize(_term_frequencies(templates, "license", "template"), "template-terms")
+    worded = let(_terms(F.col("text")), lambda wording: F.when(wording != "", wording).otherwise(F.col("text")))
+    terms = materialize(_term_frequencies(templates.withColumn("text", worded), "license", "template"), "template-terms")
     licenses = terms.select("license").distinct().count()
     usage = side_table(terms.groupBy("term").agg(F.count_distinct("license").alias("users")), "term-usage")
 
     def unit_vectors(frequencies: DataFrame, *owner: str) -> DataFrame:
         weight = F.col("tf") * (1 + F.log((1 + licenses) / (1 + F.coalesce("users", F.lit(0)))))
         norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*owner)))
-        return frequencies.join(usage, "term", "left").select(*owner, "term", (weight / norm).alias("weight"))
+        return frequencies.join(usage, "term", "left").select("*", (weight / norm).alias("weight")).drop("tf")
 
-    known = unit_vectors(terms, "license", "template").withColumnRenamed("weight", "template_weight")
+    template, is_number = Window.partitionBy("license", "template"), F.col("term").rlike("^[0-9]")
+    fewest = F.min(F.when(~is_number, F.col("users"))).over(template)
+    naming = {"numbers": F.count_if(is_number).over(template), "tells": ~is_number & (F.col("users") == fewest)}
+    known = unit_vectors(terms, "license", "template").withColumns(naming).withColumnRenamed("weight", "known_weight")
     found = unit_vectors(_term_frequencies(passages, "passage"), "passage")
     products = found.join(side_table(known, "template-vectors"), "term").groupBy("passage", "license", "template")
     # Rounded, so that the order of a sum cannot decide a tie.
-    return products.agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("cosine"))
+    cosine = F.round(F.sum(F.col("weight") * F.col("known_weight")), 9).alias("cosine")
+    agrees = (F.bool_or("tells") & (F.count_if(is_number) == F.max("numbers"))).alias("agrees")
+    return products.agg(cosine, agrees).where("agrees").select("passage", "license", "cosine")
 
 
 def _best(*columns: str) -> Column:

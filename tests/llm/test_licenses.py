@@ -1,14 +1,24 @@
 """Licence matching and inheritance on a made-up tree of files."""
 
 import math
+import random
 import textwrap
 from collections import Counter
+from pathlib import Path, PurePosixPath
 
 import pytest
 
 from panelcast.llm.license_templates import GRANTS, RESERVED, standard_templates
 from panelcast.llm.licenses import scan_licenses
-from tests.llm.support import assert_extras_survive, assert_native, frame, in_any_order, prose, with_clashing_columns
+from tests.llm.support import (
+    assert_extras_survive,
+    assert_native,
+    frame,
+    in_any_order,
+    invented_words,
+    prose,
+    with_clashing_columns,
+)
 
 FILES = "path string, text string"
 MIT = f"MIT License\n\nCopyright (c) 2031 Example Authors\n\n{GRANTS['MIT']}"
@@ -46,7 +56,15 @@ TREE = [
     ("late", f"{prose(0, 50_000)}. Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0", "header", "late"),
     ("closed", "Text.\nALL RIGHTS RESERVED", RESERVED, "header", "closed"),
     ("story", "They lost their driving license under the sofa.", None, "none", None),
-    ("unknown", "Licensed under the Frobnicate License.", None, "none", None),
+    ("app/a", "Licensed under the Frobnicate License.", "NOASSERTION", "header", "app/a"),
+    ("app/b", "This work is distributed under the terms of the Frobnicate License.", "NOASSERTION", "header", "app/b"),
+    ("app/c", "Released under the Mozilla Public License, version 1.1.", "NOASSERTION", "header", "app/c"),
+    ("app/d", "/* SPDX-License-Identifier: BUSL-1.1 */", "NOASSERTION", "header", "app/d"),
+    ("app/e", "<!-- SPDX-License-Identifier: MIT OR Apache-2.0-->", "MIT OR Apache-2.0", "header", "app/e"),
+    ("app/f", "# SPDX-License-Identifier: (MIT AND BUSL-1.1)", "NOASSERTION", "header", "app/f"),
+    ("app/g", "SPDX-License-Identifier: GPL-2.0+\nSPDX-License-Identifier: ISC", "GPL-2.0 AND ISC", "header", "app/g"),
+    ("bsd/LICENSE", f"{GRANTS['BSD-3-Clause']}\n\n{BSD_DISCLAIMER}", "BSD-3-Clause", "license_file", "bsd/LICENSE"),
+    ("own/LICENSE", f"{prose(1, 300)}\n\n{GRANTS['MIT']}", "NOASSERTION", "license_file", "own/LICENSE"),
     (None, "Released under the MIT License.", "MIT", "header", None),
     (None, None, None, "none", None),
 ]
@@ -107,5 +125,54 @@ def test_the_cosine_by_hand_with_the_callers_templates(spark):
     assert [(row.license, row.cosine) for row in found] == [("A", pytest.approx(cosine))] * 2
 
 
+def test_full_texts_give_their_own_licence_or_none(spark):
+    folder = Path("/usr/share/common-licenses")
+    wanted = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0"}
+    wanted |= {"LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    wanted |= dict.fromkeys(["Artistic", "GFDL-1.2", "GFDL-1.3", "GPL-1", "LGPL-2", "MPL-1.1"], "NOASSERTION")
+    if not all((folder / name).exists() for name in wanted):
+        pytest.skip("this system does not ship the licence texts")
+    texts = [(name, (folder / name).read_text()) for name in wanted]
+    files = frame(spark, texts, "name string, text string").selectExpr("*", "name || '/COPYING' AS path")
+    assert {row.name: row.license for row in scan_licenses(files).collect()} == wanted
+    by_full_texts = scan_licenses(files, frame(spark, texts, "license string, text string")).collect()
+    assert all(row.license == row.name for row in by_full_texts)
+
+
+def test_a_random_tree_equals_a_plain_scan_with_the_callers_cue(spark):
+    draw, stock = random.Random(0), [*invented_words(0, 14), "1", "2"]
+    templates = {f"L{at}": ["deed", *draw.sample(stock, 6)] for at in range(6)}
+    users = Counter(word for words in templates.values() for word in words)
+
+    def vector(words):
+        weights = {t: (1 + math.log(n)) * (1 + math.log(7 / (1 + users[t]))) for t, n in Counter(words).items()}
+        return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
+
+    def own_license(words):
+        cosines = {}
+        for name, known in templates.items():
+            fewest = min(users[word] for word in known if word.isalpha())
+            telling = {word for word in known if word.isalpha() and users[word] == fewest}
+            if telling & set(words) and set(filter(str.isdigit, known)) <= set(words):
+                cosines[name] = round(sum(weight * vector(words)[term] for term, weight in vector(known).items()), 9)
+        return max((name for name in cosines if cosines[name] >= 0.65), key=cosines.get, default=None)
+
+    def notice():
+        return ["deed", *draw.sample(draw.choice(list(templates.values()))[1:], 5), *draw.choices(stock, k=2)]
+
+    files = {}
+    for at in range(150):
+        path = PurePosixPath(*draw.choices("abc", k=draw.randint(1, 4)), "LICENSE" if at % 8 == 0 else f"file{at}")
+        files[path] = notice() if at % 4 == 0 else draw.choices(stock, k=9)
+    own = {path: own_license(words) if "deed" in words else None for path, words in files.items()}
+    own |= {path: own[path] or "NOASSERTION" for path in files if path.name == "LICENSE"}
+    deciding = {path: [path, *(parent / "LICENSE" for parent in path.parents)] for path in files}
+    wanted = {str(path): next(filter(None, map(own.get, deciding[path])), None) for path in files}
+    tree = frame(spark, [(str(path), " ".join(words)) for path, words in files.items()], FILES)
+    known = frame(spark, [(name, " ".join(words)) for name, words in templates.items()], "license string, text string")
+    assert {row.path: row.license for row in scan_licenses(tree, known, cue="deed").collect()} == wanted
+    assert {None, "NOASSERTION", *templates} == set(wanted.values())
+
+
 def test_no_files_give_no_rows(spark):
     assert scan_licenses(frame(spark, [], FILES)).collect() == []
