@@ -4,36 +4,45 @@ Documents carry one language each, so the training text is made by splicing runs
 Every word then has a known label, and the field learns both what words look like and how languages follow each other.
 """
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.chain_crf import forward_backward
 from panelcast.llm.frames import seeded_fraction
 from panelcast.llm.word_features import HASHED_FEATURES, WordFeatures, lettered_words
 from panelcast.llm.words import Words, slice_bounds
+from panelcast.runtime import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 PREDICTION = "lang_pred string, score double, spans array<struct<first_word long, last_word long, lang string>>"
 RUNS_PER_SEQUENCE = 4
 
+# Forward-backward takes a step per word of a slice's longest text, which large slices share among more texts.
+LABELLED_BYTES = 4 << 20
+# The text that is spliced and differentiated at a time, and the most that the tasks' partial gradients weigh together.
+BLOCK_BYTES = 1 << 20
+GRADIENT_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class LanguageTraining:
     """How the field is fitted.
 
-    The fit sees a seeded sample of at most ``documents_per_language`` times the number of languages, and of each
-    document an excerpt of at most ``excerpt_chars`` from a seeded place. That bounds what leaves the cluster.
+    The fit reads the whole texts of a seeded sample of at most ``documents_per_language`` rows of each language.
     Spliced runs have ``run_words`` words on average. A language's lexicon is its ``lexicon_words`` commonest.
     """
 
     documents_per_language: int = 400
-    excerpt_chars: int = 1000
     run_words: int = 16
     lexicon_words: int = 300
     iterations: int = 30
@@ -58,12 +67,14 @@ class LanguageModel:
         ``spans``, the runs of words in one language, numbered from 0 among the words that white space separates. These
         replace columns of the same names. Ties go to the language that sorts first.
 
-        A text that is null or has no letter gets ``und``, 0 and no spans. Repeated rows get equal results.
+        A text that is null or has no letter gets ``und``, 0 and no spans. Repeated rows get equal results, and no
+        rows give no rows.
         """
 
         @F.arrow_udf(PREDICTION)
         def identify(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self.label(texts[start:stop]) for start, stop in slice_bounds(texts)])
+            slices = slice_bounds(texts, LABELLED_BYTES)
+            return pa.concat_arrays([self.label(texts[start:stop]) for start, stop in slices])
 
         documents = documents.drop("lang_pred", "score", "spans")
         found = documents.select(F.struct("*").alias("row"), identify(documents[text_col]).alias("found"))
@@ -102,47 +113,84 @@ def fit_language_model(
 ) -> LanguageModel:
     """Fit the field by penalised maximum likelihood on a bounded sample. Ids only seed the sample.
 
-    Rows with a null language, or without a letter, teach nothing; repeated rows may be drawn repeatedly, and other
-    columns are ignored. With nothing to learn from, the model calls every text ``und``.
+    The texts stay on the cluster, where tasks sum their gradients. Rows with a null language, or without a letter,
+    teach nothing; repeated rows teach once, and other columns are ignored. With nothing to learn from, the model calls
+    every text ``und``.
     """
     rows = documents.select(documents[id_col], documents[lang_col].cast("string"), documents[text_col])
-    sample = _sample(rows.toDF("id", "lang", "text"), training)
-    words, _ = lettered_words(pa.array([excerpt for _, excerpt in sample], pa.string()))
-    if not len(words.codes):
+    sample = materialize(_sample(rows.toDF("id", "lang", "text"), training), "language-sample")
+    sizes = dict(sample.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect())
+    if not sizes:
         return LanguageModel((UNDETERMINED,), (), np.zeros((1, HASHED_FEATURES)), np.zeros((1, 1)))
 
-    languages, label_of_text = np.unique([lang for lang, _ in sample], return_inverse=True)
-    labels = np.repeat(label_of_text, words.counts)
-    lexicons = tuple(_commonest(words, labels == label, training.lexicon_words) for label in range(len(languages)))
-    order, lengths = _splice(words, training)
-    features = WordFeatures.of(words.vocabulary, lexicons)
-    weights, transitions = _ascend(features, words.codes[order], labels[order], lengths, len(languages), training)
-    return LanguageModel(tuple(languages.tolist()), lexicons, weights.astype(np.float32), transitions)
+    languages = sorted(sizes)
+    blocks = _blocks(sample, languages, math.ceil(sum(sizes.values()) / BLOCK_BYTES), training)
+    lexicons = _lexicons(blocks, len(languages), training.lexicon_words)
+    return LanguageModel(tuple(languages), lexicons, *_ascend(blocks, lexicons, training))
+
+
+class _Block(NamedTuple):
+    """Spliced sequences of these ``lengths``, end to end: each word's place in ``vocabulary``, and its label."""
+
+    vocabulary: pa.Array
+    codes: np.ndarray
+    labels: np.ndarray
+    lengths: np.ndarray
 
+    def transition_counts(self, label_count: int) -> np.ndarray:
+        followed = np.delete(np.arange(len(self.labels)), np.cumsum(self.lengths) - 1)
+        pairs = self.labels[followed] * label_count + self.labels[followed + 1]
+        return np.bincount(pairs, minlength=label_count**2).reshape(label_count, label_count)
 
-def _sample(rows: DataFrame, training: LanguageTraining) -> list[tuple[str, str]]:
-    """(language, excerpt) for about equally many documents of each language, chosen without shuffling texts."""
+    def gradient(self, lexicons: tuple[list[str], ...], weights: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+        """The observed counts less those the field expects: first of the word features, then of the transitions."""
+        features = WordFeatures.of(self.vocabulary, lexicons)
+        posterior = forward_backward(features.scores(weights), self.codes, self.lengths, transitions)
+        surprises = np.eye(len(weights))[self.labels] - posterior.marginals
+        errors = np.array([np.bincount(self.codes, column, len(self.vocabulary)) for column in surprises.T])
+        return np.append(features.gradient(errors), self.transition_counts(len(weights)) - posterior.transition_counts)
+
+
+def _sample(rows: DataFrame, training: LanguageTraining) -> DataFrame:
+    """The rows of each language with the lowest ``draw``. Only their texts are shuffled."""
     usable = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
+    drawn = usable.withColumn("draw", seeded_fraction(training.seed, "id", "text"))
+    ranked = drawn.select("lang", "draw", F.row_number().over(Window.partitionBy("lang").orderBy("draw")).alias("rank"))
+    lowest = ranked.where(F.col("rank") <= training.documents_per_language)
+    limits = lowest.groupBy("lang").agg(F.max("draw")).limit(MAX_LANGUAGES + 1).collect()
+    if len(limits) > MAX_LANGUAGES:
         raise ValueError(f"The language column has more than {MAX_LANGUAGES} values")
-    if not sizes:
-        return []
-    size = F.create_map(*(F.lit(value) for pair in sizes for value in pair))[F.col("lang")]
-    spare = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
-    start = (seeded_fraction(training.seed + 1, "id", "text") * spare).cast("int") + 1
-    # A row's expected rank in its language, if that were shuffled.
-    ranked = usable.withColumn("rank", seeded_fraction(training.seed, "id", "text") * size)
-    drawn = ranked.where(F.col("rank") < training.documents_per_language)
-    excerpts = drawn.select("rank", "lang", F.substring("text", start, training.excerpt_chars).alias("excerpt"))
-    chosen = excerpts.orderBy(*excerpts.columns).limit(training.documents_per_language * len(sizes))
-    return [(row.lang, row.excerpt) for row in chosen.collect()]
+    if not limits:
+        return drawn
+    limit = F.create_map(*(F.lit(value) for pair in limits for value in pair))[F.col("lang")]
+    return drawn.where(F.col("draw") <= limit).dropDuplicates(["lang", "draw"])
+
+
+def _blocks(sample: DataFrame, languages: list[str], count: int, training: LanguageTraining) -> DataFrame:
+    """The sample dealt into ``count`` stored rows, each a ``_Block`` of mixed languages."""
 
+    def splice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        words, _ = lettered_words(pa.array([row["text"] for row in rows], pa.string()))
+        if len(words.codes):
+            labels = np.repeat([languages.index(row["lang"]) for row in rows], words.counts)
+            order, lengths = _splice(words, training)
+            numbers = (pa.array(values, pa.int32()) for values in (words.codes[order], labels[order], lengths))
+            lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in (words.vocabulary, *numbers)]
+            yield pa.record_batch(lists, list(_Block._fields))
 
-def _commonest(words: Words, chosen: np.ndarray, count: int) -> list[str]:
-    tally = np.bincount(words.codes[chosen])
-    top = np.argsort(-tally, kind="stable")[:count]
-    return words.vocabulary.take(top[tally[top] > 1]).to_pylist()
+    dealt = sample.repartition(count, "draw").sortWithinPartitions("draw", "lang").select("lang", "text")
+    schema = "vocabulary array<string>, codes array<int>, labels array<int>, lengths array<int>"
+    return materialize(dealt.mapInArrow(splice, schema), "spliced-blocks")
+
+
+def _lexicons(blocks: DataFrame, label_count: int, size: int) -> tuple[list[str], ...]:
+    """The commonest words of each label, among those that it has twice."""
+    words = blocks.selectExpr("inline(transform(codes, (code, at) -> struct(vocabulary[code] word, labels[at] label)))")
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("count"), "word"))
+    tally = words.groupBy("label", "word").count().where("count > 1").withColumn("place", place)
+    common = sorted(tally.where(F.col("place") <= size).collect())
+    return tuple([row.word for row in common if row.label == label] for label in range(label_count))
 
 
 def _splice(words: Words, training: LanguageTraining) -> tuple[np.ndarray, np.ndarray]:
@@ -155,30 +203,35 @@ def _splice(words: Words, training: LanguageTraining) -> tuple[np.ndarray, np.nd
 
 
 def _ascend(
-    features: WordFeatures,
-    codes: np.ndarray,
-    labels: np.ndarray,
-    lengths: np.ndarray,
-    label_count: int,
-    training: LanguageTraining,
+    blocks: DataFrame, lexicons: tuple[list[str], ...], training: LanguageTraining
 ) -> tuple[np.ndarray, np.ndarray]:
-    """AdaGrad on the log likelihood, whose gradient is the observed counts less those the field expects."""
-    word_count, feature_count = features.shape
-    weights, transitions = np.zeros((label_count, feature_count)), np.zeros((label_count, label_count))
-    followed = np.delete(np.arange(len(labels)), np.cumsum(lengths) - 1)
-    observed = np.zeros_like(transitions)
-    np.add.at(observed, (labels[followed], labels[followed + 1]), 1)
-    # The observed frequencies are close to the optimum, which saves most iterations.
-    transitions += np.log((observed + 1) / (observed + 1).sum(axis=1, keepdims=True))
+    """The weights and transitions after AdaGrad on the log likelihood, with one Spark job per step."""
+    count = len(lexicons)
 
-    truth = np.eye(label_count)[labels]
-    squares = [np.ones_like(weights), np.ones_like(transitions)]
+    def unpacked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights, transitions = np.split(values, [-(count**2)])
+        return weights.reshape(count, -1).astype(np.float32), transitions.reshape(count, count)
+
+    # The observed frequencies are close to the optimum, which saves most iterations.
+    observed = 1 + _summed(blocks, lambda block: block.transition_counts(count)).reshape(count, count)
+    values = np.append(np.zeros(count * (HASHED_FEATURES + count)), np.log(observed / observed.sum(1, keepdims=True)))
+    blocks, squares = blocks.coalesce(max(GRADIENT_BYTES // (4 * len(values)), 1)), np.ones_like(values)
     for _ in range(training.iterations):
-        posterior = forward_backward(features.scores(weights), codes, lengths, transitions)
-        errors = np.array([np.bincount(codes, column, word_count) for column in (truth - posterior.marginals).T])
-        slopes = features.gradient(errors), observed - posterior.transition_counts
-        for values, slope, squared in zip((weights, transitions), slopes, squares):
-            slope = slope - training.penalty * values
-            squared += slope**2
-            values += training.learning_rate * slope / np.sqrt(squared)
-    return weights, transitions
+        weights, transitions = unpacked(values)
+        gradient = partial(_Block.gradient, lexicons=lexicons, weights=weights, transitions=transitions)
+        slope = _summed(blocks, gradient) - training.penalty * values
+        squares += slope**2
+        values += training.learning_rate * slope / np.sqrt(squares)
+    return unpacked(values)
+
+
+def _summed(blocks: DataFrame, measure: Callable[[_Block], np.ndarray]) -> np.ndarray:
+    """The flat sum of ``measure`` over all blocks. Each task sends one partial sum."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ([column[at].values for column in batch.columns] for batch in batches for at in range(len(batch)))
+        total = sum(measure(_Block(words, *map(np.asarray, numbers))) for words, *numbers in rows)
+        yield pa.record_batch({"total": [np.asarray(total, np.float32).tobytes()]})
+
+    totals = blocks.mapInArrow(add_up, "total binary").toArrow()["total"]
+    return sum(np.frombuffer(total.as_buffer(), np.float32).astype(float) for total in totals)

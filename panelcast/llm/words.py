@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# Words and shingles take about 25 times the memory of their text, and a worker keeps what it once needed.
 SLICE_BYTES = 4 << 20
 
 # A shingle is 7 bits that fall with its length in bytes, then 56 bits of hash.
@@ -17,10 +18,10 @@ LONGEST_SHINGLE = 127
 SHINGLE_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
-def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``SLICE_BYTES`` of text, which bounds working memory. No text is cut."""
+def slice_bounds(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``slice_bytes`` of text, which bounds working memory. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    slice_of_row = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    slice_of_row = (np.cumsum(sizes) - sizes) // slice_bytes
     return pairwise([*np.flatnonzero(np.diff(slice_of_row, prepend=-1)).tolist(), len(texts)])
 
 

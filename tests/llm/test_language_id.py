@@ -76,6 +76,15 @@ def test_too_little_to_learn_from(spark, rows, wanted):
 
 def test_the_training_sample_is_bounded_and_keeps_a_rare_language(spark):
     rows = [(number, "aa", speak("aa", number, 50)) for number in range(300)] + [(300, "bb", speak("bb", 0, 50))]
-    training = LanguageTraining(documents_per_language=10, excerpt_chars=40)
-    sample = language_id._sample(frame(spark, rows, "id long, lang string, text string"), training)
-    assert len(sample) <= 20 and {(lang, len(text)) for lang, text in sample} == {("aa", 40), ("bb", 40)}
+    table = frame(spark, rows, "id long, lang string, text string")
+    sample = language_id._sample(table, LanguageTraining(documents_per_language=10)).drop("draw").collect()
+    assert sorted(row.lang for row in sample) == ["aa"] * 10 + ["bb"] and set(sample) <= set(rows)
+
+
+def test_words_at_the_end_of_long_texts_are_learned_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "BLOCK_BYTES", 100_000)
+    endings = {"aa": "αβγ δεζ", "bb": "אבג דהו"}
+    texts = ((lang, f"{speak(lang, seed, 5000)} {f'{endings[lang]} ' * 10}") for lang in endings for seed in range(4))
+    model = fit_language_model(frame(spark, [(at, text, lang) for at, (lang, text) in enumerate(texts)], SCHEMA))
+    found = model.predict(frame(spark, endings.items(), "lang string, text string")).collect()
+    assert all(row.lang_pred == row.lang and row.score > 0.9 for row in found)
