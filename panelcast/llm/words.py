@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Words and shingles take about 25 times the memory of their text, and a worker keeps what it once needed.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # A shingle is 7 bits that fall with its length in bytes, then 56 bits of hash.
 SHINGLE_HASH_BITS = 56
