@@ -12,7 +12,7 @@ CHAT_BUDGET = WindowBudget(tokens=1024, history_tokens=256)
 def run_digests(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """Per ``doc_id``: its number of runs, the most repetitive one, and digests of all runs and of the words kept.
 
-    That run has the greatest ratio of length to period, compared exactly; ties go to the first. Without runs it is null.
+    That run has the greatest ratio of length to period, compared exactly; ties go to the first. It may be null.
     """
 
     def more_repetitive(best: Column, run: Column) -> Column:
