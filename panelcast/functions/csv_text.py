@@ -1,6 +1,9 @@
-"""Splitting CSV lines whose header is only known row by row, which rules out ``from_csv``."""
+"""Splitting CSV lines and judging their quotes. ``from_csv`` needs a fixed header, and passes over broken quoting."""
 
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_INSIDE = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_INSIDE}"|(?!")[^,]*+)'
+_STRICT_FIELD = f'(?:"{_INSIDE}"|[^",]*+)'
 
 
 def split_fields(line: str) -> str:
@@ -13,3 +16,32 @@ def unquote(field: str) -> str:
     """The value of a field."""
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""if({field} LIKE '"%"', {inner}, {field})"""
+
+
+def without_return(line: str) -> str:
+    """A line without the CR of its CRLF."""
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
+def is_sound(record: str) -> str:
+    """Whether every quoted field is closed, and ends there. A quote inside an unquoted field is just a character."""
+    return rf"""(NOT contains({record}, '"') OR {record} RLIKE r'^(?:{_FIELD},)*+{_FIELD}\r?\z')"""
+
+
+def unclosed_field(line: str) -> str:
+    """The number of the field, from 1, whose quotes an otherwise sound line leaves open; else null."""
+    closed = f"""concat({line}, '"')"""
+    is_open = rf"""contains({line}, '"') AND {line} RLIKE r'^(?:{_FIELD},)*+"{_INSIDE}\z'"""
+    return f"if({is_open}, size({split_fields(closed)}), NULL)"
+
+
+def read_inside_quotes(line: str) -> dict[str, str]:
+    """For a line that starts inside a quoted field: the fields ``gained``, and whether it ``closes`` the record.
+
+    That is null if it ends inside quotes again, and false if its quotes do not pair up. Here a quote inside an unquoted
+    field is a fault too, since that is how a line looks that is wrongly taken to start inside quotes.
+    """
+    stays = rf"""{line} RLIKE r'^{_INSIDE}(?:",(?:{_STRICT_FIELD},)*+"{_INSIDE})?\z'"""
+    closes = rf"""{line} RLIKE r'^{_INSIDE}"(?:,{_STRICT_FIELD})*+\r?\z'"""
+    commas = f"""regexp_replace(concat('"', {line}), '"[^"]*+"?|[^",]++', '')"""
+    return {"gained": f"length({commas})", "closes": f"if({stays}, NULL, {closes})"}

@@ -11,7 +11,19 @@ from panelcast.functions.periods import is_period, month_of, period_of, year_of
 from panelcast.functions.sql import aliased, double, quoted, struct, text, with_expressions
 from panelcast.operators.series import PANEL, Series, number_rows
 from panelcast.runtime import materialize
-from panelcast.schema import CLIMATE, COVARIATES, MEASURES, OVERLONG, PANEL_KEY, ROW_KEY, TARGET, require_columns
+from panelcast.schema import (
+    CLIMATE,
+    COVARIATES,
+    MEASURES,
+    ORIGIN,
+    OVERLONG,
+    PANEL_KEY,
+    ROW_KEY,
+    TARGET,
+    require_columns,
+)
+
+BROKEN_QUOTING = "broken_quoting"
 
 # The names under which other tools expect the panel's columns; "month" and "year" are parts of the period.
 ADAPTERS = {
@@ -26,7 +38,7 @@ ADAPTERS = {
 
 
 class Screened(NamedTuple):
-    """The two sides of an input: typed rows, and untouched raw rows with a ``reject_reason``."""
+    """The two sides of an input: typed rows, and untouched raw rows with a ``reject_reason`` and any ``ORIGIN``."""
 
     kept: DataFrame
     rejected: DataFrame
@@ -50,6 +62,8 @@ def period_text(raw: DataFrame) -> str:
 def row_checks(raw: DataFrame) -> dict[str, str]:
     """What a row needs to be placed in a panel, by the reason it is rejected for otherwise."""
     checks = {"too_many_fields": f"NOT {OVERLONG}"} if OVERLONG in raw.columns else {}
+    if ORIGIN in raw.columns:
+        checks |= {BROKEN_QUOTING: f"NOT {ORIGIN}.is_broken", "no_row_id": "row_id IS NOT NULL"}
     return checks | {"no_location": is_named("string(location)"), "bad_period": is_period(period_text(raw))}
 
 
@@ -61,7 +75,7 @@ def screen(raw: DataFrame, measures: Iterable[str], checks: Mapping[str, str] |
     checks = {**row_checks(raw), **(checks or {})}
     kept = with_expressions(raw.where(" AND ".join(checks.values())), _typed_cells(raw, measures))
     rejected = with_expressions(raw, {"reject_reason": _first_failure(checks)}).where("reject_reason IS NOT NULL")
-    return Screened(kept.drop(OVERLONG), rejected.drop(OVERLONG))
+    return Screened(kept.drop(OVERLONG, ORIGIN), rejected.drop(OVERLONG))
 
 
 def _typed_cells(raw: DataFrame, measures: Iterable[str]) -> dict[str, str]:

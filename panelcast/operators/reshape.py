@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from panelcast.functions.cells import is_named, parse_number
 from panelcast.functions.periods import parse_month_label
 from panelcast.functions.sql import aliased, quoted, text, with_expressions
-from panelcast.schema import MEASURES, OVERLONG, PANEL_COLUMNS, PANEL_KEY, require_columns
+from panelcast.schema import MEASURES, ORIGIN, OVERLONG, PANEL_COLUMNS, PANEL_KEY, require_columns
 
 # The export's labels for the four measures of the panel.
 INDICATORS = {
@@ -33,7 +33,7 @@ METADATA_COLUMNS = (
 def month_columns(export: DataFrame) -> dict[str, str]:
     """The period of every column whose header is a full month name and a year."""
     require_columns(export, ("row_id", "organisationunitname", "dataname"), "export")
-    others = [name for name in export.columns if name not in ("row_id", OVERLONG, *METADATA_COLUMNS)]
+    others = [name for name in export.columns if name not in ("row_id", ORIGIN, OVERLONG, *METADATA_COLUMNS)]
     if not others:
         raise ValueError("The export has only metadata columns")
     return {name: period for name in others if (period := parse_month_label(name))}
@@ -45,6 +45,9 @@ def unpivot_months(export: DataFrame) -> DataFrame:
     if OVERLONG in export.columns:
         complaint = "concat('Export row ', row_id, ' has more fields than the header')"
         export = export.where(f"assert_true(NOT {OVERLONG}, {complaint}) IS NULL")
+    if ORIGIN in export.columns:
+        complaint = f"concat('Unreadable record in ', {ORIGIN}.file, ', line ', {ORIGIN}.line_no)"
+        export = export.where(f"assert_true(row_id IS NOT NULL AND NOT {ORIGIN}.is_broken, {complaint}) IS NULL")
     kept = [name for name in export.columns if name in ("row_id", *METADATA_COLUMNS)]
     cells = f"CAST(array({', '.join(f'string({quoted(name)})' for name in months)}) AS ARRAY<STRING>)"
     periods = f"CAST(array({', '.join(map(text, months.values()))}) AS ARRAY<STRING>)"

@@ -13,7 +13,7 @@ from panelcast.plans.ingestion import convert
 from panelcast.plans.prediction import predict_on_panel
 from panelcast.plans.training import BY_GRID, TrainingOptions, train_on_panel
 from panelcast.runtime import materialize
-from panelcast.schema import PANEL_KEY, PANEL_SCHEMA, TARGET
+from panelcast.schema import ORIGIN, PANEL_KEY, PANEL_SCHEMA, TARGET
 from panelcast.sources.digests import content_digest, digest
 from panelcast.sources.files import ensure_current
 from panelcast.sources.model_store import load_model
@@ -33,7 +33,7 @@ def forecast_export(
     Returns each forecast beside the constant baseline and the hidden cases. Every stage leaves its output in
     ``folder``. A second run reuses a finished stage if the export's content and the stage's options are the same.
     """
-    export = content_digest(read_rows(spark, export_path))
+    export = content_digest(read_rows(spark, export_path, strict=True).drop(ORIGIN))
     recipe = digest(export, horizon, options.digest())
     panel_path, result_path = f"{folder}/panel.csv", f"{folder}/result"
     ensure_current(spark, panel_path, export, partial(convert, spark, export_path, panel_path))

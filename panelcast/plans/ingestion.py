@@ -5,11 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators.ingest import Screened
+from panelcast.functions.sql import aliased, text, with_expressions
+from panelcast.operators.ingest import BROKEN_QUOTING, Screened, fill_target, screen
 from panelcast.operators.reshape import INDICATORS, wide_to_panel
 from panelcast.operators.series import PANEL, sort_and_number
 from panelcast.runtime import together
-from panelcast.schema import PANEL_KEY
+from panelcast.schema import MEASURES, ORIGIN, PANEL_KEY, ROW_KEY, require_columns
 from panelcast.sources.readers import read_csv, read_rows, spread_if_few_files
 from panelcast.sources.sinks import write_csv, write_table
 
@@ -24,11 +25,31 @@ def store_screened(screened: Screened, folder: str) -> DataFrame:
     return stored
 
 
+def recover_history(spark: SparkSession, csv_path: str, folder: str, strict: bool = False) -> DataFrame:
+    """Store every sound record of CSV files that may be damaged, and account for each record by its first ``line_no``.
+
+    ``folder`` gets the typed ``rows`` with their extra columns, and a ``quarantine`` of all others with ``file``,
+    ``line_no``, ``text`` and ``reject_reason``. The result is both, told apart by ``status``: ``kept``, ``broken`` for
+    a record whose fields cannot be trusted, or ``no_key``. With ``strict``, broken quoting fails the job instead.
+    """
+    raw = read_rows(spark, csv_path, strict)
+    require_columns(raw, (*ROW_KEY, ORIGIN), "CSV history")
+    kept, rejected = screen(with_expressions(raw, {name: f"{ORIGIN}.{name}" for name in ("file", "line_no")}), MEASURES)
+    quarantine = rejected.select("file", "line_no", f"{ORIGIN}.text", "reject_reason")
+    rows = store_screened(Screened(fill_target(kept), quarantine), folder)
+    status = f"if(reject_reason IN ({text(BROKEN_QUOTING)}, 'too_many_fields'), 'broken', 'no_key')"
+    others = spark.read.parquet(f"{folder}/quarantine").select("file", "line_no", *aliased({"status": status}))
+    return others.unionByName(with_expressions(rows, {"status": "'kept'"}), allowMissingColumns=True)
+
+
 def convert(
     spark: SparkSession, export_path: str, output_path: str, indicators: Mapping[str, str] = INDICATORS
 ) -> DataFrame:
-    """Convert a wide export to a panel in CSV, sorted by location and month, and return what was written."""
-    export = spread_if_few_files(read_rows(spark, export_path), export_path, "row_id")
+    """Convert a wide export to a panel in CSV, sorted by location and month, and return what was written.
+
+    A lost row would silently change the panel's cells, so a CSV line with broken quoting fails the job.
+    """
+    export = spread_if_few_files(read_rows(spark, export_path, strict=True), export_path, "row_id")
     panel = wide_to_panel(export, indicators)
     write_csv(panel.orderBy(*PANEL_KEY), output_path)
     return read_csv(spark, output_path, panel.schema)

@@ -20,6 +20,9 @@ INDEX_HEADERS = ("", "Unnamed: 0")
 # Set by the CSV readers on lines with more fields than their header, whose cells cannot be trusted.
 OVERLONG = "_overlong"
 
+# Where a row of a CSV file stands: its ``file``, ``line_no`` and ``text``, and whether its quoting ``is_broken``.
+ORIGIN = "_origin"
+
 # Explained rows hold each feature's value and attribution under these prefixes.
 VALUE_PREFIX = "value__"
 SHAP_PREFIX = "shap__"

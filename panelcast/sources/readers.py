@@ -1,19 +1,16 @@
 """Reading panels and exports from CSV files, Parquet files or catalog tables."""
 
-import re
-from collections import defaultdict
 from functools import reduce
-from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from panelcast.functions.csv_text import split_fields
-from panelcast.functions.sql import aliased, quoted, with_expressions
+from panelcast.functions.csv_text import split_fields, unquote
+from panelcast.functions.sql import aliased, inline, quoted, with_expressions
 from panelcast.operators.series import Series, running_total
 from panelcast.runtime import materialize
-from panelcast.schema import INDEX_HEADERS, OVERLONG
+from panelcast.schema import INDEX_HEADERS, ORIGIN, OVERLONG
+from panelcast.sources.csv_records import CsvRecords, read_records
 from panelcast.sources.files import count_names
 
 # Quotes are doubled inside quoted fields, and spaces around a value belong to it.
@@ -22,20 +19,23 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 TABLE_PREFIX = "table:"
 
 _CSV_NAMES = "*.{csv,CSV}{,.*}"
-_MALFORMED = "_malformed"
 
 
-def read_rows(spark: SparkSession, source: str) -> DataFrame:
+def read_rows(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """The rows of ``table:<name>``, or of the CSV or Parquet files at a path, with columns named as stored.
 
-    CSV cells stay text, and ``OVERLONG`` marks the lines with too many fields. Each CSV file binds by its own header,
-    and a column that it lacks is null. A source without ``row_id`` gets one that follows its files' names and the order
-    of the rows in them.
+    CSV cells stay text, ``OVERLONG`` marks the records with too many fields, and ``ORIGIN`` says where each stands.
+    A line with broken quoting is one row without cells, or with ``strict`` a ``BrokenQuotingError``. Each CSV file
+    binds by its own header, and a column that it lacks is null. A source without ``row_id`` gets one that follows its
+    files' names and the order of the rows in them.
     """
     if source.startswith(TABLE_PREFIX):
         rows = spark.table(source.removeprefix(TABLE_PREFIX))
     elif source.lower().endswith(".csv") or count_names(spark, source, _CSV_NAMES):
-        rows = _union_by_name([files.text_cells(spark) for files in _grouped_files(spark, source)])
+        records = read_records(spark, source)
+        if strict:
+            records.require_sound()
+        return _cells(records)
     else:
         rows = spark.read.parquet(source)
     rows = rows.drop(*INDEX_HEADERS)
@@ -58,50 +58,37 @@ def spread_if_few_files(rows: DataFrame, source: str, key: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the CSV files that ``write_csv`` wrote from rows of this schema."""
-    return _union_by_name([files.read(spark, schema) for files in _grouped_files(spark, path)])
+    ends_in_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    if spark.read.text(path).where(ends_in_quotes).isEmpty():
+        return spark.read.options(**CSV_DIALECT).csv(path, schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    typed = {field.name: f"CAST({_cell(at)} AS {field.dataType.simpleString()})" for at, field in enumerate(fields)}
+    return _with_fields(read_records(spark, path).rows).selectExpr(inline([typed]))
 
 
-class _CsvFiles(NamedTuple):
-    """Files with the same header. Tasks can share such a file unless it has a ``quoted_break``."""
+def _cells(records: CsvRecords) -> DataFrame:
+    """The records under the names of their headers. A generator splits each once, whatever filters follow."""
+    rows = _with_fields(records.rows)
+    bookkeeping = "record_no AS _record_no", f"struct(file, line_no, text, is_broken) AS {ORIGIN}"
 
-    paths: list[str]
-    quoted_break: bool
+    def named(layout: int, names: list[str]) -> DataFrame:
+        cells = {name: _cell(at) for at, name in enumerate(names) if name not in INDEX_HEADERS}
+        cells[OVERLONG] = f"size(fields) > {len(names)}"
+        return rows.where(f"layout = {layout:d}").selectExpr(inline([cells]), *bookkeeping)
 
-    def read(self, spark: SparkSession, schema: StructType | str | None = None, **options) -> DataFrame:
-        return spark.read.options(**CSV_DIALECT, multiLine=self.quoted_break, **options).csv(self.paths, schema)
+    parts = (named(*header) for header in (records.headers or {0: []}).items())
+    table = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    if "row_id" in table.columns:
+        return with_expressions(table, {"row_id": "try_cast(row_id AS BIGINT)"}).drop("_record_no")
+    return table.selectExpr("_record_no AS row_id", "*").drop("_record_no")
 
-    def text_cells(self, spark: SparkSession) -> DataFrame:
-        # To find a multi-line header Spark expands the path a second time, which fails for a name with escapes.
-        first = _CsvFiles(self.paths[:1], self.quoted_break and "\\" not in self.paths[0])
-        names = ["" if name == "_c0" else name for name in first.read(spark).columns]
-        schema = StructType([StructField(name, StringType()) for name in (*names, _MALFORMED)])
-        rows = self.read(spark, schema, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED, columnPruning=False)
-        overlong = f"{_MALFORMED} IS NOT NULL AND size({split_fields(_MALFORMED)}) > {len(names)}"
-        return with_expressions(rows, {OVERLONG: overlong}).drop(_MALFORMED, *INDEX_HEADERS)
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    return with_expressions(records, {"fields": f"if(is_broken, array(), {split_fields('text')})"})
 
-def _grouped_files(spark: SparkSession, path: str) -> list[_CsvFiles]:
-    """Group the files at a path, in one parallel pass that leaves a row per file.
 
-    A line ends inside a quoted field if it has an odd number of quotes.
-    """
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path",
-        "value",
-        "if(_metadata.file_block_start = 0 AND trim(value) != '', monotonically_increasing_id(), NULL) AS place",
-    )
-    facts = {
-        "header": "min_by(xxhash64(value), place)",
-        "quoted_break": """bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""",
-    }
-    groups = defaultdict(list)
-    for file in sorted(lines.groupBy("file_path").agg(*aliased(facts)).where("header IS NOT NULL").collect()):
-        groups[file.header, file.quoted_break].append(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(file.file_path)))
-    return [_CsvFiles(paths, quoted_break) for (_, quoted_break), paths in groups.items()] or [_CsvFiles([path], False)]
-
-
-def _union_by_name(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+def _cell(at: int) -> str:
+    return f"nullif({unquote(f'get(fields, {at})')}, '')"
 
 
 def _number_in_source_order(rows: DataFrame) -> DataFrame:

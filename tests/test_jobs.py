@@ -20,7 +20,7 @@ from panelcast.plans.ingestion import convert, export_panel
 from panelcast.plans.per_file import forecast_requests, read_request
 from panelcast.plans.prediction import predict
 from panelcast.plans.training import TrainingOptions, train
-from panelcast.schema import OVERLONG, PANEL_COLUMNS, MissingColumnError
+from panelcast.schema import ORIGIN, OVERLONG, PANEL_COLUMNS, MissingColumnError
 from panelcast.sources.model_store import load_model, save_model
 from panelcast.sources.readers import read_csv, read_rows
 from panelcast.sources.sinks import write_csv
@@ -212,8 +212,9 @@ def test_csv_rows_are_numbered_in_source_order_across_files_and_splits(spark, tm
         write_csv_file(tmp_path / name, ({"number": number} for number in numbers), ["Unnamed: 0", "number"])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = read_rows(spark, str(tmp_path))
-    assert rows.columns == ["row_id", "number", OVERLONG]
-    assert sorted(rows.collect()) == [(number + 1, str(number), False) for number in range(2000)]
+    assert rows.columns == ["row_id", "number", OVERLONG, ORIGIN]
+    assert [row[ORIGIN].line_no for row in sorted(rows.collect())] == [*range(2, 302), *range(2, 1702)]
+    assert sorted(rows.drop(ORIGIN).collect()) == [(number + 1, str(number), False) for number in range(2000)]
 
 
 def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
