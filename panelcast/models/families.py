@@ -12,22 +12,19 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegres
 from pyspark.sql import DataFrame
 
 from panelcast.functions.sql import quoted
+from panelcast.limits import Deadline, admitted
+from panelcast.models.extra_trees import fit_extra_trees
+from panelcast.models.mllib_trees import fitted_nodes
 from panelcast.models.predictors import Linear, Trees
 from panelcast.operators.scoring import as_vector
 from panelcast.operators.series import PANEL
-from panelcast.runtime import cached, scratch_path, tasks_for
+from panelcast.runtime import cached, tasks_for
 from panelcast.schema import SEED
 from panelcast.sources.model_store import trees_from_nodes
 
 # Trees take one Spark job per level, so tasks smaller than this are mostly overhead.
 ROWS_PER_FIT_TASK = 40_000
 
-# The part of MLlib's saved tree format that is read back.
-_SAVED_NODES = """
-    treeID INT, nodeData STRUCT<id: INT, prediction: DOUBLE, rawCount: BIGINT, leftChild: INT, rightChild: INT,
-    split: STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>>
-"""
-
 Settings = Mapping[str, Any]
 
 
@@ -37,6 +34,7 @@ class Family:
 
     Every search compares the ``grid``, whose first entry also serves a single fit. A search with a time limit goes on
     with random points of the ``space``. A family that ``stops_early`` adds trees until the validation loss levels off.
+    One with ``random_thresholds`` draws anew for each tree where it may split.
     """
 
     estimator: type[Estimator]
@@ -44,6 +42,7 @@ class Family:
     grid: tuple[Settings, ...] = ({},)
     space: Mapping[str, Sequence[Any]] = field(default_factory=dict)
     stops_early: bool = False
+    random_thresholds: bool = False
 
     def grid_settings(self) -> list[Settings]:
         """All settings of each grid entry."""
@@ -58,11 +57,7 @@ class Family:
 
 
 _TREE_SPACE = {"minInstancesPerNode": (1, 2, 5, 10, 20, 50), "maxBins": (32, 64, 128)}
-_FOREST_SPACE = _TREE_SPACE | {
-    "numTrees": (16, 24, 32, 48),
-    "maxDepth": range(6, 12),
-    "featureSubsetStrategy": ("sqrt", "onethird", "0.5", "0.7"),
-}
+_FOREST_SPACE = _TREE_SPACE | {"numTrees": (16, 24, 32, 48), "maxDepth": range(6, 12)}
 _BOOSTING_SPACE = _TREE_SPACE | {"stepSize": (0.1, 0.15, 0.2, 0.3), "subsamplingRate": (0.6, 0.8, 1.0)}
 _FOREST_GRID = (
     {"numTrees": 12, "maxDepth": 6},
@@ -73,10 +68,18 @@ _FOREST_GRID = (
 FAMILIES = {
     # Some features are sums of others; a negligible penalty keeps the normal equations solvable.
     "linear": Family(LinearRegression, {"solver": "normal", "regParam": 1e-10}),
-    "random_forest": Family(RandomForestRegressor, grid=_FOREST_GRID, space=_FOREST_SPACE),
-    # Every tree sees every row; the trees differ because each split may choose among a few random features.
+    "random_forest": Family(
+        RandomForestRegressor,
+        grid=_FOREST_GRID,
+        space=_FOREST_SPACE | {"featureSubsetStrategy": ("sqrt", "onethird", "0.5", "0.7")},
+    ),
+    # Every tree sees every row and feature. The fewer the bins, the more the trees differ.
     "extra_trees": Family(
-        RandomForestRegressor, {"bootstrap": False, "featureSubsetStrategy": "sqrt"}, _FOREST_GRID, _FOREST_SPACE
+        RandomForestRegressor,
+        {"maxBins": 12},
+        _FOREST_GRID,
+        _FOREST_SPACE | {"maxBins": (4, 8, 16, 32, 64, 128)},
+        random_thresholds=True,
     ),
     "boosted_deep": Family(
         GBTRegressor,
@@ -136,37 +139,23 @@ def fit_family(
     settings: Settings,
     validation: DataFrame | None = None,
     seed: int = SEED,
+    deadline: Deadline | None = None,
 ) -> Linear | Trees:
-    """Fit a family with some of its settings. Only one that stops early looks at the ``validation`` rows."""
-    estimator = family.estimator(**settings)
+    """Fit a family with some of its settings. Only one that stops early looks at the ``validation`` rows.
+
+    Trees wait for their turn at the executors' memory, but not beyond the ``deadline``.
+    """
+    deadline = deadline or Deadline()
+    if family.random_thresholds:
+        return fit_extra_trees(vectors, names, settings, seed, deadline)
+    estimator, rows = family.estimator(**settings), vectors
     if isinstance(estimator, LinearRegression):
         return _fit_line(estimator, vectors)
     if family.stops_early and validation is not None:
         held = labelled_vectors(validation, names).selectExpr("*", "true")
-        vectors = vectors.selectExpr("*", "false AS is_validation").union(held)
+        rows = vectors.selectExpr("*", "false AS is_validation").union(held)
         estimator.setValidationIndicatorCol("is_validation")
-    fitted = estimator.setSeed(seed).fit(vectors)
-    weights = fitted.treeWeights
-    # Only a saved model shows how many training rows reached each node, which explanations need.
-    spark = vectors.sparkSession
-    path = scratch_path(spark, "trees")
-    fitted.save(path)
-    saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*")
-    # A resample of very few rows can be empty; such a tree knows nothing.
-    nodes = saved.where("rawCount > 0").toArrow().to_pylist()
-    records = [_node_record(node, names, weights[node["treeID"]]) for node in nodes]
-    return trees_from_nodes(records, names, averaged=not isinstance(fitted, GBTRegressionModel), intercept=0.0)
-
-
-def _node_record(node: Mapping[str, Any], names: Sequence[str], weight: float) -> dict[str, Any]:
-    is_leaf = node["leftChild"] < 0
-    return {
-        "tree_no": node["treeID"],
-        "node_no": node["id"],
-        "feature": None if is_leaf else names[node["split"]["featureIndex"]],
-        "threshold": None if is_leaf else node["split"]["leftCategoriesOrThreshold"][0],
-        "left_no": node["leftChild"],
-        "right_no": node["rightChild"],
-        "leaf_value": weight * node["prediction"] if is_leaf else None,
-        "cover": node["rawCount"],
-    }
+    with admitted(vectors, deadline):
+        fitted = estimator.setSeed(seed).fit(rows)
+    nodes = fitted_nodes(vectors.sparkSession, fitted, names)
+    return trees_from_nodes(nodes, names, averaged=not isinstance(fitted, GBTRegressionModel), intercept=0.0)

@@ -65,14 +65,21 @@ class Trees:
         sum_leaves = self._sum_by_split if len(inputs) >= 2048 and self.depth <= 7 else self._sum_by_level
         return self.intercept + self.scale * sum_leaves(inputs)
 
+    def stages(self, inputs: np.ndarray) -> np.ndarray:
+        """Of a boosted model, the predictions of its first tree, of its first two, and so on: trees by rows."""
+        return self.intercept + self._running_sums(inputs)
+
     def _sum_by_level(self, inputs: np.ndarray) -> np.ndarray:
+        return self._running_sums(inputs)[-1]
+
+    def _running_sums(self, inputs: np.ndarray) -> np.ndarray:
         rows = np.arange(len(inputs))
         nodes = np.repeat(self.roots[:, None], len(inputs), axis=1)
         for _ in range(self.depth):
             goes_left = inputs[rows, self.feature[nodes]] <= self.threshold[nodes]
             nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
         # A running sum adds the trees in the same order as the other method, whatever the number of rows.
-        return self.value[nodes].cumsum(axis=0)[-1]
+        return self.value[nodes].cumsum(axis=0)
 
     def _sum_by_split(self, inputs: np.ndarray) -> np.ndarray:
         columns = np.ascontiguousarray(inputs.T)

@@ -32,6 +32,11 @@ class GridPoint(NamedTuple):
         """Whether each tree corrects the ones before it."""
         return FAMILIES[self.family].estimator is GBTRegressor
 
+    @property
+    def extends(self) -> bool:
+        """Whether a fit with more trees starts with the same ones."""
+        return self.is_boosted or FAMILIES[self.family].random_thresholds
+
     @property
     def settings(self) -> Settings:
         """The family's fixed settings with this size, under MLlib's names."""
@@ -56,10 +61,10 @@ def fit_grid(
 ) -> dict[GridPoint, Predictor]:
     """Fit every point of the grid to ``training_vectors``, side by side.
 
-    Boosting never revisits a tree, so points that differ only in their number of boosted trees share the longest fit.
+    Points that differ only in their number of trees share the longest fit, if that extends the shorter ones.
     """
     points = sorted(set(grid))
-    longest = {(point.family, point.max_depth): point for point in points if point.is_boosted}
+    longest = {(point.family, point.max_depth): point for point in points if point.extends}
     sources = {point: longest.get((point.family, point.max_depth), point) for point in points}
     fits = {
         source: partial(fit_family, vectors, names, FAMILIES[source.family], source.settings, seed=seed)

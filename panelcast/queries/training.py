@@ -1,6 +1,7 @@
 """Fitting, searching and training new models."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from panelcast.models.analogues import AnalogueRegressor
 from panelcast.models.families import LeastSquares
 from panelcast.models.fitting import Regressor, fit_model, fit_regressor
 from panelcast.models.model import Model
+from panelcast.models.search import Budget
 from panelcast.models.tuning import SIZE_GRID, GridPoint
 from panelcast.operators.evaluation import with_actuals, with_baseline
 from panelcast.operators.forecast import forecast
@@ -21,6 +23,7 @@ from panelcast.plans.backtest import backtest_method
 from panelcast.plans.export_forecast import forecast_export
 from panelcast.plans.per_file import train_per_file
 from panelcast.plans.prediction import predict
+from panelcast.plans.promotion import adopt, retrain
 from panelcast.plans.training import (
     BY_GRID,
     EVALUATION_SECONDS,
@@ -31,12 +34,14 @@ from panelcast.plans.training import (
     train,
     training_report,
 )
+from panelcast.plans.tree_reports import random_tree_nodes, select_lengths
 from panelcast.plans.tuning import tune
+from panelcast.queries import updates
 from panelcast.queries.dataset import Dataset
 from panelcast.queries.evaluation import BACKTEST_ORIGINS
 from panelcast.queries.features import SEASONAL
 from panelcast.runtime import materialize, together
-from panelcast.schema import ROW_KEY, TARGET
+from panelcast.schema import MEASURES, PANEL_KEY, ROW_KEY, SEED, TARGET
 from panelcast.sources.model_store import load_model, save_model
 
 # The yearly cycle, with the month's rain and the latest cases on the scale of the label, which suits a linear model.
@@ -44,6 +49,9 @@ SEASONAL_AND_RECENT = FeatureSet(
     (Covariate("rainfall"), *SEASONAL.features, LogLag("log_cases_lag_1", TARGET, 1)), cold_start=False
 )
 
+# How long a timed search goes on without progress.
+PATIENCE_SECONDS = 40
+
 
 def saved_and_loaded(data: Dataset, model: Model) -> Model:
     """Save a model that this run has fitted, and return the copy that a later run would see."""
@@ -72,7 +80,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a forest of trees that see all rows but random candidate splits, and predict the holdout."""
+    """Fit a forest of trees that see all rows but may split only at random thresholds, and predict the holdout."""
     return _fit_and_predict(Dataset(spark, data_dir), "extra_trees")
 
 
@@ -100,7 +108,7 @@ def model_search(
     folder = data.output("search")
     run_search(data.labelled().where("NOT is_holdout"), STANDARD.names, folder, [objective], options=options)
     finalists = read_leaderboard(spark, folder).where("is_family_best")
-    return finalists.drop("objective", "settings", "fit_seconds", "is_family_best")
+    return finalists.drop("objective", "settings", "fit_seconds", "is_family_best", "kept_trees", "is_cancelled")
 
 
 def tune_model_settings(
@@ -112,23 +120,52 @@ def tune_model_settings(
 
 
 def time_budget_search(
-    spark: SparkSession, data_dir: str, evaluation_seconds: int = EVALUATION_SECONDS, final_seconds: int = FINAL_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    evaluation_seconds: int = EVALUATION_SECONDS,
+    final_seconds: int = FINAL_SECONDS,
+    patience: float = PATIENCE_SECONDS,
 ) -> DataFrame:
     """Try settings of every family until the time is up, and return every candidate's standing.
 
-    The ``evaluation`` stage leaves the holdout out, and the ``final`` one uses all rows. They run one after the other,
-    so that each has the cluster to itself.
+    The ``evaluation`` stage leaves the holdout out, and the ``final`` one uses all rows. They run side by side, and
+    each cancels its running fits in time to blend and save within its limit. A stage whose best loss has not improved
+    for ``patience`` seconds ends then; pass infinity to use all the time.
     """
     data = Dataset(spark, data_dir)
     rows, folder = data.labelled(), data.output("search")
 
     def stage(name: str, training: DataFrame, seconds: int) -> DataFrame:
-        run_search(training, STANDARD.names, f"{folder}/{name}", OBJECTIVES, seconds)
+        budget = Budget(seconds, explore=True, patience=patience)
+        run_search(training, STANDARD.names, f"{folder}/{name}", OBJECTIVES, budget)
         standings = read_leaderboard(spark, f"{folder}/{name}")
         return standings.selectExpr(f"{text(name)} AS stage", f"{seconds:d} AS time_limit_seconds", "*")
 
-    evaluation = stage("evaluation", rows.where("NOT is_holdout"), evaluation_seconds)
-    return evaluation.unionByName(stage("final", rows, final_seconds))
+    evaluate = partial(stage, "evaluation", rows.where("NOT is_holdout"), evaluation_seconds)
+    evaluation, final = together(spark, evaluate, partial(stage, "final", rows, final_seconds))
+    return evaluation.unionByName(final)
+
+
+def boosted_length_selection(spark: SparkSession, data_dir: str, tree_count: int = 50) -> DataFrame:
+    """Trace both boosted families' losses tree by tree, and save the length that each objective keeps."""
+    data = Dataset(spark, data_dir)
+    return select_lengths(data.labelled().where("NOT is_holdout"), data.output("lengths"), tree_count)
+
+
+def extra_trees_nodes(spark: SparkSession, data_dir: str, seeds: Sequence[int] = (SEED, SEED + 1)) -> DataFrame:
+    """Every node of the extremely randomized trees that each seed grows, with each model's holdout error."""
+    data = Dataset(spark, data_dir)
+    return random_tree_nodes(data.labelled(), data.output("models"), seeds)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the uploads into the panel, and let a model searched on it challenge the main model."""
+    data = Dataset(spark, data_dir)
+    registry = data.output("registry")
+    adopt(spark, data.model(), registry)
+    # The panel has one row per location and month, so its ids never decide an order.
+    row_id = f"xxhash64({', '.join(PANEL_KEY)}) AS row_id"
+    return retrain(updates.panel_upsert(spark, data_dir).selectExpr(row_id, *PANEL_KEY, *MEASURES), registry)
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ PREFERRED_SETTINGS = {
 PLENTY_OF_TASKS = 256
 TASK_GROWTH = 25
 
-# Every running fit caches its own copy of the rows, so a large grid takes turns.
+# The threads of one call of ``together``. Model fits are bounded across all calls, in ``limits``.
 ACTIONS_AT_ONCE = 16
 
 

@@ -1,9 +1,10 @@
 """Looking at folders on any file system that Spark can reach. Nothing in this package deletes files."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(_java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
 
+def escaped(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set a file's modification time."""
     system, location = _open(spark, path)
@@ -70,21 +76,50 @@ def ensure_current(spark: SparkSession, path: str, inputs: str, write: Callable[
         system.create(marker).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, and its folder. It must not exist yet."""
+    system, location = _open(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _open(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """A new folder to write to, which takes the place of ``path`` only if the writing succeeds."""
-    _check_replaceable(spark, path)
-    staged = sibling(path, f"_staged-{_stamped_name(path)}")
+    with replacing_all(spark, path) as (staged,):
+        yield staged
+
+
+@contextmanager
+def replacing_all(spark: SparkSession, *paths: str) -> Iterator[list[str]]:
+    """New folders for outputs that belong together, which take their places only if all the writing succeeds.
+
+    Every earlier output leaves before the first new one arrives, so old and new never lie side by side. An output that
+    is not written is absent afterwards.
+    """
+    for path in paths:
+        _check_replaceable(spark, path)
+    staged = [sibling(path, f"_staged-{stamped_name(path)}") for path in paths]
     yield staged
-    set_aside(spark, path)
-    _move(spark, staged, path)
+    for path in paths:
+        set_aside(spark, path)
+    for written, path in zip(staged, paths):
+        if exists(spark, written):
+            _move(spark, written, path)
 
 
 def set_aside(spark: SparkSession, path: str) -> None:
     """Move earlier output into ``_replaced`` beside it, where it is kept."""
     if exists(spark, path):
         _check_replaceable(spark, path)
-        _move(spark, path, sibling(path, f"{REPLACED_FOLDER}/{_stamped_name(path)}"))
+        _move(spark, path, sibling(path, f"{REPLACED_FOLDER}/{stamped_name(path)}"))
 
 
 def _check_replaceable(spark: SparkSession, path: str) -> None:
@@ -97,7 +132,8 @@ def _check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} is not the output of an earlier run; choose another path")
 
 
-def _stamped_name(path: str) -> str:
+def stamped_name(path: str) -> str:
+    """The last name of a path, made unique and sortable by time."""
     return f"{posixpath.basename(path.rstrip('/'))}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 

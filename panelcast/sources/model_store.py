@@ -18,6 +18,7 @@ from panelcast.models.model import Model
 from panelcast.models.predictors import LEAF, Blend, Linear, Member, Trees
 from panelcast.runtime import small_frame
 from panelcast.sources.files import replacing
+from panelcast.sources.releases import Releases
 
 NODES_TYPE = (
     "ARRAY<STRUCT<tree_no: INT, node_no: INT, feature: STRING, threshold: DOUBLE, left_no: INT, right_no: INT,"
@@ -35,6 +36,9 @@ MODEL_SCHEMA = f"""
 MAX_MODELS = 256
 MAX_NODES = 1_000_000
 
+# Where each release of a registry has the model that it puts into use.
+LIVE_MODEL = "model"
+
 _MLLIB_FOLDER = "_mllib"
 
 Record = Mapping[str, Any]
@@ -145,7 +149,9 @@ def _standalone_names(records: Mapping[str, Record]) -> list[str]:
 def load_models(
     spark: SparkSession, path: str, names: Sequence[str] | None = None, allow_pickle: bool = False
 ) -> dict[str, Model]:
-    """The named models of a table, or all of them, by name."""
+    """The named models of a table, or all of them, by name. The path of a registry stands for its live model."""
+    if not (registry := Releases(spark, path)).is_empty():
+        path = f"{registry.get().path}/{LIVE_MODEL}"
     table = spark.read.schema(MODEL_SCHEMA).parquet(path)
     records = _fetch(table, names)
     while absent := (set(names or ()) | _member_names(records)) - records.keys():

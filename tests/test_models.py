@@ -1,14 +1,12 @@
 """Fitting, searching, saving and loading models."""
 
 import json
-import time
 from dataclasses import replace
-from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from panelcast.features import STANDARD
 from panelcast.models import families, search
@@ -17,10 +15,11 @@ from panelcast.models.blending import first_best
 from panelcast.models.families import FAMILIES, Family
 from panelcast.models.fitting import fit_model
 from panelcast.models.many_models import PENALTY, fit_per_group
+from panelcast.models.stages import staged_losses
 from panelcast.operators.splits import holdout_split
 from panelcast.plans.per_file import train_per_file
 from panelcast.runtime import materialize, small_frame
-from panelcast.sources.model_store import load_model, load_models, save_model, save_models
+from panelcast.sources.model_store import load_model, load_models, save_model, save_models, trees_from_nodes
 from tests.support import panel, series, settings
 from tests.worked_example import HISTORY, MODEL
 
@@ -79,10 +78,10 @@ def four_levels(spark):
     return panel(spark, series("a", "2000-01", rainfall=[1, 2, 3, 4] * 10)).selectExpr("*", "rainfall AS label")
 
 
-def searched_trees(rows, time_limit):
+def searched_trees(rows, budget=search.Budget()):
     grid = tuple({"maxDepth": depth} for depth in (1, 2, 3))
-    tree = Family(RandomForestRegressor, {"numTrees": 1, "bootstrap": False}, grid, {"maxBins": range(4, 2000)})
-    return search.search_models(rows, ["rainfall"], ["mae"], time_limit, families={"tree": tree}).leaderboard
+    tree = Family(RandomForestRegressor, {"numTrees": 1, "bootstrap": False}, grid, {"maxBins": (4, 5)})
+    return search.search_models(rows, ["rainfall"], ["mae"], budget, families={"tree": tree}).leaderboard
 
 
 def test_the_default_grids_reach_large_forests_and_small_steps():
@@ -93,22 +92,29 @@ def test_the_default_grids_reach_large_forests_and_small_steps():
 
 
 def test_a_search_compares_the_whole_grid_and_keeps_its_best(four_levels):
-    *candidates, blend = searched_trees(four_levels, None)
+    *candidates, blend = searched_trees(four_levels)
     assert [json.loads(candidate["settings"])["maxDepth"] for candidate in candidates] == [1, 2, 3]
     assert [(row["validation_loss"], row["is_best"]) for row in candidates] == [(0.5, False), (0, True), (0, False)]
     assert blend["validation_loss"] == 0
     assert all(len(family.grid) >= 3 for name, family in FAMILIES.items() if name != "linear")
 
 
-@pytest.mark.parametrize(("time_limit", "fits"), [(0, 1), (2500, 2), (5500, 5)])
-def test_a_timed_search_draws_settings_until_its_time_is_up(four_levels, monkeypatch, time_limit, fits):
-    """Every fit moves the clock on by 1,000 seconds."""
-    fit, clock, done = search.fit_family, time.monotonic, []
-    monkeypatch.setattr(search, "fit_family", lambda *arguments: done.append(1) or fit(*arguments))
-    monkeypatch.setattr(search, "time", SimpleNamespace(monotonic=lambda: clock() + 1000 * len(done)))
-    *candidates, blend = searched_trees(four_levels, time_limit)
-    assert len({candidate["settings"] for candidate in candidates}) == len(candidates) == fits
-    assert blend["validation_loss"] == (0.5 if fits == 1 else 0)
+def test_a_search_that_explores_draws_each_setting_once(four_levels):
+    *candidates, blend = searched_trees(four_levels, search.Budget(3600, explore=True))
+    assert len({candidate["settings"] for candidate in candidates}) == len(candidates) == 5
+    assert blend["validation_loss"] == 0
+
+
+def test_objectives_keep_different_lengths_of_one_boosted_fit(spark, monkeypatch):
+    """Each tree adds 1, and the labels have the median 2 and the mean 5."""
+    leaf = dict.fromkeys(["feature", "threshold", "left_no", "right_no"]) | {"node_no": 0, "leaf_value": 1, "cover": 1}
+    counting = trees_from_nodes([leaf | {"tree_no": at} for at in range(8)], [], averaged=False, intercept=0.0)
+    monkeypatch.setattr(search, "fit_family", lambda *arguments: counting)
+    rows = panel(spark, series("a", "2000-01", rainfall=[1, 1, 2, 3, 18] * 5)).selectExpr("*", "rainfall AS label")
+    found = search.search_models(rows, ["rainfall"], families={"boosted": Family(GBTRegressor)})
+    kept = {row["objective"]: row["kept_trees"] for row in found.leaderboard if row["family"] == "boosted"}
+    assert kept == {name: len(trees.roots) for name, trees in found.winners.items()} == {"rmse": 5, "mae": 2, "mape": 1}
+    assert staged_losses(rows.selectExpr("rainfall", "0D AS label"), ["rainfall"], [counting]).first().mape is None
 
 
 def test_ties_go_to_the_first_loss():

@@ -11,6 +11,7 @@ from panelcast.models import families
 from panelcast.models.tuning import GridPoint, tree_grid
 from panelcast.queries import exports_sql, inputs_sql, training, updates_sql
 from panelcast.queries.dataset_sql import FUTURE, LABELLED, features_of, statement
+from tests.brute_force import Expanded
 from tests.seasonal_by_hand import seasonal_forecasts
 from tests.support import queries_of
 
@@ -19,6 +20,7 @@ FAMILIES = ["boosted_deep", "boosted_shallow", "extra_trees", "linear", "random_
 BRIEF_SEARCH = partial(training.time_budget_search, evaluation_seconds=2, final_seconds=5)
 SMALL_GRID = [GridPoint("linear"), *tree_grid({name: (2, 3) for name in FAMILIES if name != "linear"}, (3, 6))]
 BRIEF_TUNING = partial(training.tune_model_settings, grid=SMALL_GRID)
+BRIEF_BOOSTING = partial(training.boosted_length_selection, tree_count=8)
 
 
 def rms(values):
@@ -54,6 +56,7 @@ def assert_beats_baseline(forecasts, mean_label):
 @pytest.fixture(scope="module", autouse=True)
 def _queries(tables):
     brief = {"time_budget_search": BRIEF_SEARCH, "tune_model_settings": BRIEF_TUNING}
+    brief["boosted_length_selection"] = BRIEF_BOOSTING
     with tables.running_ahead((queries_of(training) | brief).values()):
         yield
 
@@ -130,6 +133,55 @@ def test_timed_search_keeps_the_best_of_what_it_had_time_for(tables):
         assert standings.validation_loss.min() < standings.baseline_loss.min()
 
 
+def test_each_objective_keeps_the_length_with_its_lowest_loss(tables, labelled):
+    curves, seen = tables.run(BRIEF_BOOSTING), labelled[~labelled.is_holdout]
+    fit, validation = seen.label[~seen.is_validation], seen.label[seen.is_validation]
+    assert len(curves) == 2 * 3 * 8
+    assert set(zip(curves.fit_rows, curves.validation_rows)) == {(len(fit), len(validation))}
+    for (_, objective), own in curves.set_index("tree_count").sort_index().groupby(["family", "objective"]):
+        assert list(own.index[own.is_kept]) == [own.validation_loss.idxmin()]
+        if objective == "rmse":
+            assert own.baseline_loss.to_numpy() == pytest.approx(rms(validation - fit.mean()))
+            assert own.fit_loss.is_monotonic_decreasing and own.validation_loss.min() <= 0.8 * own.baseline_loss[1]
+    losses = curves.pivot(index=["family", "tree_count"], columns="objective", values="validation_loss")
+    assert (losses.mae <= losses.rmse).all()
+
+
+def test_listed_random_trees_describe_their_rows_and_share_no_threshold(tables, labelled):
+    nodes, held = tables.run(training.extra_trees_nodes), labelled.is_holdout
+    for _, forest in nodes.groupby("seed"):
+        total = pd.Series(0.0, labelled.index)
+        for _, tree in forest.set_index("node_no").groupby("tree_no"):
+            waiting = [(0, pd.Series(True, labelled.index))]
+            for number, reached in waiting:
+                node = tree.loc[number]
+                assert node.cover == (reached & ~held).sum() > 0
+                if pd.isna(node.feature):
+                    assert node.leaf_value == pytest.approx(labelled.label[reached & ~held].mean())
+                    total += reached * node.leaf_value
+                else:
+                    goes_left = labelled[node.feature] <= node.threshold
+                    waiting += [(node.left_no, reached & goes_left), (node.right_no, reached & ~goes_left)]
+            assert len(waiting) == len(tree)
+        error = rms((labelled.label - total / forest.tree_no.nunique())[held])
+        assert forest.tree_no.nunique() >= 10 and forest.rmse_log.to_numpy() == pytest.approx(error)
+    assert set(nodes.seed) == {42, 43} and set(nodes.train_rows) == {(~held).sum()}
+    assert nodes.baseline_rmse_log.to_numpy() == pytest.approx(baseline_error(labelled))
+    splits = nodes[["seed", "tree_no", "feature", "threshold"]].dropna().drop_duplicates()
+    assert not splits.duplicated(["feature", "threshold"]).any()
+
+
+def test_the_challenger_meets_the_saved_model_on_the_merged_panel(tables):
+    _, rows = usable_part(tables, tables.sql(updates_sql.PANEL_UPSERT).assign(row_id=0), [1, 2, 3])
+    decision, holdout = tables.run(training.retrain_and_promote).set_index("role"), rows[rows.is_holdout]
+    assert set(zip(decision.train_rows, decision.test_rows)) == {(len(rows) - len(holdout), len(holdout))}
+    assert decision.baseline_rmse_log.to_numpy() == pytest.approx(baseline_error(rows))
+    saved_error = rms(holdout.label - Expanded(tables.models, "final_blend").output(holdout))
+    assert decision.rmse_log["current"] == pytest.approx(saved_error)
+    assert decision.rmse_log["challenger"] <= 0.8 * baseline_error(rows)
+    assert list(decision.index[decision.is_live]) == [decision.score.idxmin()]
+
+
 def test_training_report(tables, history):
     lags, rows = usable_part(tables, history)
     (report,) = tables.run(training.train_model).itertuples()
