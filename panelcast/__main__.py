@@ -1,6 +1,7 @@
-"""The command line: ``python -m panelcast convert | train | predict``. It also runs under ``spark-submit``."""
+"""The command line: ``python -m panelcast <job>``. It also runs under ``spark-submit``."""
 
 import argparse
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -8,13 +9,21 @@ from pyspark.sql import SparkSession
 
 from panelcast.features import FeatureSet
 from panelcast.models.families import LeastSquares
+from panelcast.models.search import Budget
 from panelcast.operators.explain import BLACK_BOX_METHOD
-from panelcast.plans.ingestion import convert
-from panelcast.plans.prediction import predict
-from panelcast.plans.training import BY_GRID, THOROUGH, TrainingOptions, train, training_report
+from panelcast.operators.ingest import screen_history
+from panelcast.plans.ingestion import convert, recover_history
+from panelcast.plans.prediction import predict, read_inputs
+from panelcast.plans.promotion import adopt, retrain
+from panelcast.plans.publication import publish_forecasts
+from panelcast.plans.training import BY_GRID, TrainingOptions, train, training_report
 from panelcast.runtime import PREFERRED_SETTINGS
+from panelcast.sources.model_store import load_model
+from panelcast.sources.readers import read_rows
+from panelcast.sources.releases import Releases
 
 _SOURCE = "a CSV or Parquet path, or table:<name>"
+_STRICT = "fail on a CSV line with broken quoting, instead of quarantining it"
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -25,33 +34,72 @@ def _parser() -> argparse.ArgumentParser:
     converting.add_argument("export", help=_SOURCE)
     converting.add_argument("output", help="the folder of CSV files to write")
 
+    recovering = jobs.add_parser("recover", help="store the sound records of a damaged CSV history")
+    recovering.add_argument("history", help="a CSV file or a folder of them")
+    recovering.add_argument("output", help="the folder for the tables rows and quarantine")
+    recovering.add_argument("--strict", action="store_true", help=_STRICT)
+
     training = jobs.add_parser("train", help="search, evaluate and save a model")
     training.add_argument("history", help=_SOURCE)
     training.add_argument("model", help="the folder to save the model in; its reports go beside it")
     training.add_argument("--features", help="a JSON file of feature definitions, in place of the built-in ones")
     training.add_argument("--all-lags", action="store_true", help="keep case lags that some location is too short for")
+    training.add_argument("--strict", action="store_true", help=_STRICT)
+    training.add_argument(
+        "--time-limits",
+        nargs=2,
+        type=float,
+        default=(BY_GRID.evaluation_budget.seconds, BY_GRID.final_budget.seconds),
+        metavar=("EVALUATION", "FINAL"),
+        help="the seconds after which each search has to be done, or inf; by default %(default)s",
+    )
+    training.add_argument("--patience", type=float, default=math.inf, help="seconds without gain that end --thorough")
     method = training.add_mutually_exclusive_group()
-    method.add_argument("--thorough", action="store_true", help="search random settings too, for 75 + 300 seconds")
+    method.add_argument("--thorough", action="store_true", help="use the time left after the grids for random settings")
     method.add_argument("--least-squares", action="store_true", help="fit one linear model instead of searching")
 
     predicting = jobs.add_parser("predict", help="forecast with a saved model, and explain each forecast")
-    predicting.add_argument("model", help="the folder of a saved model, or a table of models")
-    predicting.add_argument("history", help=_SOURCE)
-    predicting.add_argument("future", help=_SOURCE)
-    predicting.add_argument("output", help="the folder of CSV files to write; the explanations go beside it")
-    predicting.add_argument("--model-name", help="which model to use from a table of several")
-    predicting.add_argument("--allow-pickle", action="store_true", help="load a pickled model that you trust")
-    predicting.add_argument(
+    _forecast_arguments(predicting, "the folder of CSV files to write; the explanations go beside it")
+    publishing = jobs.add_parser("publish", help="the same, as a new release that readers get whole or not at all")
+    _forecast_arguments(publishing, "the folder of releases")
+
+    adopting = jobs.add_parser("adopt", help="make a saved model the live one of a registry")
+    _model_arguments(adopting)
+    adopting.add_argument("registry", help="the folder that forecasts then name as their model")
+
+    retraining = jobs.add_parser("retrain", help="train a challenger, which goes live if it beats the live model")
+    retraining.add_argument("history", help=_SOURCE)
+    retraining.add_argument("registry", help="a folder in which a model has been adopted")
+
+    restoring = jobs.add_parser("restore", help="make an earlier model or release of forecasts current again")
+    restoring.add_argument("folder", help="a registry, or a folder of releases")
+    restoring.add_argument("number", type=int, help="the release, counted from 1")
+    return parser
+
+
+def _model_arguments(job: argparse.ArgumentParser) -> None:
+    job.add_argument("model", help="the folder of a saved model, a table of models, or a registry")
+    job.add_argument("--model-name", help="which model to use from a table of several")
+    job.add_argument("--allow-pickle", action="store_true", help="load a pickled model that you trust")
+
+
+def _forecast_arguments(job: argparse.ArgumentParser, output: str) -> None:
+    _model_arguments(job)
+    job.add_argument("history", help=_SOURCE)
+    job.add_argument("future", help=_SOURCE)
+    job.add_argument("output", help=output)
+    job.add_argument("--strict", action="store_true", help=_STRICT)
+    job.add_argument(
         "--black-box-method",
         choices=("exact", "permutation", "kernel"),
         default=BLACK_BOX_METHOD,
         help="how to explain a model that is neither linear nor trees",
     )
-    return parser
 
 
 def _training_options(spark: SparkSession, given: argparse.Namespace) -> TrainingOptions:
-    options = THOROUGH if given.thorough else BY_GRID
+    evaluation, final = (Budget(seconds, given.thorough, given.patience) for seconds in given.time_limits)
+    options = TrainingOptions(evaluation_budget=evaluation, final_budget=final)
     if given.features:
         definitions = spark.read.text(given.features, wholetext=True).first().value
         options = replace(options, features=FeatureSet.from_json(definitions))
@@ -68,13 +116,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark.conf.set(name, spark.conf.get(name, value))
     if given.job == "convert":
         convert(spark, given.export, given.output)
+    elif given.job == "recover":
+        recover_history(spark, given.history, given.output, given.strict).groupBy("status").count().show()
     elif given.job == "train":
-        model = train(spark, given.history, given.model, _training_options(spark, given))
+        model = train(spark, given.history, given.model, _training_options(spark, given), given.strict)
         training_report(spark, model).show(vertical=True, truncate=False)
-    else:
+    elif given.job == "predict":
         paths = given.model, given.history, given.future, given.output
-        options = {name: vars(given)[name] for name in ("model_name", "allow_pickle", "black_box_method")}
+        options = {name: vars(given)[name] for name in ("model_name", "allow_pickle", "black_box_method", "strict")}
         predict(spark, *paths, **options)
+    elif given.job == "publish":
+        model = load_model(spark, given.model, given.model_name, given.allow_pickle)
+        inputs = read_inputs(spark, model, given.history, given.future, strict=given.strict)
+        publish_forecasts(inputs, given.output, black_box_method=given.black_box_method)
+    elif given.job == "adopt":
+        adopt(spark, load_model(spark, given.model, given.model_name, given.allow_pickle), given.registry)
+    elif given.job == "retrain":
+        history = screen_history(read_rows(spark, given.history, strict=True)).kept
+        retrain(history, given.registry).show(vertical=True, truncate=False)
+    else:
+        Releases(spark, given.folder).restore(given.number)
 
 
 if __name__ == "__main__":

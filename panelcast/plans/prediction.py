@@ -1,5 +1,7 @@
 """The forecast job. Next to the forecasts it writes ``shap_values.csv``, and rejected input rows."""
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +11,14 @@ from panelcast.functions.sql import aliased, quoted
 from panelcast.models.model import Model
 from panelcast.operators.attributions import shown_values, wide_layout
 from panelcast.operators.explain import BLACK_BOX_METHOD, explain
-from panelcast.operators.forecast import forecast, forecast_direct
+from panelcast.operators.forecast import forecast_direct
 from panelcast.operators.forecast_start import ForecastStart
 from panelcast.operators.ingest import screen_future, screen_history_once
+from panelcast.operators.long_futures import forecast_in_blocks
 from panelcast.operators.series import PANEL
 from panelcast.runtime import materialize, together
 from panelcast.schema import CLIMATE, COVARIATES, ROW_KEY, require_columns
-from panelcast.sources.files import set_aside, sibling
+from panelcast.sources.files import replacing_all, set_aside, sibling
 from panelcast.sources.model_store import load_model
 from panelcast.sources.readers import read_rows
 from panelcast.sources.sinks import write_csv, write_table
@@ -23,6 +26,41 @@ from panelcast.sources.sinks import write_csv, write_table
 EXPLANATIONS_NAME = "shap_values.csv"
 
 
+@dataclass(frozen=True)
+class ForecastInputs:
+    """The model and the typed rows of one run, and the ``rejected`` rows by the name of their input."""
+
+    model: Model
+    history: DataFrame | None
+    future: DataFrame
+    features: FeatureSet = STANDARD
+    rejected: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def quarantines(self, folder: str) -> list[Callable[[], object]]:
+        """The actions that write the rejected rows."""
+        return [partial(write_table, rows, f"{folder}/{name}") for name, rows in self.rejected.items()]
+
+
+def read_inputs(
+    spark: SparkSession,
+    model: Model,
+    history_path: str | None,
+    future_path: str,
+    features: FeatureSet | None = None,
+    strict: bool = False,
+) -> ForecastInputs:
+    """Read and type what a model needs. A bare estimator needs no history."""
+    features, history, rejected = model.feature_set(features), None, {}
+    raw_future = read_rows(spark, future_path, strict)
+    require_columns(raw_future, CLIMATE, "future")
+    future, rejected["future"] = screen_future(raw_future)
+    if model.is_bundle:
+        if history_path is None:
+            raise ValueError(f"Model {model.name} forecasts from a history, but none was given")
+        history, rejected["history"] = screen_history_once(read_rows(spark, history_path, strict))
+    return ForecastInputs(model, history, future, features, rejected)
+
+
 def predict(
     spark: SparkSession,
     model_path: str,
@@ -34,6 +72,7 @@ def predict(
     features: FeatureSet | None = None,
     allow_pickle: bool = False,
     black_box_method: str = BLACK_BOX_METHOD,
+    strict: bool = False,
 ) -> DataFrame:
     """Forecast the rows of a CSV file or table with a saved model, write forecasts and explanations, and return
     the forecasts.
@@ -41,22 +80,13 @@ def predict(
     A bundle forecasts each location month by month on its own predictions. A bare estimator predicts from each
     row's covariates, and the history is not read. A model brings its feature definitions along, so ``features`` is
     needed only for those that are code. ``black_box_method`` explains a model that is neither linear nor trees.
+    A CSV line with broken quoting is quarantined, or with ``strict`` fails the job.
     """
     output_path = output_path.rstrip("/")
     model = load_model(spark, model_path, model_name, allow_pickle)
-    features = model.feature_set(features)
-    raw_future = read_rows(spark, future_path)
-    require_columns(raw_future, CLIMATE, "future")
-    future, rejected = screen_future(raw_future)
-    quarantines = [partial(write_table, rejected, f"{output_path}.quarantine/future")]
-    history = None
-    if model.is_bundle:
-        if history_path is None:
-            raise ValueError(f"Model {model.name} forecasts from a history, but none was given")
-        history, rejected = screen_history_once(read_rows(spark, history_path))
-        quarantines.append(partial(write_table, rejected, f"{output_path}.quarantine/history"))
-    job = partial(predict_on_panel, model, history, future, output_path, features, black_box_method)
-    return together(spark, job, *quarantines)[0]
+    given = read_inputs(spark, model, history_path, future_path, features, strict)
+    job = partial(predict_on_panel, model, given.history, given.future, output_path, given.features, black_box_method)
+    return together(spark, job, *given.quarantines(f"{output_path}.quarantine"))[0]
 
 
 def predict_on_panel(
@@ -70,15 +100,31 @@ def predict_on_panel(
     """``predict`` for typed rows.
 
     The file holds the future's columns, ``sample_0`` and the model's other features, sorted by location and month.
-    The returned rows also have ``row_id`` and, for a bundle, ``step``.
+    The returned rows also have ``row_id`` and, for a bundle, ``step``. Forecasts and explanations replace earlier ones
+    together, and only if both could be written.
     """
     spark = future.sparkSession
+    rows, forecasts = stored_forecasts(model, history, future, features)
+    bookkeeping = ["row_id"] if "step" in future.columns else ["row_id", "step"]
+    with replacing_all(spark, output_path, sibling(output_path, EXPLANATIONS_NAME)) as (forecasts_path, shap_path):
+        together(
+            spark,
+            partial(write_csv, forecasts.orderBy(*PANEL.columns).drop(*bookkeeping), forecasts_path),
+            partial(write_explanations, rows, model, shap_path, features, black_box_method),
+        )
+    return forecasts
+
+
+def stored_forecasts(
+    model: Model, history: DataFrame | None, future: DataFrame, features: FeatureSet
+) -> tuple[DataFrame, DataFrame]:
+    """Two views of one stored table of forecasts: as explanations read them, and as the job returns them."""
     # Extra columns travel under names of their own, so that they can be called anything.
     extras = [name for name in future.columns if name not in (*ROW_KEY, *COVARIATES)]
     carried = {name: f"_extra{at}" for at, name in enumerate(extras)}
     rows = future.withColumnsRenamed(carried)
     if model.is_bundle:
-        rows = forecast(rows, ForecastStart.from_history(history, features), model)
+        rows = forecast_in_blocks(rows, ForecastStart.from_history(history, features), model)
     else:
         rows = forecast_direct(rows, model)
     rows = materialize(rows, "forecasts")
@@ -86,13 +132,8 @@ def predict_on_panel(
     shown = {name: carried.get(name, name) for name in (*future.columns, "population") if name != "row_id"}
     shown["sample_0"] = "sample_0"
     shown |= {name: value for name, value in shown_values(model, features).items() if name not in shown}
-    together(
-        spark,
-        partial(write_csv, rows.orderBy(*PANEL.columns).select(*aliased(shown)), output_path),
-        partial(write_explanations, rows, model, sibling(output_path, EXPLANATIONS_NAME), features, black_box_method),
-    )
-    bookkeeping = {name: quoted(name) for name in ("row_id", "step") if name in rows.columns}
-    return rows.select(*aliased(bookkeeping | shown))
+    bookkeeping = {name: quoted(name) for name in ("row_id", "step") if name in rows.columns and name not in shown}
+    return rows, rows.select(*aliased(bookkeeping | shown))
 
 
 def write_explanations(
