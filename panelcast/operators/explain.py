@@ -106,8 +106,7 @@ def explain_black_box(
     ``method`` is ``exact``, ``permutation`` or ``kernel``. The first tries every set of features; the others sample.
     """
     inputs = input_expressions(model, features, VALUE_PREFIX)
-    drawn = sample_rows(rows if background is None else background, background_rows, seed)
-    sample = np.array([row[1:] for row in sorted(drawn.selectExpr("draw_no", *inputs).collect())], dtype=float)
+    sample = background_sample(rows if background is None else background, inputs, background_rows, seed)
     if not len(sample):
         return _with_checked_attributions(rows, model, [double(None)] * len(inputs), double(None), method)
     design = design_probes(sample, method, effort, seed)
@@ -119,6 +118,12 @@ def explain_black_box(
     return _with_checked_attributions(probe(rows, model.predictor, inputs, design), model, shares, expected, method)
 
 
+def background_sample(rows: DataFrame, inputs: Sequence[str], size: int, seed: int) -> np.ndarray:
+    """The ``inputs`` of a seeded sample, as a matrix in the order of the draws."""
+    drawn = sorted(sample_rows(rows, size, seed).selectExpr("draw_no", *inputs).collect())
+    return np.array([row[1:] for row in drawn], dtype=float).reshape(-1, len(inputs))
+
+
 def _probe_in_tasks(rows: DataFrame, predictor: Predictor, inputs: Sequence[str], design: Design) -> DataFrame:
     taken, background = design.taken.T.copy()[:, None, :], design.background.T.copy()[:, None, :]
     weights = design.weights
