@@ -29,6 +29,9 @@ from panelcast.sources.model_store import trees_from_nodes
 # Thresholds are drawn between the values of this many rows and the extremes, so skewed features get useful ones.
 KNOT_ROWS = 2048
 
+# Values closer than this share differ only by rounding, and a threshold between them would not be random.
+SAME_VALUE = 1e-9
+
 # Trees are stacked while they have no more rows than this between them.
 STACK_ROWS = 1_500_000
 
@@ -43,7 +46,8 @@ def fit_extra_trees(
 ) -> Trees:
     """Fit ``numTrees`` trees with ``maxBins`` random buckets per feature; other settings are those of MLlib's trees."""
     rows = vectors.select(vector_to_array("features").alias("inputs"), "label")
-    row_count, (*knots, labels) = _knots(rows, len(names))
+    row_count, (*values, labels) = _distinct_values(rows, len(names))
+    knots = [own[np.diff(own, append=np.inf) > SAME_VALUE * (1 + np.abs(own))] for own in values]
     shift = 2 * (labels[-1] - labels[0]) + 1
 
     def fit_stack(numbers: range) -> list[Node]:
@@ -72,7 +76,7 @@ def draw_thresholds(knots: Sequence[np.ndarray], count: int, seed: int, tree: in
     return np.array([np.interp(np.sort(random.random(count)), np.linspace(0, 1, len(own)), own) for own in knots])
 
 
-def _knots(rows: DataFrame, width: int) -> tuple[int, list[np.ndarray]]:
+def _distinct_values(rows: DataFrame, width: int) -> tuple[int, list[np.ndarray]]:
     """The number of rows, and for each feature and the label some distinct values, from its least to its greatest."""
     columns = [*(f"inputs[{at}]" for at in range(width)), "label"]
     extremes = (f"array({', '.join(f'{end}({column})' for column in columns)})" for end in ("min", "max"))

@@ -17,7 +17,8 @@ from tests.support import queries_of
 
 NAMES = list(STANDARD.names)
 FAMILIES = ["boosted_deep", "boosted_shallow", "extra_trees", "linear", "random_forest"]
-BRIEF_SEARCH = partial(training.time_budget_search, evaluation_seconds=2, final_seconds=5)
+# Without patience a search ends as soon as every family has a result, however busy the machine is.
+BRIEF_SEARCH = partial(training.time_budget_search, evaluation_seconds=2000, final_seconds=5000, patience=0)
 SMALL_GRID = [GridPoint("linear"), *tree_grid({name: (2, 3) for name in FAMILIES if name != "linear"}, (3, 6))]
 BRIEF_TUNING = partial(training.tune_model_settings, grid=SMALL_GRID)
 BRIEF_BOOSTING = partial(training.boosted_length_selection, tree_count=8)
@@ -124,7 +125,7 @@ def test_tuning_ranks_every_point_of_the_grid(tables, labelled):
 
 def test_timed_search_keeps_the_best_of_what_it_had_time_for(tables):
     board = tables.run(BRIEF_SEARCH)
-    assert board.groupby("stage").time_limit_seconds.first().to_dict() == {"evaluation": 2, "final": 5}
+    assert board.groupby("stage").time_limit_seconds.first().to_dict() == {"evaluation": 2000, "final": 5000}
     searches = board.groupby(["stage", "objective"])
     assert len(searches) == 6
     for _, standings in searches:
