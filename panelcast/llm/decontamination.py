@@ -114,8 +114,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFram
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """The windows of both views of every item, with their names as they are and as slots."""
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"), F.xxhash64("text").alias("fingerprint"))
-    # Some letters, such as the sharp s, come back from capitals as other letters.
-    spellings = F.expr("IF(lower(upper(text)) = lower(text), array(text), array(text, upper(text)))")
+    # Some letters, such as the sharp s, come back from capitals as others. Without trim, Spark would skip the detour.
+    spellings = F.expr("IF(lower(trim(upper(text))) = lower(trim(text)), array(text), array(text, upper(text)))")
     item = F.struct("item_id", "fingerprint", "view", F.size("words").alias("length"))
     views = with_views(items.withColumn("text", F.explode(spellings))).withColumn("item", item).where("item.length > 0")
     widest = F.array(F.least("item.length", F.lit(rule.window_words)))

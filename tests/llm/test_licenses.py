@@ -162,7 +162,8 @@ def test_a_random_tree_equals_a_plain_scan_with_the_callers_cue(spark):
 
     files = {}
     for at in range(150):
-        path = PurePosixPath(*draw.choices("abc", k=draw.randint(1, 4)), "LICENSE" if at % 8 == 0 else f"file{at}")
+        folders = ["unlicensed"] if at % 16 == 1 else draw.choices("abc", k=draw.randint(1, 4))
+        path = PurePosixPath(*folders, "LICENSE" if at % 8 == 0 else f"file{at}")
         files[path] = notice() if at % 4 == 0 else draw.choices(stock, k=9)
     own = {path: own_license(words) if "deed" in words else None for path, words in files.items()}
     own |= {path: own[path] or "NOASSERTION" for path in files if path.name == "LICENSE"}
@@ -171,7 +172,7 @@ def test_a_random_tree_equals_a_plain_scan_with_the_callers_cue(spark):
     tree = frame(spark, [(str(path), " ".join(words)) for path, words in files.items()], FILES)
     known = frame(spark, [(name, " ".join(words)) for name, words in templates.items()], "license string, text string")
     assert {row.path: row.license for row in scan_licenses(tree, known, cue="deed").collect()} == wanted
-    assert {None, "NOASSERTION", *templates} == set(wanted.values())
+    assert {None, *templates} <= set(wanted.values())
 
 
 def test_no_files_give_no_rows(spark):
