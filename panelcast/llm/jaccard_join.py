@@ -279,17 +279,18 @@ def _within_reach(profiles: DataFrame) -> DataFrame:
     Each step applies the screen to the fronts that the step before has reached, so it finds every partner of theirs.
     """
     waiting, reached = profiles.fillna(False, "is_reached"), []
-    for _ in range(OUTWARD_STEPS):
-        waiting = materialize(waiting, "fronts")
-        newest, waiting = waiting.where("is_reached"), waiting.where("NOT is_reached")
+    while True:
+        marked = materialize(waiting, "fronts")
+        newest, waiting = marked.where("is_reached"), marked.where("NOT is_reached")
         reached.append(newest)
         if newest.isEmpty():
             return reduce(DataFrame.unionByName, reached)
+        if len(reached) == OUTWARD_STEPS or waiting.isEmpty():
+            return reduce(DataFrame.unionByName, reached, waiting)
         offered = materialize(newest.select(F.explode("front").alias("shingle")).distinct(), "offered-shingles")
         met = waiting.select("node", F.explode("front").alias("shingle")).join(offered, "shingle").groupBy("node")
         is_reached = F.expr("size(front) - coalesce(count, 0) <= spare")
         waiting = waiting.join(met.count(), "node", "left").withColumn("is_reached", is_reached).drop("count")
-    return reduce(DataFrame.unionByName, reached, waiting)
 
 
 def _whole_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
