@@ -4,8 +4,8 @@ Each tree draws its own thresholds for every feature, and sees of a row only the
 into. MLlib then picks the best of those random splits at each node, on all rows.
 
 A tree takes a Spark job per level, which on few rows is all overhead. Several trees are therefore grown as one: their
-rows are stacked, with the bits of the tree's number as further features and a label shifted so far per bit that the top
-levels have to split on the bits. Each subtree below is the tree that its rows would have grown alone.
+rows are stacked, with the bits of the tree's number as further features and labels shifted so far from tree to tree
+that no split can beat those on the bits. Each subtree below them is the tree that its rows would have grown alone.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -36,7 +36,7 @@ SAME_VALUE = 1e-9
 STACK_ROWS = 1_500_000
 
 # One tree on all rows and features. A gain below the last setting is rounding noise.
-_SINGLE_TREE = {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": "all", "minInfoGain": 1e-10}
+_SINGLE_TREE = {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": "all", "minInfoGain": 1e-9}
 
 Node = dict[str, Any]
 
@@ -61,7 +61,7 @@ def fit_extra_trees(
 
         def in_own_units(node: Node, tree: int) -> Node:
             if node["feature"] is None:
-                return {"leaf_value": min(max(node["leaf_value"] - shift * tree.bit_count(), labels[0]), labels[-1])}
+                return {"leaf_value": min(max(node["leaf_value"] - shift * tree, labels[0]), labels[-1])}
             return {"threshold": edges[tree, names.index(node["feature"]), int(node["threshold"])]}
 
         return [node | in_own_units(node, tree) | {"tree_no": numbers[tree]} for tree, node in _unstacked(nodes)]
@@ -104,7 +104,7 @@ def _stacked(rows: DataFrame, edges: np.ndarray, shift: float) -> DataFrame:
             for tree, thresholds in enumerate(edges):
                 buckets = [*map(np.searchsorted, thresholds, columns)]
                 buckets += [np.full(len(batch), tree >> bit & 1) for bit in bits]
-                label = batch["label"].to_numpy() + shift * tree.bit_count()
+                label = batch["label"].to_numpy() + shift * tree
                 yield pa.record_batch({"buckets": as_lists(np.column_stack(buckets).astype(np.int16)), "label": label})
 
     return rows.mapInArrow(bucket, "buckets array<smallint>, label double")
