@@ -26,7 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated multi-line chunks, and recount ``n_chars``. What the cuts leave of a copy or near copy goes.
 
-    Near copies are found before the cuts. Those of a group that loses no line stay, as do null and empty texts.
+    That is decided before the cuts. Near copies without repeated lines stay, as do null and empty texts.
     """
     return cut_chunks_and_drop_remnants(docs, NEAR_COPY).withColumn("n_chars", F.length("text").cast("long"))
 
