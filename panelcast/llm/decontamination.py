@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import annotate, document_key, keyed_texts, side_table
-from panelcast.llm.slot_templates import NAME, is_slot, with_views
+from panelcast.llm.slot_templates import BY_NAMES, CASELESS, NAME, code, is_slot, with_views
 
 # The size of the Bloom filter of the benchmark's windows, in rows of 64 bits.
 SIEVE_ROWS = 1 << 20
@@ -107,8 +107,12 @@ def _matches(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFram
     def possible_masks(names: Column) -> Column:
         return F.when(names == 0, F.lit([0])).otherwise(F.lit(sorted({0, *masks})))
 
-    windows = _windows(with_views(texts), F.lit(sorted(widths) or [rule.window_words]), possible_masks, rule)
-    return _sieved(windows.select("key", "place", "window", "words"), items).join(items, "window")
+    views = with_views(texts, shared_below=rule.window_words)
+    windows = _windows(views, F.lit(sorted(widths) or [rule.window_words]), possible_masks, rule)
+    # A row of a shared view serves both, unless it leaves a name as it is.
+    view = F.when(F.expr("form >= 0 AND form != names"), CASELESS).otherwise(F.col("view")).alias("view")
+    matches = _sieved(windows.select("key", view, "place", "window", "words"), items).join(items, "window")
+    return matches.where("coalesce(view = item.view, true)")
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -132,7 +136,7 @@ def _windows(views: DataFrame, widths: Column, masks: Callable[[Column], Column]
     """
 
     def entry(at: int) -> Column:
-        return F.when(_is_masked(F.lit(at)), NAME).when(width > at, F.get("template", place + at))
+        return F.when(_is_masked(F.lit(at)), code(NAME)).when(width > at, F.get("template", place + at))
 
     def cut(array: str) -> Column:
         return F.slice(array, place + 1, width)
@@ -149,13 +153,14 @@ def _windows(views: DataFrame, widths: Column, masks: Callable[[Column], Column]
     offsets = range(rule.window_words)
     bits = (F.when((width > at) & F.get("is_name", place + at), 1 << at).otherwise(0) for at in offsets)
     forms = F.when(width < rule.least_words, F.lit([LITERAL]))
-    forms = forms.when(place + width <= after, F.lit([LITERAL, TIED_LEFT, TIED_RIGHT])).otherwise(masks(F.col("names")))
+    forms = forms.when(place + width <= after, F.lit([LITERAL, TIED_LEFT, TIED_RIGHT]))
+    forms = forms.when(F.col("view") == BY_NAMES, F.array("names")).otherwise(masks(F.col("names")))
     tie = F.when(form == TIED_LEFT, before).when(form == TIED_RIGHT, after)
     exists = F.when(form < LITERAL, tie.between(0, F.size("words") - 1)).otherwise(F.expr("form <= form & names"))
     places = places.withColumn("names", sum(bits)).withColumn("form", F.explode(forms)).where(exists)
 
-    by_template = F.xxhash64("view", *map(entry, offsets), tie - place, F.get("template", tie))
-    window = F.when(form == LITERAL, F.xxhash64("view", form, cut("words"))).otherwise(by_template)
+    by_template = F.xxhash64(*map(entry, offsets), tie - place, F.get("template", tie))
+    window = F.when(form == LITERAL, F.xxhash64(form, cut("words"))).otherwise(by_template)
     return places.withColumns({"window": window, "words": cut("words"), "template": cut("template")})
 
 

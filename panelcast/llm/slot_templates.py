@@ -79,32 +79,46 @@ def with_template(texts: DataFrame) -> DataFrame:
     return lowered.withColumn("template", F.zip_with("tokens", "words", canonical)).drop("text")
 
 
-def with_views(texts: DataFrame) -> DataFrame:
-    """Two rows per text, each a ``view`` of it with ``words``, ``template`` and ``is_name``.
+def with_views(texts: DataFrame, shared_below: int = 0) -> DataFrame:
+    """Two rows per text, each a ``view`` of it with ``words``, ``is_name`` and the hashes of its ``template``.
 
     In the ``CASELESS`` one, names stay in the template and are only flagged, so it is the same in any letter case.
     In the one ``BY_NAMES`` they are slots, and names with only a space between them are one slot, called by the last.
+
+    The flags tell all of the second view if no two names are neighbours and fewer than ``shared_below`` slots stand in
+    a row. Such a text gets only the first row, with a null ``view``.
     """
 
-    def view(number: int, words: Column, template: Column, is_name: Column) -> Column:
-        named = {"view": F.lit(number), "words": words, "template": template, "is_name": is_name}
+    def view(number: Column, words: Column, entries: Column, template: Column) -> Column:
+        is_name = F.transform(entries, lambda entry: entry == NAME)
+        named = {"view": number, "words": words, "is_name": is_name, "template": template}
         return F.struct(*(column.alias(name) for name, column in named.items()))
 
+    def caseless(number: Column) -> Column:
+        unnamed = F.zip_with(template, words, lambda entry, word: code(F.when(entry == NAME, word).otherwise(entry)))
+        return view(number, words, template, unnamed)
+
     def goes_on(entry: Column, at: Column) -> Column:
         return (entry == NAME) & F.col("tokens")[at].endswith(" ") & F.get(template, at + 1).eqNullSafe(NAME)
 
     def by_names(kept: Column) -> Column:
-        taken = (F.transform(kept, lambda at: entries[at]) for entries in (words, template))
-        return view(BY_NAMES, *taken, F.array().cast("array<boolean>"))
+        own_words, entries = (F.transform(kept, lambda at: array[at]) for array in (words, template))
+        return view(F.lit(BY_NAMES), own_words, entries, F.transform(kept, lambda at: code(template[at])))
 
     words, template = F.col("words"), F.col("template")
-    unnamed = F.zip_with(template, words, lambda entry, word: F.when(entry == NAME, word).otherwise(entry))
-    caseless = view(CASELESS, words, unnamed, F.transform(template, lambda entry: entry == NAME))
     ends = F.array_compact(F.transform(template, lambda entry, at: F.when(~goes_on(entry, at), at)))
+    slots = F.concat_ws("", template).rlike(rf"<(?:name>{NAME}|\w++>(?:<\w++>){{{shared_below - 1}}})")
+    differ = slots if shared_below else F.lit(True)
+    both, one = F.array(caseless(F.lit(CASELESS)), let(ends, by_names)), F.array(caseless(F.lit(None).cast("int")))
     others = (name for name in texts.columns if name != "text")
-    return with_template(texts).select(*others, F.inline(F.array(caseless, let(ends, by_names))))
+    return with_template(texts).select(*others, F.inline(F.when(differ, both).otherwise(one)))
+
+
+def code(entry: Column | str) -> Column:
+    """The hash that stands for an entry of a template."""
+    return F.xxhash64(F.lit(entry))
 
 
-def is_slot(entry: Column) -> Column:
-    """Whether an entry of a template is a placeholder."""
-    return entry.startswith("<")
+def is_slot(hashed: Column) -> Column:
+    """Whether a ``code`` is that of a placeholder."""
+    return (hashed == code(NUMBER)) | (hashed == code(UNIT)) | (hashed == code(NAME))
