@@ -84,7 +84,7 @@ def remove_repeated_chunks(
 def chunk_places(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """The ``key`` and ``first`` line of every place where the hashes see a ``chunk`` of so many ``lines``."""
     repeated = materialize(_repeated_hashes(texts, chunking).distinct(), "repeated-seams")
-    chunks = materialize(_distinct_chunks(repeated, chunking), "distinct-chunks")
+    chunks = side_table(_distinct_chunks(repeated, chunking), "distinct-chunks")
     lengths = side_table(chunks.groupBy("rolling").agg(F.collect_set("lines").alias("lengths")), "chunk-lengths")
 
     def seam(steps: int) -> Column:
@@ -95,16 +95,7 @@ def chunk_places(texts: DataFrame, chunking: Chunking) -> DataFrame:
     starts = repeated.join(lengths, "rolling", "left").withColumn("ahead", ahead)
     chunk = F.xxhash64(F.expr("slice(ahead, 1, lines - width + 1)")).alias("chunk")
     proposed = starts.withColumn("lines", F.explode("lengths")).select("key", F.expr("line AS first"), "lines", chunk)
-    known = side_table(chunks.drop("rolling"), "known-chunks")
-    return materialize(proposed.join(known, ["chunk", "lines"]), "chunk-places")
-
-
-def later_places(places: DataFrame) -> DataFrame:
-    """The ``chunk_places`` that are not their chunk's first, with that one as ``kept``."""
-    place = F.struct("key", "first")
-    firsts = places.groupBy("chunk").agg(F.min(place).alias("kept"), F.count("*").alias("places"))
-    repeated = side_table(firsts.where("places > 1").drop("places"), "first-places")
-    return places.join(repeated, "chunk").where(place != F.col("kept"))
+    return materialize(proposed.join(chunks, ["chunk", "lines"], "left_semi"), "chunk-places")
 
 
 def find_cuts(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -112,12 +103,13 @@ def find_cuts(texts: DataFrame, places: DataFrame) -> DataFrame:
 
     Of the later places that start on one line only the longest is compared, since it covers the others.
     """
-    longest = F.max(F.struct("lines", "chunk", "kept")).alias("longest")
-    later = later_places(places).groupBy("key", "first").agg(longest).select("key", "first", "longest.*")
-    later = materialize(later, "later-places")
-    firsts = later.select("kept.*", "lines", "chunk").distinct()
-    span = F.struct("first", "lines", "chunk", F.col("kept").isNull().alias("is_first"))
-    spans = later.unionByName(firsts, allowMissingColumns=True).groupBy("key").agg(F.collect_list(span).alias("spans"))
+    place = F.struct("key", "first")
+    firsts = places.groupBy("chunk").agg(F.min(place).alias("kept"), F.count("*").alias("places"))
+    later = places.join(side_table(firsts.where("places > 1"), "first-places"), "chunk").where(place != F.col("kept"))
+    longest = later.groupBy("key", "first").agg(F.max(F.struct("lines", "chunk", "kept")).alias("longest"))
+    ends = "stack(2, key, first, false, longest.kept.key, longest.kept.first, true) AS (key, first, is_first)"
+    compared = longest.selectExpr(ends, "longest.lines", "longest.chunk").groupBy("key")
+    spans = compared.agg(F.collect_set(F.struct("first", "lines", "chunk", "is_first")).alias("spans"))
     chunks = materialize(_contents(texts.join(side_table(spans, "chunk-spans"), "key")), "chunks")
 
     # Both sides are stored, so adaptive execution can split a hot chunk.
@@ -162,8 +154,9 @@ def _repeated_hashes(texts: DataFrame, chunking: Chunking) -> DataFrame:
         long = F.transform(lines, lambda own, line: F.when(own["substance"] > 1, entry(line, LINE, own["hash"], own)))
         return F.concat(F.transform(F.slice(lines, 1, F.array_size(lines) - 1), seam), F.array_compact(long))
 
-    has_seams = F.col("text").contains("\n").alias("has_seams")
-    hashed = texts.select("key", has_seams, F.inline(let(F.transform(F.split("text", "\n"), measured), entries)))
+    # Selected beside the generator, this would carry a copy of the text in every row.
+    flagged = texts.withColumn("has_seams", F.col("text").contains("\n"))
+    hashed = flagged.select("key", "has_seams", F.inline(let(F.transform(F.split("text", "\n"), measured), entries)))
     hashed = materialize(hashed, "line-hashes")
     # Exact copies share all their seams, which is enough to remove a line that recurs only in them.
     by_text = (F.col("width") == LINE) & F.col("has_seams")

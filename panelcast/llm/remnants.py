@@ -1,15 +1,20 @@
-"""Line dedup as a filter on documents.
+"""Line dedup as a filter on documents, with built-in functions only.
 
 A copy loses all its lines to line dedup. A near copy loses only those it did not change, and what is left of it no
 longer resembles the original, so no later search for near duplicates would find it. Such remnants are dropped here.
+
+That takes no pairs. If two texts share some percentage of their shingles, the later one has at least that percentage of
+its own from the earlier. So it is enough to know which text has each shingle first.
 """
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import document_key, keyed_texts, side_table
-from panelcast.llm.jaccard_join import Similarity, groups_around
-from panelcast.llm.line_dedup import Chunking, chunk_places, find_cuts, later_places, without_spans
+from panelcast.llm.frames import document_key, keyed_texts, let, side_table
+from panelcast.llm.jaccard_join import Similarity
+from panelcast.llm.line_dedup import Chunking, chunk_places, find_cuts, without_spans
 from panelcast.runtime import materialize
 
 
@@ -18,17 +23,18 @@ def cut_chunks_and_drop_remnants(
 ) -> DataFrame:
     """Cut from ``text`` what ``remove_repeated_chunks`` cuts, in the order of ``doc_id``, and return the same columns.
 
-    A cut can break the links between near copies. So the links of ``similarity`` are followed outward from every text
-    that would be cut, and of each group found only the first stays. The others go before any chunk's keeper is chosen,
-    so no passage goes with them that another document has. A document that its cuts leave blank goes too. Groups that
-    lose no line stay whole, as do null and empty texts. Repeated rows share their fate, and null ids come first.
+    A cut can break a link of ``similarity``. So of two linked texts of which either holds a repeated chunk, the later
+    always goes. A text may also go if several earlier ones of about its length make up that share of it between them,
+    and if they or it hold such chunks. Remnants go before any chunk's keeper is chosen, so no passage goes with them
+    that a surviving document has. A document that its cuts leave blank goes too.
+
+    Near copies without repeated chunks stay whole, as do null and empty texts. Repeated rows share their fate, and null
+    ids come first.
     """
     texts = keyed_texts(documents, "doc_id", "text")
     places = chunk_places(texts, chunking)
-    # Keys serve as ids, so that a group's first text is also the first for the cuts, even under a null or repeated id.
-    groups = groups_around(texts, later_places(places), similarity, id_col="key")
-    remnants = materialize(groups.where("key != component_id").select("key").distinct(), "remnants")
-    cuts = find_cuts(texts, materialize(places.join(remnants, "key", "left_anti"), "surviving-places"))
+    remnants = materialize(_remnants(texts, places.select("key").distinct(), similarity), "remnants")
+    cuts = find_cuts(texts, places.join(remnants, "key", "left_anti"))
     decisions = cuts.drop("keeper").join(remnants.selectExpr("key", "true AS is_remnant"), "key", "full")
 
     rows = documents.select(document_key(documents, "doc_id", "text").alias("key"), F.struct("*").alias("row"))
@@ -36,3 +42,54 @@ def cut_chunks_and_drop_remnants(
     stays = F.col("is_remnant").isNull() & (F.col("spans").isNull() | rest.rlike(r"\S"))
     kept = rows.join(side_table(decisions, "cut-decisions"), "key", "left").where(stays)
     return kept.select(F.col("row").withField("text", rest).alias("row")).select("row.*")
+
+
+def _remnants(texts: DataFrame, holders: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``key`` of each text that has too many shingles from earlier ones, if it or they are ``holders``."""
+    flagged = _suspects(texts, similarity).join(holders.selectExpr("key", "true AS holds"), "key", "left")
+    ranked = side_table(flagged.orderBy("key").withColumn("rank", F.monotonically_increasing_id()), "suspects")
+    sets = texts.join(ranked, "key").dropDuplicates(["rank"]).withColumn("shingles", _shingles(similarity))
+    sets = materialize(sets.drop("text"), "suspect-sets")
+
+    # Texts meet within bands of sizes that double. One near the top of its band also joins the next.
+    bands = f"sequence(int(log2(size(shingles))), int(log2(size(shingles) * 100L / {similarity.percent:d})))"
+    postings = sets.selectExpr("*", f"explode({bands}) AS band").withColumn("shingle", F.explode("shingles"))
+    owners = F.expr("min(rank) AS first"), F.expr("min(IF(holds, rank, NULL)) AS first_holder"), F.count("*").alias("n")
+    shared = materialize(postings.groupBy("band", "shingle").agg(*owners).where("n > 1").drop("n"), "shared-shingles")
+    seen = postings.join(shared, ["band", "shingle"]).where("IF(holds, first, first_holder) < rank")
+    counted = seen.groupBy("rank", "band").count().join(sets.withColumn("size", F.size("shingles")), "rank")
+    return counted.where(f"100 * count >= {similarity.percent:d}L * size").select("key").distinct()
+
+
+def _suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``key`` of each text that passes ``Similarity.screen``. The others have too much of their own for a link."""
+
+    def margin(shingles: Column) -> Column:
+        return F.least(shingles, 1 + F.floor(shingles * (100 - similarity.percent) / 300))
+
+    def screen(shingles: Column) -> Column:
+        size = F.size(shingles).cast("long")
+        least = F.ceil(size * similarity.percent / 100)
+        length = F.least(size, size - least + margin(size))
+        front = F.slice(F.sort_array(shingles), 1, length.cast("int"))
+        return F.struct(front.alias("front"), (length - margin(least)).alias("spare"))
+
+    screened = texts.where(F.col("text").rlike(r"\S")).select("key", let(_shingles(similarity), screen).alias("screen"))
+    fronts = materialize(screened, "fronts").select("key", F.xxhash64("key").alias("node"), "screen.*")
+    owners = fronts.select("node", F.explode("front").alias("shingle")).groupBy("shingle")
+    private = owners.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    counted = fronts.join(private.groupBy("node").count(), "node", "left")
+    return counted.where("coalesce(count, 0) <= spare").select("key").distinct()
+
+
+def _shingles(similarity: Similarity) -> Column:
+    """The hashes of the distinct shingles of a ``text`` that has a word."""
+    width = similarity.shingle_words
+
+    def of_words(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
+
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.transform(F.regexp_extract_all(lowered, F.lit(r"\S++"), 0), lambda word: F.xxhash64(word))
+    return F.array_distinct(let(words, of_words))

@@ -1,15 +1,18 @@
 """Line dedup as a filter drops what it leaves of copies, also where nothing is small enough to broadcast."""
 
+import random
+from itertools import combinations
+
 from panelcast.llm import frames, line_dedup, remnants
 from panelcast.llm.remnants import cut_chunks_and_drop_remnants
 from panelcast.runtime import materialize
-from tests.llm.support import frame, in_any_order, prose, shingles
+from tests.llm.support import assert_native, frame, in_any_order, invented_words, prose, shingles
 from tests.support import settings
 
 NO_BROADCASTS = {frames.BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def test_remnants_go_and_quotations_are_cut_in_three_reads_besides_those_of_the_join(spark, monkeypatch):
+def test_remnants_go_and_quotations_are_cut_natively_in_three_reads_and_two_for_shingles(spark, monkeypatch, capsys):
     original, twice = f"{prose(1, 200)}\n{prose(2, 60)}", prose(3, 60)
     untouched = [(None, original), (None, original), (1, prose(4, 80)), (2, None), (3, "")]
     copies = [(4, original), (5, f"{original} more"), (5, f"{original} more")]
@@ -20,6 +23,7 @@ def test_remnants_go_and_quotations_are_cut_in_three_reads_besides_those_of_the_
     def recorded(rows, label):
         if set(rows.inputFiles()) & set(corpus.inputFiles()):
             readers.append(label)
+        assert_native(rows, capsys)
         return materialize(rows, label)
 
     for module in (frames, line_dedup, remnants):
@@ -27,7 +31,7 @@ def test_remnants_go_and_quotations_are_cut_in_three_reads_besides_those_of_the_
     with settings(spark, NO_BROADCASTS):
         found = cut_chunks_and_drop_remnants(corpus).collect()
     assert in_any_order(found) == in_any_order(untouched + [(6, prose(5, 200))] * 2 + [(7, f"{twice}\nand")])
-    assert readers == ["line-hashes", "chunks"]
+    assert readers == ["line-hashes", "fronts", "suspect-sets", "chunks"]
 
 
 def jaccard(one, other):
@@ -58,3 +62,20 @@ def test_a_passage_whose_first_holder_is_a_remnant_stays_once(spark):
     rows = enumerate([first, f"{first}\n{passage}", f"{second}\n{passage}", passage])
     found = cut_chunks_and_drop_remnants(frame(spark, rows)).collect()
     assert sorted(found) == [(0, first), (2, f"{second}\n{passage}")]
+    found = cut_chunks_and_drop_remnants(frame(spark, enumerate([first, f"{first}\n{passage}", passage]))).collect()
+    assert sorted(found) == [(0, first), (2, passage)]
+
+
+def test_no_link_outlives_the_cuts_and_only_old_text_goes(spark):
+    """All texts share a footer, and their sizes lie on both sides of a power of two."""
+    draw, footer, texts = random.Random(0), f"{prose('upper', 3)}\n{prose('lower', 3)}", []
+    for _ in range(200):
+        words = invented_words(draw.randrange(30), 150)[draw.randrange(20) : draw.randrange(115, 150)]
+        for at in draw.sample(range(len(words)), draw.randrange(6)):
+            words[at] = str(draw.random())
+        texts.append(f"{' '.join(words)}\n{footer}")
+    sets = [shingles(text, 5) for text in texts]
+    linked = {b for a, b in combinations(range(200), 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    old = {at for at, own in enumerate(sets) if 5 * len(own & set().union(*sets[:at])) >= 4 * len(own)}
+    kept = {row.doc_id for row in cut_chunks_and_drop_remnants(frame(spark, enumerate(texts))).collect()}
+    assert len(linked) > 10 and linked <= set(range(200)) - kept <= old
