@@ -21,6 +21,7 @@ from panelcast.runtime import PREFERRED_SETTINGS
 from panelcast.sources.model_store import load_model
 from panelcast.sources.readers import read_rows
 from panelcast.sources.releases import Releases
+from panelcast.sources.sinks import write_table
 
 _SOURCE = "a CSV or Parquet path, or table:<name>"
 _STRICT = "fail on a CSV line with broken quoting, instead of quarantining it"
@@ -132,7 +133,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif given.job == "adopt":
         adopt(spark, load_model(spark, given.model, given.model_name, given.allow_pickle), given.registry)
     elif given.job == "retrain":
-        history = screen_history(read_rows(spark, given.history, strict=True)).kept
+        history, rejected = screen_history(read_rows(spark, given.history))
+        write_table(rejected, f"{given.registry.rstrip('/')}.quarantine")
         retrain(history, given.registry).show(vertical=True, truncate=False)
     else:
         Releases(spark, given.folder).restore(given.number)

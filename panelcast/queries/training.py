@@ -50,7 +50,7 @@ SEASONAL_AND_RECENT = FeatureSet(
 )
 
 # How long a timed search goes on without progress.
-PATIENCE_SECONDS = 40
+PATIENCE_SECONDS = 30
 
 
 def saved_and_loaded(data: Dataset, model: Model) -> Model:

@@ -35,7 +35,7 @@ class Releases:
 
     def is_empty(self) -> bool:
         """Whether nothing has been published here."""
-        return not count_names(self.spark, f"{self.folder}/{PUBLISHED}")
+        return not count_names(self.spark, self.folder, PUBLISHED)
 
     def all(self) -> list[Release]:
         """Every release, oldest first."""
