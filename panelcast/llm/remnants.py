@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.sql import aliased
 from panelcast.llm.frames import document_key, keyed_texts, let, side_table
 from panelcast.llm.jaccard_join import Similarity
 from panelcast.llm.line_dedup import Chunking, chunk_places, find_cuts, without_spans
@@ -46,23 +47,40 @@ def cut_chunks_and_drop_remnants(
 
 def _remnants(texts: DataFrame, holders: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``key`` of each text that has too many shingles from earlier ones, if it or they are ``holders``."""
-    flagged = _suspects(texts, similarity).join(holders.selectExpr("key", "true AS holds"), "key", "left")
-    ranked = side_table(flagged.orderBy("key").withColumn("rank", F.monotonically_increasing_id()), "suspects")
-    sets = texts.join(ranked, "key").dropDuplicates(["rank"]).withColumn("shingles", _shingles(similarity))
-    sets = materialize(sets.drop("text"), "suspect-sets")
-
+    suspects = texts.join(side_table(_suspects(texts, similarity), "suspects"), F.expr("key.fingerprint = node"))
+    serial = F.monotonically_increasing_id().alias("serial")
+    sets = materialize(suspects.select("key", "node", serial, _shingles(similarity).alias("shingles")), "suspect-sets")
+    firsts = {"key": "min(key)", "serial": "min(serial)", "size": "min(size(shingles))"}
+    nodes = sets.groupBy("node").agg(*aliased(firsts))
+    nodes = nodes.join(holders.selectExpr("key", "true AS holds"), "key", "left").fillna(False, "holds")
+    nodes = side_table(nodes.orderBy("key").withColumn("rank", F.monotonically_increasing_id()), "suspect-ranks")
+
+    seen = _seen_before(sets.join(nodes, "serial").select("rank", "holds", "size", "shingles"), nodes, similarity)
+    old = seen.join(nodes, "rank").where(f"100 * seen >= {similarity.percent:d}L * size").select("node").distinct()
+    copies = holders.join(holders.groupBy("key.fingerprint").agg(F.min("key").alias("key")), "key", "left_anti")
+    return sets.join(side_table(old, "old-texts"), "node").select("key").union(copies).distinct()
+
+
+def _seen_before(sets: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``rank`` and band: how many of the text's shingles were ``seen`` in the earlier texts that count for it."""
     # Texts meet within bands of sizes that double. One near the top of its band also joins the next.
-    bands = f"sequence(int(log2(size(shingles))), int(log2(size(shingles) * 100L / {similarity.percent:d})))"
-    postings = sets.selectExpr("*", f"explode({bands}) AS band").withColumn("shingle", F.explode("shingles"))
-    owners = F.expr("min(rank) AS first"), F.expr("min(IF(holds, rank, NULL)) AS first_holder"), F.count("*").alias("n")
-    shared = materialize(postings.groupBy("band", "shingle").agg(*owners).where("n > 1").drop("n"), "shared-shingles")
-    seen = postings.join(shared, ["band", "shingle"]).where("IF(holds, first, first_holder) < rank")
-    counted = seen.groupBy("rank", "band").count().join(sets.withColumn("size", F.size("shingles")), "rank")
-    return counted.where(f"100 * count >= {similarity.percent:d}L * size").select("key").distinct()
+    band = F.expr(f"explode(sequence(int(log2(size)), int(log2(size * 100L / {similarity.percent:d}))))")
+    postings = sets.withColumn("band", band).withColumn("shingle", F.explode("shingles"))
+    ranks = {"rank": "min(rank)", "holder": "min(IF(holds, rank, NULL))", "last_other": "max(IF(holds, NULL, rank))"}
+    firsts = postings.groupBy("band", "shingle").agg(*aliased(ranks))
+    # For holders it is enough to count what each has first. Only a shingle that passes on to another text is listed.
+    listed = {name: f"IF(holder < last_other, {name}, NULL)" for name in ("shingle", "holder")}
+    firsts = materialize(firsts.groupBy("rank", "band", *aliased(listed)).count(), "first-shingles")
+
+    own = firsts.groupBy("rank", "band").agg(F.sum("count").alias("own"))
+    of_holders = nodes.where("holds").withColumn("band", band).join(own, ["rank", "band"], "left")
+    passed_on = postings.where("NOT holds").join(firsts.select("band", *listed), ["band", "shingle"])
+    of_others = passed_on.where("holder < rank").groupBy("rank", "band").count()
+    return of_holders.selectExpr("rank", "band", "size - coalesce(own, 0) AS seen").union(of_others)
 
 
 def _suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``key`` of each text that passes ``Similarity.screen``. The others have too much of their own for a link."""
+    """The fingerprint, as ``node``, of each text that passes ``Similarity.screen`` against the different texts."""
 
     def margin(shingles: Column) -> Column:
         return F.least(shingles, 1 + F.floor(shingles * (100 - similarity.percent) / 300))
@@ -72,14 +90,15 @@ def _suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
         least = F.ceil(size * similarity.percent / 100)
         length = F.least(size, size - least + margin(size))
         front = F.slice(F.sort_array(shingles), 1, length.cast("int"))
-        return F.struct(front.alias("front"), (length - margin(least)).alias("spare"))
-
-    screened = texts.where(F.col("text").rlike(r"\S")).select("key", let(_shingles(similarity), screen).alias("screen"))
-    fronts = materialize(screened, "fronts").select("key", F.xxhash64("key").alias("node"), "screen.*")
-    owners = fronts.select("node", F.explode("front").alias("shingle")).groupBy("shingle")
-    private = owners.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-    counted = fronts.join(private.groupBy("node").count(), "node", "left")
-    return counted.where("coalesce(count, 0) <= spare").select("key").distinct()
+        # Its fingerprint is a shingle that a text shares with no other, so that every text gets a count.
+        marked = F.array_append(front, F.col("key.fingerprint"))
+        return F.array(F.struct(marked.alias("front"), (length - margin(least) + 1).alias("spare")))
+
+    worded = texts.where(F.col("text").rlike(r"\S"))
+    fronts = worded.select(F.col("key.fingerprint").alias("node"), F.inline(let(_shingles(similarity), screen)))
+    owners = fronts.withColumn("shingle", F.explode("front")).groupBy("shingle")
+    private = owners.agg(*aliased({"node": "min(node)", "last": "max(node)", "spare": "min(spare)"}))
+    return private.where("node = last").groupBy("node", "spare").count().where("count <= spare").select("node")
 
 
 def _shingles(similarity: Similarity) -> Column:

@@ -31,7 +31,7 @@ def test_remnants_go_and_quotations_are_cut_natively_in_three_reads_and_two_for_
     with settings(spark, NO_BROADCASTS):
         found = cut_chunks_and_drop_remnants(corpus).collect()
     assert in_any_order(found) == in_any_order(untouched + [(6, prose(5, 200))] * 2 + [(7, f"{twice}\nand")])
-    assert readers == ["line-hashes", "fronts", "suspect-sets", "chunks"]
+    assert readers == ["line-hashes", "suspects", "suspect-sets", "chunks"]
 
 
 def jaccard(one, other):
