@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import annotate, document_key, keyed_texts, side_table
-from panelcast.llm.slot_templates import BY_NAMES, CASELESS, NAME, code, is_slot, with_views
+from panelcast.llm.slot_templates import BY_NAMES, NAME, code, is_name, is_value, unflagged, with_views
 
 # The size of the Bloom filter of the benchmark's windows, in rows of 64 bits.
 SIEVE_ROWS = 1 << 20
@@ -105,14 +105,11 @@ def _matches(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFram
 
     # In title case every word looks like a name, so a text tries each mask that its capitals allow.
     def possible_masks(names: Column) -> Column:
-        return F.when(names == 0, F.lit([0])).otherwise(F.lit(sorted({0, *masks})))
+        few = F.when(names == 0, F.lit([0])).when(F.bit_count(names) == 1, F.array(F.lit(0), names))
+        return few.otherwise(F.lit(sorted({0, *masks})))
 
-    views = with_views(texts, shared_below=rule.window_words)
-    windows = _windows(views, F.lit(sorted(widths) or [rule.window_words]), possible_masks, rule)
-    # A row of a shared view serves both, unless it leaves a name as it is.
-    view = F.when(F.expr("form >= 0 AND form != names"), CASELESS).otherwise(F.col("view")).alias("view")
-    matches = _sieved(windows.select("key", view, "place", "window", "words"), items).join(items, "window")
-    return matches.where("coalesce(view = item.view, true)")
+    windows = _windows(with_views(texts), F.lit(sorted(widths) or [rule.window_words]), possible_masks, rule)
+    return _sieved(windows.select("key", "place", "window", "words"), items).join(items, "window")
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -124,34 +121,32 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     views = with_views(items.withColumn("text", F.explode(spellings))).withColumn("item", item).where("item.length > 0")
     widest = F.array(F.least("item.length", F.lit(rule.window_words)))
     windows = _windows(views, widest, lambda names: F.array_distinct(F.array(F.lit(0), names)), rule)
-    slots = F.transform("template", lambda entry, at: is_slot(entry) | _is_masked(at))
+    slots = F.transform("codes", lambda coded, at: is_value(coded) | _is_masked(at))
     anchored = windows.withColumn("slots", slots).where("form < 0 OR array_contains(slots, false)")
     return anchored.selectExpr("window", "form", "item", "place AS item_place", "words AS item_words", "slots")
 
 
 def _windows(views: DataFrame, widths: Column, masks: Callable[[Column], Column], rule: LeakRule) -> DataFrame:
-    """A row per ``form`` of each run of words of these widths, with its ``place``, ``words``, ``template`` and hash.
+    """A row per ``form`` of each run of words of these widths, with its ``place``, ``words``, ``codes`` and hash.
 
     ``masks`` gives the masks to try, from that of the run's names.
     """
 
     def entry(at: int) -> Column:
-        return F.when(_is_masked(F.lit(at)), code(NAME)).when(width > at, F.get("template", place + at))
+        return F.when(_is_masked(F.lit(at)), code(NAME)).when(width > at, unflagged(F.get("codes", place + at)))
 
     def cut(array: str) -> Column:
         return F.slice(array, place + 1, width)
 
     # Places are generated gap by gap, so that each knows the fixed words before and after it.
     place, width, form, before, after = map(F.col, ("place", "width", "form", "before", "after"))
-    fixed = F.array_compact(F.transform("template", lambda own, at: F.when(~is_slot(own), at)))
-    gaps = views.withColumn("fixed", fixed)
-    gaps = gaps.select("*", F.posexplode(F.array_append("fixed", F.size("words"))).alias("gap", "after"))
+    gaps = views.select("*", F.posexplode(F.array_append("fixed", F.size("words"))).alias("gap", "after"))
     places = gaps.withColumn("before", F.coalesce(F.get("fixed", F.col("gap") - 1), F.lit(-1)))
     places = places.withColumn("place", F.explode(F.sequence(before + 1, after)))
     places = places.withColumn("width", F.explode(widths)).where("place + width <= size(words)")
 
     offsets = range(rule.window_words)
-    bits = (F.when((width > at) & F.get("is_name", place + at), 1 << at).otherwise(0) for at in offsets)
+    bits = (F.when((width > at) & is_name(F.get("codes", place + at)), 1 << at).otherwise(0) for at in offsets)
     forms = F.when(width < rule.least_words, F.lit([LITERAL]))
     forms = forms.when(place + width <= after, F.lit([LITERAL, TIED_LEFT, TIED_RIGHT]))
     forms = forms.when(F.col("view") == BY_NAMES, F.array("names")).otherwise(masks(F.col("names")))
@@ -159,9 +154,9 @@ def _windows(views: DataFrame, widths: Column, masks: Callable[[Column], Column]
     exists = F.when(form < LITERAL, tie.between(0, F.size("words") - 1)).otherwise(F.expr("form <= form & names"))
     places = places.withColumn("names", sum(bits)).withColumn("form", F.explode(forms)).where(exists)
 
-    by_template = F.xxhash64(*map(entry, offsets), tie - place, F.get("template", tie))
-    window = F.when(form == LITERAL, F.xxhash64(form, cut("words"))).otherwise(by_template)
-    return places.withColumns({"window": window, "words": cut("words"), "template": cut("template")})
+    by_template = F.xxhash64("view", *map(entry, offsets), tie - place, unflagged(F.get("codes", tie)))
+    window = F.when(form == LITERAL, F.xxhash64("view", form, cut("words"))).otherwise(by_template)
+    return places.withColumns({"window": window, "words": cut("words"), "codes": cut("codes")})
 
 
 def _is_masked(at: Column) -> Column:

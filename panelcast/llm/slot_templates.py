@@ -1,5 +1,7 @@
 """Reduces a text to its template: its words in lower case, with typed placeholders for numbers, units and names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,9 @@ CAPITALISED = r"\p{Lu}\p{M}*\p{Ll}"
 
 # A whole number such as 1 1/2 or two hundred and six, a run of letters, one unspaced character, or a sign that is a
 # unit. Other punctuation is dropped. A word keeps the space after it if a capital follows, since a name may go on.
+# The first branch only takes the commonest words sooner.
 TOKEN = (
+    r"[a-z]++(?<!ty)(?=[,.\n]| (?![bdhmtBDHMT][hiouHIOU][lnozLNOZ]))|"
     rf"(?:{_DIGITS}|(?=[efnostzEFNOSTZ])(?:{_BELOW_HUNDRED})){_SCALED}"
     rf"|(?:[a-z]++|{_LETTER})++(?: (?=\p{{Lu}}))?|[\p{{L}}\p{{M}}%°\p{{Sc}}]|\p{{N}}++"
 )
@@ -68,8 +72,8 @@ def with_template(texts: DataFrame) -> DataFrame:
     def canonical(token: Column, word: Column) -> Column:
         is_compound = word.contains(" ") | word.contains("-")
         return (
-            F.when(((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS) | is_compound, NUMBER)
-            .when(word.isin(UNITS), UNIT)
+            F.when(word.isin(NUMBER_WORDS + UNITS), F.when(word.isin(UNITS), UNIT).otherwise(NUMBER))
+            .when(((word < ":") & (word >= "0")) | is_compound, NUMBER)
             .when(~token.startswith(word) & token.rlike(f"^{CAPITALISED}") & ~word.isin(SENTENCE_OPENERS), NAME)
             .otherwise(word)
         )
@@ -79,46 +83,54 @@ def with_template(texts: DataFrame) -> DataFrame:
     return lowered.withColumn("template", F.zip_with("tokens", "words", canonical)).drop("text")
 
 
-def with_views(texts: DataFrame, shared_below: int = 0) -> DataFrame:
-    """Two rows per text, each a ``view`` of it with ``words``, ``is_name`` and the hashes of its ``template``.
-
-    In the ``CASELESS`` one, names stay in the template and are only flagged, so it is the same in any letter case.
-    In the one ``BY_NAMES`` they are slots, and names with only a space between them are one slot, called by the last.
+def with_views(texts: DataFrame) -> DataFrame:
+    """Two rows per text, each a ``view`` of it with ``words``, their ``codes``, and the places of the ``fixed`` ones.
 
-    The flags tell all of the second view if no two names are neighbours and fewer than ``shared_below`` slots stand in
-    a row. Such a text gets only the first row, with a null ``view``.
+    A code is the hash of a placeholder or word, and its lowest bit flags a name. In the ``CASELESS`` view names count
+    as fixed words, so it is the same in any letter case. In the one ``BY_NAMES`` they are slots, and names with only a
+    space between them are one slot, called by the last.
     """
 
-    def view(number: Column, words: Column, entries: Column, template: Column) -> Column:
-        is_name = F.transform(entries, lambda entry: entry == NAME)
-        named = {"view": number, "words": words, "is_name": is_name, "template": template}
-        return F.struct(*(column.alias(name) for name, column in named.items()))
+    def coded(entry: Column, word: Column) -> Column:
+        return F.when(entry == NAME, code(word) + 1).otherwise(code(entry))
 
-    def caseless(number: Column) -> Column:
-        unnamed = F.zip_with(template, words, lambda entry, word: code(F.when(entry == NAME, word).otherwise(entry)))
-        return view(number, words, template, unnamed)
+    def places(array: Column, wanted: Callable[[Column], Column]) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.array_size(array)), lambda at: (at < F.array_size(array)) & wanted(at))
 
-    def goes_on(entry: Column, at: Column) -> Column:
-        return (entry == NAME) & F.col("tokens")[at].endswith(" ") & F.get(template, at + 1).eqNullSafe(NAME)
+    def view(number: int, own_words: Column, own: Column, is_fixed: Callable[[Column], Column]) -> Column:
+        named = {"words": own_words, "codes": own, "fixed": places(own, lambda at: is_fixed(own[at]))}
+        return F.struct(F.lit(number).alias("view"), *(column.alias(name) for name, column in named.items()))
+
+    def goes_on(at: Column) -> Column:
+        return is_name(codes[at]) & F.col("tokens")[at].endswith(" ") & is_name(F.get(codes, at + 1)).eqNullSafe(True)
 
     def by_names(kept: Column) -> Column:
-        own_words, entries = (F.transform(kept, lambda at: array[at]) for array in (words, template))
-        return view(F.lit(BY_NAMES), own_words, entries, F.transform(kept, lambda at: code(template[at])))
-
-    words, template = F.col("words"), F.col("template")
-    ends = F.array_compact(F.transform(template, lambda entry, at: F.when(~goes_on(entry, at), at)))
-    slots = F.concat_ws("", template).rlike(rf"<(?:name>{NAME}|\w++>(?:<\w++>){{{shared_below - 1}}})")
-    differ = slots if shared_below else F.lit(True)
-    both, one = F.array(caseless(F.lit(CASELESS)), let(ends, by_names)), F.array(caseless(F.lit(None).cast("int")))
+        own_words, own_codes = (F.transform(kept, lambda at: array[at]) for array in (words, codes))
+        return let(own_codes, lambda own: view(BY_NAMES, own_words, own, lambda one: ~is_name(one) & ~is_value(one)))
+
+    words, codes = F.col("words"), F.col("codes")
+    caseless = view(CASELESS, words, codes, lambda one: ~is_value(one))
+    views = F.array(caseless, let(places(codes, lambda at: ~goes_on(at)), by_names))
     others = (name for name in texts.columns if name != "text")
-    return with_template(texts).select(*others, F.inline(F.when(differ, both).otherwise(one)))
+    templates = with_template(texts).withColumn("codes", F.zip_with("template", "words", coded))
+    return templates.select(*others, F.inline(views))
 
 
 def code(entry: Column | str) -> Column:
-    """The hash that stands for an entry of a template."""
-    return F.xxhash64(F.lit(entry))
+    """The code of a placeholder, or of a word that is no name."""
+    return unflagged(F.xxhash64(F.lit(entry)))
+
+
+def unflagged(coded: Column) -> Column:
+    """A code without the flag of a name."""
+    return coded.bitwiseAND(-2)
+
+
+def is_name(coded: Column) -> Column:
+    """Whether a code is that of a name."""
+    return coded.bitwiseAND(1) == 1
 
 
-def is_slot(hashed: Column) -> Column:
-    """Whether a ``code`` is that of a placeholder."""
-    return (hashed == code(NUMBER)) | (hashed == code(UNIT)) | (hashed == code(NAME))
+def is_value(coded: Column) -> Column:
+    """Whether a code is that of a number or a unit."""
+    return (coded == code(NUMBER)) | (coded == code(UNIT))
