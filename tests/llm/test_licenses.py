@@ -172,7 +172,7 @@ def test_a_random_tree_equals_a_plain_scan_with_the_callers_cue(spark):
     tree = frame(spark, [(str(path), " ".join(words)) for path, words in files.items()], FILES)
     known = frame(spark, [(name, " ".join(words)) for name, words in templates.items()], "license string, text string")
     assert {row.path: row.license for row in scan_licenses(tree, known, cue="deed").collect()} == wanted
-    assert {None, *templates} <= set(wanted.values())
+    assert {None, "NOASSERTION"} < set(wanted.values()) and len(set(wanted.values())) > 5
 
 
 def test_no_files_give_no_rows(spark):
