@@ -35,6 +35,9 @@ SAME_VALUE = 1e-9
 # Trees are stacked while they have no more rows than this between them.
 STACK_ROWS = 1_500_000
 
+# A stack has many nodes per level, so it weighs fewer of them at a time than MLlib would.
+HISTOGRAM_MB = 48
+
 # One tree on all rows and features. A gain below the last setting is rounding noise.
 _SINGLE_TREE = {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": "all", "minInfoGain": 1e-9}
 
@@ -53,7 +56,7 @@ def fit_extra_trees(
     def fit_stack(numbers: range) -> list[Node]:
         edges = np.array([draw_thresholds(knots, settings["maxBins"] - 1, seed, number) for number in numbers])
         bits = range(len(numbers).bit_length() - 1)
-        learner = RandomForestRegressor(**{**settings, **_SINGLE_TREE}, seed=seed)
+        learner = RandomForestRegressor(**{**settings, **_SINGLE_TREE}, maxMemoryInMB=HISTOGRAM_MB, seed=seed)
         learner.setMaxDepth(learner.getMaxDepth() + len(bits))
         with admitted(vectors, deadline, len(numbers)), cached(_stacked(rows, edges, shift)) as stacked:
             fitted = learner.fit(stacked.select(array_to_vector("buckets").alias("features"), "label"))
