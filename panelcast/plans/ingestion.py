@@ -31,6 +31,7 @@ def recover_history(spark: SparkSession, csv_path: str, folder: str, strict: boo
     ``folder`` gets the typed ``rows`` with their extra columns, and a ``quarantine`` of all others with ``file``,
     ``line_no``, ``text`` and ``reject_reason``. The result is both, told apart by ``status``: ``kept``, ``broken`` for
     a record whose fields cannot be trusted, or ``no_key``. With ``strict``, broken quoting fails the job instead.
+    The added columns replace extra ones of the same names.
     """
     raw = read_rows(spark, csv_path, strict)
     require_columns(raw, (*ROW_KEY, ORIGIN), "CSV history")
