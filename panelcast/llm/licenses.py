@@ -183,7 +183,8 @@ def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """
     templates = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("text"))
     worded = let(_terms(F.col("text")), lambda wording: F.when(wording != "", wording).otherwise(F.col("text")))
-    terms = materialize(_term_frequencies(templates.withColumn("text", worded), "license", "template"), "template-terms")
+    templates = templates.withColumn("text", worded)
+    terms = materialize(_term_frequencies(templates, "license", "template"), "template-terms")
     licenses = terms.select("license").distinct().count()
     usage = side_table(terms.groupBy("term").agg(F.count_distinct("license").alias("users")), "term-usage")
 
