@@ -5,7 +5,8 @@ between item and document form an *alignment*. It counts only if its slots are c
 repeats must be replaced by the same value throughout, and different values must stay different.
 
 Each text is read in two views. The caseless one finds copies in any letter case, and other names of as many words.
-The other finds names of any length.
+The other finds names of any length. Views are costly and leaks are rare, so a first pass compares only the *outlines*
+of windows, their bare templates. Windows that match have equal outlines, so that pass loses nothing.
 """
 
 from collections.abc import Callable
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import annotate, document_key, keyed_texts, side_table
-from panelcast.llm.slot_templates import BY_NAMES, NAME, code, is_name, is_value, unflagged, with_views
+from panelcast.llm.slot_templates import BY_NAMES, NAME, code, is_name, is_value, unflagged, with_codes, with_views
+from panelcast.runtime import materialize
 
-# The size of the Bloom filter of the benchmark's windows, in rows of 64 bits.
+# The size of a Bloom filter, in rows of 64 bits.
 SIEVE_ROWS = 1 << 20
 
 # A window's *form* says how it is hashed. From 0 on it is a bit mask of the names that are slots. A window of slots
@@ -101,15 +103,30 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 def _matches(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Every pair of a text's window and an item's window with the same hash."""
     items = side_table(_item_windows(benchmark, rule), "benchmark-windows")
-    widths, masks = items.agg(F.collect_set(F.size("item_words")), F.collect_set(F.greatest("form", F.lit(0)))).first()
+    widths, masks = items.agg(F.collect_set(F.size("item_words")), F.collect_set("mask")).first()
+    widths = F.lit(sorted(widths) or [rule.window_words])
 
     # In title case every word looks like a name, so a text tries each mask that its capitals allow.
     def possible_masks(names: Column) -> Column:
         few = F.when(names == 0, F.lit([0])).when(F.bit_count(names) == 1, F.array(F.lit(0), names))
         return few.otherwise(F.lit(sorted({0, *masks})))
 
-    windows = _windows(with_views(texts), F.lit(sorted(widths) or [rule.window_words]), possible_masks, rule)
-    return _sieved(windows.select("key", "place", "window", "words"), items).join(items, "window")
+    suspects = _suspects(texts, items, widths, possible_masks, rule)
+    windows = _windows(with_views(suspects), widths, possible_masks, rule).select("key", "place", "window", "words")
+    return _sieved(windows, items, "window").join(items, "window")
+
+
+def _suspects(
+    texts: DataFrame, items: DataFrame, widths: Column, masks: Callable[[Column], Column], rule: LeakRule
+) -> DataFrame:
+    """Every text with a window that has the outline of an item's, and perhaps a few more. No text is shuffled."""
+    texts = texts.withColumn("key_hash", F.xxhash64("key"))
+    places = with_codes(texts.select("key_hash", "text")).select("*", F.posexplode("codes").alias("place", "code"))
+    places = places.withColumn("width", F.explode(widths)).where("place + width <= size(codes)")
+    masked = places.withColumn("names", _names(rule)).withColumn("mask", F.explode(masks(F.col("names"))))
+    outlines = masked.where("mask = mask & names").select("key_hash", _outline(rule).alias("outline"))
+    hits = _sieved(outlines, items, "outline").distinct().join(items, "outline", "left_semi")
+    return _sieved(texts, materialize(hits.select("key_hash").distinct(), "leak-suspects"), "key_hash").drop("key_hash")
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -123,18 +140,16 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     windows = _windows(views, widest, lambda names: F.array_distinct(F.array(F.lit(0), names)), rule)
     slots = F.transform("codes", lambda coded, at: is_value(coded) | _is_masked(at))
     anchored = windows.withColumn("slots", slots).where("form < 0 OR array_contains(slots, false)")
-    return anchored.selectExpr("window", "form", "item", "place AS item_place", "words AS item_words", "slots")
+    renamed = anchored.withColumnsRenamed({"place": "item_place", "words": "item_words"})
+    return renamed.select("window", "outline", "mask", "item", "item_place", "item_words", "slots")
 
 
 def _windows(views: DataFrame, widths: Column, masks: Callable[[Column], Column], rule: LeakRule) -> DataFrame:
-    """A row per ``form`` of each run of words of these widths, with its ``place``, ``words``, ``codes`` and hash.
+    """A row per ``form`` of each run of words of these widths, with its ``place``, ``words``, ``codes`` and hashes.
 
     ``masks`` gives the masks to try, from that of the run's names.
     """
 
-    def entry(at: int) -> Column:
-        return F.when(_is_masked(F.lit(at)), code(NAME)).when(width > at, unflagged(F.get("codes", place + at)))
-
     def cut(array: str) -> Column:
         return F.slice(array, place + 1, width)
 
@@ -145,31 +160,47 @@ def _windows(views: DataFrame, widths: Column, masks: Callable[[Column], Column]
     places = places.withColumn("place", F.explode(F.sequence(before + 1, after)))
     places = places.withColumn("width", F.explode(widths)).where("place + width <= size(words)")
 
-    offsets = range(rule.window_words)
-    bits = (F.when((width > at) & is_name(F.get("codes", place + at)), 1 << at).otherwise(0) for at in offsets)
     forms = F.when(width < rule.least_words, F.lit([LITERAL]))
     forms = forms.when(place + width <= after, F.lit([LITERAL, TIED_LEFT, TIED_RIGHT]))
     forms = forms.when(F.col("view") == BY_NAMES, F.array("names")).otherwise(masks(F.col("names")))
     tie = F.when(form == TIED_LEFT, before).when(form == TIED_RIGHT, after)
     exists = F.when(form < LITERAL, tie.between(0, F.size("words") - 1)).otherwise(F.expr("form <= form & names"))
-    places = places.withColumn("names", sum(bits)).withColumn("form", F.explode(forms)).where(exists)
+    places = places.withColumn("names", _names(rule)).withColumn("form", F.explode(forms)).where(exists)
+    mask = F.greatest(form, F.lit(0))
+    places = places.withColumn("mask", mask).withColumn("outline", _outline(rule))
 
-    by_template = F.xxhash64("view", *map(entry, offsets), tie - place, unflagged(F.get("codes", tie)))
+    by_template = F.xxhash64("view", "outline", tie - place, unflagged(F.get("codes", tie)))
     window = F.when(form == LITERAL, F.xxhash64("view", form, cut("words"))).otherwise(by_template)
     return places.withColumns({"window": window, "words": cut("words"), "codes": cut("codes")})
 
 
+def _names(rule: LeakRule) -> Column:
+    """The bit mask of the names in the window at ``place``."""
+    return sum(F.when(is_name(_code_at(at)), 1 << at).otherwise(0) for at in range(rule.window_words))
+
+
+def _outline(rule: LeakRule) -> Column:
+    """The hash of the template of the window at ``place``, with the names of ``mask`` as slots."""
+    offsets = range(rule.window_words)
+    entries = (F.when(_is_masked(F.lit(at)), code(NAME)).otherwise(unflagged(_code_at(at))) for at in offsets)
+    return F.xxhash64(*entries)
+
+
+def _code_at(at: int) -> Column:
+    return F.when(F.col("width") > at, F.get("codes", F.col("place") + at))
+
+
 def _is_masked(at: Column) -> Column:
-    return (F.col("form") > 0) & (F.bit_get("form", at) == 1)
+    return F.bit_get("mask", at) == 1
 
 
-def _sieved(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop nearly all windows that no item has, so a benchmark too large to broadcast costs only a small shuffle."""
+def _sieved(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
+    """Drop nearly all rows whose ``hashed`` column is not ``wanted``, by a Bloom filter. Its size is fixed."""
     # A mask, unlike a remainder, cannot be null, so the join adds no filter that would hash every window again.
-    row = F.col("window").bitwiseAND(SIEVE_ROWS - 1).alias("sieve_row")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(window, {at}) & 63))" for at in (46, 52, 58)))
-    sieve = items.groupBy(row).agg(F.bit_or(bits).alias("sieve_bits"))
-    probed = windows.select("*", row).join(F.broadcast(sieve), "sieve_row")
+    row = F.col(hashed).bitwiseAND(SIEVE_ROWS - 1).alias("sieve_row")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned({hashed}, {at}) & 63))" for at in (46, 52, 58)))
+    sieve = wanted.groupBy(row).agg(F.bit_or(bits).alias("sieve_bits"))
+    probed = rows.select("*", row).join(F.broadcast(sieve), "sieve_row")
     return probed.where(bits.bitwiseAND(F.col("sieve_bits")) == bits).drop(*sieve.columns)
 
 

@@ -91,9 +91,6 @@ def with_views(texts: DataFrame) -> DataFrame:
     space between them are one slot, called by the last.
     """
 
-    def coded(entry: Column, word: Column) -> Column:
-        return F.when(entry == NAME, code(word) + 1).otherwise(code(entry))
-
     def places(array: Column, wanted: Callable[[Column], Column]) -> Column:
         return F.filter(F.sequence(F.lit(0), F.array_size(array)), lambda at: (at < F.array_size(array)) & wanted(at))
 
@@ -101,19 +98,35 @@ def with_views(texts: DataFrame) -> DataFrame:
         named = {"words": own_words, "codes": own, "fixed": places(own, lambda at: is_fixed(own[at]))}
         return F.struct(F.lit(number).alias("view"), *(column.alias(name) for name, column in named.items()))
 
-    def goes_on(at: Column) -> Column:
-        return is_name(codes[at]) & F.col("tokens")[at].endswith(" ") & is_name(F.get(codes, at + 1)).eqNullSafe(True)
-
     def by_names(kept: Column) -> Column:
         own_words, own_codes = (F.transform(kept, lambda at: array[at]) for array in (words, codes))
         return let(own_codes, lambda own: view(BY_NAMES, own_words, own, lambda one: ~is_name(one) & ~is_value(one)))
 
     words, codes = F.col("words"), F.col("codes")
     caseless = view(CASELESS, words, codes, lambda one: ~is_value(one))
-    views = F.array(caseless, let(places(codes, lambda at: ~goes_on(at)), by_names))
+    views = F.array(caseless, let(places(codes, lambda at: ~_goes_on(codes[at], at)), by_names))
+    return _from_codes(texts, F.inline(views))
+
+
+def with_codes(texts: DataFrame) -> DataFrame:
+    """Only the ``codes`` of ``with_views``, which is much cheaper. Views that agree in them share a row."""
+    by_names = F.filter("codes", lambda coded, at: ~_goes_on(coded, at))
+    return _from_codes(texts, F.explode(F.array_distinct(F.array("codes", by_names))).alias("codes"))
+
+
+def _from_codes(texts: DataFrame, generator: Column) -> DataFrame:
+    """Replace ``text`` by what ``generator`` makes of its ``tokens``, ``words`` and ``codes``."""
+
+    def coded(entry: Column, word: Column) -> Column:
+        return F.when(entry == NAME, code(word) + 1).otherwise(code(entry))
+
     others = (name for name in texts.columns if name != "text")
-    templates = with_template(texts).withColumn("codes", F.zip_with("template", "words", coded))
-    return templates.select(*others, F.inline(views))
+    return with_template(texts).withColumn("codes", F.zip_with("template", "words", coded)).select(*others, generator)
+
+
+def _goes_on(coded: Column, at: Column) -> Column:
+    """Whether the code at a place is that of a name which the next word continues."""
+    return is_name(coded) & F.col("tokens")[at].endswith(" ") & is_name(F.get("codes", at + 1)).eqNullSafe(True)
 
 
 def code(entry: Column | str) -> Column:

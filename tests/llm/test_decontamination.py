@@ -120,6 +120,24 @@ def test_a_table_of_numbers_joins_with_no_list_question(spark):
     assert decontamination._matches(table, items, LeakRule()).count() == 0
 
 
+def test_the_first_pass_spares_clean_texts_and_loses_no_match(spark, monkeypatch):
+    texts = frame(spark, [(name, case[0]) for name, case in CASES.items()], "key string, text string")
+    first_pass, passed = decontamination._suspects, set()
+
+    def recorded(*arguments):
+        suspects = first_pass(*arguments)
+        passed.update(row.key for row in suspects.select("key").collect())
+        return suspects
+
+    def matches(suspects):
+        monkeypatch.setattr(decontamination, "_suspects", suspects)
+        found = decontamination._matches(texts, frame(spark, BENCHMARK, ITEMS), LeakRule())
+        return sorted(found.select("key", "place", "window", "item_place").collect())
+
+    assert matches(recorded) == matches(lambda everything, *_: everything)
+    assert "longer names" in passed and not passed & {"clean", "empty", "null"}
+
+
 def kind_of(word):
     return "number" if word.isdigit() else "unit" if word in ("km", "miles") else "name" if word.istitle() else None
 
