@@ -166,7 +166,7 @@ def _windows(views: DataFrame, widths: Column, masks: Callable[[Column], Column]
     tie = F.when(form == TIED_LEFT, before).when(form == TIED_RIGHT, after)
     exists = F.when(form < LITERAL, tie.between(0, F.size("words") - 1)).otherwise(F.expr("form <= form & names"))
     places = places.withColumn("names", _names(rule)).withColumn("form", F.explode(forms)).where(exists)
-    mask = F.greatest(form, F.lit(0))
+    mask = F.when(form < LITERAL, F.col("names")).otherwise(F.greatest(form, F.lit(0)))
     places = places.withColumn("mask", mask).withColumn("outline", _outline(rule))
 
     by_template = F.xxhash64("view", "outline", tie - place, unflagged(F.get("codes", tie)))

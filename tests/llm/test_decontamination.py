@@ -120,6 +120,15 @@ def test_a_table_of_numbers_joins_with_no_list_question(spark):
     assert decontamination._matches(table, items, LeakRule()).count() == 0
 
 
+def test_a_long_list_is_covered_whole_when_all_its_names_are_changed(spark):
+    def roster(seed, start):
+        entries = (f"{name.title()} {start + at}" for at, name in enumerate(invented_words(seed, 15)))
+        return f"The scores are {', '.join(entries)}. Who has the most?"
+
+    (found,) = find_leaks(frame(spark, [(0, roster(1, 50))]), frame(spark, [(0, roster(2, 0))], ITEMS)).collect()
+    assert (found.coverage, found.reparameterised) == (1, True)
+
+
 def test_the_first_pass_spares_clean_texts_and_loses_no_match(spark, monkeypatch):
     texts = frame(spark, [(name, case[0]) for name, case in CASES.items()], "key string, text string")
     first_pass, passed = decontamination._suspects, set()
