@@ -17,7 +17,7 @@ from panelcast.llm.language_id import fit_language_model
 from panelcast.llm.line_dedup import remove_repeated_chunks
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.quality import QualityModel, fit_quality_model
-from panelcast.llm.secret_scan import STANDARD_PATTERNS, find_secrets
+from panelcast.llm.secret_scan import STANDARD_PATTERNS, Scanner, find_secrets
 from panelcast.llm.sharding import interleave_shards
 from panelcast.llm.token_ids import Tokenization
 from panelcast.llm.vector_dedup import near_duplicate_vectors
@@ -132,7 +132,10 @@ def cleaning_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the number of secrets in plain sight by kind, a digest of their spans, and all ``spans``."""
+    """Per document: the number of secrets in plain sight by kind, a digest of their spans, and all ``spans``.
+
+    A span is a whole match, so that of an assignment runs from its keyword to the end of its value.
+    """
 
     def listed(secrets: Column | str) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -140,7 +143,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("plain", lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = find_secrets(read_table(spark, data_dir, "documents"))
+    scanner = Scanner(tuple(pattern._replace(whole_match=True) for pattern in STANDARD_PATTERNS))
+    found = find_secrets(read_table(spark, data_dir, "documents"), scanner)
     return found.withColumn("plain", F.filter("secrets", lambda secret: F.size(secret["encodings"]) == 0)).select(
         "doc_id",
         *(count(pattern.kind) for pattern in STANDARD_PATTERNS),

@@ -79,12 +79,13 @@ FROM fates GROUP BY part, filter_order, step, letter
 """
 
 # RE2 gives no offsets, so each match is marked by a control character that no text holds, and the marks are split at.
+# A match gives two pieces: what leads up to its value, and the value.
 PLAIN_SECRETS = r"""
 WITH patterns(kind, place, regex, marking, min_length) AS (VALUES
     ('assign', 1, '((?:[Pp][Aa][Ss]{2}[Ww](?:[Oo][Rr])?[Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]'
-        || '|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["'']? *[:=] *["'']?)([A-Za-z0-9+/_.=-]+)', '\1|\2|', 12),
-    ('access', 2, 'AKIA[A-Z0-9]+', '|\0|', 18),
-    ('hex', 3, '[0-9a-f]{16,}', '|\0|', 16)
+        || '|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["'']? *[:=] *["'']?)([A-Za-z0-9+/_.=-]+)', '|\1|\2|', 12),
+    ('access', 2, 'AKIA[A-Z0-9]+', '||\0|', 18),
+    ('hex', 3, '[0-9a-f]{16,}', '||\0|', 16)
 ), marked AS (
     SELECT doc_id, kind, place, min_length,
         string_split(regexp_replace(text, regex, replace(marking, '|', chr(31)), 'g'), chr(31)) AS pieces
@@ -92,12 +93,13 @@ WITH patterns(kind, place, regex, marking, min_length) AS (VALUES
 ), pieces AS (
     SELECT * EXCLUDE pieces, length(unnest(pieces)) AS size, generate_subscripts(pieces, 1) AS number FROM marked
 ), spans AS (
-    SELECT doc_id, kind, place, sum(size) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop, size
-    FROM pieces QUALIFY number % 2 = 0 AND size >= min_length
+    SELECT doc_id, kind, place, sum(size) OVER in_text AS stop, size + lag(size) OVER in_text AS width
+    FROM pieces WINDOW in_text AS (PARTITION BY doc_id, kind ORDER BY number)
+    QUALIFY number % 3 = 0 AND size >= min_length
 )
 SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign, count(*) FILTER (kind = 'access') AS n_access,
     count(*) FILTER (kind = 'hex') AS n_hex,
-    sha256(coalesce(string_agg(kind || ':' || stop - size || ':' || stop, ',' ORDER BY stop - size, place), ''))
+    sha256(coalesce(string_agg(kind || ':' || stop - width || ':' || stop, ',' ORDER BY stop - width, place), ''))
         AS base_sha256
 FROM documents LEFT JOIN spans USING (doc_id) GROUP BY doc_id
 """

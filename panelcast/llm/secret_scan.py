@@ -27,12 +27,16 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
 class Pattern(NamedTuple):
-    """A kind of secret: the ``group`` of each leftmost, non-overlapping match that has ``min_length`` bytes."""
+    """A kind of secret: the ``group`` of each leftmost, non-overlapping match that has ``min_length`` bytes.
+
+    With ``whole_match`` the group still decides whether a match counts, but the span is all of the match.
+    """
 
     kind: str
     regex: bytes
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 STANDARD_PATTERNS = (
@@ -90,7 +94,7 @@ class Scanner:
             for match in re.finditer(pattern.regex, content):
                 start, end = match.span(pattern.group)
                 if end - start >= max(pattern.min_length, 1):
-                    yield number, (start, end)
+                    yield number, match.span() if pattern.whole_match else (start, end)
 
 
 def find_secrets(documents: DataFrame, scanner: Scanner = Scanner(), text_col: str = "text") -> DataFrame:
