@@ -15,9 +15,10 @@ from panelcast.operators.evaluation import errors_by, matched_forecasts
 from panelcast.operators.forecast import forecast, forecast_direct, forecast_each
 from panelcast.operators.forecast_start import ForecastStart, impute_population
 from panelcast.operators.splits import usable_rows
+from panelcast.runtime import materialize
 from panelcast.schema import COVARIATES
 from panelcast.sources.model_store import load_model
-from tests.support import TYPED_FUTURE, assert_same_frames, panel, series, settings
+from tests.support import TYPED_FUTURE, assert_same_frames, assert_same_rows, panel, series, settings
 from tests.worked_example import FORECASTS, FUTURE, HISTORY, MODEL, linear_model
 
 
@@ -39,6 +40,21 @@ def test_worked_example(spark, start):
     assert list(shown) == pytest.approx([*first, 180, 205, 170], abs=1e-6)
 
 
+def test_states_reach_their_series_however_partitions_are_coalesced(spark, start):
+    copies = spark.range(0, 40, 1, 4).selectExpr("string(id) AS location")
+    future = materialize(copies.crossJoin(panel(spark, FUTURE, TYPED_FUTURE).drop("location")), "future")
+    wanted = forecast(future, start, MODEL).toArrow()
+    for size in ("2k", "4k", "8k"):
+        as_on_large_tables = {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        }
+        with settings(spark, as_on_large_tables):
+            assert_same_rows(forecast(future.join(copies, "location"), start, MODEL).toArrow(), wanted)
+
+
 def test_scoring_against_later_observations(spark, start):
     actuals = panel(spark, series("loc1", "2023-07", disease_cases=[50, 80, 90]))
     matched = matched_forecasts(forecast(panel(spark, FUTURE, TYPED_FUTURE), start, MODEL), actuals)
