@@ -2,6 +2,7 @@
 
 import csv
 import inspect
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -38,6 +39,17 @@ def settings(spark, changes):
                 spark.conf.set(name, value)
 
 
+def jobs_run_by(spark, action):
+    """How many Spark jobs an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def queries_of(module):
     """The public functions of a module that take a session and a data folder, by name."""
     functions = inspect.getmembers(module, inspect.isfunction)
