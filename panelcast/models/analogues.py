@@ -36,6 +36,8 @@ class AnalogueRegressor:
     input_index: int
     bin_width: float = 0.25
 
+    single_pass = True
+
     def fit(self, vectors: DataFrame) -> AnalogueCurve:
         """One aggregation over all rows."""
         values = vectors.select(vector_to_array("features")[self.input_index].alias("value"), "label")
