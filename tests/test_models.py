@@ -10,13 +10,14 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from panelcast.features import STANDARD
 from panelcast.models import families, search
-from panelcast.models.analogues import AnalogueCurve
+from panelcast.models.analogues import AnalogueCurve, AnalogueRegressor
 from panelcast.models.blending import first_best
 from panelcast.models.families import FAMILIES, Family
 from panelcast.models.fitting import fit_model
 from panelcast.models.many_models import PENALTY, fit_per_group
 from panelcast.models.stages import staged_losses
 from panelcast.operators.splits import holdout_split
+from panelcast.plans import training
 from panelcast.plans.per_file import train_per_file
 from panelcast.runtime import materialize, small_frame
 from panelcast.sources.model_store import load_model, load_models, save_model, save_models, trees_from_nodes
@@ -157,3 +158,10 @@ def test_models_of_uploaded_files_can_be_loaded(spark, awkward_tables, tmp_path)
     for model in models.values():
         assert model.features == STANDARD.names_with(model.lags) and model.target_transform == "log1p"
         assert 0 < model.predictor.predict(np.array([model.fill_values]))[0] < 7
+
+
+def test_training_a_given_regressor_sketches_no_medians_that_it_would_not_use(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "approximate_medians", lambda *arguments: pytest.fail("the rows were sketched"))
+    history, options = panel(spark, HISTORY), training.TrainingOptions(regressor=AnalogueRegressor(0))
+    model = training.train_on_panel(history, str(tmp_path / "model"), options)
+    assert model.fill_values[0] == holdout_split(history).toPandas().rainfall.median()
