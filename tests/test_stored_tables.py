@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelcast.features import STANDARD
+from panelcast.operators import series as ordering
 from panelcast.operators.feature_table import build_features, continued_features, rows_to_refresh
 from panelcast.operators.forecast_start import ForecastStart
 from panelcast.operators.ingest import screen_history
@@ -288,3 +289,17 @@ def test_a_late_row_refreshes_only_its_own_location(spark, tmp_path):
     refreshed = forecasts.changes("stream1").toPandas().sort_values("step")
     assert list(refreshed.sample_0) == pytest.approx(FORECASTS, abs=1e-6) and set(refreshed.history_rows) == {18}
     assert forecasts.read().count() == 7
+
+
+def evenly_spread_history(spark):
+    measures = (f"double(id % {7 + at}) AS {name}" for at, name in enumerate(PANEL_COLUMNS[2:]))
+    keys = "id AS row_id", "string(id DIV 6) AS location", "concat('2020-0', id % 6 + 1) AS time_period"
+    return spark.range(0, 6000, 1, 2).selectExpr(*keys, *measures)
+
+
+def test_features_are_written_by_the_bounded_tasks_that_computed_them(spark, tmp_path, monkeypatch, tiny_pieces):
+    monkeypatch.setattr(ordering, "ROWS_PER_SORT_TASK", 500)
+    store, rows = FeatureStore(spark, str(tmp_path)), evenly_spread_history(spark)
+    store.add_rows(rows, "initial")
+    assert len(store.features.read().inputFiles()) == 12
+    assert_same_frames(store.features.read(), build_features(rows))
