@@ -303,3 +303,11 @@ def test_features_are_written_by_the_bounded_tasks_that_computed_them(spark, tmp
     store.add_rows(rows, "initial")
     assert len(store.features.read().inputFiles()) == 12
     assert_same_frames(store.features.read(), build_features(rows))
+
+
+def test_a_panel_starts_in_tasks_whose_size_does_not_grow_with_it(spark, tmp_path, monkeypatch, tiny_pieces):
+    monkeypatch.setattr(ordering, "ROWS_PER_SORT_TASK", 500)
+    store, rows = PanelStore(spark, str(tmp_path)), evenly_spread_history(spark)
+    store.start(rows)
+    assert len(store.panel.read().inputFiles()) == 12
+    assert_same_frames(store.panel.read(), rows.drop("row_id"))
