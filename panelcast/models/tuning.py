@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.functions.metrics import OBJECTIVES, search_loss
 from panelcast.functions.sql import double, inline, quoted, text
-from panelcast.models.families import FAMILIES, Settings, fit_family
+from panelcast.models.families import FAMILIES, Settings, fit_family, is_large_forest
 from panelcast.models.predictors import Predictor
 from panelcast.operators.scoring import with_outputs
 from panelcast.runtime import together
@@ -61,20 +61,37 @@ def fit_grid(
 ) -> dict[GridPoint, Predictor]:
     """Fit every point of the grid to ``training_vectors``, side by side.
 
-    Points that differ only in their number of trees share the longest fit, if that extends the shorter ones.
+    A point that is contained in a larger one is cut from that one's fit.
     """
-    points = sorted(set(grid))
-    longest = {(point.family, point.max_depth): point for point in points if point.extends}
-    sources = {point: longest.get((point.family, point.max_depth), point) for point in points}
+    points, sources = sorted(set(grid)), {}
+    for largest in reversed(points):
+        if largest not in sources:
+            sources = dict.fromkeys(_contained(largest, points, vectors), largest) | sources
     fits = {
         source: partial(fit_family, vectors, names, FAMILIES[source.family], source.settings, seed=seed)
         for source in sources.values()
     }
     fitted = dict(zip(fits, together(vectors.sparkSession, *fits.values())))
-    return {
-        point: fitted[point] if point == source else fitted[source].first(point.tree_count)
-        for point, source in sources.items()
-    }
+
+    def cut(point: GridPoint) -> Predictor:
+        whole = fitted[sources[point]]
+        return whole if point in fitted else whole.first(point.tree_count).pruned(point.max_depth)
+
+    return {point: cut(point) for point in points}
+
+
+def _contained(largest: GridPoint, points: Sequence[GridPoint], vectors: DataFrame) -> list[GridPoint]:
+    """The points whose fits are the first trees of the ``largest``, or the upper levels of those."""
+    smaller = [own for own in points if own.family == largest.family and own.tree_count <= largest.tree_count]
+    if largest.is_boosted:
+        return [own for own in smaller if own.max_depth == largest.max_depth]
+    smaller = [own for own in smaller if own.max_depth <= largest.max_depth]
+    if largest.extends:
+        return smaller
+    if is_large_forest(vectors, FAMILIES[largest.family], largest.settings):
+        # A forest of one tree chooses among all features, so it is not the start of a larger one.
+        return [largest, *(own for own in smaller if own.tree_count > 1)]
+    return [largest]
 
 
 def rank_grid(

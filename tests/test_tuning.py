@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from panelcast.features import STANDARD
+from panelcast.models import families, tuning
 from panelcast.models.families import training_vectors
 from panelcast.models.fitting import NoUsableRowsError
 from panelcast.models.tuning import GridPoint, fit_grid, tree_grid
@@ -47,3 +48,21 @@ def test_tuning_refuses_what_it_cannot_rank(training, tmp_path):
         tune(training, str(tmp_path), objective="r2")
     with pytest.raises(NoUsableRowsError):
         tune(training.where("false"), str(tmp_path))
+
+
+@pytest.mark.parametrize("family", ["extra_trees", "random_forest"])
+def test_all_sizes_of_a_large_forest_come_from_one_fit(training, monkeypatch, family):
+    def counted(*arguments, **options):
+        fits.append(arguments)
+        return families.fit_family(*arguments, **options)
+
+    fits, grid = [], tree_grid({family: (2, 4)}, (2, 3))
+    monkeypatch.setattr(families, "MLLIB_FOREST_ROWS", 0)
+    monkeypatch.setattr(tuning, "fit_family", counted)
+    with training_vectors(training, STANDARD.names, training.count()) as vectors:
+        shared = fit_grid(vectors, STANDARD.names, grid)[grid[0]]
+        assert len(fits) == 1
+        alone = fit_grid(vectors, STANDARD.names, grid[:1])[grid[0]]
+    for name in ("roots", "feature", "threshold", "left", "right", "cover"):
+        assert list(getattr(shared, name)) == list(getattr(alone, name))
+    assert shared.depth == alone.depth and shared.value == pytest.approx(alone.value, abs=1e-12)
