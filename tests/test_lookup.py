@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from panelcast.models.lookup import tabulate
+from panelcast.operators.case_attributions import cases_by_feature, explain_cases
 from panelcast.operators.explain import explain_black_box
 from panelcast.queries.dataset import Dataset
 from panelcast.runtime import materialize
@@ -42,3 +43,8 @@ def test_tables_predict_as_the_model_does_on_both_sides_of_every_threshold(model
 @pytest.mark.parametrize("method", ["kernel", "permutation"])
 def test_attributions_are_those_of_a_model_that_can_only_predict(forecasts, model, opaque, method):
     assert_same_frames(*(explain_black_box(forecasts, own, method=method) for own in (model, opaque)))
+
+
+def test_attributions_in_cases_are_those_of_a_model_that_can_only_predict(forecasts, model, opaque):
+    found = (explain_cases(forecasts, own, max_samples=2, background_rows=9) for own in (model, opaque))
+    assert_same_frames(*(cases_by_feature(rows, model, "row_id", "samples") for rows in found))
