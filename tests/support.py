@@ -155,3 +155,17 @@ def read_csv_folder(path):
     """A folder of CSV files in name order, as a program without Spark would read it."""
     parts = [pd.read_csv(part, dtype={"location": str}) for part in sorted(Path(path).glob("part-*.csv"))]
     return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+
+def shuffled_by(spark, action):
+    """How many rows each shuffle of an action writes, from the largest."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sorted((store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages), reverse=True)

@@ -22,8 +22,17 @@ from panelcast.schema import PANEL_COLUMNS, PANEL_KEY
 from panelcast.sources import batch_table
 from panelcast.sources.batch_table import BatchTable
 from panelcast.streaming import history, reports
-from panelcast.streaming.feeds import HISTORY_SCHEMA, REPORT_SCHEMA, Feed
-from tests.support import TYPED_FUTURE, assert_same_frames, assert_same_rows, panel, queries_of, series, settings
+from panelcast.streaming.feeds import HISTORY_SCHEMA, REPORT_SCHEMA, Feed, replay
+from tests.support import (
+    TYPED_FUTURE,
+    assert_same_frames,
+    assert_same_rows,
+    panel,
+    queries_of,
+    series,
+    settings,
+    shuffled_by,
+)
 from tests.worked_example import FORECASTS, FUTURE, HISTORY, MODEL
 
 
@@ -311,3 +320,21 @@ def test_a_panel_starts_in_tasks_whose_size_does_not_grow_with_it(spark, tmp_pat
     store.start(rows)
     assert len(store.panel.read().inputFiles()) == 12
     assert_same_frames(store.panel.read(), rows.drop("row_id"))
+
+
+def test_late_rows_make_only_the_months_that_they_touch_move(spark, tmp_path):
+    store, rows = FeatureStore(spark, str(tmp_path)), evenly_spread_history(spark)
+    is_first = "time_period < '2020-05' AND row_id % 600 != 0"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        store.add_rows(rows.where(is_first), "first")
+        assert shuffled_by(spark, lambda: store.add_rows(rows.where(f"NOT ({is_first})"), "second"))[0] == 2040
+        assert shuffled_by(spark, lambda: store.features.read().toArrow())[0] < 2100
+        assert_same_frames(store.features.read(), build_features(rows))
+
+
+def test_a_backlog_becomes_ordered_batches_without_a_shuffle(spark, tmp_path):
+    rows, feeds, seen = spark.range(0, 900, 1, 4).selectExpr("nullif(id, 0) AS id"), [], []
+    assert shuffled_by(spark, lambda: feeds.append(replay(rows, "id", str(tmp_path / "feed"), 3, 100)))[0] < 10
+    stream = feeds[0].start(spark, "id BIGINT", str(tmp_path), lambda batch, _: seen.append(batch.fillna(0).collect()))
+    stream.awaitTermination()
+    assert len(seen) == 3 and [row.id for batch in seen for row in sorted(batch)] == list(range(900))
