@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelcast.functions.sql import aliased, double, quoted, struct, text, with_expressions
+from panelcast.models.predictors import Linear, Trees, weighted_parts
 from panelcast.operators.attributions import wide_layout
 from panelcast.operators.explain import BLACK_BOX_METHOD, explain
 from panelcast.operators.series import PANEL
-from panelcast.plans.prediction import EXPLANATIONS_NAME, ForecastInputs, stored_forecasts
+from panelcast.plans.prediction import EXPLANATIONS_NAME, ForecastInputs, sorted_forecasts
 from panelcast.runtime import materialize, together
 from panelcast.schema import ROW_KEY, SHAP_PREFIX
 from panelcast.sources.files import read_text, write_text
@@ -52,14 +53,16 @@ def publish_forecasts(
     A run that fails raises its error and changes no release, and the next run needs no cleanup.
     """
     spark, model, features = inputs.future.sparkSession, inputs.model, inputs.features
-    with Releases(spark, folder).publishing() as path:
-        rows, forecasts = stored_forecasts(model, inputs.history, inputs.future, features)
-        write_forecasts = partial(write_csv, forecasts.orderBy(*PANEL.columns), f"{path}/{FORECASTS_NAME}")
+    with Releases(spark, folder).publishing() as path, sorted_forecasts(inputs) as (rows, forecasts):
+        write_forecasts = partial(write_csv, forecasts, f"{path}/{FORECASTS_NAME}")
         together(spark, write_forecasts, *inputs.quarantines(f"{path}/quarantine"))
         if approve:
             approve(forecasts)
         explained = wide_layout(explain(rows, model, features, black_box_method), model, ROW_KEY, features)
-        write_csv(materialize(explained, "explanations").orderBy(*PANEL.columns), f"{path}/{EXPLANATIONS_NAME}")
+        # Exact explanations keep the order of the rows; those of a black box deal them out anew.
+        if not all(isinstance(part, (Linear, Trees)) for _, part in weighted_parts(model.predictor)):
+            explained = materialize(explained, "explanations").orderBy(*PANEL.columns)
+        write_csv(explained, f"{path}/{EXPLANATIONS_NAME}")
         schemas = {FORECASTS_NAME: forecasts.schema.jsonValue(), EXPLANATIONS_NAME: explained.schema.jsonValue()}
         write_text(spark, f"{path}/{MANIFEST_NAME}", json.dumps({"model_name": model.name, "schemas": schemas}))
 

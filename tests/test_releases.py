@@ -15,7 +15,7 @@ from panelcast.plans.publication import publish_forecasts, read_published, relea
 from panelcast.plans.training import TrainingOptions
 from panelcast.sources.model_store import load_model, load_models
 from panelcast.sources.releases import Releases
-from tests.support import TYPED_FUTURE, panel, read_csv_folder
+from tests.support import TYPED_FUTURE, panel, read_csv_folder, series, shuffled_by
 from tests.worked_example import FORECASTS, FUTURE, HISTORY, MODEL, linear_model
 
 
@@ -90,3 +90,19 @@ def test_a_challenger_goes_live_only_if_it_is_strictly_better(spark, inputs, tmp
     assert contenders["current"].metrics["score"] > contenders["challenger"].metrics["score"]
     Releases(spark, registry).restore(1)
     assert load_model(spark, registry) == poor
+
+
+def test_one_shuffle_of_the_future_puts_both_files_in_order(spark, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(prediction, "FORECASTS_PER_TASK", 200, raising=False)
+    rows = [row for at in range(50) for row in series(f"place {at * 7 % 50}", "2023-07", rainfall=range(12))]
+    many = replace(inputs, future=panel(spark, rows[::-1], TYPED_FUTURE))
+    assert shuffled_by(spark, lambda: publish_forecasts(many, str(tmp_path)))[1] < len(rows)
+    for name in ("forecasts.csv", "shap_values.csv"):
+        written = read_csv_folder(next(tmp_path.rglob(name)))
+        keys = list(zip(written.location, written.time_period))
+        assert keys == sorted((row["location"], row["time_period"]) for row in rows)
+
+
+def test_models_share_the_summary_of_a_history_but_not_that_of_another(inputs):
+    assert replace(inputs, model=linear_model(1.0)).start() is inputs.start()
+    assert replace(inputs, history=inputs.history.where("row_id < 9")).start().defaults != inputs.start().defaults
