@@ -168,4 +168,6 @@ def shuffled_by(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sorted((store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages), reverse=True)
+    # A long session soon forgets the stages that it skipped.
+    known = filter(tracker.getStageInfo, stages)
+    return sorted((store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known), reverse=True)
