@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from panelcast import runtime
 from panelcast.operators.feature_table import build_features
@@ -51,6 +52,18 @@ def test_a_cut_series_is_computed_once_for_the_holdout(data, plan_of, tiny_piece
     assert len(scans) == 3 and sum("case_history" in line for line in scans) == 1
 
 
+def test_a_panel_is_searched_only_once_for_its_cut_series(data, plan_of, tiny_pieces, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    holdout_split(data.history())
+    assert sum("FileScan" in line and "case_history" in line for line in "".join(plans).splitlines()) == 1
+
+
 def test_queries_leave_the_session_as_it_was(spark, awkward_tables):
     session = spark.newSession()
     for name in runtime.PREFERRED_SETTINGS:
