@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from panelcast import runtime
+from panelcast.features import STANDARD
 from panelcast.operators.feature_table import build_features
 from panelcast.operators.forecast_start import summarize_history
 from panelcast.operators.ingest import screen_history, screen_history_once
 from panelcast.operators.reshape import wide_to_panel
 from panelcast.operators.scoring import score
-from panelcast.operators.splits import holdout_split
+from panelcast.operators.splits import holdout_split, is_usable, usable_rows, with_label
 from panelcast.queries.dataset import Dataset
 from panelcast.queries.inputs import calendar_gaps
 from panelcast.sources.uploads import read_uploads
@@ -64,6 +65,16 @@ def test_a_panel_is_searched_only_once_for_its_cut_series(data, plan_of, tiny_pi
     assert sum("FileScan" in line and "case_history" in line for line in "".join(plans).splitlines()) == 1
 
 
+def test_usable_rows_of_whole_series_pass_no_join(data, plan_of, tiny_pieces):
+    rows = usable_rows(data.history())
+    plan = plan_of(rows)
+    assert plan.count("case_history") == 1 and plan.index("case_history") < plan.index("Join")
+    wanted = with_label(build_features(data.history()).where(is_usable(STANDARD.names)))
+    assert dict(rows.dtypes) == dict(wanted.dtypes)
+    for found, row in zip(sorted(rows.collect()), sorted(wanted.select(rows.columns).collect()), strict=True):
+        assert tuple(found) == pytest.approx(tuple(row), rel=1e-9, nan_ok=True)
+
+
 def test_queries_leave_the_session_as_it_was(spark, awkward_tables):
     session = spark.newSession()
     for name in runtime.PREFERRED_SETTINGS:
