@@ -15,6 +15,7 @@ from panelcast.functions.metrics import OBJECTIVES, search_loss
 from panelcast.functions.sql import double, inline, quoted, text
 from panelcast.models.families import FAMILIES, Settings, fit_family, is_large_forest
 from panelcast.models.predictors import Predictor
+from panelcast.models.sharing import Shared
 from panelcast.operators.scoring import with_outputs
 from panelcast.runtime import together
 from panelcast.schema import SEED
@@ -57,9 +58,9 @@ SIZE_GRID = (GridPoint("linear"), *tree_grid(_DEPTHS, tree_counts=(20, 50)))
 
 
 def fit_grid(
-    vectors: DataFrame, names: Sequence[str], grid: Iterable[GridPoint], seed: int = SEED
+    vectors: DataFrame, names: Sequence[str], grid: Iterable[GridPoint], seed: int = SEED, shared: Shared | None = None
 ) -> dict[GridPoint, Predictor]:
-    """Fit every point of the grid to ``training_vectors``, side by side.
+    """Fit every point of the grid to ``fit_inputs``, side by side.
 
     A point that is contained in a larger one is cut from that one's fit.
     """
@@ -68,7 +69,7 @@ def fit_grid(
         if largest not in sources:
             sources = dict.fromkeys(_contained(largest, points, vectors), largest) | sources
     fits = {
-        source: partial(fit_family, vectors, names, FAMILIES[source.family], source.settings, seed=seed)
+        source: partial(fit_family, vectors, names, FAMILIES[source.family], source.settings, seed=seed, shared=shared)
         for source in sources.values()
     }
     fitted = dict(zip(fits, together(vectors.sparkSession, *fits.values())))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.features import STANDARD, FeatureSet
 from panelcast.functions.metrics import OBJECTIVES
-from panelcast.models.families import training_vectors
+from panelcast.models.families import FAMILIES, fit_inputs
 from panelcast.models.fitting import NoUsableRowsError, bundle
 from panelcast.models.tuning import SIZE_GRID, GridPoint, fit_grid, rank_grid
 from panelcast.operators.quantiles import approximate_medians
@@ -39,8 +39,9 @@ def tune(
         raise NoUsableRowsError()
     rows = training.withColumn("is_validation", validation_test(training, row_count))
     fit_rows = rows.where("NOT is_validation")
-    with training_vectors(fit_rows, names, fit_row_count(row_count)) as vectors:
-        fit = partial(fit_grid, vectors, names, grid, seed)
+    fits = ((FAMILIES[point.family], point.settings) for point in grid)
+    with fit_inputs(fit_rows, names, fit_row_count(row_count), fits) as (vectors, shared):
+        fit = partial(fit_grid, vectors, names, grid, seed, shared)
         fitted, medians = together(spark, fit, partial(approximate_medians, fit_rows, names))
 
     leaderboard = write_table(rank_grid(rows, names, fitted, objective), f"{folder}/leaderboard")
