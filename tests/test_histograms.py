@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from panelcast.models import histograms
 from panelcast.models.histograms import Block, GrowingTree
 
 WIDTH, UNIT = 5, 2.0**-20
@@ -42,3 +43,13 @@ def test_a_large_block_is_counted_two_features_at_a_time(monkeypatch):
     monkeypatch.setattr(np, "add", SimpleNamespace(at=lambda *arguments: sweeps.append(1)))
     level.measure(block, UNIT)
     assert len(sweeps) == 3
+
+
+@pytest.mark.parametrize("bins", [16, 300])
+def test_rows_reach_the_same_nodes_in_and_below_the_upper_levels(bins):
+    block, tree = sapling(6000, bins, histograms.UPPER_LEVELS + 3)
+    assert list(tree.router().nodes(block.buckets)) == [0] * 6000
+    while not tree.is_grown:
+        tree.split(tree.level().measure(block, UNIT))
+        assert np.array_equal(tree.router().nodes(block.buckets), walked(tree.router(), block.buckets))
+    assert tree.router().nodes(block.buckets).max() > 255

@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -118,6 +119,11 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_features_are_stored_without_building_dictionaries(data):
+    files = [pq.read_metadata(name.removeprefix("file://")) for name in data.labelled("rainfall").inputFiles()]
+    assert {own.row_group(0).column(0).has_dictionary_page for own in files if own.num_rows} == {False}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
