@@ -73,7 +73,8 @@ def test_usable_rows_of_whole_series_pass_no_join(data, plan_of, tiny_pieces):
     wanted = with_label(build_features(data.history()).where(is_usable(STANDARD.names)))
     assert dict(rows.dtypes) == dict(wanted.dtypes)
     for found, row in zip(sorted(rows.collect()), sorted(wanted.select(rows.columns).collect()), strict=True):
-        assert tuple(found) == pytest.approx(tuple(row), rel=1e-9, nan_ok=True)
+        cells = (pytest.approx(cell, rel=1e-9, nan_ok=True) if isinstance(cell, float) else cell for cell in row)
+        assert list(found) == list(cells)
 
 
 def test_queries_leave_the_session_as_it_was(spark, awkward_tables):
